@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.session import shuffle_partitions
 
-# A key is hot if it holds this share of a sample's rows. At most 1 / HOT_SHARE keys can.
-HOT_SHARE = 0.005
+# A key is hot if it holds more than one in this many rows of a sample.
+MAX_HOT_KEYS = 500
 SAMPLE_FRACTION = 0.01
 MAX_SALTS = 1024
 
@@ -42,9 +42,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that may be hot. They only steer where rows go, so a miss or a false alarm is harmless."""
-    hashes = frame.sample(SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
-    return sorted(hashes.freqItems(["key"], HOT_SHARE).first()[0])
+    """Hashes of the keys that seem hot. They only steer where rows go, so a miss or a false alarm is harmless."""
+    sample = frame.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
+    frequent, rows = sample.selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})", "count(*)").first()
+    return sorted(key for key, count in frequent if count > max(1, rows / MAX_HOT_KEYS))
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str) -> DataFrame:
@@ -52,8 +53,10 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot
 
     The salt is a hash of the whole fact row, so a task that is run again sends every row to the same place.
     """
+    if not hot:
+        return facts.join(dimension, list(keys), how)
     salts = min(shuffle_partitions(facts.sparkSession) * 4, MAX_SALTS)
-    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})" if hot else "false"
+    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})"
     spread = facts.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS {_SALT}")
     copied = dimension.selectExpr("*", f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0))) AS {_SALT}")
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)

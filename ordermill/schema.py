@@ -26,9 +26,8 @@ class Table:
     """One table's columns in every layer, and the constraints that the warehouse declares for it."""
 
     name: str
-    columns: Mapping[str, str]
+    cleaned_columns: Mapping[str, str]
     exported_as_text: tuple[str, ...] = ()
-    flags: tuple[str, ...] = ()
     not_null: tuple[str, ...] = ()
     allowed_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     parents: tuple["Table", ...] = ()
@@ -37,32 +36,39 @@ class Table:
     @property
     def key(self) -> str:
         """The primary key. Child tables use the same name for their foreign key."""
-        return next(iter(self.columns))
+        return next(iter(self.cleaned_columns))
 
     @property
-    def raw_columns(self) -> dict[str, str]:
-        return {**self.columns, **dict.fromkeys(self.exported_as_text, "string")}
+    def flags(self) -> list[str]:
+        """The quality flags that cleaning adds."""
+        return [name for name, data_type in self.cleaned_columns.items() if data_type == "boolean"]
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """The typed columns without the flags, as analyses read them."""
+        return {name: data_type for name, data_type in self.cleaned_columns.items() if name not in self.flags}
 
     @property
-    def cleaned_columns(self) -> dict[str, str]:
-        return {**self.columns, **dict.fromkeys(self.flags, "boolean")}
+    def raw_columns(self) -> dict[str, str]:
+        return {**self.columns, **dict.fromkeys(self.exported_as_text, "string")}
 
     @property
     def loaded_columns(self) -> dict[str, str]:
-        return {**self.columns, **dict.fromkeys(self.flags, "int")}
+        """The columns as a full load stores them, with flags as 0 or 1."""
+        return {**self.cleaned_columns, **dict.fromkeys(self.flags, "int")}
 
 
 CUSTOMERS = Table(
     name="customers",
-    columns={
+    cleaned_columns={
         "customer_id": "bigint",
         "customer_name": "string",
         "email": "string",
         "registration_date": "timestamp_ntz",
         "customer_type": "string",
+        "email_valid": "boolean",
     },
     exported_as_text=("registration_date",),
-    flags=("email_valid",),
     not_null=("customer_name",),
     allowed_values={"customer_type": CUSTOMER_TYPES},
     has_free_text=True,
@@ -70,7 +76,7 @@ CUSTOMERS = Table(
 
 PRODUCTS = Table(
     name="products",
-    columns={
+    cleaned_columns={
         "product_id": "bigint",
         "product_name": "string",
         "category": "string",
@@ -83,22 +89,23 @@ PRODUCTS = Table(
 
 ORDERS = Table(
     name="orders",
-    columns={
+    cleaned_columns={
         "order_id": "bigint",
         "customer_id": "bigint",
+        "customer_id_missing": "boolean",
         "order_date": "timestamp_ntz",
+        "is_future_dated": "boolean",
         "status": "string",
         "region_code": "string",
     },
     exported_as_text=("customer_id", "order_date"),
-    flags=("customer_id_missing", "is_future_dated"),
     allowed_values={"status": ORDER_STATUSES},
     parents=(CUSTOMERS,),
 )
 
 ORDER_ITEMS = Table(
     name="order_items",
-    columns={
+    cleaned_columns={
         "item_id": "bigint",
         "order_id": "bigint",
         "product_id": "bigint",
