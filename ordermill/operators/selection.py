@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.slicing import KEY, SLICE, slice_rows, sort_key
+from ordermill.operators.slicing import KEY, SLICE, key_text, slice_rows, sort_key, sorted_keys
 
 
 def rows_at(frame: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], places: Sequence[str]) -> DataFrame:
@@ -51,5 +51,6 @@ def ntile(frame: DataFrame, order_by: Sequence[str], tiles: int) -> Column:
     if not starts:
         return F.lit(1)
     key = sort_key(order_by)
-    first_keys = rows_at(frame, [], order_by, starts).agg(F.collect_list(key)).scalar()
+    first_rows = rows_at(frame, [], order_by, starts).select(key_text(key)).collect()
+    first_keys = sorted_keys([text for (text,) in first_rows], frame.select(key).schema[0].dataType)
     return F.size(F.filter(first_keys, lambda first: first <= key)) + 1

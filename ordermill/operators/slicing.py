@@ -13,7 +13,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from ordermill.session import shuffle_partitions
 
@@ -36,6 +36,16 @@ def sort_key(terms: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(f'{term} AS term{place}' for place, term in enumerate(terms))})")
 
 
+def key_text(key: Column) -> Column:
+    """A sort key as text from which :func:`sorted_keys` restores it exactly, whatever the types of its terms."""
+    return F.to_json(key, _FULL_PRECISION)
+
+
+def sorted_keys(texts: Sequence[str], key_type: DataType) -> Column:
+    """A few collected keys as one constant, sorted array."""
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(key_type), _FULL_PRECISION))
+
+
 @dataclass(frozen=True)
 class Slices:
     """Rows with their ``KEY`` and ``SLICE``.
@@ -63,13 +73,12 @@ def slice_rows(frame: DataFrame, partition_by: Sequence[str], order_by: Sequence
 
     wanted = min(CUTS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_CUTS)
     sample = keyed.sample(min(1.0, wanted / max(frame.count(), 1)), seed=0)
-    cuts = sample.select(F.to_json(KEY, _FULL_PRECISION), F.expr(group_hash)).collect()
+    cuts = sample.select(key_text(F.col(KEY)), F.expr(group_hash)).collect()
     if not cuts:
         return Slices(keyed.withColumn(SLICE, F.lit(0)), tuple(partition_by), F.lit(False))
 
     keys, groups = (sorted(set(values)) for values in zip(*cuts))
-    key_type = ArrayType(keyed.schema[KEY].dataType)
-    cut_points = F.sort_array(F.from_json(F.lit(f"[{','.join(keys)}]"), key_type, _FULL_PRECISION))
+    cut_points = sorted_keys(keys, keyed.schema[KEY].dataType)
     is_split = F.expr(f"{group_hash} IN ({', '.join(map(str, groups))})")
     slice_number = F.when(is_split, _search(F.col(KEY), cut_points, len(keys))).otherwise(0)
     return Slices(keyed.withColumn(SLICE, slice_number), tuple(partition_by), is_split)
