@@ -1,6 +1,8 @@
 """Sorting customers into segments by how often they order, how much they spend, and by recency, frequency and
 monetary value (RFM) together."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,18 +99,26 @@ def with_monetary(buyers: DataFrame) -> DataFrame:
     return buyers.withColumn("revenue", money.rounded("revenue")).withColumnRenamed("revenue", "monetary")
 
 
-@shared
-def scored_buyers(warehouse: Warehouse) -> DataFrame:
-    """:func:`rfm_measures` with scores from 1 to 5, their total, and the segment.
+def scores_from_groups(recency: Column, frequency: Column, monetary: Column) -> dict[str, Column]:
+    """The three scores by name, from each measure's ascending group number. Recent buyers score high."""
+    return dict(zip(_SCORES, (RFM_GROUPS + 1 - recency, frequency, monetary), strict=True))
+
+
+def rfm_score_columns(buyers: DataFrame, measures: Sequence[str] = RFM_MEASURES) -> dict[str, Column]:
+    """The three scores of a stored table of buyers, as columns of it.
 
     Each measure cuts the buyers into five groups of equal size, null first and ties by id, so equal values may get
-    different scores. Recent buyers score high.
+    different scores.
     """
+    groups = in_parallel(buyers.sparkSession, lambda term: ntile(buyers, [term, "customer_id"], RFM_GROUPS), measures)
+    return scores_from_groups(*groups)
+
+
+@shared
+def scored_buyers(warehouse: Warehouse) -> DataFrame:
+    """:func:`rfm_measures` with scores from 1 to 5, their total, and the segment."""
     buyers = materialize(rfm_measures(warehouse))
-    recency, frequency, monetary = in_parallel(
-        warehouse.spark, lambda measure: ntile(buyers, [measure, "customer_id"], RFM_GROUPS), RFM_MEASURES
-    )
-    scored = buyers.withColumns({"r_score": RFM_GROUPS + 1 - recency, "f_score": frequency, "m_score": monetary})
+    scored = buyers.withColumns(rfm_score_columns(buyers))
     return scored.withColumns({"rfm_total": F.expr(" + ".join(_SCORES)), "rfm_segment": rfm_segment()})
 
 

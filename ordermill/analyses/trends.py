@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.operators import windows
+from ordermill.operators.calendar import over_calendar
 from ordermill.operators.materialize import materialize
 from ordermill.operators.selection import ntile
 from ordermill.operators.slicing import descending
@@ -20,7 +21,7 @@ def running_revenue(warehouse: Warehouse) -> DataFrame:
     """Each day's revenue, and the total up to and including that day."""
     return (
         facts.daily_sales(warehouse)
-        .withColumn("so_far", F.sum("revenue").over(windows.over_calendar("day")))
+        .withColumn("so_far", F.sum("revenue").over(over_calendar("day")))
         .select(
             F.col("day").alias("order_date"),
             money.rounded("revenue").alias("revenue"),
@@ -31,7 +32,7 @@ def running_revenue(warehouse: Warehouse) -> DataFrame:
 
 def moving_average(warehouse: Warehouse) -> DataFrame:
     """Each month's revenue, and the mean of it and the two rows before."""
-    last_three = windows.over_calendar("year_month").rowsBetween(-2, 0)
+    last_three = over_calendar("year_month").rowsBetween(-2, 0)
     return (
         facts.monthly_sales(warehouse)
         .withColumns({"recent": F.sum("revenue").over(last_three), "months": F.count("revenue").over(last_three)})
@@ -47,7 +48,7 @@ def monthly_growth(warehouse: Warehouse) -> DataFrame:
     """Each month's revenue, that of the row before, and the growth in percent; null if there was none before."""
     return (
         facts.monthly_sales(warehouse)
-        .withColumn("previous", F.lag("revenue").over(windows.over_calendar("year_month")))
+        .withColumn("previous", F.lag("revenue").over(over_calendar("year_month")))
         .select(
             "year_month",
             money.rounded("revenue").alias("revenue"),

@@ -7,17 +7,15 @@ from ordermill.schema import ORDER_STATUSES
 
 _STATUS_LIST = ", ".join(f"'{status}'" for status in ORDER_STATUSES)
 
+# The place of ``status`` in an order's life, from 1. It settles which of two simultaneous notices is later.
+STAGE_SQL = f"find_in_set(status, '{','.join(ORDER_STATUSES)}')"
+
 
 def is_usable_notice() -> Column:
     """Whether a notice names an order, a time, and a status spelled exactly right. Never null."""
-    return F.expr(f"order_id IS NOT NULL AND changed_at IS NOT NULL AND status IS NOT NULL AND status IN ({_STATUS_LIST})")
-
-
-def stage() -> Column:
-    """The place of ``status`` in an order's life, from 1. It settles which of two simultaneous notices is later."""
-    return F.expr(f"find_in_set(status, '{','.join(ORDER_STATUSES)}')")
+    return F.expr(f"order_id IS NOT NULL AND changed_at IS NOT NULL AND (status IN ({_STATUS_LIST})) IS TRUE")
 
 
 def status_at(place: str) -> Column:
-    """The status at a :func:`stage`."""
+    """The status at a place in an order's life."""
     return F.expr(f"elt({place}, {_STATUS_LIST})")

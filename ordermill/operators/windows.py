@@ -94,11 +94,6 @@ def lead(column: str) -> WindowFunction:
     return _neighbour(column, F.min_by, F.lead)
 
 
-def over_calendar(period: str) -> WindowSpec:
-    """A plain window over rows that are already one per day or month. The calendar bounds them, not the data."""
-    return Window.orderBy(period)
-
-
 def _cumulative(summary: Column, local: Callable[[WindowSpec], Column], same_for_ties: bool = False) -> WindowFunction:
     return WindowFunction(
         summary=summary,

@@ -1,7 +1,8 @@
 """The derived tables that analyses start from. Amounts here are exact; analyses round them last.
 
-Lines are always summed per order or product *before* they meet another table. The sums combine on the map side,
-so an order or product with a third of all lines costs one row per task, and every join is one-to-one.
+Lines are summed per order or product *before* they meet another table. The sums combine on the map side, so an
+order or product with a third of all lines costs one row per task, and the join is one-to-one. Only a table that
+needs both the order and the product joins single lines, and salts the hot products for it.
 
 Revenue counts every status and future dates too. An order without a date or customer still has a value.
 """
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import dates, money
+from ordermill.operators.joins import lookup
 from ordermill.warehouse.tables import Warehouse, shared
 
 
@@ -33,6 +35,12 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_totals(lines: DataFrame) -> DataFrame:
+    """One row per product id with a purchase."""
+    products = purchases(lines).groupBy("product_id")
+    return products.agg(F.expr("sum(units) AS units"), money.total("revenue").alias("revenue"))
+
+
 @shared
 def sales(warehouse: Warehouse) -> DataFrame:
     """The orders with at least one purchase, with their :func:`order_totals`."""
@@ -42,12 +50,24 @@ def sales(warehouse: Warehouse) -> DataFrame:
 @shared
 def product_sales(warehouse: Warehouse) -> DataFrame:
     """The listed products with at least one purchase, with their ``units`` and ``revenue``. Orders play no part."""
+    return warehouse.products.join(product_totals(warehouse.order_items), "product_id")
+
+
+@shared
+def category_sales(warehouse: Warehouse) -> DataFrame:
+    """The listed orders, each once per ``category`` of its listed products, with its purchases in that category."""
     totals = (
-        purchases(warehouse.order_items)
-        .groupBy("product_id")
-        .agg(F.expr("sum(units) AS units"), money.total("revenue").alias("revenue"))
+        categorized_purchases(warehouse)
+        .groupBy("order_id", "category")
+        .agg(F.expr("count(*) AS purchase_lines"), money.total("revenue").alias("revenue"))
     )
-    return warehouse.products.join(totals, "product_id")
+    return totals.join(warehouse.orders, "order_id")
+
+
+def categorized_purchases(warehouse: Warehouse) -> DataFrame:
+    """The purchases of listed products, each with its ``category``."""
+    categories = warehouse.products.select("product_id", "category")
+    return lookup(purchases(warehouse.order_items), categories, "product_id")
 
 
 @shared

@@ -66,7 +66,8 @@ def order_status_history(notices: DataFrame) -> DataFrame:
     one status is one period. A faulty sender can flood a single order, so the windows are sliced.
     """
     order, sequence = ["order_id"], ["changed_at", "stage"]
-    changes = notices.where(statuses.is_usable_notice()).select(*order, "changed_at", statuses.stage().alias("stage"))
+    usable = notices.where(statuses.is_usable_notice())
+    changes = usable.selectExpr(*order, "changed_at", f"{statuses.STAGE_SQL} AS stage")
     starts = (
         windows.with_window(materialize(changes.distinct()), order, sequence, previous=windows.lag("stage"))
         .where("NOT stage <=> previous")
