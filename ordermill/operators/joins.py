@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the many side."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,28 @@ def lookup(
     the hot keys salted. Finding those reads the key column once more; where the facts are costly to compute,
     ``skew_of`` names a cheaper frame with the same hot keys.
     """
+    return repeated_lookup(facts, on, how, skew_of=skew_of)(dimension)
+
+
+def repeated_lookup(
+    facts: DataFrame, on: str | Sequence[str], how: str = "inner", *, skew_of: DataFrame | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`lookup` as a function of the dimension, for loops. The hot keys are looked for at most once."""
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        return facts.join(dimension, keys, how)
-    return salted_join(facts, dimension, keys, hot_keys(facts if skew_of is None else skew_of, keys), how)
+    hot = cache(lambda: hot_keys(facts if skew_of is None else skew_of, keys))
+
+    def join(dimension: DataFrame) -> DataFrame:
+        if fits_broadcast(dimension):
+            return facts.join(dimension, keys, how)
+        return salted_join(facts, dimension, keys, hot(), how)
+
+    return join
+
+
+def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """A dimension with at least the rows that the facts name. Few facts filter it in place, sparing its shuffle."""
+    named = facts.select(key)
+    return dimension.join(named, key, "left_semi") if fits_broadcast(named) else dimension
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.quality import cleaning, constraints, defects, validation
+from ordermill.quality import cleaning, constraints, defects, duplicates, validation
 from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordermill.session import fresh_folder
 from ordermill.sources.tables import read_cleaned, read_export, write_parquet
@@ -69,6 +69,11 @@ def cleaning_recheck(
     return validation.recheck(export, read_cleaned(spark, output), as_of)
 
 
+def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the warehouse's accounts that belong to one person, so that they need not count as several customers."""
+    return duplicates.account_groups(read_warehouse(spark, folder).customers)
+
+
 def seed_customer_defects(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse's customers as raw rows with repeatable defects."""
     return defects.seed_customer_defects(read_warehouse(spark, folder).customers)
