@@ -17,6 +17,7 @@ from ordermill.functions import text
 from ordermill.plans.outcomes import PREVIEW_ROWS, Outcome, Preview, attempt, show
 from ordermill.quality.cleaning import is_future_dated
 from ordermill.schema import DEFAULT_AS_OF, TABLES
+from ordermill.session import child_session
 from ordermill.sources.tables import small_table
 from ordermill.warehouse.tables import read_warehouse
 
@@ -64,11 +65,7 @@ def sql_session(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
 
     The views have the quality flags as 0 or 1. Where the warehouse does not store them, they are derived.
     """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-
+    session = child_session(spark)
     flags = {
         "email_valid": text.is_email("email"),
         "customer_id_missing": F.isnull("customer_id"),

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -33,14 +33,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             **(settings or {}),
         }
     )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = dict(TUNING)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return _with_defaults((builder.master(master) if master else builder).getOrCreate(), TUNING)
+
+
+def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the same cluster with a copy of the settings. Its own views and settings disturb nobody else."""
+    child = spark.newSession()
+    inherited = child.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            child.conf.set(name, value)
+    return _with_defaults(child, defaults or {})
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,5 +78,14 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
         return [future.result() for future in futures]
 
 
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    if _is_local(spark):
+        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

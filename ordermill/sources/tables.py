@@ -22,8 +22,8 @@ from ordermill.schema import (
 from ordermill.sources import files
 from ordermill.sources.csv import read_csv
 
-STATUS_FEED = "order_status_feed.parquet"
-ORDER_FILE_LINES = "order_csv_lines.parquet"
+STATUS_FEED = "order_status_feed"
+ORDER_FILE_LINES = "order_csv_lines"
 
 
 class Tables:
@@ -74,6 +74,12 @@ def observed(frame: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFr
     return frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
 
 
+def write_observing(frame: DataFrame, path: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`write_parquet`, also giving the values of aggregates over all rows from the same pass."""
+    watched, observation = observed(frame, aggregates)
+    return write_parquet(watched, path), observation.get
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a job's log, as a DataFrame. Going through Arrow saves starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -114,9 +120,9 @@ def read_cleaned(spark: SparkSession, folder: str) -> Tables:
 
 def read_status_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Notices that an order changed its status."""
-    return read_parquet(spark, f"{folder}/{STATUS_FEED}", STATUS_NOTICE_COLUMNS)
+    return read_parquet(spark, f"{folder}/{STATUS_FEED}.parquet", STATUS_NOTICE_COLUMNS)
 
 
 def read_order_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text lines of delivered order files, not parsed yet."""
-    return read_parquet(spark, f"{folder}/{ORDER_FILE_LINES}", ORDER_FILE_LINE_COLUMNS)
+    return read_parquet(spark, f"{folder}/{ORDER_FILE_LINES}.parquet", ORDER_FILE_LINE_COLUMNS)
