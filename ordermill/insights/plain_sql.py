@@ -91,7 +91,7 @@ REVENUE_CUBE = f"""
            {rounded("sum(amount)")} AS revenue,
            count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count
     FROM (SELECT *, strftime(order_date, '%Y-%m') AS year_month FROM ({ORDER_PURCHASES}))
-    JOIN dw_products USING (product_id) GROUP BY CUBE (year_month, region_code, category)"""
+    JOIN dw_products USING (product_id) GROUP BY CUBE (year_month, region_code, category) HAVING count(*) > 0"""
 
 ORDER_VALUE_PERCENTILES = f"""
     SELECT year_month, n AS order_count,

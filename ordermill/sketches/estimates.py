@@ -93,7 +93,9 @@ def heavy_products(lines: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr("count(*) AS lines"), F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"))
-        .selectExpr("sum(lines) AS total_purchases", f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch")
+        # Spark cannot combine no sketches at all. Grouping by a constant gives no row in that case.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(lines) AS total_purchases"), F.expr("approx_top_k_combine(sketch) AS sketch"))
         .selectExpr("total_purchases", f"inline(approx_top_k_estimate(sketch, {min(most_products, TRACKED_PRODUCTS)}))")
         .where(F.col("count") >= F.col("total_purchases") * (share - COUNT_ERROR))
         .selectExpr("item AS product_id", "count AS purchases_estimate", "total_purchases")
