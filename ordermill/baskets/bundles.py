@@ -4,8 +4,6 @@ No task holds more than a few baskets and its share of the counters. FP-growth,
 from all baskets that hold a product, and that grows with the data.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,19 +47,19 @@ def _grow(pairs: DataFrame, baskets: Baskets, needed: int) -> list[DataFrame]:
     A candidate is checked only against the baskets of its rarest member, so a bestseller's baskets are seldom asked.
     """
     by_product = _as_lists(baskets).selectExpr("*", "explode(products) AS rarest")
-    with_candidates = repeated_lookup(by_product, "rarest")
     levels = [pairs]
-    for size in count(3):
-        candidates, found = materialize_observing(_candidates(levels[-1], pairs), sets=F.count("*"))
-        if not found["sets"]:
-            return levels
-        counts = (
-            with_candidates(candidates.selectExpr("members", "members[0] AS rarest"))
-            .where(" AND ".join(f"array_contains(products, members[{place}])" for place in range(1, size)))
-            .groupBy("members")
-            .agg(F.sum(COPIES).alias("basket_count"))
-        )
-        levels.append(materialize(counts.where(F.col("basket_count") >= needed)))
+    with repeated_lookup(by_product, "rarest") as with_candidates:
+        while True:
+            candidates, found = materialize_observing(_candidates(levels[-1], pairs), size=F.max(F.size("members")))
+            if found["size"] is None:
+                return levels
+            counts = (
+                with_candidates(candidates.selectExpr("members", "members[0] AS rarest"))
+                .where(" AND ".join(f"array_contains(products, members[{n}])" for n in range(1, found["size"])))
+                .groupBy("members")
+                .agg(F.sum(COPIES).alias("basket_count"))
+            )
+            levels.append(materialize(counts.where(F.col("basket_count") >= needed)))
 
 
 def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:

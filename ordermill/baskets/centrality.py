@@ -8,6 +8,8 @@ equations for ``x`` symmetric and positive definite. Conjugate gradients solve t
 handing scores on until they settle can take fifty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,28 +24,41 @@ MAX_STEPS = 200
 
 def product_centrality(lines: DataFrame, damping: float = DAMPING, error: float = RELATIVE_ERROR) -> DataFrame:
     """The ``score`` of every product that shares a basket, each within a relative ``error`` of the true one."""
-    contents = _shared_baskets(lines)
-    weights = contents.groupBy("product_id").agg(F.expr("sum(partners) AS pair_weight"), F.expr("count(*) AS baskets"))
+    shared = _shared_baskets(lines)
+    contents = shared.select("order_id", "product_id")
+    weights = shared.groupBy("product_id").agg(F.expr("sum(partners) AS pair_weight"), F.expr("count(*) AS baskets"))
     products, graph = materialize_observing(weights, size=F.count("*"), weight=F.sum("pair_weight"))
     if not graph["size"]:
         return products.selectExpr("product_id", "pair_weight", "0D AS score")
 
-    by_product, by_basket = repeated_lookup(contents, "product_id"), repeated_lookup(contents, "order_id")
-
-    def with_effect(state: DataFrame) -> DataFrame:
-        """Add how much a move of ``x`` along ``direction`` takes off each product's ``residual``."""
-        sums = by_product(state.select("product_id", "direction")).groupBy("order_id").sum("direction")
-        received = by_basket(sums.toDF("order_id", "sent")).groupBy("product_id").agg(F.expr("sum(sent) AS received"))
-        effect = F.expr(f"pair_weight * direction - {damping}D * (received - baskets * direction)")
-        return state.join(received, "product_id").withColumn("effect", effect).drop("received")
-
-    # The first guess gives each product a score in proportion to its weight.
-    base_score = (1 - damping) / graph["size"]
-    state = (
-        products.withColumn("x", F.lit(1 / graph["weight"]))
-        .withColumn("residual", base_score - (1 - damping) * F.expr("x * pair_weight"))
-        .withColumn("direction", F.expr("residual / pair_weight"))
-    )
+    with repeated_lookup(contents, "product_id") as by_product, repeated_lookup(contents, "order_id") as by_basket:
+
+        def with_effect(state: DataFrame) -> DataFrame:
+            """Add how much a move of ``x`` along ``direction`` takes off each product's ``residual``."""
+            sums = by_product(state.select("product_id", "direction")).groupBy("order_id").sum("direction")
+            received = by_basket(sums.toDF("order_id", "sent")).groupBy("product_id").agg(F.sum("sent").alias("got"))
+            effect = F.expr(f"pair_weight * direction - {damping}D * (got - baskets * direction)")
+            return state.join(received, "product_id").withColumn("effect", effect).drop("got")
+
+        in_proportion_to_weight = products.withColumn("x", F.lit(1 / graph["weight"]))
+        solved = _solve(in_proportion_to_weight, with_effect, graph["size"], damping, error)
+    return solved.selectExpr("product_id", "pair_weight", "x * pair_weight AS score")
+
+
+def _shared_baskets(lines: DataFrame) -> DataFrame:
+    """One row per product in a basket of two or more, with its number of ``partners`` there."""
+    contents = materialize(purchased(lines).distinct())
+    partners = contents.groupBy("order_id").agg(F.expr("count(*) - 1 AS partners")).where("partners > 0")
+    return materialize(lookup(contents, partners, "order_id"))
+
+
+def _solve(
+    guess: DataFrame, with_effect: Callable[[DataFrame], DataFrame], size: int, damping: float, error: float
+) -> DataFrame:
+    """Improve a guess, in which ``x`` is the same everywhere, until every ``x`` is provably within the error."""
+    base_score = (1 - damping) / size
+    residual = base_score - (1 - damping) * F.expr("x * pair_weight")
+    state = guess.withColumns({"residual": residual, "direction": residual / F.col("pair_weight")})
     floor = 0.0
     for _ in range(MAX_STEPS):
         # If no true x is below the floor, each x is off by at most twice this share of it. That holds because the
@@ -59,19 +74,12 @@ def product_centrality(lines: DataFrame, damping: float = DAMPING, error: float
         )
         error_bound = 2 * sums["excess"]
         if error_bound <= error:
-            return state.selectExpr("product_id", "pair_weight", "x * pair_weight AS score")
+            return state
         floor = max(floor, sums["lowest"] / (1 + error_bound))
         state = _advance(state, sums)
     raise RuntimeError(f"The scores did not come within {error} in {MAX_STEPS} steps.")
 
 
-def _shared_baskets(lines: DataFrame) -> DataFrame:
-    """One row per product in a basket of two or more, with its number of ``partners`` there."""
-    contents = materialize(purchased(lines).distinct())
-    partners = contents.groupBy("order_id").agg(F.expr("count(*) - 1 AS partners")).where("partners > 0")
-    return materialize(lookup(contents, partners, "order_id"))
-
-
 def _advance(state: DataFrame, sums: dict[str, float]) -> DataFrame:
     """One step of conjugate gradients. The next residual's size follows from these sums, which saves a pass."""
     length = sums["residual"] / sums["curvature"]

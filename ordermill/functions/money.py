@@ -1,13 +1,13 @@
 """Exact money arithmetic.
 
 Quantities, prices and discounts are stored as doubles, but a sum of doubles depends on the order of its terms,
-and so on how Spark happened to partition them. Every amount is therefore computed in decimals and rounded once,
+and so on how Spark happened to partition them. Every amount is therefore computed exactly and rounded once,
 at the very end, halves away from zero.
 
 Arguments are column names or SQL expressions.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Eight decimals hold the product of three two-decimal inputs and a percent. Thirty digits leave room to add and
@@ -34,23 +34,40 @@ def extended(quantity: str, price: str) -> Column:
     return (two_decimals(quantity) * two_decimals(price)).try_cast(MONEY)
 
 
-def line_revenue() -> Column:
-    """``quantity * unit_price * (1 - discount_percent / 100)``, each input first rounded to two decimals.
+def with_revenue(lines: DataFrame) -> DataFrame:
+    """Prepare lines for :func:`revenue_total`, and tell in ``is_priced`` whether they have a revenue.
 
-    Turning a double into a decimal goes through its text and would dominate a scan. Everyday values already have
-    two decimals and their product fits 64 bits, so they are multiplied as integers; only the rest go the slow way.
+    Revenue is ``quantity * unit_price * (1 - discount_percent / 100)``, each input first rounded to two decimals.
+    Decimals would take half the time of a scan, so a line holds it in two integers: whole hundreds, and a rest in
+    units of 10^-8. Everyday values already have two decimals, and their product fits the rest alone.
+    """
+    inputs = {"quantity": 10**4, "unit_price": 10**6, "discount_percent": 500}
+    is_everyday = " AND ".join(_is_whole_hundredths(number, below) for number, below in inputs.items())
+    quantity, price, discount = map(_hundredths, inputs)
+    unusual = """try_cast(
+        try_cast(try_cast(quantity AS decimal(18,2)) * try_cast(unit_price AS decimal(18,2)) AS decimal(24,4))
+        * CAST((100 - try_cast(discount_percent AS decimal(12,2))) * 0.01 AS decimal(13,4)) AS decimal(28,8))"""
+    return (
+        lines.selectExpr("*", f"{is_everyday} AS _is_everyday")
+        .selectExpr(
+            "* EXCEPT (_is_everyday)",
+            f"if(_is_everyday, 0, {unusual} div 100) AS _hundreds",
+            f"""if(_is_everyday, {quantity} * {price} * (10000 - {discount}),
+                   bigint({unusual} % 100 * {10**8})) AS _rest""",
+        )
+        .selectExpr("*", "_rest IS NOT NULL AS is_priced")
+    )
+
+
+def revenue_total() -> Column:
+    """Aggregate of prepared lines: their exact ``revenue``, which is null if none of them is priced.
+
+    The rest is added up five digits at a time, so that no integer sum overflows below 10^13 lines.
     """
     return F.expr(
-        f"""CASE WHEN {_is_whole_hundredths("quantity", below=10**4)}
-                  AND {_is_whole_hundredths("unit_price", below=10**6)}
-                  AND {_is_whole_hundredths("discount_percent", below=500)}
-                 THEN CAST({_hundredths("quantity")} * {_hundredths("unit_price")}
-                           * (10000 - {_hundredths("discount_percent")}) * 0.00000001 AS {MONEY})
-                 ELSE try_cast(
-                     try_cast(try_cast(quantity AS decimal(18,2)) * try_cast(unit_price AS decimal(18,2))
-                              AS decimal(24,4))
-                     * CAST((100 - try_cast(discount_percent AS decimal(12,2))) * 0.01 AS decimal(13,4))
-                     AS {MONEY}) END"""
+        f"""CAST(sum(_hundreds + _rest div {10**10}) * 100BD
+                 + sum(_rest div {10**5} % {10**5}) * 0.001
+                 + sum(_rest % {10**5}) * 0.00000001 AS {MONEY}) AS revenue"""
     )
 
 

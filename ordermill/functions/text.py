@@ -11,8 +11,8 @@ WHITE_SPACE = (
 
 # What counts as an email address, a decimal number and an integer.
 EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
-NUMBER_PATTERN = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]++$"
+NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+INTEGER_PATTERN = r"[+-]?[0-9]++"
 
 # How exports spell "no value" in a text column.
 BLANK_SPELLINGS = ("", "NULL")
@@ -46,12 +46,15 @@ def title_case(text: Column | str) -> Column:
 
 def to_number(text: Column | str) -> Column:
     """Trimmed decimal text as a finite double, else null. A bare cast would also accept ``nan`` and ``3f``."""
-    candidate = trimmed(text)
-    number = candidate.try_cast("double")
-    return F.when(candidate.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
+    number = _whole_match(text, NUMBER_PATTERN).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def to_integer(text: Column | str) -> Column:
     """Trimmed ASCII digits with an optional sign as a 64-bit integer, else null."""
-    candidate = trimmed(text)
-    return F.when(candidate.rlike(INTEGER_PATTERN), candidate.try_cast("bigint"))
+    return _whole_match(text, INTEGER_PATTERN).try_cast("bigint")
+
+
+def _whole_match(text: Column | str, pattern: str) -> Column:
+    """The trimmed text if all of it matches, else null. One pass does both, at half the cost of trimming first."""
+    return F.nullif(F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1), F.lit(""))

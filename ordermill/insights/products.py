@@ -21,14 +21,14 @@ def category_margin(warehouse: Warehouse) -> DataFrame:
     """
     per_product = (
         facts.purchases(warehouse.order_items)
+        .where("is_priced")
         .withColumn("list_value", money.extended("quantity", "unit_price"))
-        .groupBy("product_id", F.isnotnull("revenue").alias("is_priced"))
+        .groupBy("product_id")
         .agg(
             F.expr("CAST(sum(units) AS decimal(19,2)) AS units"),
             money.total("list_value").alias("list_value"),
-            money.total("revenue").alias("revenue"),
+            money.revenue_total(),
         )
-        .where("revenue IS NOT NULL")
     )
     return (
         warehouse.products.withColumn("unit_cost", money.two_decimals("cost_price"))

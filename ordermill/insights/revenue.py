@@ -1,8 +1,9 @@
 """Where revenue comes from, and why its totals differ between reports."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import dates, money
@@ -23,6 +24,19 @@ _BASES = {
     "no_customer": "grain = 'customer' AND NOT is_listed",
 }
 
+# The sides that each ``total_mask`` of the cube keeps, in an order that lets neighbours share a sort.
+_CUBE_SIDES = ("month", "region_code", "category")
+_SUBTOTALS = {
+    7: (),
+    3: ("month",),
+    1: ("month", "region_code"),
+    0: ("month", "region_code", "category"),
+    6: ("category",),
+    2: ("category", "month"),
+    5: ("region_code",),
+    4: ("region_code", "category"),
+}
+
 
 def reconciliation(warehouse: Warehouse) -> DataFrame:
     """The purchases and revenue that each kind of report sees, and its ``gap`` to the revenue of all lines.
@@ -30,13 +44,18 @@ def reconciliation(warehouse: Warehouse) -> DataFrame:
     Reports by category miss unlisted products, those by month miss unlisted orders, and those by customer also
     miss the orders without a listed customer.
     """
-    per_product = facts.purchases(warehouse.order_items).withColumn("purchase_lines", F.lit(1))
-    totals = _totals_per("product", per_product, warehouse.products).union(
-        _totals_per("customer", facts.sales(warehouse), warehouse.customers)
+    per_product = facts.product_totals(warehouse.order_items)
+    per_customer = (
+        facts.sales(warehouse)
+        .groupBy("customer_id")
+        .agg(F.expr("sum(purchase_lines) AS purchase_lines"), money.total("revenue").alias("revenue"))
+    )
+    totals = _marked(per_product, "product", warehouse.products).union(
+        _marked(per_customer, "customer", warehouse.customers)
     )
     bases = [
         f"""struct('{basis}' AS basis,
-                   coalesce(sum(purchases) FILTER (WHERE {condition}), 0) AS purchases,
+                   coalesce(sum(purchase_lines) FILTER (WHERE {condition}), 0) AS purchases,
                    CAST(coalesce(sum(revenue) FILTER (WHERE {condition}), 0) AS {money.MONEY}) AS revenue)"""
         for basis, condition in _BASES.items()
     ]
@@ -66,32 +85,37 @@ def revenue_cube(warehouse: Warehouse) -> DataFrame:
 
     ``total_mask`` adds 4, 2 and 1 for a total over months, regions and categories, which tells totals from nulls.
 
-    A plain cube with two distinct counts would copy each line 24 times. But an order has one month, one region and
-    one customer. So lines are only doubled, for the total over categories, and orders are then summed per customer.
+    A plain cube with two distinct counts would copy each line 24 times. Here every order and customer marks one of
+    their cells in each subtotal. Marks add up, so subtotals are taken only once the data is down to a row per cell.
+    An order or a customer has at most one row per cell, which bounds the windows by the size of the result.
     """
-    orders = (
-        facts.categorized_purchases(warehouse)
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(F.grouping("category").alias("all_categories"), money.total("revenue").alias("revenue"))
-        .join(warehouse.orders, "order_id")
-        .withColumn("month", dates.month_number("order_date"))
+    orders = facts.category_sales(warehouse).withColumns(
+        {"month": dates.month_number("order_date"), "first_category": _is_first("order_id", [], ["category"])}
     )
-    fixed = ["customer_id", "all_categories", "category"]
-    subsets = [["month", "region_code"], ["month"], ["region_code"], []]
-    customers = orders.groupingSets([fixed + subset for subset in subsets], *fixed, "month", "region_code").agg(
-        F.expr("4 * grouping(month) + 2 * grouping(region_code) + all_categories AS total_mask"),
-        F.expr("count(*) AS order_count"),
-        money.total("revenue").alias("revenue"),
+    marks = {f"customers_{mask}": _is_first("customer_id", kept, _CUBE_SIDES) for mask, kept in _SUBTOTALS.items()}
+    counts = ("orders", "first_categories", *marks)
+    cells = (
+        orders.groupBy("customer_id", *_CUBE_SIDES)
+        .agg(
+            F.expr("count(*) AS orders"),
+            F.expr("sum(first_category) AS first_categories"),
+            money.total("revenue").alias("revenue"),
+        )
+        .repartition("customer_id")
+        .withColumns({name: F.when(F.isnotnull("customer_id"), mark).otherwise(0) for name, mark in marks.items()})
+        .groupBy(*_CUBE_SIDES)
+        .agg(money.total("revenue").alias("revenue"), *(F.sum(count).alias(count) for count in counts))
     )
+    customers = ", ".join(f"sum(customers_{mask})" for mask in sorted(_SUBTOTALS))
     return (
-        customers.groupBy("total_mask", "month", "region_code", "category")
+        cells.cube(dates.month_label("month").alias("year_month"), "region_code", "category")
         .agg(
+            F.expr("int(grouping_id()) AS total_mask"),
             money.rounded("sum(revenue)").alias("revenue"),
-            F.expr("sum(order_count) AS order_count"),
-            F.expr("count(customer_id) AS customer_count"),
+            F.expr("if(grouping(category) = 1, sum(first_categories), sum(orders)) AS order_count"),
+            F.expr(f"array({customers})[int(grouping_id())] AS customer_count"),
         )
-        .withColumn("month", dates.month_label("month"))
-        .withColumnRenamed("month", "year_month")
+        .selectExpr("total_mask", "* EXCEPT (total_mask)")
     )
 
 
@@ -110,11 +134,16 @@ def order_value_percentiles(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _totals_per(grain: str, amounts: DataFrame, listed: DataFrame) -> DataFrame:
+def _marked(totals: DataFrame, grain: str, listed: DataFrame) -> DataFrame:
     key = f"{grain}_id"
-    return (
-        amounts.groupBy(key)
-        .agg(F.expr("sum(purchase_lines) AS purchases"), money.total("revenue").alias("revenue"))
-        .join(listed.select(key, F.lit(True).alias("found")), key, "left")
-        .selectExpr(f"'{grain}' AS grain", "found IS NOT NULL AS is_listed", "purchases", "revenue")
+    return totals.join(listed.select(key, F.lit(True).alias("found")), key, "left").selectExpr(
+        f"'{grain}' AS grain", "found IS NOT NULL AS is_listed", "purchase_lines", "revenue"
     )
+
+
+def _is_first(owner: str, within: Sequence[str], among: Sequence[str]) -> Column:
+    """1 for one of the rows that an owner has in a group, and 0 for the others."""
+    rest = [column for column in among if column not in within]
+    if not rest:
+        return F.lit(1)
+    return (F.row_number().over(Window.partitionBy(owner, *within).orderBy(*rest)) == 1).cast("int")

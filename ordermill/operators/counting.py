@@ -23,9 +23,11 @@ def sum_by_name(frame: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
 def unmatched_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The children's keys that no parent has, null among them, each with the number of ``copies`` that name it.
 
-    Both sides are reduced to distinct keys first, so a hot key costs one row.
+    Both sides are reduced to distinct keys first, so a hot key costs one row. An anti join would undo that, since
+    Spark moves it in front of the aggregation.
     """
-    return distinct_with_copies(children.select(key)).join(parents.select(key).distinct(), key, "left_anti")
+    known = parents.select(key).distinct().withColumn("is_known", F.lit(True))
+    return distinct_with_copies(children.select(key)).join(known, key, "left").where("is_known IS NULL").drop("is_known")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,17 +1,20 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the many side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import cache
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.session import shuffle_partitions
 
-# A key is hot if it holds more than one in this many rows of a sample.
-MAX_HOT_KEYS = 500
+# A key is hot if it is larger than a piece, of which this many make a shuffle partition of average size.
+PIECES_PER_PARTITION = 4
+MAX_HOT_KEYS = 5_000
 SAMPLE_FRACTION = 0.01
-MAX_SALTS = 1024
 
 _SALT = "_salt"
 
@@ -30,22 +33,37 @@ def lookup(
     the hot keys salted. Finding those reads the key column once more; where the facts are costly to compute,
     ``skew_of`` names a cheaper frame with the same hot keys.
     """
-    return repeated_lookup(facts, on, how, skew_of=skew_of)(dimension)
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(dimension):
+        return facts.join(dimension, keys, how)
+    salting = Salting.for_hot_keys(facts if skew_of is None else skew_of, keys)
+    return salting.join(salting.spread(facts), dimension, how)
 
 
-def repeated_lookup(
-    facts: DataFrame, on: str | Sequence[str], how: str = "inner", *, skew_of: DataFrame | None = None
-) -> Callable[[DataFrame], DataFrame]:
-    """:func:`lookup` as a function of the dimension, for loops. The hot keys are looked for at most once."""
-    keys = [on] if isinstance(on, str) else list(on)
-    hot = cache(lambda: hot_keys(facts if skew_of is None else skew_of, keys))
+@contextmanager
+def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` of stored facts as a function of the dimension, for loops.
+
+    If the facts have to be shuffled, that happens once. They stay cached in that layout until the block ends, and
+    what is lost with an executor is read again from where they are stored.
+    """
+    with ExitStack() as cleanup:
 
-    def join(dimension: DataFrame) -> DataFrame:
-        if fits_broadcast(dimension):
-            return facts.join(dimension, keys, how)
-        return salted_join(facts, dimension, keys, hot(), how)
+        @cache
+        def laid_out() -> tuple[Salting, DataFrame]:
+            salting = Salting.for_hot_keys(facts, [key])
+            spread = salting.spread(facts).repartition(shuffle_partitions(facts.sparkSession), *salting.join_keys)
+            cached = spread.sortWithinPartitions(*salting.join_keys).persist()
+            cleanup.callback(cached.unpersist)
+            return salting, cached
 
-    return join
+        def join(dimension: DataFrame) -> DataFrame:
+            if fits_broadcast(dimension):
+                return facts.join(dimension, key)
+            salting, cached = laid_out()
+            return salting.join(cached, dimension, "inner")
+
+        yield join
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
@@ -60,22 +78,42 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that seem hot. They only steer where rows go, so a miss or a false alarm is harmless."""
-    sample = frame.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    frequent, rows = sample.selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})", "count(*)").first()
-    return sorted(key for key, count in frequent if count > max(1, rows / MAX_HOT_KEYS))
-
+@dataclass(frozen=True)
+class Salting:
+    """A join in which the facts of hot keys are spread over many partitions, and their dimension rows copied to each.
 
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str) -> DataFrame:
-    """Join with the facts of hot keys spread over many partitions, and their dimension rows copied to each.
-
-    The salt is a hash of the whole fact row, so a task that is run again sends every row to the same place.
+    ``ways`` tells by a key's hash how many ways it is split. That only steers rows, and cannot change the result.
     """
-    if not hot:
-        return facts.join(dimension, list(keys), how)
-    salts = min(shuffle_partitions(facts.sparkSession) * 4, MAX_SALTS)
-    is_hot = f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})"
-    spread = facts.selectExpr("*", f"if({is_hot}, pmod(hash(*), {salts}), 0) AS {_SALT}")
-    copied = dimension.selectExpr("*", f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0))) AS {_SALT}")
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+    keys: Sequence[str]
+    ways: Mapping[int, int]
+
+    @classmethod
+    def for_hot_keys(cls, facts: DataFrame, keys: Sequence[str]) -> Self:
+        """Split each key in proportion to its share of a sample."""
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        counts = facts.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
+        share = F.col("count") / counts.select(F.sum("count")).scalar()
+        hot = counts.where(share > 1 / min(pieces, MAX_HOT_KEYS)).select("key", F.ceil(share * pieces).alias("ways"))
+        return cls(keys, dict(sorted(hot.collect(), key=lambda row: -row.ways)))
+
+    @property
+    def join_keys(self) -> list[str]:
+        return [*self.keys, _SALT] if self.ways else list(self.keys)
+
+    def spread(self, facts: DataFrame) -> DataFrame:
+        """Salt the facts by the task that reads them. That parts even identical rows, and a retry does the same."""
+        return self._with_salt(facts, f"spark_partition_id() % {self._ways_sql}")
+
+    def join(self, spread_facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+        copied = self._with_salt(dimension, f"explode(sequence(0, {self._ways_sql} - 1))")
+        return spread_facts.join(copied, self.join_keys, how).drop(_SALT)
+
+    @property
+    def _ways_sql(self) -> str:
+        key = f"xxhash64({', '.join(self.keys)})"
+        entries = ", ".join(f"{hot}, {ways}" for hot, ways in self.ways.items())
+        return f"if({key} IN ({', '.join(map(str, self.ways))}), map({entries})[{key}], 1)"
+
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        return rows.selectExpr("*", f"{salt} AS {_SALT}") if self.ways else rows

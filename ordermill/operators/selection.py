@@ -53,4 +53,4 @@ def ntile(frame: DataFrame, order_by: Sequence[str], tiles: int) -> Column:
     key = sort_key(order_by)
     first_rows = rows_at(frame, [], order_by, starts).select(key_text(key)).collect()
     first_keys = sorted_keys([text for (text,) in first_rows], frame.select(key).schema[0].dataType)
-    return F.size(F.filter(first_keys, lambda first: first <= key)) + 1
+    return sum(((first_keys[tile] <= key).cast("int") for tile in range(len(first_rows))), F.lit(1))

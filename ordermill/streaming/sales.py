@@ -63,16 +63,17 @@ class OrderTotals(StreamJob):
         orders = self.arrivals("dw_orders", ORDERS.columns).withColumn("is_order", F.lit(True))
         lines = facts.purchases(self.arrivals("dw_order_items", ORDER_ITEMS.columns))
         return (
-            orders.unionByName(lines.selectExpr("order_id", "revenue", "false AS is_order"), allowMissingColumns=True)
+            orders.unionByName(lines.withColumn("is_order", F.lit(False)), allowMissingColumns=True)
             .groupBy("order_id")
             .agg(
                 F.expr("bool_or(is_order) AS has_arrived"),
                 F.expr("max(customer_id) AS customer_id"),
                 F.expr("max(order_date) AS order_date"),
                 F.expr("count_if(NOT is_order) AS purchase_lines"),
-                money.rounded("sum(revenue)").alias("order_value"),
+                money.revenue_total(),
             )
             .where("has_arrived AND purchase_lines > 0")
+            .withColumn("order_value", money.rounded("revenue"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

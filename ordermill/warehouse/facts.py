@@ -16,9 +16,8 @@ from ordermill.warehouse.tables import Warehouse, shared
 
 
 def purchases(lines: DataFrame) -> DataFrame:
-    """The lines that are purchases, with their exact ``units`` and ``revenue``; the latter is null without a price."""
-    amounts = {"units": money.two_decimals("quantity"), "revenue": money.line_revenue()}
-    return lines.where(money.is_purchase()).withColumns(amounts)
+    """The lines that are purchases, with their exact ``units``, and prepared for summing their revenue."""
+    return money.with_revenue(lines.where(money.is_purchase())).withColumn("units", money.two_decimals("quantity"))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -28,9 +27,9 @@ def order_totals(lines: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS purchase_lines"),
-            F.expr("count(revenue) AS priced_lines"),
+            F.expr("count_if(is_priced) AS priced_lines"),
             F.expr("sum(units) AS units"),
-            money.total("revenue").alias("revenue"),
+            money.revenue_total(),
         )
     )
 
@@ -38,13 +37,13 @@ def order_totals(lines: DataFrame) -> DataFrame:
 def product_totals(lines: DataFrame) -> DataFrame:
     """One row per product id with a purchase."""
     products = purchases(lines).groupBy("product_id")
-    return products.agg(F.expr("sum(units) AS units"), money.total("revenue").alias("revenue"))
+    return products.agg(F.expr("count(*) AS purchase_lines"), F.expr("sum(units) AS units"), money.revenue_total())
 
 
 @shared
 def sales(warehouse: Warehouse) -> DataFrame:
-    """The orders with at least one purchase, with their :func:`order_totals`."""
-    return warehouse.orders.join(order_totals(warehouse.order_items), "order_id")
+    """The orders with at least one purchase, with their line counts and ``revenue``."""
+    return warehouse.orders.join(order_totals(warehouse.order_items), "order_id").drop("status", "units")
 
 
 @shared
@@ -57,19 +56,13 @@ def product_sales(warehouse: Warehouse) -> DataFrame:
 def category_sales(warehouse: Warehouse) -> DataFrame:
     """The listed orders, each once per ``category`` of its listed products, with its purchases in that category."""
     totals = (
-        categorized_purchases(warehouse)
+        lookup(purchases(warehouse.order_items), warehouse.products.select("product_id", "category"), "product_id")
         .groupBy("order_id", "category")
-        .agg(F.expr("count(*) AS purchase_lines"), money.total("revenue").alias("revenue"))
+        .agg(F.expr("count(*) AS purchase_lines"), money.revenue_total())
     )
     return totals.join(warehouse.orders, "order_id")
 
 
-def categorized_purchases(warehouse: Warehouse) -> DataFrame:
-    """The purchases of listed products, each with its ``category``."""
-    categories = warehouse.products.select("product_id", "category")
-    return lookup(purchases(warehouse.order_items), categories, "product_id")
-
-
 @shared
 def daily_sales(warehouse: Warehouse) -> DataFrame:
     """One row per ``day`` with a purchase; undated orders form the null day."""

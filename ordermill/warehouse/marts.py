@@ -7,6 +7,7 @@ from ordermill.analyses import cohorts, segmentation, trends
 from ordermill.functions import dates, money
 from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import materialize
+from ordermill.session import in_parallel
 from ordermill.sources.tables import read_parquet, write_parquet
 from ordermill.warehouse import facts
 from ordermill.warehouse.tables import Warehouse
@@ -69,13 +70,15 @@ def customer_profile(warehouse: Warehouse) -> DataFrame:
     Each value comes from the same expression as in its own analysis. Ranks and scores are those among all buyers,
     including the ones without an account, who get no row here.
     """
-    scored = materialize(segmentation.scored_buyers(warehouse).select("customer_id", "revenue", "rfm_segment"))
-    value = trends.with_value_rank(scored).select(
+    buyers = materialize(segmentation.rfm_measures(warehouse))
+    steps = (trends.with_value_rank, segmentation.rfm_score_columns)
+    ranked, scores = in_parallel(warehouse.spark, lambda step: step(buyers), steps)
+    value = ranked.withColumns(scores).select(
         "customer_id",
         money.rounded("revenue").alias("lifetime_value"),
         "ltv_rank",
         segmentation.spend_tier().alias("spend_tier"),
-        "rfm_segment",
+        segmentation.rfm_segment().alias("rfm_segment"),
     )
     habits = cohorts.with_days_since_last_order(warehouse).select(
         "customer_id",
