@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from ordermill.reports.rendering import render_table
 
@@ -42,6 +42,12 @@ class Outcome:
         return f"## {self.title}\n{self.preview if self.succeeded else f'FAILED: {self.error}'}\n"
 
 
+def preview_of(result: DataFrame) -> Preview:
+    """A result's first rows and its size. A short result is computed only once."""
+    rows = result.take(PREVIEW_ROWS + 1)
+    return Preview(result.columns, rows[:PREVIEW_ROWS], len(rows) if len(rows) <= PREVIEW_ROWS else result.count())
+
+
 def attempt(title: str, step: Callable[[], Preview]) -> Outcome:
     """Run a step, turning any error into a failed outcome."""
     try:

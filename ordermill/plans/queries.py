@@ -1,7 +1,6 @@
 """Multi-step jobs run on a folder of tables. They write to ``output``, or else to a new shared folder."""
 
 from datetime import datetime
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,6 @@ from ordermill.plans.refresh import Refresh
 from ordermill.reports.publishing import report_digest
 from ordermill.schema import DEFAULT_AS_OF
 from ordermill.session import fresh_folder
-from ordermill.sources import files
 from ordermill.warehouse.tables import read_warehouse
 
 
@@ -33,9 +31,5 @@ def run_sql_file(
     spark: SparkSession, folder: str, *, path: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Run a file of SQL statements on the warehouse, by default the bundled checkup, and preview each result."""
-    if path is None:
-        script = resources.files(__package__).joinpath("shop_checkup.sql").read_text(encoding="utf-8")
-    elif (script := files.read_text(spark, path)) is None:
-        raise FileNotFoundError(path)
-    outcomes = sql_file.run_script(sql_file.sql_session(spark, folder, as_of), script)
+    outcomes = sql_file.run_script(sql_file.sql_session(spark, folder, as_of), sql_file.read_script(spark, path))
     return sql_file.outcome_table(spark, outcomes)

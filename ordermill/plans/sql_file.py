@@ -8,16 +8,18 @@ import re
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from importlib import resources
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import text
-from ordermill.plans.outcomes import PREVIEW_ROWS, Outcome, Preview, attempt, show
+from ordermill.plans.outcomes import Outcome, Preview, attempt, preview_of, show
 from ordermill.quality.cleaning import is_future_dated
 from ordermill.schema import DEFAULT_AS_OF, TABLES
 from ordermill.session import child_session
+from ordermill.sources import files
 from ordermill.sources.tables import small_table
 from ordermill.warehouse.tables import read_warehouse
 
@@ -54,6 +56,16 @@ class Statement(NamedTuple):
     sql: str
 
 
+def read_script(spark: SparkSession, path: str | None) -> str:
+    """The text of a SQL file on any file system; without a path, that of the bundled checkup."""
+    if path is None:
+        return resources.files(__package__).joinpath("shop_checkup.sql").read_text(encoding="utf-8")
+    script = files.read_text(spark, path)
+    if script is None:
+        raise FileNotFoundError(path)
+    return script
+
+
 def split_statements(script: str) -> list[Statement]:
     """The statements of a script, in order. Those without a title are numbered."""
     pieces = enumerate(_titled_pieces(script), 1)
@@ -111,6 +123,4 @@ def _titled_pieces(script: str) -> Iterator[tuple[str | None, str]]:
 
 
 def _preview(session: SparkSession, sql: str) -> Preview:
-    result = session.sql(sql)
-    rows = result.take(PREVIEW_ROWS + 1)
-    return Preview(result.columns, rows[:PREVIEW_ROWS], len(rows) if len(rows) <= PREVIEW_ROWS else result.count())
+    return preview_of(session.sql(sql))

@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 
+# A longer value sticks out of its column rather than widening every row.
+MAX_PADDING = 60
+
 
 def render_table(headers: Sequence[str], rows: Iterable[Sequence]) -> str:
     """A Markdown table. Numbers are aligned right, and amounts have two decimals and thousands separators."""
     cells = [[(header, False) for header in headers], *([_cell(value) for value in row] for row in rows)]
-    widths = [max(len(text) for text, _ in column) for column in zip(*cells, strict=True)]
+    widths = [min(MAX_PADDING, max(len(text) for text, _ in column)) for column in zip(*cells, strict=True)]
     lines = [
         [text.rjust(width) if is_number else text.ljust(width) for (text, is_number), width in zip(row, widths)]
         for row in cells
@@ -18,6 +21,6 @@ def render_table(headers: Sequence[str], rows: Iterable[Sequence]) -> str:
 
 def _cell(value: object) -> tuple[str, bool]:
     if isinstance(value, float | Decimal):
-        return f"{value:,.2f}", True
+        return f"{value:,.2f}" if abs(value) >= 1 or value == round(value, 2) else f"{value:.3g}", True
     text = "" if value is None else " ".join(str(value).splitlines()).replace("|", r"\|")
     return text, isinstance(value, int)

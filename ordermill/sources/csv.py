@@ -21,9 +21,9 @@ _DIALECT = {
 _NO_TEXT = "\ufdd0\ufdef"
 
 
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, replacing earlier ones. Null is an empty field and empty text is ``""``."""
-    frame.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files, in one of Spark's save modes. Null is an empty field and empty text is ``""``."""
+    frame.write.mode(mode).options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def read_csv(

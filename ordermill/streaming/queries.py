@@ -1,7 +1,7 @@
 """The streaming jobs run until they have caught up with a folder of tables.
 
 They keep their tables and checkpoints in ``output``, or else in a new shared folder. Given the same ``output``
-again, they take in only the files that have arrived since.
+again, they take in only the files that have arrived since. Given an interval as ``every``, they keep running.
 """
 
 from datetime import datetime
@@ -16,42 +16,61 @@ from ordermill.streaming.statuses import HourlyStatusCounts, OrderStatus, Unship
 
 
 def stream_clean_orders(
-    spark: SparkSession, folder: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Clean arriving orders, and append each distinct one to the cleaned table exactly once."""
-    return CleanOrders(spark, folder, output or fresh_folder(spark, "stream"), as_of).catch_up()
+    return CleanOrders(spark, folder, output or fresh_folder(spark, "stream"), as_of).run(every)
 
 
-def stream_clean_order_items(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_clean_order_items(
+    spark: SparkSession, folder: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Send arriving lines to the cleaned table or the quarantine, and count each outcome."""
-    return CleanOrderItems(spark, folder, output or fresh_folder(spark, "stream")).catch_up()
+    return CleanOrderItems(spark, folder, output or fresh_folder(spark, "stream")).run(every)
 
 
-def stream_daily_revenue(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, folder: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep revenue per day and category current as lines arrive."""
-    return DailyRevenue(spark, folder, output or fresh_folder(spark, "stream")).catch_up()
+    return DailyRevenue(spark, folder, output or fresh_folder(spark, "stream")).run(every)
 
 
-def stream_order_totals(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_order_totals(
+    spark: SparkSession, folder: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each order's value current as orders and lines arrive in two streams."""
-    return OrderTotals(spark, folder, output or fresh_folder(spark, "stream")).catch_up()
+    return OrderTotals(spark, folder, output or fresh_folder(spark, "stream")).run(every)
 
 
-def stream_customer_segments(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_customer_segments(
+    spark: SparkSession, folder: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each customer's cohort, last order and frequency segment current as orders arrive."""
-    return CustomerSegments(spark, folder, output or fresh_folder(spark, "stream")).catch_up()
+    return CustomerSegments(spark, folder, output or fresh_folder(spark, "stream")).run(every)
 
 
-def stream_order_status(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_order_status(
+    spark: SparkSession, folder: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Apply arriving status notices to a copy of the orders, so that the newest change wins."""
-    return OrderStatus(spark, folder, output or fresh_folder(spark, "stream")).catch_up()
+    return OrderStatus(spark, folder, output or fresh_folder(spark, "stream")).run(every)
 
 
-def stream_hourly_status_counts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_hourly_status_counts(
+    spark: SparkSession, folder: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Count status changes per hour as notices arrive, keeping late ones apart."""
-    return HourlyStatusCounts(spark, folder, output or fresh_folder(spark, "stream")).catch_up()
+    return HourlyStatusCounts(spark, folder, output or fresh_folder(spark, "stream")).run(every)
 
 
-def stream_unshipped_orders(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def stream_unshipped_orders(
+    spark: SparkSession, folder: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a table of the orders that stayed PLACED for more than three days."""
-    return UnshippedOrders(spark, folder, output or fresh_folder(spark, "stream")).catch_up()
+    return UnshippedOrders(spark, folder, output or fresh_folder(spark, "stream")).run(every)

@@ -56,9 +56,9 @@ class StreamJob(ABC):
         writer = self.changes().writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
-    def catch_up(self) -> DataFrame:
-        """Take in all files that have arrived, and give the :meth:`result`."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """:meth:`start` the job, wait until it has caught up or is stopped, and give the :meth:`result`."""
+        self.start(every).awaitTermination()
         return self.result()
 
     def arrivals(self, table: str, columns: Mapping[str, str]) -> DataFrame:
