@@ -17,6 +17,9 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Read in addition to Java's NaN and Infinity.
+_PYTHON_SPELLINGS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 # The reader turns one text into null. Naming Unicode noncharacters, which no data holds, leaves "" a text.
 _NO_TEXT = "\ufdd0\ufdef"
 
@@ -40,5 +43,12 @@ def read_csv(
     files are split among tasks. Empty text is read as null unless ``keep_empty_text`` is set.
     """
     null_value = _NO_TEXT if keep_empty_text else ""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(path, multiLine=multi_line, enforceSchema=False, nullValue=null_value)
+    reader = spark.read.schema(schema).options(**_DIALECT, **_PYTHON_SPELLINGS)
+    line_end = _line_end(spark, path) if multi_line else None
+    return reader.csv(path, multiLine=multi_line, lineSep=line_end, enforceSchema=False, nullValue=null_value)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header ends. Left to find that out itself, the reader would rewrite line breaks inside values."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"

@@ -28,12 +28,13 @@ _ARROW_TYPES = {
 
 
 def add_file(folder: Path | str, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one more Parquet file to a table."""
+    """Add one more Parquet file to a table. It stays hidden from a running stream until it is complete."""
     schema = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in COLUMNS[table].items()})
     location = Path(folder, f"{table}.parquet")
     location.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), location / f"part-{len(list(location.iterdir()))}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), location / "_arriving")
+    (location / "_arriving").rename(location / f"part-{len(list(location.iterdir()))}.parquet")
 
 
 def write_shop(folder: Path, **tables: Iterable[Sequence]) -> str:
