@@ -11,8 +11,12 @@ WHITE_SPACE = (
 
 # What counts as an email address, a decimal number and an integer.
 EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
-NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-INTEGER_PATTERN = r"[+-]?[0-9]++"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]++$"
+
+# Nearly all numbers look like this. They are read without trimming, which would take most of the time.
+_PLAIN_NUMBER = r"\A-?[0-9]{1,18}+(?:\.[0-9]++)?\z"
+_PLAIN_INTEGER = r"\A[0-9]++\z"
 
 # How exports spell "no value" in a text column.
 BLANK_SPELLINGS = ("", "NULL")
@@ -44,17 +48,14 @@ def title_case(text: Column | str) -> Column:
     return F.array_join(F.transform(runs, F.initcap), "")
 
 
-def to_number(text: Column | str) -> Column:
+def to_number(text: Column) -> Column:
     """Trimmed decimal text as a finite double, else null. A bare cast would also accept ``nan`` and ``3f``."""
-    number = _whole_match(text, NUMBER_PATTERN).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    number = trimmed(text).try_cast("double")
+    is_number = trimmed(text).rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf"))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(is_number, number)
 
 
-def to_integer(text: Column | str) -> Column:
+def to_integer(text: Column) -> Column:
     """Trimmed ASCII digits with an optional sign as a 64-bit integer, else null."""
-    return _whole_match(text, INTEGER_PATTERN).try_cast("bigint")
-
-
-def _whole_match(text: Column | str, pattern: str) -> Column:
-    """The trimmed text if all of it matches, else null. One pass does both, at half the cost of trimming first."""
-    return F.nullif(F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1), F.lit(""))
+    is_integer = trimmed(text).rlike(INTEGER_PATTERN)
+    return F.when(text.rlike(_PLAIN_INTEGER), text).when(is_integer, trimmed(text)).try_cast("bigint")

@@ -42,9 +42,10 @@ _LOGGED = {
 }
 
 
-def read_discount() -> Column:
-    """A raw line's discount as a number, whether or not it was written with percent signs."""
-    return text.to_number(F.replace("discount_percent", F.lit("%")))
+def line_numbers() -> dict[str, Column]:
+    """A raw line's ``units``, and its ``discount`` whether or not that was written with percent signs."""
+    discount = F.replace("discount_percent", F.lit("%"))
+    return {"units": text.to_number(F.col("quantity")), "discount": text.to_number(discount)}
 
 
 def is_future_dated(as_of: datetime) -> Column:
@@ -74,7 +75,7 @@ def repair_products(rows: DataFrame) -> DataFrame:
 def repair_orders(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Type the customer and the date, and flag them. ``date_fixed`` marks dates read from a non-standard format."""
     return (
-        rows.withColumns({"date_text": text.trimmed("order_date"), "customer_id": text.to_integer("customer_id")})
+        rows.withColumns({"date_text": text.trimmed("order_date"), "customer_id": text.to_integer(F.col("customer_id"))})
         .withColumn("standard_date", dates.from_standard_format(F.col("date_text")))
         .withColumn("order_date", F.coalesce("standard_date", dates.from_other_formats(F.col("date_text"))))
         .withColumns(
@@ -100,7 +101,7 @@ def judge_order_items(rows: DataFrame, export: Tables) -> DataFrame:
         judged = lookup(judged, known, parent.key, "left", skew_of=export.order_items)
 
     unparseable, orphaned, invalid_product = DROP_REASONS
-    return judged.withColumns({"units": text.to_number("quantity"), "discount": read_discount()}).selectExpr(
+    return judged.withColumns(line_numbers()).selectExpr(
         *rows.columns,
         "units",
         "discount",

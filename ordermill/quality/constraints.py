@@ -48,7 +48,7 @@ def _row_constraints(table: Table) -> dict[str, Column]:
 def _audit_table(export: Tables, table: Table) -> DataFrame:
     row_constraints = _row_constraints(table)
     foreign_keys = [
-        text.to_integer(parent.key).alias(parent.key) if parent.key in table.exported_as_text else parent.key
+        text.to_integer(F.col(parent.key)).alias(parent.key) if parent.key in table.exported_as_text else parent.key
         for parent in table.parents
     ]
     marks = [condition.cast("int").alias(name) for name, condition in row_constraints.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import dates, money, text
 from ordermill.operators.counting import COPIES, distinct_with_copies, sum_by_name, union_all, unmatched_keys
-from ordermill.quality.cleaning import MAX_DISCOUNT, read_discount
+from ordermill.quality.cleaning import MAX_DISCOUNT, line_numbers
 from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Table
 from ordermill.sources.tables import Tables
 
@@ -26,7 +26,7 @@ def validate_export(export: Tables, as_of: datetime = DEFAULT_AS_OF) -> DataFram
             "no_customer": F.coalesce(text.is_blank("customer_id"), F.lit(True)),
             "ordered_at": F.coalesce(dates.from_standard_format(date_text), dates.from_day_first_format(date_text)),
         },
-        ORDER_ITEMS: {"units": text.to_number("quantity"), "discount": read_discount()},
+        ORDER_ITEMS: line_numbers(),
     }
     return _count_issues(export, readings, as_of)
 
