@@ -94,7 +94,8 @@ PRODUCT_RANK_IN_CATEGORY = f"""
 
 ORDER_SEQUENCE = """
     SELECT customer_id, order_id, order_date,
-           row_number() OVER (PARTITION BY customer_id ORDER BY order_date::DATE NULLS FIRST, order_id) AS order_sequence
+           row_number() OVER (PARTITION BY customer_id ORDER BY order_date::DATE NULLS FIRST, order_id)
+               AS order_sequence
     FROM dw_orders WHERE customer_id IS NOT NULL"""
 
 COHORT_ASSIGNMENTS = """

@@ -87,4 +87,5 @@ def _advance(state: DataFrame, sums: dict[str, float]) -> DataFrame:
     moved = state.withColumns(
         {"x": F.col("x") + length * F.col("direction"), "residual": F.col("residual") - length * F.col("effect")}
     )
-    return moved.withColumn("direction", F.expr("residual / pair_weight") + momentum * F.col("direction")).drop("effect")
+    direction = F.expr("residual / pair_weight") + momentum * F.col("direction")
+    return moved.withColumn("direction", direction).drop("effect")

@@ -64,7 +64,8 @@ def _count_with_large(found: DataFrame, large: DataFrame, min_baskets: int) -> D
     )
     put_off = deferred.selectExpr("explode(deferred) AS order_id", "product_id")
     paired_now = large.join(put_off, ["order_id", "product_id"], "left_anti")
-    candidates = materialize(_count(found.union(_pair_up(paired_now))).where(F.col("pair_count") >= min_baskets - depth))
+    counted = _count(found.union(_pair_up(paired_now)))
+    candidates = materialize(counted.where(F.col("pair_count") >= min_baskets - depth))
 
     questions = (
         _for_both_products(candidates, deferred)

@@ -20,7 +20,7 @@ from ordermill.reports.rendering import render_table
 from ordermill.schema import DEFAULT_AS_OF, TABLES
 from ordermill.session import build_session, fresh_folder, in_parallel
 from ordermill.sources.csv import read_csv, write_csv
-from ordermill.warehouse.tables import read_warehouse
+from ordermill.warehouse.tables import Warehouse, read_warehouse
 
 Command = Callable[[SparkSession, Namespace], bool]
 
@@ -63,14 +63,14 @@ def refresh(spark: SparkSession, options: Namespace) -> bool:
 
 def analyze(spark: SparkSession, options: Namespace) -> bool:
     """Save and preview one suite of analyses, or all four."""
-    outcomes = suites.run_suite(read_warehouse(spark, options.folder), options.output, options.suite)
+    outcomes = suites.run_suite(_warehouse(spark, options), options.output, options.suite)
     return all(outcome.succeeded for outcome in outcomes)
 
 
 def report(spark: SparkSession, options: Namespace) -> bool:
     """Print one business report or all eight, and save them as CSV."""
     reports, output = select_reports(options.report), options.output or fresh_folder(spark, "reports")
-    publishing.publish_reports(read_warehouse(spark, options.folder), output, reports)
+    publishing.publish_reports(_warehouse(spark, options), output, reports)
     for chosen in reports:
         lines = publishing.read_report(spark, output, chosen).orderBy("line_no").drop("line_no")
         print(f"## {chosen.name}\n{render_table(chosen.headers, lines.toLocalIterator())}\n")
@@ -104,6 +104,11 @@ def run(spark: SparkSession, options: Namespace) -> bool:
     return True
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    warehouse = read_warehouse(spark, options.folder)
+    return warehouse.without_future_orders(options.until) if options.until else warehouse
+
+
 def _given_job_options(options: Namespace) -> dict:
     return {name: value for name in _JOB_OPTIONS if (value := getattr(options, name)) is not None}
 
@@ -140,10 +145,13 @@ def _parser() -> ArgumentParser:
 
     refreshing = add(refresh, "folder", "output")
     refreshing.add_argument("--stage", choices=STAGES, help="run this stage alone")
-    add(analyze, "folder", "output").add_argument("--suite", choices=("all", *SUITES), default="all")
+    analyzing = add(analyze, "folder", "output")
+    analyzing.add_argument("--suite", choices=("all", *SUITES), default="all")
     reporting = add(report, "folder")
     reporting.add_argument("--report", choices=("all", *REPORT_NAMES), default="all")
     reporting.add_argument("--output", help="the folder to save to")
+    for reading in (analyzing, reporting):
+        reading.add_argument("--until", type=_time, metavar="TIME", help="leave out orders dated after this, or now")
     for timed in (refreshing, add(sql, "folder", "file"), add(seed, "folder", "output")):
         timed.add_argument("--as-of", default=DEFAULT_AS_OF, **as_of)
 
@@ -152,8 +160,8 @@ def _parser() -> ArgumentParser:
     running.add_argument("folder")
     running.add_argument("--as-of", **as_of)
     running.add_argument("--cutoff", type=date.fromisoformat, metavar="DAY", help="the first day that a model predicts")
-    running.add_argument("--every", metavar="INTERVAL", help="keep a stream running, with a batch every '1 minute', say")
+    running.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as in --every '1 minute'")
     running.add_argument("--output", help="the folder in which the job keeps its own tables")
     running.add_argument("--save", metavar="PATH", help="a new path to write the whole result to")
-    running.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="the format to save in")
+    running.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="the format of --save")
     return parser

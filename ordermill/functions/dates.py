@@ -19,6 +19,11 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
+def is_future_dated(as_of: datetime) -> Column:
+    """Whether a typed ``order_date`` is after the as-of time. False without a date."""
+    return F.isnotnull("order_date") & (F.col("order_date") > moment(as_of))
+
+
 def from_standard_format(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss``, the format that exports are meant to use."""
     return _read(text, rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d", iso=text)

@@ -64,11 +64,11 @@ def revenue_total() -> Column:
 
     The rest is added up five digits at a time, so that no integer sum overflows below 10^13 lines.
     """
-    return F.expr(
-        f"""CAST(sum(_hundreds + _rest div {10**10}) * 100BD
-                 + sum(_rest div {10**5} % {10**5}) * 0.001
-                 + sum(_rest % {10**5}) * 0.00000001 AS {MONEY}) AS revenue"""
-    )
+    high = "sum(_hundreds + _rest div 10000000000)"
+    middle, low = "sum(_rest div 100000 % 100000)", "sum(_rest % 100000)"
+    if_it_fits = f"try_add(try_add(try_multiply({high}, 10000000000), try_multiply({middle}, 100000)), {low})"
+    in_decimals = f"{high} * 100BD + {middle} * 0.001 + {low} * 0.00000001"
+    return F.expr(f"CAST(coalesce({if_it_fits} * 0.00000001, {in_decimals}) AS {MONEY}) AS revenue")
 
 
 def total(amount: str) -> Column:

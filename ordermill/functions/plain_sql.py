@@ -22,7 +22,7 @@ def rounded(amount: str) -> str:
 
 def ratio(numerator: str, denominator: str) -> str:
     """An exact quotient rounded to two places, halves away from zero, in integer arithmetic."""
-    top, bottom = (f"CAST(CAST({value} AS DECIMAL(38, 8)) * 100000000 AS HUGEINT)" for value in (numerator, denominator))
+    top, bottom = (f"CAST(CAST({side} AS DECIMAL(38, 8)) * 100000000 AS HUGEINT)" for side in (numerator, denominator))
     hundredths = f"(200 * abs({top}) + abs({bottom})) // nullif(2 * abs({bottom}), 0)"
     return f"CAST(sign({top}) * sign({bottom}) * ({hundredths}) AS DOUBLE) / 100"
 

@@ -42,10 +42,10 @@ def is_email(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of cased letters, so that ``uSB-c 4k`` becomes ``Usb-C 4K``.
 
-    ``initcap`` alone starts a word only after a space, so it is applied run by run.
+    ``initcap`` is sure to start a word only after a space, so the text is first cut wherever else a run begins.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]+|[^{_CASED}]+"), 0)
-    return F.array_join(F.transform(runs, F.initcap), "")
+    pieces = F.regexp_extract_all(text, F.lit(f"[ {_CASED}]*+[^{_CASED}]*+"), 0)
+    return F.array_join(F.transform(pieces, F.initcap), "")
 
 
 def to_number(text: Column) -> Column:

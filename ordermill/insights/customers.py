@@ -158,9 +158,9 @@ def _per_customer() -> WindowSpec:
 def _rfm_measures_at(time: datetime, name: str) -> list[Column]:
     """Aggregates of a buyer's sales before a time. Recency is counted from that time, which ranks as any day does."""
     is_known = F.col("order_date") < dates.moment(time)
-    measures = (
+    values = (
         F.datediff(F.lit(time.date()), F.max(F.when(is_known, dates.day_of("order_date")))),
         F.count_if(is_known),
         F.sum(F.when(is_known, F.col("revenue"))),
     )
-    return [value.alias(f"{measure}_{name}") for measure, value in zip(segmentation.RFM_MEASURES, measures, strict=True)]
+    return [value.alias(f"{measure}_{name}") for measure, value in zip(segmentation.RFM_MEASURES, values, strict=True)]

@@ -56,7 +56,8 @@ CUSTOMER_MOVEMENTS = f"""
 REPURCHASE_INTERVALS = f"""
     SELECT customer_id, count(*) AS order_days, {ratio("sum(gap)", "count(gap)")} AS mean_gap_days,
            median(gap)::DOUBLE AS median_gap_days, max(gap) AS longest_gap_days
-    FROM (SELECT customer_id, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM ({_CUSTOMER_DAYS}))
+    FROM (SELECT customer_id, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap
+          FROM ({_CUSTOMER_DAYS}))
     GROUP BY customer_id HAVING count(*) >= 2"""
 
 ROLLING_ACTIVE_CUSTOMERS = f"""

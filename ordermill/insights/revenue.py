@@ -73,7 +73,7 @@ def reconciliation(warehouse: Warehouse) -> DataFrame:
 
 def future_dated_orders(warehouse: Warehouse, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The orders dated after the as-of time, with the revenue that they add to reports."""
-    orders = warehouse.orders.where(F.col("order_date") > dates.moment(as_of))
+    orders = warehouse.orders.where(dates.is_future_dated(as_of))
     days_ahead = F.datediff(dates.day_of("order_date"), F.lit(as_of.date())).cast("bigint")
     return marts.facts_of_few_orders(orders, warehouse.order_items).select(
         "order_id", "customer_id", "order_date", days_ahead.alias("days_ahead"), "order_value"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analyses import segmentation
 from ordermill.operators.counting import COPIES, distinct_with_copies
-from ordermill.operators.materialize import materialize, materialize_observing
+from ordermill.operators.materialize import materialize_observing
 from ordermill.warehouse.tables import Warehouse
 
 CLUSTERS = 5
@@ -20,6 +20,7 @@ FINE_CELL = 1e-9
 MIN_COARSE_CELLS = 1_000
 
 CELLS_PER_TASK = 200_000
+MIN_TASKS = 4
 ATTEMPTS = 5
 
 
@@ -46,7 +47,7 @@ def customer_clusters(warehouse: Warehouse, clusters: int = CLUSTERS) -> DataFra
     model = _fit(cells, grid["size"], min(clusters, grid["size"]))
     assigned = model.transform(buyers.withColumn("features", array_to_vector(cell)))
     spend = assigned.groupBy("prediction").agg(F.expr("avg(CAST(monetary AS decimal(30,2))) AS mean")).collect()
-    by_spend = [cluster.prediction for cluster in sorted(spend, key=lambda cluster: (-cluster.mean, cluster.prediction))]
+    by_spend = [row.prediction for row in sorted(spend, key=lambda row: (-row.mean, row.prediction))]
     return assigned.select(
         *buyers.columns, F.array_position(F.lit(by_spend), F.col("prediction")).cast("int").alias("cluster_no")
     )
@@ -55,12 +56,12 @@ def customer_clusters(warehouse: Warehouse, clusters: int = CLUSTERS) -> DataFra
 def _fit(cells: DataFrame, cell_count: int, clusters: int) -> KMeansModel:
     """Run k-means, with another seed if a cluster stays empty. A fixed layout makes its random start repeatable."""
     points = (
-        cells.repartition(cell_count // CELLS_PER_TASK + 1, "cell")
+        cells.repartition(max(cell_count // CELLS_PER_TASK, MIN_TASKS), "cell")
         .sortWithinPartitions("cell")
         .select(array_to_vector("cell").alias("features"), COPIES)
     )
     for seed in range(ATTEMPTS):
-        model = KMeans(k=clusters, weightCol=COPIES, seed=seed, initSteps=clusters, maxIter=200, tol=2e-3).fit(points)
+        model = KMeans(k=clusters, weightCol=COPIES, seed=seed, initSteps=clusters, maxIter=200, tol=4e-3).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model

@@ -75,7 +75,8 @@ def _factors(past: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.expr("sum(orders) + 1 AS orders"))
         .withColumn("busyness", F.col("orders") / F.avg("orders").over(neighbours))
     )
-    weekdays = shop.where(F.col("age") <= WEEKDAY_DAYS).groupBy("weekday").agg(F.median("busyness").alias("weekday_factor"))
+    last_year = shop.where(F.col("age") <= WEEKDAY_DAYS)
+    weekdays = last_year.groupBy("weekday").agg(F.median("busyness").alias("weekday_factor"))
     special_days = (
         shop.join(weekdays, "weekday")
         .groupBy("day_of_year")

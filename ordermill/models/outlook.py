@@ -30,6 +30,9 @@ _LOG_PACE = f"ln((faded_orders + {PRIOR_ORDERS}) / (1 - exp(-tenure / {HORIZON_D
 # A customer's usual order value is taken as if they had also placed this many orders of the shop's usual value.
 PRIOR_VALUE_ORDERS = 10
 
+# A one-off bulk order says little about the next: a customer's largest counts as at most this many typical ones.
+LARGEST_ORDER_LIMIT = 50
+
 # None of these grows with the number of orders, so a reseller cannot be extrapolated to absurd heights.
 _HABITS = ("log1p(days_since_order)", "log1p(tenure)", "1 / orders", "days_since_order / tenure")
 
@@ -55,8 +58,10 @@ def future_spend_prediction(warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF)
     rehearsal, standing = _histories(orders, cutoff)
     expected_orders = _learn(rehearsal, "poisson", label="later_orders", features=_HABITS, offset=_LOG_PACE)
 
-    shop_value = standing.selectExpr("double(sum(spend)) / sum(orders)").scalar()
-    usual_value = (F.col("spend") + PRIOR_VALUE_ORDERS * shop_value) / (F.col("orders") + PRIOR_VALUE_ORDERS)
+    typical_value = standing.selectExpr("exp(avg(ln(spend / orders)))").first()[0] or 0.0
+    spend = F.col("spend") - F.greatest(F.col("largest") - LARGEST_ORDER_LIMIT * typical_value, F.lit(0.0))
+    shop_value = standing.select(F.sum(spend) / F.sum("orders")).scalar()
+    usual_value = (spend + PRIOR_VALUE_ORDERS * shop_value) / (F.col("orders") + PRIOR_VALUE_ORDERS)
     return standing.select(
         "customer_id",
         money.rounded("later_spend").alias("actual_spend"),
@@ -77,6 +82,7 @@ def _histories(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
                        count(*) {past} AS orders,
                        sum(bigint(1e6 * exp(-greatest({age}, 0) / {HORIZON_DAYS}))) {past} / 1e6 AS faded_orders,
                        coalesce(sum(revenue) {past}, 0) AS spend,
+                       max(revenue) {past} AS largest,
                        count(*) {later} AS later_orders,
                        coalesce(sum(revenue) {later}, 0) AS later_spend)"""
         )

@@ -65,11 +65,12 @@ def _owned_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
 
 def _shelves(owned: DataFrame, products: DataFrame) -> DataFrame:
     """Every bought product twice, with its ``place`` by number of buyers on its own shelf and in the whole shop."""
+    shelf = F.shiftrightunsigned(F.xxhash64(F.coalesce("subcategory", "category")), 1)
     bought, shop = materialize_observing(
         owned.groupBy("product_id")
         .agg(F.expr("count(*) AS buyers"))
         .join(products, "product_id")
-        .selectExpr("product_id", "buyers", "shiftrightunsigned(xxhash64(coalesce(subcategory, category)), 1) AS shelf"),
+        .select("product_id", "buyers", shelf.alias("shelf")),
         buyers=F.sum("buyers"),
     )
     shelf_totals = bought.groupBy("shelf").agg(F.expr("sum(buyers) AS shelf_buyers"))
@@ -85,7 +86,7 @@ def _shelves(owned: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _places_to_score(held: DataFrame, count: int) -> DataFrame:
-    """For each customer and shelf, their ``visits`` and so many of its first places that they lack ``count`` of them."""
+    """Each customer's ``visits`` to a shelf, with enough of its first places for them to lack ``count`` of those."""
     return (
         materialize(held.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned")))
         .selectExpr("*", f"explode(sequence(1, owned + {count}, {PLACES_PER_RUN})) AS first")

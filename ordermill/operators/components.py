@@ -4,8 +4,6 @@ Each step only takes a minimum per node and joins it back. No neighbourhood is e
 in number, and a chain needs about as many steps as the logarithm of its length.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +16,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     links = materialize(links.where("node > root").distinct())
 
-    steps, quiet_steps = cycle((_large_star, _small_star)), 0
-    while quiet_steps < 2:
-        links, changes = materialize_observing(next(steps)(links.select("node", "root")), moved=F.count_if("moved"))
-        quiet_steps = 0 if changes["moved"] else quiet_steps + 1
-    return links.select("node", "root").distinct()
+    # Once every node has a single link, only large-star steps can change anything.
+    is_forest = is_flat = False
+    while not is_flat:
+        links, is_unchanged = _store(_large_star(links))
+        is_flat = is_forest and is_unchanged
+        if not is_forest:
+            links, is_forest = _store(_small_star(links))
+    return links
+
+
+def _store(step: DataFrame) -> tuple[DataFrame, bool]:
+    """The links after a step, and whether it left them all as they were."""
+    links, changes = materialize_observing(step, moved=F.count_if("moved"))
+    return links.drop("moved"), not changes["moved"]
 
 
 def _lowest_links(links: DataFrame) -> DataFrame:

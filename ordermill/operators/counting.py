@@ -27,7 +27,8 @@ def unmatched_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFra
     Spark moves it in front of the aggregation.
     """
     known = parents.select(key).distinct().withColumn("is_known", F.lit(True))
-    return distinct_with_copies(children.select(key)).join(known, key, "left").where("is_known IS NULL").drop("is_known")
+    named = distinct_with_copies(children.select(key))
+    return named.join(known, key, "left").where("is_known IS NULL").drop("is_known")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

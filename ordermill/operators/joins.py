@@ -67,9 +67,13 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
 
 
 def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """A dimension with at least the rows that the facts name. Few facts filter it in place, sparing its shuffle."""
+    """A large dimension cut down for a batch of facts; it keeps at least the rows that they name.
+
+    Ids mostly grow with time, so their range lets the scan skip old files. Few facts also spare it the shuffle.
+    """
     named = facts.select(key)
-    return dimension.join(named, key, "left_semi") if fits_broadcast(named) else dimension
+    in_range = dimension.where(F.col(key).between(*named.agg(F.min(key), F.max(key)).first()))
+    return in_range.join(named, key, "left_semi") if fits_broadcast(named) else in_range
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

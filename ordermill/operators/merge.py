@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import fits_broadcast
+
 OUTCOMES = ("inserted", "updated", "unchanged", "kept")
 
 
@@ -10,8 +12,16 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     """Let incoming rows replace stored rows whole, and name each row's ``outcome``.
 
     The key must be unique and never null on both sides, which also rules out skew. In comparing rows, null equals
-    null and NaN equals NaN.
+    null and NaN equals NaN. If the incoming keys are few enough to broadcast, untouched rows are not shuffled.
     """
+    named = incoming.select(key)
+    if not fits_broadcast(named):
+        return _match(stored, incoming, key)
+    untouched = stored.join(named, key, "left_anti").withColumn("outcome", F.lit("kept"))
+    return _match(stored.join(named, key, "left_semi"), incoming, key).unionByName(untouched)
+
+
+def _match(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     values = F.struct(*(column for column in stored.columns if column != key))
     sides = stored.select(key, values.alias("old")).join(incoming.select(key, values.alias("new")), key, "full")
     return sides.selectExpr(

@@ -47,7 +47,7 @@ def ntile(frame: DataFrame, order_by: Sequence[str], tiles: int) -> Column:
 
     Only the first row of each tile is looked for. Every row is then compared with those few, where it lies.
     """
-    starts = [f"{tile} * (group_size div {tiles}) + least({tile}, group_size % {tiles}) + 1" for tile in range(1, tiles)]
+    starts = [f"{n} * (group_size div {tiles}) + least({n}, group_size % {tiles}) + 1" for n in range(1, tiles)]
     if not starts:
         return F.lit(1)
     key = sort_key(order_by)

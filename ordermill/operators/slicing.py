@@ -86,10 +86,10 @@ def slice_rows(frame: DataFrame, partition_by: Sequence[str], order_by: Sequence
 
 def _search(key: Column, cut_points: Column, count: int) -> Column:
     """Twice the number of cut points below the key, plus one if it equals the next."""
-    strides = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(count.bit_length())))})")
+    steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(count.bit_length())))})")
     return F.aggregate(
-        strides,
+        steps,
         F.lit(0),
-        lambda below, stride: F.when(F.try_element_at(cut_points, below + stride) < key, below + stride).otherwise(below),
+        lambda below, step: F.when(F.try_element_at(cut_points, below + step) < key, below + step).otherwise(below),
         lambda below: below * 2 + F.get(cut_points, below).eqNullSafe(key).cast("int"),
     )

@@ -14,16 +14,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions import text
+from ordermill.functions import dates, text
 from ordermill.plans.outcomes import Outcome, Preview, attempt, preview_of, show
-from ordermill.quality.cleaning import is_future_dated
 from ordermill.schema import DEFAULT_AS_OF, TABLES
 from ordermill.session import child_session
 from ordermill.sources import files
 from ordermill.sources.tables import small_table
 from ordermill.warehouse.tables import read_warehouse
 
-# Two date functions that Spark lacks, so that SQL written for SQLite runs as it is.
+# Two date functions that Spark lacks, and that scripts written for SQLite nearly always use.
 COMPATIBILITY_FUNCTIONS = (
     """CREATE TEMPORARY FUNCTION julianday(moment string) RETURNS double
        RETURN 2440587.5D + timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', try_cast(moment AS timestamp_ntz)) / 86400D
@@ -81,7 +80,7 @@ def sql_session(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
     flags = {
         "email_valid": text.is_email("email"),
         "customer_id_missing": F.isnull("customer_id"),
-        "is_future_dated": is_future_dated(as_of),
+        "is_future_dated": dates.is_future_dated(as_of),
     }
     warehouse = read_warehouse(session, folder, with_flags=True)
     for table in TABLES:

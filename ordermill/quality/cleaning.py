@@ -48,11 +48,6 @@ def line_numbers() -> dict[str, Column]:
     return {"units": text.to_number(F.col("quantity")), "discount": text.to_number(discount)}
 
 
-def is_future_dated(as_of: datetime) -> Column:
-    """Whether a typed ``order_date`` is after the as-of time. False without a date."""
-    return F.coalesce(F.col("order_date") > dates.moment(as_of), F.lit(False))
-
-
 def repair_customers(rows: DataFrame) -> DataFrame:
     """Type the registration date and flag invalid emails."""
     return rows.withColumns(
@@ -75,13 +70,14 @@ def repair_products(rows: DataFrame) -> DataFrame:
 def repair_orders(rows: DataFrame, as_of: datetime) -> DataFrame:
     """Type the customer and the date, and flag them. ``date_fixed`` marks dates read from a non-standard format."""
     return (
-        rows.withColumns({"date_text": text.trimmed("order_date"), "customer_id": text.to_integer(F.col("customer_id"))})
+        rows.withColumn("customer_id", text.to_integer(F.col("customer_id")))
+        .withColumn("date_text", text.trimmed("order_date"))
         .withColumn("standard_date", dates.from_standard_format(F.col("date_text")))
         .withColumn("order_date", F.coalesce("standard_date", dates.from_other_formats(F.col("date_text"))))
         .withColumns(
             {
                 "customer_id_missing": F.isnull("customer_id"),
-                "is_future_dated": is_future_dated(as_of),
+                "is_future_dated": dates.is_future_dated(as_of),
                 "date_fixed": F.expr("standard_date IS NULL AND order_date IS NOT NULL"),
             }
         )

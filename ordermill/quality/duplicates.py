@@ -10,7 +10,7 @@ from ordermill.operators.materialize import materialize
 
 
 def account_groups(customers: DataFrame) -> DataFrame:
-    """Every account's ``group_id``, the smallest id among the accounts linked to it by any chain, and ``group_size``."""
+    """Every account's ``group_id``, the smallest id that any chain of links leads to, and ``group_size``."""
     members = materialize(connected_components(account_links(customers))).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = lookup(members, sizes, "group_id").unionByName(sizes.withColumn("customer_id", F.col("group_id")))

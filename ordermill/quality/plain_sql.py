@@ -49,7 +49,8 @@ CLEAN_PRODUCTS = f"SELECT * REPLACE ({_TITLE} AS product_name) FROM (SELECT DIST
 CLEAN_ORDERS = f"""
     SELECT order_id, customer AS customer_id, customer IS NULL AS customer_id_missing,
            placed AS order_date, coalesce(placed > {AS_OF}, false) AS is_future_dated, status, region_code
-    FROM (SELECT DISTINCT *, {integer("customer_id")} AS customer, {_time("order_date", 5)} AS placed FROM raw_orders)"""
+    FROM (SELECT DISTINCT *, {integer("customer_id")} AS customer, {_time("order_date", 5)} AS placed
+          FROM raw_orders)"""
 
 JUDGED_ORDER_ITEMS = f"""
     SELECT *, CASE WHEN units IS NULL OR discount IS NULL THEN 'unparseable_numeric'
@@ -176,7 +177,8 @@ CONSTRAINT_VIOLATIONS = f"FROM ({_VIOLATIONS}) AS audit(table_name, column_name,
 _RAW_COLUMN_COUNTS = union(
     *(
         f"""SELECT '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
-                   count(*) FILTER ({column} IS NULL OR {f"isnan({column})" if kind == "double" else "false"}) AS null_count,
+                   count(*) FILTER ({column} IS NULL OR {f"isnan({column})" if kind == "double" else "false"})
+                       AS null_count,
                    count(*) FILTER ({trimmed(f"{column}::VARCHAR")} IN ('', 'NULL')) AS blank_count
             FROM raw_{table.name}"""
         for table in TABLES

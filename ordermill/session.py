@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -78,6 +78,11 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """:func:`in_parallel` for jobs of different kinds."""
+    return in_parallel(spark, lambda job: job(), jobs)
+
+
 def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
     if _is_local(spark):
         defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}

@@ -74,7 +74,8 @@ def rfm_scores(warehouse: Warehouse) -> DataFrame:
     buyers = materialize(segmentation.with_monetary(segmentation.rfm_measures(warehouse)))
     measures = ("recency_days", "frequency", "monetary")
     shares = [group / segmentation.RFM_GROUPS for group in range(1, segmentation.RFM_GROUPS)]
-    limits = buyers.agg(*(F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias(name) for name in measures)).first()
+    fifths = [F.percentile_approx(measure, shares, QUANTILE_ACCURACY).alias(measure) for measure in measures]
+    limits = buyers.agg(*fifths).first()
 
     def group(measure: str) -> Column:
         passed = ((F.col(measure) > limit).cast("int") for limit in limits[measure] or [])

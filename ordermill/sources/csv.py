@@ -17,8 +17,8 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
-# Read in addition to Java's NaN and Infinity.
-_PYTHON_SPELLINGS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+# Python's spellings of the special numbers are read in addition to Java's NaN and Infinity.
+READ_OPTIONS = {**_DIALECT, "enforceSchema": False, "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 # The reader turns one text into null. Naming Unicode noncharacters, which no data holds, leaves "" a text.
 _NO_TEXT = "\ufdd0\ufdef"
@@ -43,9 +43,9 @@ def read_csv(
     files are split among tasks. Empty text is read as null unless ``keep_empty_text`` is set.
     """
     null_value = _NO_TEXT if keep_empty_text else ""
-    reader = spark.read.schema(schema).options(**_DIALECT, **_PYTHON_SPELLINGS)
+    reader = spark.read.schema(schema).options(**READ_OPTIONS)
     line_end = _line_end(spark, path) if multi_line else None
-    return reader.csv(path, multiLine=multi_line, lineSep=line_end, enforceSchema=False, nullValue=null_value)
+    return reader.csv(path, multiLine=multi_line, lineSep=line_end, nullValue=null_value)
 
 
 def _line_end(spark: SparkSession, path: str) -> str:

@@ -4,10 +4,12 @@ Spark's CSV reader guesses at broken quotes and cannot say where a bad record wa
 formed, or set aside with its file name and line number. Values stay text as written; typing them is cleaning's job.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import BLANK_SPELLINGS
+from ordermill.operators.materialize import materialize
+from ordermill.operators.windows import row_number, with_window
 from ordermill.schema import ORDER_FILE_LINE_COLUMNS, ORDERS
 from ordermill.session import in_parallel
 from ordermill.sources.tables import write_parquet
@@ -18,6 +20,18 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf'\A("?)([0-9]++)\1(?:,{_FIELD}){{{len(ORDERS.raw_columns) - 1}}}\z'
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at a path, with ``file_name`` and ``line_no``. A huge file is split among tasks."""
+    places = spark.read.text(path, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place_in_block",
+        "value AS line",
+    )
+    numbered = with_window(materialize(places), ["file_name"], ["block", "place_in_block"], line_no=row_number())
+    return numbered.select(*ORDER_FILE_LINE_COLUMNS)
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """One raw order, with its ``file_name``, per well-formed line. Repeated lines are all kept."""
     fields = F.when(

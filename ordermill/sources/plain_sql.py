@@ -5,7 +5,8 @@ from ordermill.quality.plain_sql import CLEAN_CUSTOMERS
 _FIELDS = ("order_id", "customer_id", "order_date", "status", "region_code")
 _RECORD = ",".join('("(?:[^"]|"")*"|[^",]*)' for _ in _FIELDS)
 _VALUES = ", ".join(
-    f"""nullif(nullif(if(starts_with(f.{name}, '"'), replace(f.{name}[2:-2], '""', '"'), f.{name}), ''), 'NULL') AS {name}"""
+    f"""nullif(nullif(if(starts_with(f.{name}, '"'), replace(f.{name}[2:-2], '""', '"'), f.{name}), ''), 'NULL')
+        AS {name}"""
     for name in _FIELDS
 )
 

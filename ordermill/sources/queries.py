@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.quality.cleaning import clean_table
 from ordermill.schema import CUSTOMERS, ddl
 from ordermill.session import fresh_folder
+from ordermill.sources import files
 from ordermill.sources.csv import read_csv, write_csv
-from ordermill.sources.order_files import ingest_order_lines
+from ordermill.sources.order_files import ingest_order_lines, read_lines
 from ordermill.sources.tables import read_export, read_order_file_lines
 from ordermill.warehouse.loading import with_numeric_flags
 
 
 def ingest_order_csv(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Parse delivered order files into raw orders, setting malformed lines aside."""
-    return ingest_order_lines(read_order_file_lines(spark, folder), output or fresh_folder(spark, "delivery"))
+    delivered = f"{folder}/order_files"
+    lines = read_lines(spark, delivered) if files.exists(spark, delivered) else read_order_file_lines(spark, folder)
+    return ingest_order_lines(lines, output or fresh_folder(spark, "delivery"))
 
 
 def export_customers_csv(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from ordermill.operators.counting import sum_by_name
 from ordermill.operators.joins import narrowed
 from ordermill.quality import cleaning
 from ordermill.schema import DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, ddl
-from ordermill.session import in_parallel
+from ordermill.session import side_by_side
 from ordermill.sources.tables import Tables, read_export, small_table, write_observing
 from ordermill.streaming.novelty import first_seen_now, with_batch_time
 from ordermill.streaming.runtime import StreamJob
@@ -62,7 +62,11 @@ class CleanOrderItems(StreamJob):
         return (
             with_batch_time(raw)
             .groupingSets([raw.columns, []], *raw.columns)
-            .agg(F.expr("grouping_id() > 0 AS is_tally"), F.expr("count(*) AS arrived"), first_seen_now().alias("is_new"))
+            .agg(
+                F.expr("grouping_id() > 0 AS is_tally"),
+                F.expr("count(*) AS arrived"),
+                first_seen_now().alias("is_new"),
+            )
             .where("is_new OR is_tally")
         )
 
@@ -80,12 +84,12 @@ class CleanOrderItems(StreamJob):
         )
 
         counts = small_table(self.spark, [[*tally.values(), *outcomes.values()]], ddl(_COUNT_COLUMNS))
-        writes = {
-            self.order_items.add: cleaning.kept_order_items(judged),
-            self.quarantine.add: cleaning.dropped_order_items(judged),
-            self.counts.update: counts,
-        }
-        in_parallel(self.spark, lambda write: write(writes[write], batch_id), writes)
+        side_by_side(
+            self.spark,
+            lambda: self.order_items.add(cleaning.kept_order_items(judged), batch_id),
+            lambda: self.quarantine.add(cleaning.dropped_order_items(judged), batch_id),
+            lambda: self.counts.update(counts, batch_id),
+        )
 
     def result(self) -> DataFrame:
         """The ``row_count`` of each ``outcome`` so far, zeros included. Together they are all lines that came."""

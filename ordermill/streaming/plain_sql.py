@@ -1,4 +1,4 @@
-"""What the streaming jobs hold once they have caught up, in plain DuckDB SQL; see :mod:`ordermill.functions.plain_sql`."""
+"""What the streaming jobs end up with, in plain DuckDB SQL; see :mod:`ordermill.functions.plain_sql`."""
 
 from ordermill.analyses.plain_sql import FREQUENCY_SEGMENTS, ORDER_PURCHASES, ORDER_VALUES
 from ordermill.functions.plain_sql import rounded
@@ -17,7 +17,8 @@ DAILY_REVENUE = f"""
     FROM ({ORDER_PURCHASES}) JOIN dw_products USING (product_id) GROUP BY ALL"""
 
 ORDER_TOTALS = f"""
-    SELECT order_id, customer_id, order_date, purchase_lines, {rounded("amount")} AS order_value FROM ({ORDER_VALUES})"""
+    SELECT order_id, customer_id, order_date, purchase_lines, {rounded("amount")} AS order_value
+    FROM ({ORDER_VALUES})"""
 
 CUSTOMER_SEGMENTS = f"""
     SELECT customer_id, order_count, frequency_segment,
@@ -27,7 +28,8 @@ CUSTOMER_SEGMENTS = f"""
 ORDER_STATUS = f"""
     SELECT order_id, coalesce(winner.status, dw_orders.status) AS status, changed_at
     FROM dw_orders LEFT JOIN (
-        FROM ({USABLE_NOTICES}) QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, stage DESC) = 1
+        FROM ({USABLE_NOTICES})
+        QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, stage DESC) = 1
     ) AS winner USING (order_id)"""
 
 HOURLY_STATUS_COUNTS = f"""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.schema import ddl
 from ordermill.session import child_session
+from ordermill.sources import csv, files
 
 # Applied only where the session's own configuration is silent.
 STATE_SETTINGS = {
@@ -25,9 +26,12 @@ STATE_SETTINGS = {
 # A backlog is worked off in batches of at most this many bytes per core, so a failure repeats little work.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# Spark would skip a file that turns up with a modification time over a week before that of the newest.
+ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
-    """Follows the Parquet files that arrive in the ``source`` folder, and keeps tables in ``output`` current.
+    """Follows the files that arrive in the ``source`` folder, and keeps tables in ``output`` current.
 
     The checkpoint lies in ``output`` too: a job given the same folders again goes on where the last one stopped.
     """
@@ -62,8 +66,14 @@ class StreamJob(ABC):
         return self.result()
 
     def arrivals(self, table: str, columns: Mapping[str, str]) -> DataFrame:
-        """The rows of ``<table>.parquet`` in the source folder as a stream: a folder that gains files, or one file."""
+        """A table of the source folder as a stream, from ``<table>.parquet``, or ``<table>.csv`` if only that exists.
+
+        Either is a folder that gains files, or a single file.
+        """
+        path = f"{self.source}/{table}"
+        is_csv = files.exists(self.spark, f"{path}.csv") and not files.exists(self.spark, f"{path}.parquet")
+        kind, options = ("csv", csv.READ_OPTIONS) if is_csv else ("parquet", {})
         limit = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self._streaming.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", limit)
+        reader = self._streaming.readStream.schema(ddl(columns)).options(maxBytesPerTrigger=limit, maxFileAge=ANY_AGE)
         # Spark takes a plain path only for a folder; as a pattern, it may also match a file, or nothing yet.
-        return reader.parquet(f"{self.source}/{{{table}.parquet}}")
+        return reader.load(f"{self.source}/{{{table}.{kind}}}", kind, **options)

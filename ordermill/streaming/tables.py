@@ -85,7 +85,8 @@ class KeyedTable:
         compacted = self._compacted.current()
         parts = [self.changes.read_from(int(compacted.note) if compacted else 0)]
         if compacted:
-            parts.append(read_parquet(self._spark, f"{compacted.path}/rows", self._columns).withColumn(BATCH, F.lit(-1)))
+            stored = read_parquet(self._spark, f"{compacted.path}/rows", self._columns)
+            parts.append(stored.withColumn(BATCH, F.lit(-1)))
         typed = (F.col(name).cast(data_type) for name, data_type in self._columns.items())
         return self._combine(union_all(parts)).select(*typed)
 

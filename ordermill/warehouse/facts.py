@@ -66,7 +66,8 @@ def category_sales(warehouse: Warehouse) -> DataFrame:
 @shared
 def daily_sales(warehouse: Warehouse) -> DataFrame:
     """One row per ``day`` with a purchase; undated orders form the null day."""
-    return sales(warehouse).groupBy(dates.day_of("order_date").alias("day")).agg(money.total("revenue").alias("revenue"))
+    days = sales(warehouse).groupBy(dates.day_of("order_date").alias("day"))
+    return days.agg(money.total("revenue").alias("revenue"))
 
 
 @shared

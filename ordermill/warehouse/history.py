@@ -44,7 +44,8 @@ def apply_customer_changes(history: DataFrame, incoming: DataFrame, effective_at
                AS (version_no, tracked, valid_from, valid_to)""",
         )
         .where("tracked IS NOT NULL")
-        .selectExpr("customer_id", "version_no", "tracked.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+        .select("customer_id", "version_no", "tracked.*", "valid_from", "valid_to")
+        .withColumn("is_current", F.isnull("valid_to"))
     )
     return versions.unionByName(history.where("NOT is_current"))
 

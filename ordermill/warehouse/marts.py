@@ -7,7 +7,7 @@ from ordermill.analyses import cohorts, segmentation, trends
 from ordermill.functions import dates, money
 from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import materialize
-from ordermill.session import in_parallel
+from ordermill.session import side_by_side
 from ordermill.sources.tables import read_parquet, write_parquet
 from ordermill.warehouse import facts
 from ordermill.warehouse.tables import Warehouse
@@ -47,21 +47,22 @@ def facts_of_few_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return order_facts(selection, lookup(lines, selection.select("order_id"), "order_id"))
 
 
-def write_order_facts(warehouse: Warehouse, path: str) -> DataFrame:
-    """Replace the table of order facts, with one partition per month, and return it as stored.
+def write_order_facts(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Replace a folder's table of ``order_facts``, with one partition per month, and return it as stored.
 
     Rebalancing gives a quiet month one file, and spreads a busy one over as many tasks as it needs.
     """
+    path = f"{folder}/order_facts"
     rows = order_facts(warehouse.orders, warehouse.order_items).hint("rebalance", "year_month")
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="year_month")
     return read_parquet(warehouse.spark, path, ORDER_FACT_COLUMNS).select(*ORDER_FACT_COLUMNS)
 
 
-def replace_order_facts_month(warehouse: Warehouse, path: str, year: int, month: int) -> None:
+def replace_order_facts_month(warehouse: Warehouse, folder: str, year: int, month: int) -> None:
     """Recompute one month of the table of order facts, leaving the others as they are."""
     orders = warehouse.orders.where(f"year(order_date) = {year:d} AND month(order_date) = {month:d}")
     rows = facts_of_few_orders(orders, warehouse.order_items).drop("year_month")
-    write_parquet(rows, f"{path}/year_month={year:04d}-{month:02d}")
+    write_parquet(rows, f"{folder}/order_facts/year_month={year:04d}-{month:02d}")
 
 
 def customer_profile(warehouse: Warehouse) -> DataFrame:
@@ -71,8 +72,9 @@ def customer_profile(warehouse: Warehouse) -> DataFrame:
     including the ones without an account, who get no row here.
     """
     buyers = materialize(segmentation.rfm_measures(warehouse))
-    steps = (trends.with_value_rank, segmentation.rfm_score_columns)
-    ranked, scores = in_parallel(warehouse.spark, lambda step: step(buyers), steps)
+    ranked, scores = side_by_side(
+        warehouse.spark, lambda: trends.with_value_rank(buyers), lambda: segmentation.rfm_score_columns(buyers)
+    )
     value = ranked.withColumns(scores).select(
         "customer_id",
         money.rounded("revenue").alias("lifetime_value"),

@@ -35,12 +35,16 @@ def stage_export(
 ) -> Warehouse:
     """The rows of an export that the warehouse accepts.
 
-    The export's ``cleaned`` tables and the ``quarantine`` of refused rows are kept in the staging folder.
+    The staging folder keeps the ``cleaned`` tables, their ``accepted`` rows, and the ``quarantine`` of the others.
     """
     clean_export(export, f"{staging}/cleaned", as_of, tables)
     cleaned = read_cleaned(export.spark, f"{staging}/cleaned")
-    accepted = in_parallel(export.spark, lambda table: admit(cleaned, table, f"{staging}/quarantine"), tables)
-    return Warehouse.of(**{table.name: rows.drop(*table.flags) for table, rows in zip(tables, accepted, strict=True)})
+
+    def stage(table: Table) -> tuple[str, DataFrame]:
+        accepted = admit(cleaned, table, f"{staging}/quarantine").drop(*table.flags)
+        return table.name, write_parquet(accepted, f"{staging}/accepted/{table.name}")
+
+    return Warehouse.of(**dict(in_parallel(export.spark, stage, tables)))
 
 
 def merge_tables(incoming: Warehouse, folder: str, seed: Warehouse) -> DataFrame:
@@ -56,9 +60,9 @@ def merge_tables(incoming: Warehouse, folder: str, seed: Warehouse) -> DataFrame
     with snapshots.publish("merge") as snapshot:
 
         def merge(table: Table) -> tuple:
-            merged, counts = observed(upsert(stored[table], incoming[table], table.key), counters)
+            merged, observation = observed(upsert(stored[table], incoming[table], table.key), counters)
             write_parquet(merged.drop("outcome"), warehouse_path(snapshot, table))
-            return (table.name, *map(counts.get.get, counters))
+            return (table.name, *(observation.get[name] for name in counters))
 
         summary = in_parallel(spark, merge, TABLES)
     return small_table(spark, summary, _COUNTS_SCHEMA)

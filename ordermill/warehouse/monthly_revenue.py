@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ordermill.functions import money
 from ordermill.operators.counting import union_all
 from ordermill.operators.joins import lookup
-from ordermill.operators.materialize import materialize, materialize_observing
+from ordermill.operators.materialize import materialize
 from ordermill.operators.merge import upsert
 from ordermill.schema import ORDER_ITEMS, ORDERS, Table
-from ordermill.session import in_parallel
+from ordermill.session import in_parallel, side_by_side
 from ordermill.sources.snapshots import Snapshots
 from ordermill.sources.tables import read_parquet, write_parquet
 from ordermill.warehouse import facts
@@ -32,23 +32,25 @@ REVENUE_TABLES = (ORDERS, ORDER_ITEMS)
 
 
 def update_monthly_revenue(incoming: Warehouse, folder: str, warehouse: Warehouse) -> DataFrame:
-    """Adjust the monthly ``totals`` in a folder for accepted rows, and return how each month changed.
+    """Adjust the monthly ``totals`` in a folder for staged rows, and return how each month changed.
 
     Call this before the rows are merged into ``warehouse``. The totals remember the export they last took in, so
     a rerun leaves them alone even if the merge has not happened yet. The first call computes them in full.
     """
     spark = warehouse.spark
     snapshots = Snapshots(spark, folder)
-    if snapshots.current() is None:
-        with snapshots.publish("computed in full") as snapshot:
-            write_parquet(facts.monthly_sales(warehouse), f"{snapshot}/totals")
 
-    pinned, fingerprint = _pin(incoming)
+    def compute_in_full() -> None:
+        if snapshots.current() is None:
+            with snapshots.publish("computed in full") as first:
+                write_parquet(facts.monthly_sales(warehouse), f"{first}/totals")
+
+    _, fingerprint = side_by_side(spark, compute_in_full, lambda: _fingerprint(incoming))
     current = snapshots.current()
     if current.note != fingerprint:
         before = read_parquet(spark, f"{current.path}/totals", TOTAL_COLUMNS)
         with snapshots.publish(fingerprint) as snapshot:
-            after = write_parquet(adjust_totals(before, warehouse, pinned), f"{snapshot}/totals")
+            after = write_parquet(adjust_totals(before, warehouse, incoming), f"{snapshot}/totals")
             write_parquet(compare_totals(before, after), f"{snapshot}/changes")
     return read_parquet(spark, f"{snapshots.current().path}/changes", CHANGE_COLUMNS)
 
@@ -97,12 +99,11 @@ def _touched_orders(warehouse: Warehouse, incoming: Warehouse) -> Warehouse:
     return Warehouse.of(orders=orders, order_items=lines)
 
 
-def _pin(incoming: Warehouse) -> tuple[Warehouse, str]:
-    """Store the incoming rows, and take a fingerprint of them that does not depend on their order."""
-
-    def pin(table: Table) -> tuple[DataFrame, dict]:
-        row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
-        return materialize_observing(incoming[table], digest=F.bit_xor(row_hash))
-
-    (orders, of_orders), (lines, of_lines) = in_parallel(incoming.spark, pin, REVENUE_TABLES)
-    return Warehouse.of(orders=orders, order_items=lines), f"export {of_orders['digest']} {of_lines['digest']}"
+def _fingerprint(incoming: Warehouse) -> str:
+    """A text that tells one export from another, whatever the order of its rows."""
+    hashes = union_all(
+        incoming[table].select(F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("row_hash"))
+        for table in REVENUE_TABLES
+    )
+    rows, digest = hashes.selectExpr("count(*)", "bit_xor(row_hash)").first()
+    return f"export of {rows} rows with digest {digest}"

@@ -73,7 +73,8 @@ MONTHLY_REVENUE_CHANGES = f"""
 
 CUSTOMER_VERSIONS = f"""
     WITH known AS (SELECT customer_id, customer_name, email, customer_type FROM dw_customers),
-    changed AS (SELECT customer_id, customer_name, email, customer_type FROM ({ACCEPTED["customers"]}) EXCEPT FROM known)
+    changed AS (
+        SELECT customer_id, customer_name, email, customer_type FROM ({ACCEPTED["customers"]}) EXCEPT FROM known)
     SELECT customer_id, row_number() OVER history::INT AS version_no, customer_name, email, customer_type, valid_from,
            lead(valid_from) OVER history AS valid_to, lead(valid_from) OVER history IS NULL AS is_current
     FROM (SELECT *, NULL::TIMESTAMP AS valid_from FROM known UNION ALL SELECT *, {AS_OF} FROM changed)

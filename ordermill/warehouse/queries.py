@@ -65,8 +65,7 @@ def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_order_facts(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Store one row per order with its value, partitioned by month."""
-    output = output or fresh_folder(spark, "marts")
-    return marts.write_order_facts(read_warehouse(spark, folder), f"{output}/order_facts")
+    return marts.write_order_facts(read_warehouse(spark, folder), output or fresh_folder(spark, "marts"))
 
 
 def customer_profile(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

@@ -1,13 +1,16 @@
 """The warehouse as analyses see it."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import wraps
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.functions.dates import is_future_dated
+from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import materialize
-from ordermill.schema import Table
+from ordermill.schema import ORDER_ITEMS, ORDERS, Table
 from ordermill.sources.snapshots import Snapshots
 from ordermill.sources.tables import Tables, read_parquet, warehouse_path
 
@@ -21,6 +24,18 @@ class Warehouse(Tables):
         """A derived table as a lazy plan, so that Spark computes only the columns that one analysis uses."""
         return build(self)
 
+    def without_future_orders(self, as_of: datetime) -> "Warehouse":
+        """The same tables without the orders dated after the as-of time, and without their lines."""
+        is_future = is_future_dated(as_of)
+        future = materialize(self.orders.where(is_future).selectExpr("order_id", "true AS is_future"))
+
+        def open_table(table: Table) -> DataFrame:
+            if table is ORDER_ITEMS:
+                return lookup(self[table], future, "order_id", "left").where("is_future IS NULL").select(*table.columns)
+            return self[table].where(~is_future) if table is ORDERS else self[table]
+
+        return Warehouse(self.spark, open_table)
+
     def sharing(self) -> "Warehouse":
         """The same tables for a job with many outputs, in which each derived table is computed only once."""
         return _SharingWarehouse(self)

@@ -55,7 +55,7 @@ def awkward_shop(seed: int = 0) -> dict[str, list[tuple]]:
     pick = random.choice
     customers, products, orders = ([*range(-2, count), LARGEST_ID] for count in (70, 30, 250))
 
-    def reference(ids: list[int]) -> int:
+    def parent_of(ids: list[int]) -> int:
         return 1 if random.random() < 1 / 3 else pick([*ids, 9001, 9002])
 
     def time() -> datetime | None:
@@ -70,7 +70,7 @@ def awkward_shop(seed: int = 0) -> dict[str, list[tuple]]:
         changed_at = datetime(2026, 3, 5) + timedelta(hours=pick([0, 24, 72, 73, 74.5, 200]), seconds=pick([0, 0, 1]))
         received_at = changed_at + timedelta(hours=pick([-1, 0, 24, 24.01, 60]))
         status = pick([*STATUSES, "PLACED", "PLACED", "placed"])
-        return pick([*[reference(orders[:90])] * 20, None]), status, pick([*[changed_at] * 20, None]), received_at
+        return pick([*[parent_of(orders[:90])] * 20, None]), status, pick([*[changed_at] * 20, None]), received_at
 
     types = ["REGULAR", "PREMIUM", "VIP", None]
     days = [datetime(2024, 1, 1), datetime(2024, 1, 1, 23), datetime(2024, 1, 2), datetime(1500, 3, 1), None]
@@ -81,10 +81,10 @@ def awkward_shop(seed: int = 0) -> dict[str, list[tuple]]:
             (key, pick(PRODUCT_NAMES), pick(CATEGORIES), pick(CATEGORIES), pick(PRICES)) for key in products
         ],
         "dw_orders": [
-            (key, pick([*[reference(customers)] * 9, None]), time(), pick(STATUSES), pick(REGIONS)) for key in orders
+            (key, pick([*[parent_of(customers)] * 9, None]), time(), pick(STATUSES), pick(REGIONS)) for key in orders
         ],
         "dw_order_items": [
-            (key, reference([*orders, 501, 502]), reference(products), pick(QUANTITIES), pick(PRICES), pick(DISCOUNTS))
+            (key, parent_of([*orders, 501, 502]), parent_of(products), pick(QUANTITIES), pick(PRICES), pick(DISCOUNTS))
             for key in range(-400, 1400)
         ],
         "raw_customers": exported(customers, [*NAMES, None], EMAILS, DATE_TEXTS, [*types * 3, "vip", "VIP ", ""]),

@@ -31,7 +31,7 @@ def test_a_wrong_call_is_explained(capsys, arguments, hint):
 
 
 def test_a_report_is_printed(small_shop, capsys):
-    assert main(["report", small_shop, "--report", "segments"]) == 0
+    assert main(["report", small_shop, "--report", "segments", "--until", "now"]) == 0
     assert "| Segment    | Customer Count |" in capsys.readouterr().out
 
 

@@ -58,6 +58,7 @@ def test_ratio_rounds_once_and_halves_away_from_zero(spark):
 
 def test_title_case_agrees_with_python(spark):
     names = ["uSB-c hub", "4k", "traveller's", "CAFÉ", "non-fiction", "a  b\tc", "ǆungla", "ßeta", "ΟΔΟΣ", "x李y", ""]
+    names += ["a😀b", "e\u0301tude", "𐐀𐐀 𐐨𐐨", "a.b_c 1st (x)", "aⓑc"]
     assert evaluate(spark, text.title_case, [*names, None]) == {None: None, **{name: name.title() for name in names}}
 
 

@@ -120,6 +120,14 @@ def test_spend_prediction(spark, folder):
         assert actual.head(math.ceil(len(actual) / 10)).sum() >= 0.3 * actual.sum()
 
 
+def test_one_bulk_order_does_not_carry_over_into_the_predicted_spend(spark, shop, small_shop):
+    tables = {name: rows_of(run_sql(small_shop, f"FROM {name}")) for name in ("dw_orders", "dw_order_items")}
+    tables["dw_orders"].append((-1, -1, CUTOFF - timedelta(days=3), None, None))
+    tables["dw_order_items"].append((-1, -1, 1, 10_000.0, 10_000.0, 0.0))
+    bulk, plain = (queries.future_spend_prediction(spark, path).toPandas() for path in (shop(**tables), small_shop))
+    assert bulk.predicted_spend.sum() == pytest.approx(plain.predicted_spend.sum(), rel=0.1)
+
+
 def test_customers_who_are_all_alike_get_the_shared_rate(spark, shop):
     first = [(n, n, datetime(2025, 1, 1), None, None) for n in range(100)]
     again = [(100 + n, n, datetime(2025, 12, 1), None, None) for n in range(25)]

@@ -127,8 +127,9 @@ def test_components_of_chains_hubs_and_random_links(spark):
     assert rows_of(connected_components(small_table(spark, edges * 2, "a bigint, b bigint"))) == expected
 
 
-def test_upsert_treats_null_and_nan_as_values(spark):
-    nan = float("nan")
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+def test_upsert_treats_null_and_nan_as_values(request, session):
+    spark, nan = request.getfixturevalue(session), float("nan")
     stored = small_table(spark, [(1, nan), (2, None), (3, 1.0), (4, 1.0)], "id int, value double")
     incoming = small_table(spark, [(1, nan), (2, None), (3, None), (5, None)], "id int, value double")
     assert rows_of(upsert(stored, incoming, "id")) == [

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from ordermill.analyses.aggregations import category_revenue, monthly_revenue
 from ordermill.reports import queries
 from ordermill.reports.catalog import REPORT_NAMES
 from ordermill.reports.rendering import render_table
+from ordermill.warehouse.tables import read_warehouse
 from tests.support import rows_of
 
 NAME = 'Zoë "Z",\n李'
@@ -60,6 +62,19 @@ def test_one_report_is_saved_alone(spark, lone_sale, output):
     assert [part.read_text() for part in Path(output).rglob("*.csv")] == ["Line,Category,Revenue\n1,Household,637.47\n"]
 
 
+def test_future_orders_count_unless_they_are_left_out(spark, shop):
+    as_of = datetime(2025, 3, 2)
+    folder = shop(
+        dw_products=[(4, "Desk Lamp", "Household", None, None)],
+        dw_orders=[(n, 7, time, None, None) for n, time in enumerate([as_of, None, datetime(2025, 4, 1)])],
+        dw_order_items=[(n, n, 4, 1.0, 10.0**n, 0.0) for n in range(4)],
+    )
+    warehouse = read_warehouse(spark, folder)
+    assert rows_of(category_revenue(warehouse)) == [("Household", 1111)]
+    assert rows_of(category_revenue(warehouse.without_future_orders(as_of))) == [("Household", 1011)]
+    assert rows_of(monthly_revenue(warehouse.without_future_orders(as_of))) == [(None, 10), ("2025-03", 1)]
+
+
 def test_an_unknown_report_is_refused_with_the_valid_names(spark, empty_shop):
     with pytest.raises(ValueError, match=", ".join(REPORT_NAMES)):
         queries.publish_reports(spark, empty_shop, report="profit")

@@ -5,6 +5,7 @@ import pytest
 
 from ordermill.quality.queries import validate_raw
 from ordermill.schema import TABLES
+from ordermill.session import child_session
 from ordermill.sources import files
 from ordermill.sources.csv import read_csv, write_csv
 from ordermill.sources.queries import ingest_order_csv
@@ -66,6 +67,19 @@ def test_every_delivered_line_is_good_malformed_or_skipped(spark, awkward, outpu
     assert read_export(spark, output).orders.count() == 2 * orders.count()
 
 
+def test_delivered_files_keep_their_line_numbers_when_split_among_tasks(spark, shop, tmp_path, output):
+    deliveries = {"May +1.csv": [line[:60] for line in ORDER_FILE_LINES] * 30, "june.csv": ORDER_FILE_LINES}
+    (tmp_path / "order_files").mkdir()
+    for name, lines in deliveries.items():
+        (tmp_path / "order_files" / name).write_bytes("\n".join(lines).encode())
+    as_table = shop(order_csv_lines=[(name, *line) for name in deliveries for line in enumerate(deliveries[name], 1)])
+
+    small_splits = child_session(spark, {"spark.sql.files.maxPartitionBytes": "4000"})
+    from_files = ingest_order_csv(small_splits, str(tmp_path), output=f"{output}/files")
+    assert_same_rows(from_files, ingest_order_csv(spark, as_table, output=f"{output}/table"))
+    assert_same_rows(*(spark.read.parquet(f"{output}/{source}/malformed_lines") for source in ("files", "table")))
+
+
 def test_a_snapshot_is_current_only_once_it_is_complete(spark, output):
     snapshots = Snapshots(spark, output)
     assert snapshots.current() is None

@@ -1,5 +1,6 @@
 """Batch sizes, arrival order, restarts and failures make no difference to what a stream ends up with."""
 
+import os
 import time
 from datetime import datetime, timedelta
 from random import Random
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill.quality import plain_sql as quality
+from ordermill.schema import ORDERS
 from ordermill.sources.tables import small_table
 from ordermill.streaming import plain_sql
 from ordermill.streaming.cleaning import CleanOrderItems, CleanOrders
@@ -102,6 +104,26 @@ def test_a_timely_notice_moves_its_change_out_of_the_late_ones(spark, tmp_path,
     assert counts == [(NOON, "PLACED", 0, 1)] * 2 + [(NOON, "PLACED", 1, 0)] * 2
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path, output):
+    for order_id in range(3):
+        add_file(tmp_path, "dw_orders", [(order_id, 7, NOON, None, None)])
+        if order_id == 2:
+            os.utime(tmp_path / "dw_orders.parquet" / "part-2.parquet", (10**9, 10**9))
+        segments = CustomerSegments(spark, str(tmp_path), output).run()
+    assert segments.first().order_count == 3
+
+
+def test_orders_can_arrive_as_csv(spark, tmp_path, output):
+    (tmp_path / "raw_orders.csv").mkdir()
+    for day, lines in enumerate(["1,7,1-5-2026,PLACED,\n", '1,7,1-5-2026,PLACED,\n2,NULL,,,"A,B"\n']):
+        (tmp_path / "raw_orders.csv" / f"{day}.csv").write_text(f"{','.join(ORDERS.raw_columns)}\n{lines}")
+        orders = CleanOrders(spark, str(tmp_path), output).run()
+    assert rows_of(orders) == [
+        (1, 7, False, datetime(2026, 5, 1), False, "PLACED", None),
+        (2, None, True, None, False, None, "A,B"),
+    ]
+
+
 def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path, output):
     job = CustomerSegments(spark, str(tmp_path), output)
     query = job.start(every="100 milliseconds")
@@ -116,7 +138,8 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize(
-    ("combine", "expected"), [(summed(["key"]), [(0, 106), (1, 4), (9, 100)]), (newest("key"), [(0, 4), (1, 3), (9, 100)])]
+    ("combine", "expected"),
+    [(summed(["key"]), [(0, 106), (1, 4), (9, 100)]), (newest("key"), [(0, 4), (1, 3), (9, 100)])],
 )
 def test_compaction_and_repeated_batches_change_nothing(spark, output, combine, expected):
     schema = "key int, value bigint"

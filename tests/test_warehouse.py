@@ -20,7 +20,8 @@ def test_refused_rows_are_quarantined_with_their_constraints(spark, shop, output
     folder = shop(raw_customers=[(key, name, "a@example.com", None, kind) for key, name, kind in customers])
     queries.load_warehouse(spark, folder, output=output)
 
-    assert rows_of(spark.read.parquet(f"{output}/quarantine/customers").select("customer_id", "broken_constraints")) == [
+    refused = spark.read.parquet(f"{output}/quarantine/customers")
+    assert rows_of(refused.select("customer_id", "broken_constraints")) == [
         (2, "primary_key:customer_id"),
         (2, "primary_key:customer_id"),
         (3, "not_null:customer_name, allowed_values:customer_type"),
@@ -42,7 +43,8 @@ def test_a_load_that_stops_leaves_the_old_warehouse_whole(spark, awkward, small_
         queries.load_warehouse(spark, small_shop, output=output)
     warehouse = read_warehouse(spark, f"{output}/warehouse")
     assert {table.name: warehouse[table].count() for table in TABLES} == loaded
-    assert_same_rows(queries.load_warehouse(spark, small_shop, output=output), queries.load_warehouse(spark, small_shop))
+    rerun = queries.load_warehouse(spark, small_shop, output=output)
+    assert_same_rows(rerun, queries.load_warehouse(spark, small_shop))
 
 
 def test_merging_twice_changes_nothing_more_and_agrees_with_the_adjusted_revenue(spark, awkward, output):
@@ -99,7 +101,7 @@ def test_one_month_of_order_facts_can_be_replaced_alone(spark, shop, output):
     for _ in range(2):
         queries.write_order_facts(spark, old, output=output)
     path = f"{output}/order_facts"
-    marts.replace_order_facts_month(read_warehouse(spark, new), path, 2024, 2)
+    marts.replace_order_facts_month(read_warehouse(spark, new), output, 2024, 2)
 
     assert Path(path, "year_month=2024-01").is_dir()
     assert rows_of(spark.read.parquet(path).select("order_id", "order_value")) == [(1, 5), (2, 7), (3, 5)]
