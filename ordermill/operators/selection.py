@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.slicing import KEY, SLICE, key_text, slice_rows, sort_key, sorted_keys
+from ordermill.operators.slicing import KEY, SLICE, key_array, key_text, slice_rows, sort_key
 
 
 def rows_at(frame: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], places: Sequence[str]) -> DataFrame:
@@ -52,5 +52,5 @@ def ntile(frame: DataFrame, order_by: Sequence[str], tiles: int) -> Column:
         return F.lit(1)
     key = sort_key(order_by)
     first_rows = rows_at(frame, [], order_by, starts).select(key_text(key)).collect()
-    first_keys = sorted_keys([text for (text,) in first_rows], frame.select(key).schema[0].dataType)
+    first_keys = key_array([text for (text,) in first_rows], frame.select(key).schema[0].dataType)
     return sum(((first_keys[tile] <= key).cast("int") for tile in range(len(first_rows))), F.lit(1))
