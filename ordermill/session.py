@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,8 @@ TUNING = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_settings_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Any other session works too: no job depends on these settings."""
@@ -33,17 +37,31 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             **(settings or {}),
         }
     )
-    return _with_defaults((builder.master(master) if master else builder).getOrCreate(), TUNING)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_where_silent(spark, TUNING)
+    return spark
 
 
-def child_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the same cluster with a copy of the settings. Its own views and settings disturb nobody else."""
     child = spark.newSession()
     inherited = child.conf.getAll
-    for name, value in spark.conf.getAll.items():
+    for name, value in {**spark.conf.getAll, **(settings or {})}.items():
         if inherited.get(name) != value:
             child.conf.set(name, value)
-    return _with_defaults(child, defaults or {})
+    return child
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings on which the session is silent, for the length of a block."""
+    with _settings_lock:
+        applied = _set_where_silent(spark, defaults)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,13 +101,14 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return in_parallel(spark, lambda job: job(), jobs)
 
 
-def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+def _set_where_silent(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Return the names that were set. A single machine also gets one shuffle partition per core, rather than 200."""
     if _is_local(spark):
         defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -34,21 +34,20 @@ def read_csv(
     path: str,
     schema: StructType | str,
     *,
-    multi_line: bool = True,
+    line_end: str | None = "\n",
     keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. A header that does not name the schema's columns is an error.
 
-    With ``multi_line`` a quoted value may hold line breaks, at the price of one task per file. Without it, large
+    With a ``line_end``, a quoted value may hold line breaks, at the price of one task per file. With None, large
     files are split among tasks. Empty text is read as null unless ``keep_empty_text`` is set.
     """
     null_value = _NO_TEXT if keep_empty_text else ""
     reader = spark.read.schema(schema).options(**READ_OPTIONS)
-    line_end = _line_end(spark, path) if multi_line else None
-    return reader.csv(path, multiLine=multi_line, lineSep=line_end, nullValue=null_value)
+    return reader.csv(path, multiLine=line_end is not None, lineSep=line_end, nullValue=null_value)
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
+def line_end_of(spark: SparkSession, path: str) -> str:
     """How the header ends. Left to find that out itself, the reader would rewrite line breaks inside values."""
     header = spark.read.text(path, lineSep="\n").first()
     return "\r\n" if header and header.value.endswith("\r") else "\n"

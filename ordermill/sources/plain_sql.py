@@ -1,6 +1,7 @@
 """The file hand-overs in plain DuckDB SQL; see :mod:`ordermill.functions.plain_sql`."""
 
-from ordermill.quality.plain_sql import CLEAN_CUSTOMERS
+from ordermill.functions.plain_sql import union
+from ordermill.quality.plain_sql import CLEAN_CUSTOMERS, CLEANED
 
 _FIELDS = ("order_id", "customer_id", "order_date", "status", "region_code")
 _RECORD = ",".join('("(?:[^"]|"")*"|[^",]*)' for _ in _FIELDS)
@@ -21,3 +22,7 @@ HANDED_OVER_CUSTOMERS = f"""
     SELECT customer_id, nullif(customer_name, '') AS customer_name, nullif(email, '') AS email, registration_date,
            nullif(customer_type, '') AS customer_type, email_valid::INT AS email_valid
     FROM ({CLEAN_CUSTOMERS})"""
+
+HANDED_OVER_COUNTS = union(
+    *(f"SELECT '{table}' AS table_name, count(*) AS row_count FROM ({rows})" for table, rows in CLEANED.items())
+)

@@ -1,15 +1,15 @@
 """File hand-overs run on a folder of tables. They write to ``output``, or else to a new shared folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.quality.cleaning import clean_table
-from ordermill.schema import CUSTOMERS, ddl
+from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF
 from ordermill.session import fresh_folder
 from ordermill.sources import files
-from ordermill.sources.csv import read_csv, write_csv
+from ordermill.sources.handover import hand_over, hand_over_all
 from ordermill.sources.order_files import ingest_order_lines, read_lines
 from ordermill.sources.tables import read_export, read_order_file_lines
-from ordermill.warehouse.loading import with_numeric_flags
 
 
 def ingest_order_csv(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -21,6 +21,11 @@ def ingest_order_csv(spark: SparkSession, folder: str, *, output: str | None = N
 
 def export_customers_csv(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Hand the cleaned customers over as CSV files, and give them back as a loader would read them."""
-    path = f"{output or fresh_folder(spark, 'handover')}/{CUSTOMERS.name}.csv"
-    write_csv(with_numeric_flags(clean_table(read_export(spark, folder), CUSTOMERS), CUSTOMERS), path)
-    return read_csv(spark, path, ddl(CUSTOMERS.loaded_columns))
+    return hand_over(read_export(spark, folder), CUSTOMERS, output or fresh_folder(spark, "handover"))
+
+
+def export_cleaned_csv(
+    spark: SparkSession, folder: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Hand all four cleaned tables over as CSV files, and count the rows that a loader would read from each."""
+    return hand_over_all(read_export(spark, folder), output or fresh_folder(spark, "handover"), as_of)

@@ -20,7 +20,7 @@ from ordermill.schema import (
     ddl,
 )
 from ordermill.sources import files
-from ordermill.sources.csv import read_csv
+from ordermill.sources.csv import line_end_of, read_csv
 
 STATUS_FEED = "order_status_feed"
 ORDER_FILE_LINES = "order_csv_lines"
@@ -107,7 +107,8 @@ def read_export(spark: SparkSession, folder: str) -> Tables:
     def open_table(table: Table) -> DataFrame:
         path = export_path(spark, folder, table)
         if path.endswith(".csv"):
-            return read_csv(spark, path, ddl(table.raw_columns), multi_line=table.has_free_text)
+            line_end = line_end_of(spark, path) if table.has_free_text else None
+            return read_csv(spark, path, ddl(table.raw_columns), line_end=line_end)
         return read_parquet(spark, path, table.raw_columns)
 
     return Tables(spark, open_table)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.schema import ddl
-from ordermill.session import child_session
+from ordermill.session import default_settings
 from ordermill.sources import csv, files
 
-# Applied only where the session's own configuration is silent.
+# A query copies these when it starts, unless the session has values of its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +40,6 @@ class StreamJob(ABC):
         self.spark = spark
         self.source = source
         self.output = output
-        self._streaming = child_session(spark, STATE_SETTINGS)
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -58,7 +57,8 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``"1 minute"``, or else stop after those that are there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes().writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.output}/checkpoint")
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def run(self, every: str | None = None) -> DataFrame:
         """:meth:`start` the job, wait until it has caught up or is stopped, and give the :meth:`result`."""
@@ -74,6 +74,6 @@ class StreamJob(ABC):
         is_csv = files.exists(self.spark, f"{path}.csv") and not files.exists(self.spark, f"{path}.parquet")
         kind, options = ("csv", csv.READ_OPTIONS) if is_csv else ("parquet", {})
         limit = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self._streaming.readStream.schema(ddl(columns)).options(maxBytesPerTrigger=limit, maxFileAge=ANY_AGE)
+        reader = self.spark.readStream.schema(ddl(columns)).options(maxBytesPerTrigger=limit, maxFileAge=ANY_AGE)
         # Spark takes a plain path only for a folder; as a pattern, it may also match a file, or nothing yet.
         return reader.load(f"{self.source}/{{{table}.{kind}}}", kind, **options)

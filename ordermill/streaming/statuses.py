@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions import statuses
 from ordermill.operators.joins import lookup, narrowed
@@ -32,9 +33,12 @@ class OrderStatus(StreamJob):
         self.orders = KeyedTable(spark, f"{output}/orders", columns, self._newest_change)
         self.quarantine = AppendTable(spark, f"{output}/quarantine", {**STATUS_NOTICE_COLUMNS, "reason": "string"})
 
-    def changes(self) -> DataFrame:
+    def start(self, every: str | None = None) -> StreamingQuery:
         given = read_warehouse(self.spark, self.source).orders
         self.orders.start_from(given.withColumn("changed_at", F.lit(None).cast("timestamp_ntz")))
+        return super().start(every)
+
+    def changes(self) -> DataFrame:
         return self.arrivals(STATUS_FEED, STATUS_NOTICE_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

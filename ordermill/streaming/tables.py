@@ -53,7 +53,8 @@ class KeyedTable:
     """A table with one row per key, updated at the cost of the changed rows rather than of the whole table.
 
     A batch only appends its ``changes``; ``combine`` reduces them to one row per key when the table is read. Every
-    few batches that result is stored, so that readers never have many changes to combine.
+    few batches that result is stored, so that readers never have many changes to combine. Older changes stay as
+    a log for other consumers. Nothing here reads them again, so a retention policy may expire them.
     """
 
     def __init__(

@@ -13,10 +13,10 @@ from tests.support import write_shop
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # Tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it gains.
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
     }
     session = build_session("local[*]", settings)
@@ -28,11 +28,12 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def spark_at_scale(spark: SparkSession) -> SparkSession:
     """A session that plans as if every table were huge, in a time zone with daylight saving."""
-    session = child_session(spark)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    return session
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    return child_session(spark, settings)
 
 
 @pytest.fixture(scope="session")

@@ -23,6 +23,7 @@ PLAIN_SQL = {
     "run_analyses": plans.ANALYSIS_ROW_COUNTS,
     "ingest_order_csv": sources.DELIVERED_ORDERS,
     "export_customers_csv": sources.HANDED_OVER_CUSTOMERS,
+    "export_cleaned_csv": sources.HANDED_OVER_COUNTS,
     "validate_raw": quality.EXPORT_ISSUES,
     "missing_value_profile": quality.MISSING_VALUES,
     "constraint_audit": quality.CONSTRAINT_VIOLATIONS,

@@ -23,9 +23,7 @@ from tests.support import assert_same_rows, rows_of
 
 @pytest.fixture(scope="module")
 def cluster(spark_at_scale):
-    session = child_session(spark_at_scale)
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
+    return child_session(spark_at_scale, {"spark.sql.shuffle.partitions": "16"})
 
 
 @pytest.fixture(scope="module")

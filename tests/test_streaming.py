@@ -125,13 +125,16 @@ def test_orders_can_arrive_as_csv(spark, tmp_path, output):
 
 
 def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path, output):
-    job = CustomerSegments(spark, str(tmp_path), output)
+    job, settings = CustomerSegments(spark, str(tmp_path), output), spark.conf.getAll
     query = job.start(every="100 milliseconds")
     try:
+        assert [active.id for active in spark.streams.active] == [query.id]
+        assert spark.conf.getAll == settings
         for order_id, placed in enumerate([NOON, datetime(2025, 2, 3)]):
             add_file(tmp_path, "dw_orders", [(order_id, 7, placed, None, None)])
             time.sleep(0.2)
             query.processAllAvailable()
+        assert "rocksdb" in query.lastProgress.json
     finally:
         query.stop()
     assert rows_of(job.result()) == [(7, 2, "Occasional", "2025-02", NOON.date())]
