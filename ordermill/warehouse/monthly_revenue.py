@@ -34,8 +34,8 @@ REVENUE_TABLES = (ORDERS, ORDER_ITEMS)
 def update_monthly_revenue(incoming: Warehouse, folder: str, warehouse: Warehouse) -> DataFrame:
     """Adjust the monthly ``totals`` in a folder for staged rows, and return how each month changed.
 
-    Call this before the rows are merged into ``warehouse``. The totals remember the export they last took in, so
-    a rerun leaves them alone even if the merge has not happened yet. The first call computes them in full.
+    Call this before the rows are merged into ``warehouse``, and merge them before the next export comes. The totals
+    remember the export they last took in, so a rerun leaves them alone. The first call computes them in full.
     """
     spark = warehouse.spark
     snapshots = Snapshots(spark, folder)

@@ -7,10 +7,11 @@ import pytest
 
 from ordermill.analyses.queries import monthly_revenue
 from ordermill.schema import TABLES
+from ordermill.sources import files
 from ordermill.sources.tables import write_parquet
-from ordermill.warehouse import loading, marts, queries
+from ordermill.warehouse import loading, marts, plain_sql, queries
 from ordermill.warehouse.tables import read_warehouse
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 15) for month in (1, 2, 3))
 
@@ -58,6 +59,30 @@ def test_merging_twice_changes_nothing_more_and_agrees_with_the_adjusted_revenue
     assert_same_rows(adjusted.dropna(subset="revenue"), recomputed.dropna(subset="revenue"))
 
 
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (queries.merge_export, plain_sql.MERGE_COUNTS),
+        (queries.upsert_orders, plain_sql.MERGED_ORDERS),
+        (queries.customer_versions, plain_sql.CUSTOMER_VERSIONS),
+        (queries.incremental_monthly_revenue, plain_sql.MONTHLY_REVENUE_CHANGES),
+    ],
+    ids=["all tables", "orders", "customer versions", "monthly revenue"],
+)
+def test_a_merge_that_stops_after_writing_is_applied_once(spark, awkward, output, monkeypatch, job, expected):
+    write_text = files.write_text
+
+    def fail_to_stamp_the_merge(session, path, text):
+        if "computed in full" not in text:
+            raise OSError("power cut")
+        write_text(session, path, text)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "write_text", fail_to_stamp_the_merge)
+        job(spark, awkward, output=output)
+    assert_same_rows(job(spark, awkward, output=output), run_sql(awkward, expected))
+
+
 def test_upserting_orders_twice_changes_nothing_more(spark, awkward, output):
     first = queries.upsert_orders(spark, awkward, output=output).drop("outcome").toArrow()
     second = queries.upsert_orders(spark, awkward, output=output)
