@@ -4,11 +4,13 @@ Each step only takes a minimum per node and joins it back. No neighbourhood is e
 in number, and a chain needs about as many steps as the logarithm of its length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.operators.materialize import materialize, materialize_observing
+from ordermill.operators.materialize import materialize, materialize_observing, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,17 +21,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Once every node has a single link, only large-star steps can change anything.
     is_forest = is_flat = False
     while not is_flat:
-        links, is_unchanged = _store(_large_star(links))
+        links, is_unchanged = _advance(links, _large_star)
         is_flat = is_forest and is_unchanged
         if not is_forest:
-            links, is_forest = _store(_small_star(links))
-    return links
+            links, is_forest = _advance(links, _small_star)
+    return links.select("node", "root")
 
 
-def _store(step: DataFrame) -> tuple[DataFrame, bool]:
-    """The links after a step, and whether it left them all as they were."""
-    links, changes = materialize_observing(step, moved=F.count_if("moved"))
-    return links.drop("moved"), not changes["moved"]
+def _advance(links: DataFrame, step: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, bool]:
+    """Replace the stored links by those after a step, and tell whether it left them all as they were."""
+    following, changes = materialize_observing(step(links.select("node", "root")), moved=F.count_if("moved"))
+    release(links)
+    return following, not changes["moved"]
 
 
 def _lowest_links(links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from ordermill.session import shuffle_partitions
 
@@ -106,8 +107,13 @@ class Salting:
         return [*self.keys, _SALT] if self.ways else list(self.keys)
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt the facts by the task that reads them. That parts even identical rows, and a retry does the same."""
-        return self._with_salt(facts, f"spark_partition_id() % {self._ways_sql}")
+        """Salt the facts by their plain values and by the task that reads them, which parts even identical rows.
+
+        A retry salts every row as before.
+        """
+        plain = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
+        draw = f"hash({', '.join(['spark_partition_id()', *plain])})"
+        return self._with_salt(facts, f"pmod({draw}, {self._ways_sql})")
 
     def join(self, spread_facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
         copied = self._with_salt(dimension, f"explode(sequence(0, {self._ways_sql} - 1))")

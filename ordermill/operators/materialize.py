@@ -1,6 +1,7 @@
 """Computing an intermediate result once."""
 
-from weakref import WeakSet
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 
@@ -8,21 +9,22 @@ from ordermill.session import fresh_folder
 from ordermill.sources import files
 from ordermill.sources.tables import observed, write_parquet
 
-_materialized: WeakSet[DataFrame] = WeakSet()
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder and return it as read from there. The files last until the application exits.
+    """Write a frame to the shared folder and return it as read from there.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, a Parquet table lets later
     steps read only the columns they need, and tells Spark its true size when it chooses how to join.
+    The files last until they are released or the application exits.
     """
-    if frame in _materialized:
+    if frame in _removers:
         return frame
     path = fresh_folder(frame.sparkSession, "intermediate")
-    files.make_temporary(frame.sparkSession, path)
+    remove = files.make_temporary(frame.sparkSession, path)
     stored = write_parquet(frame, f"{path}/rows")
-    _materialized.add(stored)
+    _removers[stored] = remove
     return stored
 
 
@@ -30,3 +32,13 @@ def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataF
     """:func:`materialize`, also giving the values of aggregates over all rows from the same pass."""
     watched, observation = observed(frame, aggregates)
     return materialize(watched), observation.get
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that :func:`materialize` returned and that nothing will read again.
+
+    Any other frame is left alone.
+    """
+    for frame in frames:
+        if remove := _removers.pop(frame, None):
+            remove()

@@ -1,5 +1,7 @@
 """Small control files and listings, through the same Hadoop file systems that Spark reads tables from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. A stop halfway leaves it empty."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
@@ -52,13 +58,17 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{path}: {size} bytes, modified {file_system.getFileStatus(location).getModificationTime()}"
 
 
-def make_temporary(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application exits. It must be new, so nobody else's files can."""
+def make_temporary(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that goes away when the application exits, or when the returned function is called.
+
+    The folder must be new, so nobody else's files can go with it.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):
