@@ -27,7 +27,7 @@ MAX_BROADCAST_TERMS = 2_000_000
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A stored table of ``size`` terms, by their hashes."""
+    """A stored table of ``size`` terms, by their hashes. The blank term is always one of them."""
 
     terms: DataFrame
     size: int
@@ -37,8 +37,9 @@ class Lexicon:
         """The terms that several rows have, and for which ln(rows / rows with the term) is within the band."""
         frequencies = _terms(documents).groupBy("term").count()
         idf = F.log(F.lit(documents.count()) / F.col("count"))
-        in_band = frequencies.where((idf.between(*idf_band) & (F.col("count") > 1)) | _is_blank())
-        terms, totals = store_observing(in_band.select("term"), size=F.count("*"))
+        in_band = frequencies.where(idf.between(*idf_band) & (F.col("count") > 1) & (F.col("term") != _blank()))
+        blank = documents.sparkSession.range(1, numPartitions=1).select(_blank())
+        terms, totals = store_observing(in_band.select("term").union(blank), size=F.count("*"))
         return cls(terms, totals["size"])
 
     def keep(self, occurrences: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def fingerprint(
     signature is a hash of the text itself; that holds for empty texts, and null counts as empty. Rows that agree in
     id and text give one row, and a null id is an id like any other.
     """
-    code = F.when(~_is_blank(), F.hash("term"))
+    code = F.when(F.col("term") != _blank(), F.hash("term"))
     rows = lexicon.keep(_terms(documents)).groupBy("doc_id", "text_hash")
     rows = rows.agg(F.sort_array(F.collect_set(code)).alias("terms"))
 
@@ -97,8 +98,8 @@ def _terms(documents: DataFrame) -> DataFrame:
     return hashed.select("doc_id", "text_hash", F.explode(terms).alias("term")).withColumn("term", F.xxhash64("term"))
 
 
-def _is_blank() -> Column:
-    return F.col("term") == F.xxhash64(F.lit(""))
+def _blank() -> Column:
+    return F.xxhash64(F.lit(""))
 
 
 def _thinned(subsets: Column, share: float) -> Column:
