@@ -60,7 +60,8 @@ def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     """Cut every byte out of the documents that :func:`repeated_spans` covers.
 
     Gives one row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans in order, and the ``kept``
-    bytes. Those are binary, as a cut may fall inside a character. A null text counts as empty.
+    bytes. Those are binary, as a cut may fall inside a character. A null text counts as empty. Rows that share an id
+    are all cut at the same places, as far as they reach.
     """
     spans = store(repeated_spans(documents, width))
     per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -274,7 +275,8 @@ def _cut_out(documents: pa.RecordBatch) -> Iterator[Columns]:
     data, bounds = bytes_of(documents["text"])
     starts, ends = (field.to_numpy() for field in documents["spans"].flatten().flatten())
     owners, _ = enumerate_lists(documents["spans"].value_lengths().fill_null(0).to_numpy())
-    owners, starts, ends = merge_spans(owners, starts, ends)
+    ends = np.minimum(ends, np.diff(bounds)[owners])
+    owners, starts, ends = merge_spans(*(part[starts < ends] for part in (owners, starts, ends)))
 
     edges = np.concatenate([[0], (np.stack([starts, ends]) + bounds[owners]).T.ravel(), [len(data)]])
     kept, _ = bytes_of(excerpts(data, edges[::2], np.diff(edges)[::2]))
