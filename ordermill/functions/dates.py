@@ -14,6 +14,11 @@ MONTH_ABBREVIATIONS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _YEAR = r"(?!0000)\d{4}"
 
 
+def now() -> datetime:
+    """The wall clock, to the second."""
+    return datetime.now().replace(microsecond=0)
+
+
 def moment(value: datetime) -> Column:
     """A wall-clock time as a ``timestamp_ntz`` literal."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
@@ -45,11 +50,22 @@ def from_other_formats(text: Column) -> Column:
     )
 
 
+def from_pattern(text: Column, pattern: str) -> Column:
+    """Read by one of Spark's datetime patterns. Unlike ``try_to_timestamp``, the JSON parser involves no time zone."""
+    document = F.to_json(F.struct(text.alias("time")))
+    return F.from_json(document, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
+
+
 def day_of(time: str) -> Column:
     """The calendar day of a time."""
     return F.expr(f"CAST({time} AS date)")
 
 
+def seconds_between(start: str, end: str) -> str:
+    """SQL for the exact seconds from one time to another. ``timestampdiff`` would go by the session's time zone."""
+    return f"CAST(({end}) - ({start}) AS decimal(20,6))"
+
+
 def month_number(time: str) -> Column:
     """The calendar month of a time or day as a count of months, so that months subtract and sort as integers."""
     return F.expr(f"year({time}) * 12 + month({time}) - 1")

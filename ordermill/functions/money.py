@@ -2,7 +2,8 @@
 
 Quantities, prices and discounts are stored as doubles, but a sum of doubles depends on the order of its terms,
 and so on how Spark happened to partition them. Every amount is therefore computed exactly and rounded once,
-at the very end, halves away from zero.
+at the very end, halves away from zero. NaN and infinity count as null. An amount of 10^24 or more cannot be held
+exactly; it stops the job with an error, and is never left out.
 
 Arguments are column names or SQL expressions.
 """
@@ -10,9 +11,11 @@ Arguments are column names or SQL expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Eight decimals hold the product of three two-decimal inputs and a percent. Thirty digits leave room to add and
+# Eight decimals hold the product of three two-decimal inputs and a percent. The whole digits leave room to add and
 # scale amounts without reaching Spark's limit of 38, beyond which it silently gives up decimals.
-MONEY = "decimal(30,8)"
+WHOLE_DIGITS = 24
+MONEY = f"decimal({WHOLE_DIGITS + 8},8)"
+_TWO_DECIMALS = f"decimal({WHOLE_DIGITS + 2},2)"
 
 
 def is_purchase() -> Column:
@@ -21,59 +24,59 @@ def is_purchase() -> Column:
 
 
 def two_decimals(number: str) -> Column:
-    """A double rounded to two decimals. NaN, infinity and anything from 10^16 up count as null."""
-    return F.expr(
-        f"""CASE WHEN {_is_whole_hundredths(number, below=10**12)}
-                 THEN CAST({_hundredths(number)} * 0.01 AS decimal(18,2))
-                 ELSE try_cast({number} AS decimal(18,2)) END"""
-    )
+    """A double rounded to two decimals."""
+    return F.expr(_two_decimals(number))
 
 
 def extended(quantity: str, price: str) -> Column:
     """Quantity times price, each first rounded to two decimals."""
-    return (two_decimals(quantity) * two_decimals(price)).try_cast(MONEY)
+    product = f"try_multiply({_two_decimals(quantity)}, {_two_decimals(price)})"
+    return F.expr(_or_error(f"try_cast({product} AS {MONEY})", quantity, price))
 
 
 def with_revenue(lines: DataFrame) -> DataFrame:
     """Prepare lines for :func:`revenue_total`, and tell in ``is_priced`` whether they have a revenue.
 
     Revenue is ``quantity * unit_price * (1 - discount_percent / 100)``, each input first rounded to two decimals.
-    Decimals would take half the time of a scan, so a line holds it in two integers: whole hundreds, and a rest in
-    units of 10^-8. Everyday values already have two decimals, and their product fits the rest alone.
+    Decimals would take half the time of a scan, so a line holds it in two integers: whole lots of 10^10, and a rest
+    in units of 10^-8. Everyday values already have two decimals, and their product fits the rest alone.
     """
     inputs = {"quantity": 10**4, "unit_price": 10**6, "discount_percent": 500}
     is_everyday = " AND ".join(_is_whole_hundredths(number, below) for number, below in inputs.items())
     quantity, price, discount = map(_hundredths, inputs)
-    unusual = """try_cast(
-        try_cast(try_cast(quantity AS decimal(18,2)) * try_cast(unit_price AS decimal(18,2)) AS decimal(24,4))
-        * CAST((100 - try_cast(discount_percent AS decimal(12,2))) * 0.01 AS decimal(13,4)) AS decimal(28,8))"""
+    everyday = f"{quantity} * {price} * (10000 - {discount})"
+
+    quantity, price, discount = (f"try_cast({number} AS decimal(37,2))" for number in inputs)
+    cents = f"try_multiply(try_multiply({quantity}, {price}), 100 - {discount})"
+    unusual = _or_error(f"try_cast({cents} AS decimal({WHOLE_DIGITS + 8},6))", *inputs)
     return (
         lines.selectExpr("*", f"{is_everyday} AS _is_everyday")
+        .selectExpr("*", f"if(_is_everyday, NULL, {unusual}) AS _cents")
         .selectExpr(
-            "* EXCEPT (_is_everyday)",
-            f"if(_is_everyday, 0, {unusual} div 100) AS _hundreds",
-            f"""if(_is_everyday, {quantity} * {price} * (10000 - {discount}),
-                   bigint({unusual} % 100 * {10**8})) AS _rest""",
+            "* EXCEPT (_is_everyday, _cents)",
+            f"if(_is_everyday, 0, _cents div {10**12}) AS _lots",
+            f"if(_is_everyday, {everyday}, bigint(_cents % {10**12} * {10**6})) AS _rest",
         )
-        .selectExpr("*", "_rest IS NOT NULL AS is_priced")
+        .selectExpr("*", f"{_are_finite(*inputs)} AS is_priced")
     )
 
 
 def revenue_total() -> Column:
     """Aggregate of prepared lines: their exact ``revenue``, which is null if none of them is priced.
 
-    The rest is added up five digits at a time, so that no integer sum overflows below 10^13 lines.
+    The rest is added up a few digits at a time, which keeps the integer sums far from overflowing.
     """
-    high = "sum(_hundreds + _rest div 10000000000)"
+    lots, high = "sum(_lots)", f"sum(_rest div {10**10})"
     middle, low = "sum(_rest div 100000 % 100000)", "sum(_rest % 100000)"
-    if_it_fits = f"try_add(try_add(try_multiply({high}, 10000000000), try_multiply({middle}, 100000)), {low})"
-    in_decimals = f"{high} * 100BD + {middle} * 0.001 + {low} * 0.00000001"
-    return F.expr(f"CAST(coalesce({if_it_fits} * 0.00000001, {in_decimals}) AS {MONEY}) AS revenue")
+    if_it_fits = f"try_add(try_add(try_multiply({high}, {10**10}), try_multiply({middle}, 100000)), {low})"
+    in_decimals = f"{lots} * {10**10}BD + {high} * 100BD + {middle} * 0.001"
+    large = _as_money(f"{_as_money(in_decimals)} + {low} * 0.00000001")
+    return F.expr(f"CAST(coalesce(if({lots} = 0, {if_it_fits}, NULL) * 0.00000001, {large}) AS {MONEY}) AS revenue")
 
 
 def total(amount: str) -> Column:
     """Aggregate: the exact sum of an amount. Nulls are skipped; with none left the sum is null."""
-    return F.expr(f"CAST(sum({amount}) AS {MONEY})")
+    return F.expr(_as_money(f"sum({amount})"))
 
 
 def rounded(amount: str) -> Column:
@@ -87,8 +90,9 @@ def ratio(numerator: str, denominator: str) -> Column:
     Decimal division rounds, and rounding that again could turn 0.00499999999 into 0.01. Taking off the remainder
     first makes the division come out even at three decimals, which is all that the final rounding looks at.
     """
-    top, bottom = f"CAST({numerator} AS decimal(33,8))", f"CAST({denominator} AS {MONEY})"
-    return rounded(f"try_divide({top} - try_mod({top}, {bottom} * 0.001), {bottom})")
+    top = f"(CAST({numerator} AS decimal({WHOLE_DIGITS + 10},8)) * 1000)"
+    top, bottom = f"CAST({top} AS decimal(37,8))", f"CAST({denominator} AS {MONEY})"
+    return rounded(f"CAST(try_divide({top} - try_mod({top}, {bottom}), {bottom}) AS decimal(32,0)) * 0.001")
 
 
 def percent(part: str, whole: str) -> Column:
@@ -96,6 +100,27 @@ def percent(part: str, whole: str) -> Column:
     return ratio(f"100 * ({part})", whole)
 
 
+def _two_decimals(number: str) -> str:
+    return f"""CASE WHEN {_is_whole_hundredths(number, below=10**12)}
+                    THEN CAST({_hundredths(number)} * 0.01 AS {_TWO_DECIMALS})
+                    ELSE {_or_error(f"try_cast({number} AS {_TWO_DECIMALS})", number)} END"""
+
+
+def _as_money(amount: str) -> str:
+    return _or_error(f"try_cast({amount} AS {MONEY})", amount)
+
+
+def _or_error(attempt: str, *inputs: str) -> str:
+    """The result of an attempt, which may only be null if one of its inputs is not a finite number."""
+    message = f"Amounts must be below 10^{WHOLE_DIGITS} to stay exact. One that is too large comes from: "
+    error = f"raise_error('{message}' || concat_ws(', ', {', '.join(f'string({value})' for value in inputs)}))"
+    return f"coalesce({attempt}, if({_are_finite(*inputs)}, {error}, NULL))"
+
+
+def _are_finite(*numbers: str) -> str:
+    return " AND ".join(f"(abs({number}) < double('Infinity')) IS TRUE" for number in numbers)
+
+
 def _is_whole_hundredths(number: str, below: int) -> str:
     return f"abs({number}) < {below} AND rint(({number}) * 100) / 100 = {number}"
 

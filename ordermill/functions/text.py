@@ -9,8 +9,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What counts as an email address, a decimal number and an integer.
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# What counts as an email address, a decimal number and an integer. No pattern backtracks, so each takes linear time.
+# An address has no white space, one @ after its first character, and a dot inside its domain.
+EMAIL_PATTERN = r"(?U)\A[^@\s]++@[^@\s][^@\s.]*+\.[^@\s]++\z"
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]++$"
 

@@ -96,7 +96,7 @@ def _negated_if(condition: Column, key: str) -> Column:
 def _number_text(number: str) -> Column:
     """Two decimals, no exponent and no negative zero; null unless the number is finite."""
     huge = F.expr(f"CASE WHEN abs({number}) < double('Infinity') THEN format_string('%.2f', {number}) END")
-    return F.coalesce(money.two_decimals(number).cast("string"), huge)
+    return F.when(F.expr(f"abs({number}) < 1e16"), money.two_decimals(number).cast("string")).otherwise(huge)
 
 
 def _standard_text(time: str) -> Column:

@@ -1,14 +1,18 @@
 """Column expressions against Python's own arithmetic and hand-made examples. All texts are made up for the tests."""
 
 import math
+import re
+import time
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from fractions import Fraction
 from itertools import product
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from ordermill.analyses.queries import moving_average, top_products_by_revenue
 from ordermill.functions import dates, money, text
 from ordermill.sources.tables import small_table
 from tests.awkward import DISCOUNTS, PRICES, QUANTITIES
@@ -40,6 +44,32 @@ def test_revenue_is_exact_for_everyday_and_unusual_values(spark):
     assert prepared.where("NOT is_priced").count() == expected.count(None)
 
 
+@pytest.mark.parametrize(
+    ("lines", "revenue", "units"),
+    [
+        ([(1e16, 1.0, 0.0)], 1e16, 1e16),
+        ([(1.0, 1.0, -1e10)], 100_000_001, 1),
+        ([(9e9, 1e10, 0.0)] * 200, 1.8e22, 1.8e12),
+        ([(1e11, 9e12, 0.0), (1.0, 0.03, 50.0), (1e11, -9e12, 0.0)], 0.02, 2e11 + 1),
+    ],
+)
+def test_huge_amounts_stay_exact(spark, shop, lines, revenue, units):
+    folder = shop(
+        dw_products=[(1, "Lamp", None, None, None)],
+        dw_orders=[(1, 1, None, None, None)],
+        dw_order_items=[(n, 1, 1, *line) for n, line in enumerate(lines)],
+    )
+    assert rows_of(top_products_by_revenue(spark, folder)) == [(1, "Lamp", revenue, units)]
+    assert rows_of(moving_average(spark, folder)) == [(None, revenue, revenue)]
+
+
+@pytest.mark.parametrize("lines", [[(1e300, 1.0, 0.0)], [(1e12, 1e12, 0.0)], [(1e11, 9e12, 0.0)] * 2])
+def test_an_amount_too_large_to_stay_exact_is_an_error(spark, lines):
+    frame = small_table(spark, lines, "quantity double, unit_price double, discount_percent double")
+    with pytest.raises(Exception, match=r"Amounts must be below 10\^24"):
+        money.with_revenue(frame).agg(money.revenue_total()).collect()
+
+
 def test_ratio_rounds_once_and_halves_away_from_zero(spark):
     random = Random(0)
     pairs = [("1", "200"), ("-1", "200"), ("1", "-8"), ("4999999.99999999", "1000000000"), ("1e20", "3")]
@@ -74,6 +104,16 @@ def test_emails(spark):
     assert evaluate(spark, text.is_email, expected) == expected
 
 
+def test_emails_agree_with_the_backtracking_pattern_in_linear_time(spark):
+    texts = ["".join(signs) for length in range(8) for signs in product("a@. ", repeat=length)]
+    expected = {value: bool(re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s]+", value.strip())) for value in texts}
+    assert evaluate(spark, text.is_email, texts) == expected
+
+    junk, began = ["a@" + "." * 10**6 + "@", "a@" + "b." * 500_000 + " c"], time.monotonic()
+    assert set(evaluate(spark, text.is_email, junk).values()) == {False}
+    assert time.monotonic() - began < 5
+
+
 def test_numbers_are_finite_decimal_text(spark):
     junk = ["nan", "inf", "3f", "5d", "1,5", "0x10", "1e999", "٣", "1 2", ".", "e1", "", None]
     expected = {"2.00": 2.0, "+2": 2.0, "1e1": 10.0, "\u00a0-.5\t": -0.5, "5.": 5.0, **dict.fromkeys(junk)}
@@ -96,3 +136,10 @@ def test_repaired_dates(spark):
     february = dict.fromkeys(["1-2-2024", "01-02-2024", "2024-02-01", "2024/02/01", "fEB 1 2024"], datetime(2024, 2, 1))
     expected = {**february, **dict.fromkeys(["31-4-2024", "2024/02-01", "Foo 1 2024", "1-2-24", "today", "", None])}
     assert evaluate(spark, dates.from_other_formats, expected) == expected
+
+
+def test_dates_by_pattern_ignore_daylight_saving(spark_at_scale):
+    junk = ["2024-02-30T10:00:00", "2024-01-01T10:00:00 or so", "2024-01-01", '"', "", None]
+    expected = {"2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30), **dict.fromkeys(junk)}
+    pattern = "yyyy-MM-dd'T'HH:mm:ss"
+    assert evaluate(spark_at_scale, lambda value: dates.from_pattern(value, pattern), expected) == expected
