@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from ordermill.analyses import segmentation
 from ordermill.operators.counting import COPIES, distinct_with_copies
-from ordermill.operators.materialize import materialize_observing
+from ordermill.operators.materialize import materialize_observing, release
 from ordermill.warehouse.tables import Warehouse
 
 CLUSTERS = 5
 MEASURES = ("recency_days", "frequency", "monetary")
 
-# Buyers are counted per cell of a grid, measured in standard deviations, and k-means iterates over the weighted
-# cells. The fine grid is for buyers who fill so few coarse cells that the rounding could matter.
-COARSE_CELL = 0.03
-FINE_CELL = 1e-9
-MIN_COARSE_CELLS = 1_000
-
-CELLS_PER_TASK = 200_000
+POINTS_PER_TASK = 500_000
 MIN_TASKS = 4
 ATTEMPTS = 5
 
@@ -30,22 +24,25 @@ def customer_clusters(warehouse: Warehouse, clusters: int = CLUSTERS) -> DataFra
     Measures are compared on a log scale and standardized. The result does not depend on how rows are partitioned.
     """
     measured = segmentation.rfm_base(warehouse).dropna(subset=list(MEASURES))
+    floored = [F.expr(f"greatest({measure}, 0) AS {measure}") for measure in MEASURES]
     logs = {measure: F.expr(f"log1p(greatest({measure}, 0))") for measure in MEASURES}
     buyers, scales = materialize_observing(
         measured, **{measure: F.array(F.avg(log), F.stddev_pop(log)) for measure, log in logs.items()}
     )
-    scaled = [(logs[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scales.items()]
+    # The last digits of a sum of doubles depend on its order, so they are left out.
+    steady = {name: [float(f"{value or 0:.9g}") for value in scale] for name, scale in scales.items()}
+    scaled = [(logs[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in steady.items()]
+    features = array_to_vector(F.array(*scaled)).alias("features")
 
-    for cell_size in (COARSE_CELL, FINE_CELL):
-        cell = F.array(*(F.rint(value / cell_size) * cell_size for value in scaled))
-        cells, grid = materialize_observing(distinct_with_copies(buyers.select(cell.alias("cell"))), size=F.count("*"))
-        if grid["size"] >= MIN_COARSE_CELLS:
-            break
-    if min(clusters, grid["size"]) < 2:
+    points, distinct = materialize_observing(distinct_with_copies(buyers.select(*floored)), count=F.count("*"))
+    if min(clusters, distinct["count"]) < 2:
         return buyers.withColumn("cluster_no", F.lit(1))
 
-    model = _fit(cells, grid["size"], min(clusters, grid["size"]))
-    assigned = model.transform(buyers.withColumn("features", array_to_vector(cell)))
+    # A fixed layout makes the random start repeatable.
+    tasks = max(distinct["count"] // POINTS_PER_TASK, MIN_TASKS)
+    laid_out = points.repartition(tasks, *MEASURES).sortWithinPartitions(*MEASURES).select(features, COPIES)
+    assigned = _fit(laid_out, min(clusters, distinct["count"])).transform(buyers.select("*", features))
+    release(points)
     spend = assigned.groupBy("prediction").agg(F.expr("avg(CAST(monetary AS decimal(30,2))) AS mean")).collect()
     by_spend = [row.prediction for row in sorted(spend, key=lambda row: (-row.mean, row.prediction))]
     return assigned.select(
@@ -53,13 +50,8 @@ def customer_clusters(warehouse: Warehouse, clusters: int = CLUSTERS) -> DataFra
     )
 
 
-def _fit(cells: DataFrame, cell_count: int, clusters: int) -> KMeansModel:
-    """Run k-means, with another seed if a cluster stays empty. A fixed layout makes its random start repeatable."""
-    points = (
-        cells.repartition(max(cell_count // CELLS_PER_TASK, MIN_TASKS), "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), COPIES)
-    )
+def _fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """Run k-means on weighted points, with another seed if a cluster stays empty."""
     for seed in range(ATTEMPTS):
         model = KMeans(k=clusters, weightCol=COPIES, seed=seed, initSteps=clusters, maxIter=200, tol=4e-3).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

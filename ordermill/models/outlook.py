@@ -1,7 +1,8 @@
 """What each customer will do in the half year after a cutoff: whether they will order, and how much they will spend.
 
-A model learns from a rehearsal one half year earlier, whose outcome is known by the cutoff, and is then applied to
-customers as they stand at the cutoff. Orders from the cutoff on serve only to show what really happened.
+A model learns from rehearsals at earlier days, whose outcomes are known by the cutoff, and is then applied to
+customers as they stand at the cutoff. It predicts a rate of ordering, with the length of a rehearsal as its exposure,
+so a shop of any age learns from the history it has. Orders from the cutoff on only show what really happened.
 """
 
 from datetime import date, timedelta
@@ -15,12 +16,18 @@ from ordermill.analyses.cohorts import CHURN_DAYS
 from ordermill.functions import dates, money
 from ordermill.operators.materialize import materialize
 from ordermill.schema import DEFAULT_AS_OF
+from ordermill.sources.tables import small_table
 from ordermill.warehouse import facts
 from ordermill.warehouse.tables import Warehouse
 
 HORIZON_DAYS = CHURN_DAYS
 DEFAULT_CUTOFF = DEFAULT_AS_OF.date() - timedelta(days=HORIZON_DAYS)
 
+# The weights of a rehearsal that ends at the cutoff, and of one that begins twice as early. Spend follows the seasons,
+# and in a shop that is old enough the second rehearsal covers the same ones as the horizon.
+CHURN_REHEARSALS = (1.0,)
+SPEND_REHEARSALS = (0.25, 1.0)
+
 # A customer's pace is their orders per horizon, with older orders fading out. Everybody is credited with a little
 # time and a fraction of an order, so that one order yesterday does not pass for a furious pace.
 PRIOR_ORDERS = 0.2
@@ -29,21 +36,21 @@ _LOG_PACE = f"ln((faded_orders + {PRIOR_ORDERS}) / (1 - exp(-tenure / {HORIZON_D
 
 # A customer's usual order value is taken as if they had also placed this many orders of the shop's usual value.
 PRIOR_VALUE_ORDERS = 10
-
-# A one-off bulk order says little about the next: a customer's largest counts as at most this many typical ones.
-LARGEST_ORDER_LIMIT = 50
+CALIBRATION_GROUPS = 15
 
 # None of these grows with the number of orders, so a reseller cannot be extrapolated to absurd heights.
 _HABITS = ("log1p(days_since_order)", "log1p(tenure)", "1 / orders", "days_since_order / tenure")
 
-MIN_TRAINING_CUSTOMERS = 50
-RIDGE = 1e-3
+# Each weight is drawn towards zero as if by this many customers. That is all a shop without a past goes by.
+PRIOR_CUSTOMERS = 2.0
 
 
 def churn_prediction(warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For every customer with an order before the cutoff, how likely they are to place none in the horizon."""
-    rehearsal, standing = _histories(facts.dated_customer_orders(warehouse).withColumn("revenue", F.lit(0)), cutoff)
-    probability = _learn(rehearsal, "binomial", label="later_orders = 0", features=(*_HABITS, _LOG_PACE))
+    orders = facts.dated_customer_orders(warehouse).withColumn("revenue", F.lit(0))
+    rehearsals, standing = _histories(orders, cutoff, _rehearsal_days(warehouse, cutoff), CHURN_REHEARSALS)
+    # Among customers who look alike but order at different rates, the odds of an order grow with the time watched.
+    probability = _learn(rehearsals, "binomial", "later_orders = 0", (*_HABITS, _LOG_PACE), offset="-ln(exposure)")
     return standing.select(
         "customer_id",
         F.col("days_since_order").cast("bigint"),
@@ -55,62 +62,90 @@ def churn_prediction(warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF) -> Dat
 def future_spend_prediction(warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """For the same customers, their expected number of orders in the horizon times their usual order value."""
     orders = facts.dated_customer_orders(warehouse).join(facts.order_totals(warehouse.order_items), "order_id", "left")
-    rehearsal, standing = _histories(orders, cutoff)
-    expected_orders = _learn(rehearsal, "poisson", label="later_orders", features=_HABITS, offset=_LOG_PACE)
-
-    typical_value = standing.selectExpr("exp(avg(ln(spend / orders)))").first()[0] or 0.0
-    spend = F.col("spend") - F.greatest(F.col("largest") - LARGEST_ORDER_LIMIT * typical_value, F.lit(0.0))
-    shop_value = standing.select(F.sum(spend) / F.sum("orders")).scalar()
-    usual_value = (spend + PRIOR_VALUE_ORDERS * shop_value) / (F.col("orders") + PRIOR_VALUE_ORDERS)
+    rehearsals, standing = _histories(orders, cutoff, _rehearsal_days(warehouse, cutoff), SPEND_REHEARSALS)
+    expected_orders = _learn(rehearsals, "poisson", "later_orders", _HABITS, offset=f"{_LOG_PACE} + ln(exposure)")
     return standing.select(
         "customer_id",
         money.rounded("later_spend").alias("actual_spend"),
-        F.round(F.greatest(expected_orders * usual_value, F.lit(0.0)), 2).alias("predicted_spend"),
+        F.round(F.greatest(expected_orders * _usual_order_value(standing), F.lit(0.0)), 2).alias("predicted_spend"),
     )
 
 
-def _histories(orders: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """Each customer's past and following horizon, as of the rehearsal and as of the cutoff. One pass gives both."""
+def _usual_order_value(customers: DataFrame) -> Column:
+    """A shrunken geometric mean of all a customer's orders, which a few bulk orders hardly move, scaled to a mean.
+
+    The scale is what makes those values add up to the real spend: the median of that over groups of customers.
+    """
+    shop_log = customers.selectExpr("coalesce(try_divide(sum(log_spend), sum(paid_orders)), 0)").first()[0]
+    level = F.exp((F.col("log_spend") + PRIOR_VALUE_ORDERS * shop_log) / (F.col("paid_orders") + PRIOR_VALUE_ORDERS))
+    scales = customers.groupBy(F.pmod(F.hash("customer_id"), F.lit(CALIBRATION_GROUPS))).agg(
+        (F.sum("spend").cast("double") / F.sum(F.col("orders") * level)).alias("scale")
+    )
+    return level * scales.select(F.median("scale").cast("float")).scalar()
+
 
-    def history(days_earlier: int) -> Column:
-        age = f"(age - {days_earlier})"
-        past, later = f"FILTER (WHERE {age} > 0)", f"FILTER (WHERE {age} <= 0 AND {age} > -{HORIZON_DAYS})"
-        # Fading weights are summed as integers, so that the sum does not depend on the order of its terms.
+def _age(cutoff: date) -> Column:
+    return F.datediff(F.lit(cutoff), dates.day_of("order_date"))
+
+
+def _rehearsal_days(warehouse: Warehouse, cutoff: date) -> int:
+    """How long before the cutoff the later rehearsal begins: a horizon, if that leaves enough to look back on."""
+    mean_age = facts.dated_customer_orders(warehouse).where(_age(cutoff) > 0).select(F.avg(_age(cutoff))).first()[0]
+    return min(HORIZON_DAYS, max(1, int((mean_age or 0) * 2 / 3)))
+
+
+def _histories(
+    orders: DataFrame, cutoff: date, rehearsal_days: int, weights: tuple[float, ...]
+) -> tuple[DataFrame, DataFrame]:
+    """Each customer's past and what followed it, as of each rehearsal and as of the cutoff. One pass gives all."""
+
+    def history(days_earlier: int, weight: float = 1.0) -> Column:
+        age, watched = f"(age - {days_earlier})", min(days_earlier or HORIZON_DAYS, HORIZON_DAYS)
+        past, later = f"FILTER (WHERE {age} > 0)", f"FILTER (WHERE {age} <= 0 AND {age} > -{watched})"
+        # Weights and logarithms are summed as integers, so that the sums do not depend on the order of their terms.
         return F.expr(
             f"""struct(min({age}) {past} AS days_since_order,
                        max({age}) {past} AS tenure,
                        count(*) {past} AS orders,
                        sum(bigint(1e6 * exp(-greatest({age}, 0) / {HORIZON_DAYS}))) {past} / 1e6 AS faded_orders,
                        coalesce(sum(revenue) {past}, 0) AS spend,
-                       max(revenue) {past} AS largest,
+                       count(ln(revenue)) {past} AS paid_orders,
+                       coalesce(sum(bigint(1e6 * ln(revenue))) {past}, 0) * 0.000001 AS log_spend,
                        count(*) {later} AS later_orders,
-                       coalesce(sum(revenue) {later}, 0) AS later_spend)"""
+                       coalesce(sum(revenue) {later}, 0) AS later_spend,
+                       {watched} / {HORIZON_DAYS} AS exposure,
+                       {weight}D AS weight)"""
         )
 
+    rehearsals = (history(number * rehearsal_days, weight) for number, weight in enumerate(weights, 1))
     customers = materialize(
-        orders.withColumn("age", F.datediff(F.lit(cutoff), dates.day_of("order_date")))
+        orders.withColumn("age", _age(cutoff))
         .groupBy("customer_id")
-        .agg(history(HORIZON_DAYS).alias("rehearsal"), history(0).alias("standing"))
+        .agg(F.array(*rehearsals).alias("rehearsals"), history(0).alias("standing"))
     )
-    rehearsal, standing = (customers.select("customer_id", f"{view}.*") for view in ("rehearsal", "standing"))
-    return rehearsal.where("orders > 0"), standing.where("orders > 0")
+    views = F.inline("rehearsals"), "standing.*"
+    return tuple(customers.select("customer_id", view).where("orders > 0") for view in views)
 
 
-def _learn(customers: DataFrame, family: str, label: str, features: tuple[str, ...], offset: str = "0D") -> Column:
+def _learn(customers: DataFrame, family: str, label: str, features: tuple[str, ...], offset: str) -> Column:
     """Fit a binomial or Poisson regression, and give its prediction as a column.
 
-    Each iteration is one pass that sums a small matrix. With too little to learn from, the label's mean stands in.
+    Each iteration is one pass that sums a small matrix. Features are centred, and the prior is a row for each whose
+    label is what a weight of zero predicts, so there is always something to fit.
     """
-    training = customers.select(
-        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
-        F.expr(f"double({label}) AS label"),
-        F.expr(f"{offset} AS offset"),
+    means = customers.selectExpr(*(f"coalesce(round(avg({feature}), 6), 0)" for feature in features)).first()
+    features = ("1D", *(f"({feature} - ({mean}D))" for feature, mean in zip(features, means, strict=True)))
+    neutral = 0.5 if family == "binomial" else 1.0
+    prior = [([float(other == feature) for other in features], neutral, 0.0, PRIOR_CUSTOMERS) for feature in features]
+    schema = "features array<double>, label double, offset double, weight double"
+    training = (
+        small_table(customers.sparkSession, prior, schema)
+        .coalesce(1)
+        .union(customers.selectExpr(f"array({', '.join(features)})", f"double({label})", offset, "weight"))
+        .withColumn("features", array_to_vector("features"))
     )
-    count, total, varies = training.selectExpr("count(*)", "coalesce(sum(label), 0)", "min(label) < max(label)").first()
-    if count < MIN_TRAINING_CUSTOMERS or not varies:
-        return F.lit((total + 1) / (count + 2))
-
-    model = GeneralizedLinearRegression(family=family, offsetCol="offset", regParam=RIDGE, tol=1e-3).fit(training)
+    columns = {"offsetCol": "offset", "weightCol": "weight"}
+    model = GeneralizedLinearRegression(family=family, fitIntercept=False, tol=1e-3, **columns).fit(training)
     terms = (F.expr(feature) * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
-    linear = sum(terms, F.expr(offset) + model.intercept)
+    linear = sum(terms, F.expr(offset))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else F.exp(linear)

@@ -13,7 +13,8 @@ from ordermill.functions.plain_sql import rounded
 from ordermill.jobs import jobs_of
 from ordermill.models import queries, recommendations
 from tests.awkward import awkward_shop
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.conftest import sample_folder
+from tests.support import assert_same_rows, rows_of, run_sql, write_shop
 
 CUTOFF, FORECAST_START = datetime(2026, 2, 10), datetime(2026, 7, 12)
 BEFORE = f"order_date < '{CUTOFF}'"
@@ -34,6 +35,19 @@ REGION_DAYS = f"""
     GROUP BY ALL"""
 
 
+@pytest.fixture(scope="module")
+def young_shop(tmp_path_factory) -> str:
+    """Customers with rates of their own, who all began in the 170 days before the cutoff."""
+    random, orders = np.random.default_rng(0), []
+    for customer in range(3000):
+        day, rate = -random.uniform(1, 170), random.gamma(0.6, 1 / 50)
+        while day < 180:
+            orders.append((len(orders), customer, CUTOFF + timedelta(days=day), None, None))
+            day += random.exponential(1 / rate)
+    lines = [(n, n, 1, 1.0, round(random.lognormal(4, 0.7), 2), 0.0) for n in range(len(orders))]
+    return write_shop(tmp_path_factory.mktemp("young"), dw_orders=orders, dw_order_items=lines)
+
+
 @pytest.fixture(params=["medium_shop", "awkward"])
 def folder(request) -> str:
     return request.getfixturevalue(request.param)
@@ -96,6 +110,7 @@ def test_few_distinct_buyers_each_get_a_cluster(spark, shop, spends, expected):
     assert [row[-1] for row in rows_of(queries.customer_clusters(spark, folder))] == expected
 
 
+@pytest.mark.parametrize("folder", ["medium_shop", "awkward", "young_shop"], indirect=True)
 def test_churn_prediction(spark, folder):
     result = queries.churn_prediction(spark, folder)
     assert_same_rows(result.drop("churn_probability"), run_sql(folder, OUTCOMES).drop_columns("actual_spend"))
@@ -108,6 +123,7 @@ def test_churn_prediction(spark, folder):
         assert area_under_curve(probability, churned) > area_under_curve(customers.days_since_order, churned)
 
 
+@pytest.mark.parametrize("folder", ["medium_shop", "awkward", "young_shop"], indirect=True)
 def test_spend_prediction(spark, folder):
     result = queries.future_spend_prediction(spark, folder)
     assert_same_rows(result.drop("predicted_spend"), run_sql(folder, OUTCOMES).select(["customer_id", "actual_spend"]))
@@ -120,12 +136,22 @@ def test_spend_prediction(spark, folder):
         assert actual.head(math.ceil(len(actual) / 10)).sum() >= 0.3 * actual.sum()
 
 
-def test_one_bulk_order_does_not_carry_over_into_the_predicted_spend(spark, shop, small_shop):
+def test_the_predicted_spend_of_many_customers_adds_up_to_the_real_one(spark, young_shop):
+    for folder in (sample_folder("sf0.1"), young_shop):
+        customers = queries.future_spend_prediction(spark, folder).toPandas()
+        assert customers.predicted_spend.sum() == pytest.approx(customers.actual_spend.sum(), rel=0.1)
+
+
+def test_bulk_orders_do_not_carry_over_into_the_predicted_spend(spark, shop, small_shop):
     tables = {name: rows_of(run_sql(small_shop, f"FROM {name}")) for name in ("dw_orders", "dw_order_items")}
-    tables["dw_orders"].append((-1, -1, CUTOFF - timedelta(days=3), None, None))
-    tables["dw_order_items"].append((-1, -1, 1, 10_000.0, 10_000.0, 0.0))
-    bulk, plain = (queries.future_spend_prediction(spark, path).toPandas() for path in (shop(**tables), small_shop))
-    assert bulk.predicted_spend.sum() == pytest.approx(plain.predicted_spend.sum(), rel=0.1)
+    totals = [queries.future_spend_prediction(spark, small_shop).toPandas().predicted_spend.sum()]
+    for order_id in (-1, -2):
+        tables["dw_orders"].append((order_id, -1, CUTOFF + timedelta(days=3 * order_id), None, None))
+        tables["dw_order_items"].append((order_id, order_id, 1, 10_000.0, 10_000.0, 0.0))
+        totals.append(queries.future_spend_prediction(spark, shop(**tables)).toPandas().predicted_spend.sum())
+    plain, with_one, with_two = totals
+    assert with_one == pytest.approx(plain, rel=0.1)
+    assert with_two - plain < 0.01 * 10_000 * 10_000
 
 
 def test_customers_who_are_all_alike_get_the_shared_rate(spark, shop):
