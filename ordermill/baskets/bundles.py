@@ -7,11 +7,11 @@ from all baskets that hold a product, and that grows with the data.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.baskets.contents import MAX_SMALL_BASKET, Baskets, gather, purchased, take_census
+from ordermill.baskets.contents import MAX_SMALL_BASKET, Baskets, gather, often_bought, purchased, take_census
 from ordermill.baskets.pairs import MIN_SHARED_BASKETS, frequent_pairs
 from ordermill.operators.counting import COPIES, distinct_with_copies, union_all
 from ordermill.operators.joins import lookup, repeated_lookup
-from ordermill.operators.materialize import materialize, materialize_observing
+from ordermill.operators.materialize import materialize, materialize_observing, release
 
 # A set is frequent if at least one in this many baskets holds it.
 FREQUENT_ONE_IN = 5_000
@@ -28,8 +28,7 @@ def frequent_sets(
     census = take_census(purchases, max_small)
     needed = max(min_baskets, -(-census.basket_count // one_in))
 
-    often_bought = materialize(purchases.groupBy("product_id").count().where(F.col("count") >= needed).drop("count"))
-    baskets = gather(lookup(purchases, often_bought, "product_id"), census)
+    baskets = gather(often_bought(purchases, needed), census)
     rarest_first = "if(baskets_a <= baskets_b, array(product_a, product_b), array(product_b, product_a))"
     pairs = frequent_pairs(baskets, needed).selectExpr(f"{rarest_first} AS members", "pair_count AS basket_count")
 
@@ -46,28 +45,32 @@ def _grow(pairs: DataFrame, baskets: Baskets, needed: int) -> list[DataFrame]:
 
     A candidate is checked only against the baskets of its rarest member, so a bestseller's baskets are seldom asked.
     """
-    by_product = _as_lists(baskets).selectExpr("*", "explode(products) AS rarest")
+    lists = materialize(distinct_with_copies(baskets.small.where("size(products) >= 3")))
     levels = [pairs]
-    with repeated_lookup(by_product, "rarest") as with_candidates:
+    with repeated_lookup(lists.selectExpr("*", "explode(products) AS rarest"), "rarest") as with_candidates:
         while True:
             candidates, found = materialize_observing(_candidates(levels[-1], pairs), size=F.max(F.size("members")))
             if found["size"] is None:
-                return levels
-            counts = (
+                break
+            held = (
                 with_candidates(candidates.selectExpr("members", "members[0] AS rarest"))
                 .where(" AND ".join(f"array_contains(products, members[{n}])" for n in range(1, found["size"])))
-                .groupBy("members")
-                .agg(F.sum(COPIES).alias("basket_count"))
+                .select("members", COPIES)
             )
+            if baskets.large is not None:
+                held = held.union(_in_large_baskets(candidates, baskets.large))
+            counts = held.groupBy("members").agg(F.sum(COPIES).alias("basket_count"))
             levels.append(materialize(counts.where(F.col("basket_count") >= needed)))
+            release(candidates)
+    release(candidates, lists)
+    return levels
 
 
 def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
     """Frequent sets extended by a commoner product that also extends them without their last member."""
     partners = pairs.selectExpr("members[0] AS last", "members[1] AS added")
     return (
-        frequent.selectExpr("members", "element_at(members, -1) AS last")
-        .join(partners, "last")
+        lookup(frequent.selectExpr("members", "element_at(members, -1) AS last"), partners, "last")
         .selectExpr("array_append(members, added) AS members", "last")
         .withColumn("sibling", F.expr("array_remove(members, last)"))
         .join(frequent.selectExpr("members AS sibling"), "sibling", "left_semi")
@@ -75,14 +78,15 @@ def _candidates(frequent: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _as_lists(baskets: Baskets) -> DataFrame:
-    """The distinct baskets of three or more products, with their ``copies``.
-
-    Even a large basket now fits a row. It holds only often-bought products, and whatever the size of the data there
-    are at most ``one_in`` of those for each line of an average order.
-    """
-    lists = baskets.small
-    if baskets.large is not None:
-        large = baskets.large.groupBy("order_id").agg(F.expr("sort_array(collect_list(product_id)) AS products"))
-        lists = lists.union(large.select("products"))
-    return materialize(distinct_with_copies(lists.where("size(products) >= 3")))
+def _in_large_baskets(candidates: DataFrame, large: DataFrame) -> DataFrame:
+    """A row for each candidate and large basket that holds it. The baskets stay rows, and are asked by joins."""
+    contents = large.select("order_id", "product_id")
+    return (
+        lookup(contents, candidates.selectExpr("members", "members[0] AS product_id"), "product_id")
+        .selectExpr("members", "order_id", "explode(slice(members, 2, size(members))) AS product_id")
+        .join(contents, ["order_id", "product_id"], "left_semi")
+        .groupBy("members", "order_id")
+        .count()
+        .where("count = size(members) - 1")
+        .selectExpr("members", f"1L AS {COPIES}")
+    )

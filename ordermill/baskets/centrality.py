@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.baskets.contents import purchased
 from ordermill.operators.joins import lookup, repeated_lookup
-from ordermill.operators.materialize import materialize, materialize_observing
+from ordermill.operators.materialize import materialize, materialize_observing, release
 
 DAMPING = 0.85
 RELATIVE_ERROR = 0.001
@@ -42,6 +42,7 @@ def product_centrality(lines: DataFrame, damping: float = DAMPING, error: float
 
         in_proportion_to_weight = products.withColumn("x", F.lit(1 / graph["weight"]))
         solved = _solve(in_proportion_to_weight, with_effect, graph["size"], damping, error)
+    release(shared, products)
     return solved.selectExpr("product_id", "pair_weight", "x * pair_weight AS score")
 
 
@@ -49,7 +50,9 @@ def _shared_baskets(lines: DataFrame) -> DataFrame:
     """One row per product in a basket of two or more, with its number of ``partners`` there."""
     contents = materialize(purchased(lines).distinct())
     partners = contents.groupBy("order_id").agg(F.expr("count(*) - 1 AS partners")).where("partners > 0")
-    return materialize(lookup(contents, partners, "order_id"))
+    shared = materialize(lookup(contents, partners, "order_id"))
+    release(contents)
+    return shared
 
 
 def _solve(
@@ -59,7 +62,7 @@ def _solve(
     base_score = (1 - damping) / size
     residual = base_score - (1 - damping) * F.expr("x * pair_weight")
     state = guess.withColumns({"residual": residual, "direction": residual / F.col("pair_weight")})
-    floor = 0.0
+    floor, before = 0.0, guess
     for _ in range(MAX_STEPS):
         # If no true x is below the floor, each x is off by at most twice this share of it. That holds because the
         # inverse of the equations has no negative entry, and maps the divisor's two terms to x and to the floor.
@@ -72,11 +75,12 @@ def _solve(
             curvature=F.expr("sum(direction * effect)"),
             effect=F.expr("sum(effect * effect / pair_weight)"),
         )
+        release(before)
         error_bound = 2 * sums["excess"]
         if error_bound <= error:
             return state
         floor = max(floor, sums["lowest"] / (1 + error_bound))
-        state = _advance(state, sums)
+        before, state = state, _advance(state, sums)
     raise RuntimeError(f"The scores did not come within {error} in {MAX_STEPS} steps.")
 
 

@@ -56,6 +56,12 @@ def take_census(purchases: DataFrame, max_small: int = MAX_SMALL_BASKET) -> Cens
     return Census(counts.get["baskets"], large_orders if counts.get["large"] else None)
 
 
+def often_bought(purchases: DataFrame, times: int) -> DataFrame:
+    """The purchases of the products that were bought at least so many times."""
+    products = purchases.groupBy("product_id").count().where(F.col("count") >= times).drop("count")
+    return lookup(purchases, materialize(products), "product_id")
+
+
 def gather(purchases: DataFrame, census: Census) -> Baskets:
     """Store the baskets of all the purchases in a census, or of some of them."""
 

@@ -6,16 +6,20 @@ product's largest baskets are *deferred*: they suggest no pairs, and are only as
 This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.baskets.contents import MAX_SMALL_BASKET, Baskets, gather, purchased, take_census
+from ordermill.baskets.contents import MAX_SMALL_BASKET, Baskets, gather, often_bought, purchased, take_census
+from ordermill.operators import windows
 from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import materialize
-from ordermill.session import shuffle_partitions
+from ordermill.session import in_parallel, shuffle_partitions, side_by_side
 
 MIN_SHARED_BASKETS = 5
-MAX_DEFERRED = 16
+
+# Beyond this many, only half the baskets that a pair needs are deferred. Each candidate has then been found about as
+# often as it has to be asked about, so that asking never costs more than finding did.
+FREELY_DEFERRED = 16
 
 # What is left of a large basket is paired up in tiles of about this many products a side.
 TILE_SIDE = 512
@@ -28,8 +32,10 @@ def product_pairs(
 ) -> DataFrame:
     """The pairs that share at least ``min_baskets`` baskets, with their confidence both ways and their lift."""
     purchases = purchased(lines)
-    census = take_census(purchases, max_small)
-    return frequent_pairs(gather(purchases, census), min_baskets).selectExpr(
+    census, eligible = side_by_side(
+        lines.sparkSession, lambda: take_census(purchases, max_small), lambda: often_bought(purchases, min_baskets)
+    )
+    return frequent_pairs(gather(eligible, census), min_baskets).selectExpr(
         *PAIR,
         "pair_count",
         "pair_count / baskets_a AS confidence_ab",
@@ -53,25 +59,26 @@ def _count(found: DataFrame) -> DataFrame:
 
 def _count_with_large(found: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
     """Exact counts of all pairs that can reach ``min_baskets``, given the pairs ``found`` in small baskets."""
-    depth = min(min_baskets - 1, MAX_DEFERRED)
-    # Spark applies a limit on a row number in every task before it shuffles, so a hot product does no harm.
-    largest_first = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id"))
-    deferred = materialize(
-        large.withColumn("place", largest_first)
-        .where(F.col("place") <= depth)
-        .groupBy("product_id")
-        .agg(F.expr("collect_list(order_id) AS deferred"))
+    depth = min(min_baskets - 1, max(FREELY_DEFERRED, min_baskets // 2))
+    largest_first = ["-lines", "order_id"]
+    ranked = materialize(windows.with_window(large, ["product_id"], largest_first, place=windows.row_number()))
+    deferred = ranked.where(F.col("place") <= depth)
+    counted = _count(found.union(_pair_up(ranked.where(F.col("place") > depth))))
+    extents = deferred.groupBy("product_id").agg(
+        F.expr("count(*) AS deferred"), F.expr(f"max(struct({', '.join(largest_first)})) AS reach")
+    )
+    candidates, extents = in_parallel(
+        large.sparkSession, materialize, (counted.where(F.col("pair_count") >= min_baskets - depth), extents)
+    )
+
+    # All products rank baskets alike, so the one whose deferred baskets reach further has all the uncounted ones.
+    hopeful = (
+        _for_both_products(candidates, extents)
+        .where(f"pair_count + least(deferred_a, deferred_b) >= {min_baskets}")
+        .selectExpr(*PAIR, "if(reach_a >= reach_b, product_a, product_b) AS product_id")
     )
-    put_off = deferred.selectExpr("explode(deferred) AS order_id", "product_id")
-    paired_now = large.join(put_off, ["order_id", "product_id"], "left_anti")
-    counted = _count(found.union(_pair_up(paired_now)))
-    candidates = materialize(counted.where(F.col("pair_count") >= min_baskets - depth))
-
-    questions = (
-        _for_both_products(candidates, deferred)
-        .where(f"pair_count + least(size(deferred_a), size(deferred_b)) >= {min_baskets}")
-        .selectExpr("*", "explode(array_union(deferred_a, deferred_b)) AS order_id")
-        .selectExpr(*PAIR, "order_id", "if(array_contains(deferred_a, order_id), product_b, product_a) AS product_id")
+    questions = lookup(hopeful, deferred.select("product_id", "order_id"), "product_id").selectExpr(
+        *PAIR, "order_id", "if(product_id = product_a, product_b, product_a) AS product_id"
     )
     confirmed = lookup(questions, large, ["order_id", "product_id"]).selectExpr(*PAIR, "1L AS pair_count")
     return candidates.union(confirmed).groupBy(*PAIR).agg(F.expr("sum(pair_count) AS pair_count"))

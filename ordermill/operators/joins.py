@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the many side."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -8,7 +9,6 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from ordermill.session import shuffle_partitions
 
@@ -107,12 +107,13 @@ class Salting:
         return [*self.keys, _SALT] if self.ways else list(self.keys)
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt the facts by their plain values and by the task that reads them, which parts even identical rows.
+        """Salt the facts by their values and by the task that reads them, which parts even identical rows.
 
         A retry salts every row as before.
         """
-        plain = [f"`{field.name}`" for field in facts.schema if isinstance(field.dataType, AtomicType)]
-        draw = f"hash({', '.join(['spark_partition_id()', *plain])})"
+        # Sums of doubles may differ in their last digits from one attempt to the next, and maps have no hash.
+        steady = [f"`{name}`" for name, kind in facts.dtypes if not re.search("double|float|map<", kind)]
+        draw = f"hash({', '.join(['spark_partition_id()', *steady])})"
         return self._with_salt(facts, f"pmod({draw}, {self._ways_sql})")
 
     def join(self, spread_facts: DataFrame, dimension: DataFrame, how: str) -> DataFrame:

@@ -34,7 +34,7 @@ def frequent(baskets, sizes, minimum: int) -> dict[tuple, int]:
     return {members: count for members, count in counts.items() if count >= minimum}
 
 
-@pytest.mark.parametrize(("max_small", "minimum"), [(0, 5), (12, 5), (12, 1), (12, 20)])
+@pytest.mark.parametrize(("max_small", "minimum"), [(0, 5), (12, 5), (12, 1), (12, 20), (0, 20)])
 def test_pairs_are_exact_however_many_baskets_count_as_large(spark, monkeypatch, max_small, minimum):
     monkeypatch.setattr(pairs, "TILE_SIDE", 6)
     baskets = random_baskets(60, 120, 40) + random_baskets(200, 8, 4)

@@ -1,6 +1,7 @@
 """The skew-safe operators give what Spark's plain ones give, without any task getting a hot key whole."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,8 +12,8 @@ from ordermill.operators import windows
 from ordermill.operators.calendar import fill_gaps
 from ordermill.operators.components import connected_components
 from ordermill.operators.counting import unmatched_keys
-from ordermill.operators.joins import lookup, narrowed, repeated_lookup
-from ordermill.operators.materialize import materialize
+from ordermill.operators.joins import Salting, lookup, narrowed, repeated_lookup
+from ordermill.operators.materialize import materialize, release
 from ordermill.operators.merge import upsert
 from ordermill.operators.selection import ntile, rows_at
 from ordermill.operators.slicing import descending
@@ -150,3 +151,25 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert stored.inputFiles()
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
     assert materialize(stored) is stored
+
+
+def test_a_hot_key_from_one_partition_reaches_all_its_salts(spark):
+    facts = spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    salting = Salting.for_hot_keys(facts, ["key"])
+    salts = salting.spread(facts).where("key = 0").select(*salting.join_keys).distinct()
+    assert salts.count() == max(salting.ways.values()) > 3
+
+
+def test_only_materialized_tables_are_released(spark, output):
+    spark.range(3).write.parquet(output)
+    given, own = spark.read.parquet(output), materialize(spark.range(3))
+    given_file, own_file = (Path(frame.inputFiles()[0].removeprefix("file://")) for frame in (given, own))
+    release(given, own, own)
+    assert given_file.exists() and not own_file.exists()
+
+
+def test_connected_components_leave_one_table_behind(spark):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("ordermill/intermediate-*"))
+    connected_components(spark.range(40).selectExpr("id", "id + 1 AS next"))
+    assert len(set(scratch.glob("ordermill/intermediate-*")) - before) == 1
