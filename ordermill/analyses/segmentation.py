@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
-from ordermill.operators.materialize import materialize
 from ordermill.operators.selection import ntile
 from ordermill.session import in_parallel
 from ordermill.warehouse import facts
@@ -86,12 +85,7 @@ def spend_tier_summary(warehouse: Warehouse, medium_from: int = MEDIUM_FROM, hig
 
 def rfm_measures(warehouse: Warehouse) -> DataFrame:
     """Every buyer's days since their last purchase, number of orders with a purchase, and exact ``revenue``."""
-    return facts.buyers(warehouse).select(
-        "customer_id",
-        F.datediff(facts.end_day(warehouse), "last_purchase_day").cast("bigint").alias("recency_days"),
-        F.expr("purchase_orders AS frequency"),
-        "revenue",
-    )
+    return facts.buyers(warehouse).select(*_measures(warehouse))
 
 
 def with_monetary(buyers: DataFrame) -> DataFrame:
@@ -117,8 +111,9 @@ def rfm_score_columns(buyers: DataFrame, measures: Sequence[str] = RFM_MEASURES)
 @shared
 def scored_buyers(warehouse: Warehouse) -> DataFrame:
     """:func:`rfm_measures` with scores from 1 to 5, their total, and the segment."""
-    buyers = materialize(rfm_measures(warehouse))
-    scored = buyers.withColumns(rfm_score_columns(buyers))
+    buyers = warehouse.rereadable(facts.buyers(warehouse).drop("priced_lines"))
+    scores = rfm_score_columns(buyers, ("-unix_date(last_purchase_day)", "purchase_orders", "revenue"))
+    scored = buyers.select(*_measures(warehouse), *(score.alias(name) for name, score in scores.items()))
     return scored.withColumns({"rfm_total": F.expr(" + ".join(_SCORES)), "rfm_segment": rfm_segment()})
 
 
@@ -139,3 +134,8 @@ def rfm_summary(warehouse: Warehouse) -> DataFrame:
         .groupBy("rfm_segment")
         .agg(F.expr("count(*) AS customer_count"), money.ratio("sum(revenue)", "count(revenue)").alias("avg_monetary"))
     )
+
+
+def _measures(warehouse: Warehouse) -> tuple[Column | str, ...]:
+    recency = F.datediff(facts.end_day(warehouse), "last_purchase_day").cast("bigint")
+    return "customer_id", recency.alias("recency_days"), F.expr("purchase_orders AS frequency"), "revenue"

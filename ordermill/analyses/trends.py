@@ -100,4 +100,4 @@ def order_sequence(warehouse: Warehouse) -> DataFrame:
 
 
 def _lifetime_values(warehouse: Warehouse) -> DataFrame:
-    return materialize(facts.buyers(warehouse).select("customer_id", "revenue"))
+    return warehouse.rereadable(facts.buyers(warehouse).select("customer_id", "revenue"))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from ordermill import jobs
 from ordermill.analyses.catalog import SUITES
+from ordermill.functions import dates
 from ordermill.plans import sql_file, suites
 from ordermill.plans.outcomes import preview_of, summarize_error
 from ordermill.plans.refresh import STAGES, Refresh
@@ -17,7 +18,7 @@ from ordermill.quality.defects import seed_export
 from ordermill.reports import publishing
 from ordermill.reports.catalog import REPORT_NAMES, select_reports
 from ordermill.reports.rendering import render_table
-from ordermill.schema import DEFAULT_AS_OF, TABLES
+from ordermill.schema import TABLES
 from ordermill.session import build_session, fresh_folder, in_parallel
 from ordermill.sources.csv import read_csv, write_csv
 from ordermill.warehouse.tables import Warehouse, read_warehouse
@@ -26,7 +27,7 @@ Command = Callable[[SparkSession, Namespace], bool]
 
 log = logging.getLogger("ordermill")
 
-_JOB_OPTIONS = ("as_of", "cutoff", "every", "output")
+_JOB_OPTIONS = ("as_of", "cutoff", "date_formats", "every", "one_line_records", "output")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -53,11 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def refresh(spark: SparkSession, options: Namespace) -> bool:
     """Validate and clean an export, load the warehouse, and save all analyses and reports; resumes after a stop."""
-    job = Refresh(spark, options.folder, options.output, options.as_of)
+    job = Refresh(spark, options.folder, options.output, options.as_of, options.date_formats or ())
     if options.stage:
         job.run_stage(options.stage)
     else:
-        job.run()
+        job.run(options.through)
     return True
 
 
@@ -93,14 +94,15 @@ def seed(spark: SparkSession, options: Namespace) -> bool:
 
 def run(spark: SparkSession, options: Namespace) -> bool:
     """Run any one job and preview its result."""
-    result = jobs.all_jobs()[options.job](spark, options.folder, **_given_job_options(options))
+    job = jobs.all_jobs()[options.job]
+    result = job(spark, options.folder, **{**jobs.by_the_clock(job), **_given_job_options(options)})
     if options.save and options.format == "csv":
         write_csv(result, options.save, "error")
         result = read_csv(spark, options.save, result.schema)
     elif options.save:
         result.write.save(options.save, options.format, "error")
         result = spark.read.load(options.save, options.format, result.schema)
-    print(preview_of(result))
+    print(preview_of(result, options.rows))
     return True
 
 
@@ -121,7 +123,7 @@ def _list_jobs() -> None:
 
 
 def _time(text: str) -> datetime:
-    time = datetime.now() if text == "now" else datetime.fromisoformat(text)
+    time = dates.now() if text == "now" else datetime.fromisoformat(text)
     if time.tzinfo:
         raise ValueError("Shop times have no zone.")
     return time
@@ -141,10 +143,11 @@ def _parser() -> ArgumentParser:
             added.add_argument(path)
         return added
 
-    as_of = {"type": _time, "metavar": "TIME", "help": f"an ISO time, or now (default: {DEFAULT_AS_OF})"}
+    as_of = {"type": _time, "metavar": "TIME", "help": "the ISO time after which orders are future (default: now)"}
 
     refreshing = add(refresh, "folder", "output")
     refreshing.add_argument("--stage", choices=STAGES, help="run this stage alone")
+    refreshing.add_argument("--through", choices=STAGES, default=STAGES[-1], help="stop after this stage")
     analyzing = add(analyze, "folder", "output")
     analyzing.add_argument("--suite", choices=("all", *SUITES), default="all")
     reporting = add(report, "folder")
@@ -152,13 +155,17 @@ def _parser() -> ArgumentParser:
     reporting.add_argument("--output", help="the folder to save to")
     for reading in (analyzing, reporting):
         reading.add_argument("--until", type=_time, metavar="TIME", help="leave out orders dated after this, or now")
-    for timed in (refreshing, add(sql, "folder", "file"), add(seed, "folder", "output")):
-        timed.add_argument("--as-of", default=DEFAULT_AS_OF, **as_of)
+    for timed in (add(sql, "folder", "file"), add(seed, "folder", "output")):
+        timed.add_argument("--as-of", default="now", **as_of)
 
     running = add(run)
     running.add_argument("job", choices=jobs.all_jobs(), metavar="job")
     running.add_argument("folder")
-    running.add_argument("--as-of", **as_of)
+    for cleaning in (refreshing, running):
+        cleaning.add_argument("--as-of", **as_of)
+        cleaning.add_argument("--date-formats", nargs="+", metavar="PATTERN", help="more formats of order dates")
+    running.add_argument("--one-line-records", action="store_const", const=True, help="split CSV files at any line")
+    running.add_argument("--rows", type=int, default=50, help="how many rows to show (default: 50)")
     running.add_argument("--cutoff", type=date.fromisoformat, metavar="DAY", help="the first day that a model predicts")
     running.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as in --every '1 minute'")
     running.add_argument("--output", help="the folder in which the job keeps its own tables")

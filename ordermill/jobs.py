@@ -2,10 +2,13 @@
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from ordermill.functions import dates
+
 PACKAGES = (
     "sources",
     "quality",
@@ -38,3 +41,11 @@ def options_of(job: Job) -> list[str]:
     """The names of the keyword options that a job takes."""
     parameters = inspect.signature(job).parameters.values()
     return [parameter.name for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+
+
+def by_the_clock(job: Job) -> dict[str, datetime | None]:
+    """The option that makes a job go by the real time. One that accepts None reads and stores the time itself."""
+    parameter = inspect.signature(job).parameters.get("as_of")
+    if parameter is None:
+        return {}
+    return {"as_of": None if isinstance(None, parameter.annotation) else dates.now()}

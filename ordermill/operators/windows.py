@@ -84,6 +84,19 @@ def running_sum(column: str, data_type: str) -> WindowFunction:
     )
 
 
+def group_sum(column: str) -> WindowFunction:
+    """The sum of a never-null column over the whole group."""
+
+    def sum_over(values: Column, window: WindowSpec) -> Column:
+        return F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    return WindowFunction(
+        summary=F.sum(column),
+        carry=sum_over,
+        value=lambda carry, within: F.coalesce(carry, sum_over(F.col(column), within)),
+    )
+
+
 def lag(column: str) -> WindowFunction:
     """A never-null column's value in the previous row; null in a group's first row."""
     return _neighbour(column, F.max_by, F.lag)

@@ -1,11 +1,14 @@
 """What became of one step in a job that goes on when a step fails."""
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from ordermill.operators.materialize import materialize, release
 from ordermill.reports.rendering import render_table
 
 PREVIEW_ROWS = 10
@@ -42,10 +45,17 @@ class Outcome:
         return f"## {self.title}\n{self.preview if self.succeeded else f'FAILED: {self.error}'}\n"
 
 
-def preview_of(result: DataFrame) -> Preview:
-    """A result's first rows and its size. A short result is computed only once."""
-    rows = result.take(PREVIEW_ROWS + 1)
-    return Preview(result.columns, rows[:PREVIEW_ROWS], len(rows) if len(rows) <= PREVIEW_ROWS else result.count())
+def preview_of(result: DataFrame, rows: int = PREVIEW_ROWS) -> Preview:
+    """A result's first rows and its size. It is computed once and in full, so that no error in it goes unseen."""
+    if not result.columns:
+        return Preview([], [], 0)
+    # Parquet takes neither repeated names nor every type.
+    renamed = result.toDF(*(f"column_{place}" for place in range(len(result.columns))))
+    as_text = {name: F.col(name).cast("string") for name, kind in renamed.dtypes if re.search("void|interval", kind)}
+    stored = materialize(renamed.withColumns({**as_text, "place": F.monotonically_increasing_id()}))
+    preview = Preview(result.columns, stored.orderBy("place").drop("place").take(rows), stored.count())
+    release(stored)
+    return preview
 
 
 def attempt(title: str, step: Callable[[], Preview]) -> Outcome:

@@ -1,9 +1,10 @@
 """What the multi-step jobs return, in plain DuckDB SQL; see :mod:`ordermill.functions.plain_sql`."""
 
 from ordermill.analyses import plain_sql as analyses
-from ordermill.functions.plain_sql import union
+from ordermill.functions.plain_sql import AS_OF, union
+from ordermill.quality.plain_sql import CLEANING_LOG, EXPORT_ISSUES
 from ordermill.reports.plain_sql import REPORT_DIGEST
-from ordermill.warehouse.plain_sql import ACCEPTED, over_tables
+from ordermill.warehouse.plain_sql import ACCEPTED, CUSTOMER_VERSIONS, LOAD_COUNTS, MERGED, over_tables
 
 ANALYSES = {
     "aggregations": {
@@ -54,3 +55,23 @@ ANALYSIS_ROW_COUNTS = union(
 )
 
 REFRESHED_REPORT_DIGEST = over_tables(REPORT_DIGEST, **ACCEPTED)
+
+_AUDIT_LINES = union(
+    *(f"SELECT 'read', '{name}', 'raw_rows', count(*) FROM raw_{name}" for name in ACCEPTED),
+    f"SELECT 'validate', * FROM ({EXPORT_ISSUES})",
+    f"SELECT 'clean', * FROM ({CLEANING_LOG})",
+    *(f"SELECT 'load', table_name, '{rows}', {rows} FROM ({LOAD_COUNTS})" for rows in ("loaded_rows", "refused_rows")),
+)
+
+REFRESH_AUDIT = f"SELECT *, {AS_OF} AS as_of FROM ({_AUDIT_LINES}) AS lines(stage, table_name, check_name, row_count)"
+
+
+def delivery_digest(number: int, tables: dict[str, str], versions: str) -> str:
+    """The reports after a delivery that leaves these tables and customer versions."""
+    return union(
+        f"SELECT {number} AS delivery_no, * FROM ({over_tables(REPORT_DIGEST, **tables)})",
+        f"SELECT {number}, 'versions', version_no, version_no::VARCHAR, count(*) FROM ({versions}) GROUP BY version_no",
+    )
+
+
+FIRST_DELIVERY_DIGEST = delivery_digest(1, MERGED, CUSTOMER_VERSIONS)

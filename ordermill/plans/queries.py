@@ -1,11 +1,13 @@
 """Multi-step jobs run on a folder of tables. They write to ``output``, or else to a new shared folder."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans import sql_file, suites
-from ordermill.plans.refresh import Refresh
+from ordermill.plans.deliveries import Deliveries
+from ordermill.plans.refresh import AUDITED_STAGES, Refresh
 from ordermill.reports.publishing import report_digest
 from ordermill.schema import DEFAULT_AS_OF
 from ordermill.session import fresh_folder
@@ -21,6 +23,28 @@ def full_refresh(
     return report_digest(spark, refresh.reports_folder)
 
 
+def refresh_audit(
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime | None = DEFAULT_AS_OF,
+    output: str | None = None,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Validate, clean and load the export, and give the saved report that accounts for every raw row."""
+    refresh = Refresh(spark, folder, output or fresh_folder(spark, "refresh"), as_of, date_formats)
+    refresh.run(until=AUDITED_STAGES[-1])
+    return refresh.audit()
+
+
+def apply_delivery(
+    spark: SparkSession, folder: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Merge the export into the standing warehouse, extend the customer history and publish the reports anew."""
+    deliveries = Deliveries(output or fresh_folder(spark, "deliveries"), seed=read_warehouse(spark, folder))
+    return deliveries.digest(deliveries.apply_export(folder, as_of))
+
+
 def run_analyses(spark: SparkSession, folder: str, *, suite: str = "all", output: str | None = None) -> DataFrame:
     """Save the results of one suite of analyses or of all four, and tell how each analysis went."""
     outcomes = suites.run_suite(read_warehouse(spark, folder), output or fresh_folder(spark, "analyses"), suite)
@@ -33,3 +57,8 @@ def run_sql_file(
     """Run a file of SQL statements on the warehouse, by default the bundled checkup, and preview each result."""
     outcomes = sql_file.run_script(sql_file.sql_session(spark, folder, as_of), sql_file.read_script(spark, path))
     return sql_file.outcome_table(spark, outcomes)
+
+
+def run_sql_scripts(spark: SparkSession, folder: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run all SQL files that are stored in the table sql_scripts, and preview each result."""
+    return sql_file.run_stored_scripts(spark, folder, as_of)

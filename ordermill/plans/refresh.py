@@ -1,30 +1,39 @@
 """The full refresh: validate an export, clean it, load the warehouse, run the analyses and save the reports.
 
-Each stage reads what the stage before it stored and replaces its own output, so any stage can be run again.
+Each stage reads what the stage before it stored and replaces its own output, so any stage can be run again. The
+first three also log and save their part of an audit, which accounts for every raw row.
 """
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.functions import dates
+from ordermill.operators.counting import COPIES, union_all
 from ordermill.plans.outcomes import summarize_error
 from ordermill.plans.suites import run_suite
-from ordermill.quality.cleaning import clean_export
+from ordermill.quality.cleaning import StoredDistinct, clean_export
 from ordermill.quality.validation import validate_export
 from ordermill.reports.publishing import publish_reports
-from ordermill.schema import DEFAULT_AS_OF, TABLES
+from ordermill.reports.rendering import render_table
+from ordermill.schema import DEFAULT_AS_OF, TABLES, ddl
+from ordermill.session import side_by_side
 from ordermill.sources import files
-from ordermill.sources.csv import write_csv
-from ordermill.sources.tables import export_path, read_cleaned, read_export
+from ordermill.sources.csv import read_csv, write_csv
+from ordermill.sources.tables import Tables, export_path, read_cleaned, read_export, small_table
 from ordermill.warehouse.loading import load_warehouse
 from ordermill.warehouse.tables import Warehouse, read_warehouse
 
 STAGES = ("validate", "clean", "load", "analyze", "report")
+AUDITED_STAGES = STAGES[:3]
+
+_AUDIT_LINE = {"stage": "string", "table_name": "string", "check_name": "string", "row_count": "bigint"}
+_AUDIT_SCHEMA = f"{ddl(_AUDIT_LINE)}, as_of timestamp_ntz"
 
 log = logging.getLogger(__name__)
 
@@ -37,78 +46,126 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of the ``output`` folder from the ``export`` folder."""
+    """One refresh of the ``output`` folder from the ``export`` folder.
+
+    If ``as_of`` is None, the clock is read once and stored with the run. Cleaning tries ``date_formats``, which are
+    Spark's datetime patterns, on the order dates that none of its own formats fits.
+    """
 
     spark: SparkSession
     export: str
     output: str
-    as_of: datetime = DEFAULT_AS_OF
+    as_of: datetime | None = DEFAULT_AS_OF
+    date_formats: Sequence[str] = ()
 
     @property
     def reports_folder(self) -> str:
         return f"{self.output}/reports"
 
-    def run(self) -> list[str]:
+    def run(self, until: str = STAGES[-1]) -> list[str]:
         """Run the stages in order, stopping at the first that fails; return those that were run.
 
-        If the last run stopped early and had the same export and as-of time, its finished stages are skipped.
+        If the last run stopped early and had the same inputs, it goes on from there, under its stored as-of time.
         """
-        inputs = [self.as_of.isoformat(), *self._export_signatures()]
-        progress = json.loads(files.read_text(self.spark, self._progress_file) or "{}")
-        finished = progress["finished"] if progress.get("inputs") == inputs else 0
-        first = finished if finished < len(STAGES) else 0
-
-        self._record(inputs, finished=first)
-        stages = _Stages(self)
-        for done, stage in enumerate(STAGES[first:], first + 1):
+        end, inputs = _place_of(until) + 1, self._inputs()
+        finished, as_of = self._progress(inputs)
+        if finished >= end:
+            finished, as_of = 0, self.as_of or dates.now()
+
+        self._record(inputs, finished, as_of)
+        stages = _Stages(self, as_of)
+        for done, stage in enumerate(STAGES[finished:end], finished + 1):
             stages.run(stage)
-            self._record(inputs, finished=done)
-        return list(STAGES[first:])
+            self._record(inputs, done, as_of)
+        return list(STAGES[finished:end])
 
     def run_stage(self, stage: str) -> None:
-        """Run one stage alone, on whatever the stages before it last stored."""
-        if stage not in STAGES:
-            raise ValueError(f"There is no stage {stage!r}. Choose one of: {', '.join(STAGES)}.")
-        _Stages(self).run(stage)
+        """Run one stage alone, on whatever the stages before it last stored, and under their as-of time."""
+        place, inputs = _place_of(stage), self._inputs()
+        finished, as_of = self._progress(inputs)
+        self._record(inputs, min(finished, place), as_of)
+        _Stages(self, as_of).run(stage)
+        if finished >= place:
+            self._record(inputs, place + 1, as_of)
+
+    def audit(self) -> DataFrame:
+        """The saved counts of reading, validating, cleaning and loading, each with the as-of time of its stage."""
+        return union_all(read_csv(self.spark, f"{self.output}/audit/{name}", _AUDIT_SCHEMA) for name in AUDITED_STAGES)
+
+    def _progress(self, inputs: list[str]) -> tuple[int, datetime]:
+        """How many stages are finished for these inputs, and the as-of time to go on with."""
+        stored = json.loads(files.read_text(self.spark, self._progress_file) or "{}")
+        if stored.get("inputs") == inputs:
+            as_of = datetime.fromisoformat(stored["as_of"])
+            if self.as_of in (None, as_of):
+                return stored["finished"], as_of
+        return 0, self.as_of or dates.now()
+
+    def _record(self, inputs: list[str], finished: int, as_of: datetime) -> None:
+        progress = {"inputs": inputs, "as_of": as_of.isoformat(), "finished": finished}
+        files.write_text(self.spark, self._progress_file, json.dumps(progress))
 
     @property
     def _progress_file(self) -> str:
         return f"{self.output}/_progress.json"
 
-    def _export_signatures(self) -> list[str]:
-        return [files.signature(self.spark, export_path(self.spark, self.export, table)) for table in TABLES]
+    def _inputs(self) -> list[str]:
+        paths = (export_path(self.spark, self.export, table) for table in TABLES)
+        return [*(files.signature(self.spark, path) for path in paths), *self.date_formats]
+
 
-    def _record(self, inputs: list[str], finished: int) -> None:
-        files.write_text(self.spark, self._progress_file, json.dumps({"inputs": inputs, "finished": finished}))
+def _place_of(stage: str) -> int:
+    if stage not in STAGES:
+        raise ValueError(f"There is no stage {stage!r}. Choose one of: {', '.join(STAGES)}.")
+    return STAGES.index(stage)
 
 
 class _Stages:
-    """The stages of one run. Analyses and reports share the tables that they derive from the loaded warehouse."""
+    """The stages of one run.
 
-    def __init__(self, refresh: Refresh):
+    Validation hands the export's distinct rows on to cleaning, and analyses and reports share the tables that they
+    derive from the loaded warehouse.
+    """
+
+    def __init__(self, refresh: Refresh, as_of: datetime):
         self._refresh = refresh
         self._spark = refresh.spark
         self._output = refresh.output
+        self._as_of = as_of
+        self._distinct: StoredDistinct | None = None
 
     def run(self, stage: str) -> None:
         step: Callable[[], None] = getattr(self, stage)
-        log.info("Stage %s", stage)
+        log.info("Stage %s, as of %s", stage, self._as_of)
         try:
             step()
         except Exception as error:
             raise StageFailed(stage, error) from error
 
     def validate(self) -> None:
-        counts = validate_export(read_export(self._spark, self._refresh.export), self._refresh.as_of)
-        write_csv(counts.coalesce(1), f"{self._output}/validation")
+        self._distinct = StoredDistinct(self._read_export())
+        counts = validate_export(self._distinct, self._as_of)
+        raw_rows = union_all(
+            self._distinct[table].selectExpr(f"'{table.name}' AS name", f"coalesce(sum({COPIES}), 0) AS raw_rows")
+            for table in TABLES
+        )
+        issues, sizes = side_by_side(self._spark, counts.collect, raw_rows.collect)
+        write_csv(small_table(self._spark, issues, counts.schema.toDDL()).coalesce(1), f"{self._output}/validation")
+        read = [("read", table, "raw_rows", size) for table, size in sizes]
+        self._audit("validate", [*read, *(("validate", *issue) for issue in issues)])
 
     def clean(self) -> None:
-        clean_export(read_export(self._spark, self._refresh.export), f"{self._output}/cleaned", self._refresh.as_of)
+        export, formats = self._distinct or self._read_export(), self._refresh.date_formats
+        entries = clean_export(export, f"{self._output}/cleaned", self._as_of, date_formats=formats).collect()
+        if self._distinct:
+            self._distinct.release()
+        self._audit("clean", [("clean", *entry) for entry in entries])
 
     def load(self) -> None:
         cleaned = read_cleaned(self._spark, f"{self._output}/cleaned")
         counts = load_warehouse(cleaned, f"{self._output}/warehouse", f"{self._output}/quarantine")
-        write_csv(counts.coalesce(1), f"{self._output}/load_counts")
+        checks = counts.columns[1:]
+        self._audit("load", [("load", row[0], check, row[check]) for row in counts.collect() for check in checks])
 
     def analyze(self) -> None:
         outcomes = run_suite(self._warehouse, f"{self._output}/analyses")
@@ -119,6 +176,14 @@ class _Stages:
     def report(self) -> None:
         publish_reports(self._warehouse, self._refresh.reports_folder)
 
+    def _read_export(self) -> Tables:
+        return read_export(self._spark, self._refresh.export, self._output)
+
+    def _audit(self, stage: str, lines: Sequence[tuple]) -> None:
+        dated = small_table(self._spark, [(*line, self._as_of) for line in lines], _AUDIT_SCHEMA)
+        write_csv(dated.coalesce(1), f"{self._output}/audit/{stage}")
+        log.info("%s\n", render_table(list(_AUDIT_LINE), lines))
+
     @cached_property
     def _warehouse(self) -> Warehouse:
         return read_warehouse(self._spark, f"{self._output}/warehouse").sharing()

@@ -1,7 +1,11 @@
 """Running a user's own file of Spark SQL against the warehouse.
 
 The views ``customers``, ``products``, ``orders`` and ``order_items`` are there to query. A statement ends at a
-semicolon or at the next title, which is a comment line such as ``-- 3. Revenue by region``.
+semicolon or at the next title, which is a comment such as ``-- 3. Revenue by region`` at the very start of a line.
+Text between a dashed rule and the next title is a note, unless it has a title or a semicolon.
+
+Spark is stricter than SQLite. It refuses a column that is neither grouped nor aggregated, even from a table of one
+row: write ``max(column)``. Its ``/`` never divides integers evenly: write ``div``.
 """
 
 import re
@@ -11,44 +15,44 @@ from functools import partial
 from importlib import resources
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import dates, text
 from ordermill.plans.outcomes import Outcome, Preview, attempt, preview_of, show
-from ordermill.schema import DEFAULT_AS_OF, TABLES
-from ordermill.session import child_session
+from ordermill.schema import DEFAULT_AS_OF, SCRIPT_COLUMNS, TABLES
+from ordermill.session import child_session, in_parallel
 from ordermill.sources import files
-from ordermill.sources.tables import small_table
+from ordermill.sources.tables import read_parquet, small_table
 from ordermill.warehouse.tables import read_warehouse
 
-# Two date functions that Spark lacks, and that scripts written for SQLite nearly always use.
-COMPATIBILITY_FUNCTIONS = (
-    """CREATE TEMPORARY FUNCTION julianday(moment string) RETURNS double
-       RETURN 2440587.5D + timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', try_cast(moment AS timestamp_ntz)) / 86400D
-    """,
-    """CREATE TEMPORARY FUNCTION strftime(pattern string, moment timestamp_ntz) RETURNS string
-       RETURN replace(replace(replace(replace(replace(replace(replace(replace(pattern,
-           '%Y', lpad(year(moment), 4, '0')),
-           '%m', lpad(month(moment), 2, '0')),
-           '%d', lpad(day(moment), 2, '0')),
-           '%H', lpad(hour(moment), 2, '0')),
-           '%M', lpad(minute(moment), 2, '0')),
-           '%S', lpad(second(moment), 2, '0')),
-           '%j', lpad(dayofyear(moment), 3, '0')),
-           '%w', string(dayofweek(moment) - 1))
-    """,
-)
+_SECONDS = dates.seconds_between("TIMESTAMP_NTZ '1970-01-01'", "{time}")
+
+# The codes that strftime knows, and what each stands for.
+_TIME_CODES = {
+    "%Y": "lpad(year({time}), 4, '0')",
+    "%m": "lpad(month({time}), 2, '0')",
+    "%d": "lpad(day({time}), 2, '0')",
+    "%H": "lpad(hour({time}), 2, '0')",
+    "%M": "lpad(minute({time}), 2, '0')",
+    "%S": "lpad(second({time}), 2, '0')",
+    "%j": "lpad(dayofyear({time}), 3, '0')",
+    "%w": "string(dayofweek({time}) - 1)",
+    "%s": f"string(floor({_SECONDS}))",
+}
 
 # Only enough to tell where statements end: a semicolon inside quotes or a comment ends nothing.
 _PIECE = re.compile(
-    r"""^[ \t]*--[ \t]*(?P<title>\d+\.[ \t][^\n]*)
+    r"""^--[ \t]*(?P<title>\d+\.[ \t][^\n]*)
+      | ^(?P<rule>--[ \t]*-{3}[^\n]*)
       | (?P<end>;)
       | (?P<filler>--[^\n]* | /\*.*?\*/ | \s)
       | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*` | \w+ | .""",
     re.VERBOSE | re.MULTILINE | re.DOTALL,
 )
 
+_OUTCOME_SCHEMA = "statement_no int, title string, succeeded boolean, row_count bigint, preview string, error string"
+
 
 class Statement(NamedTuple):
     title: str
@@ -76,7 +80,7 @@ def sql_session(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
 
     The views have the quality flags as 0 or 1. Where the warehouse does not store them, they are derived.
     """
-    session = child_session(spark)
+    session = child_session(spark, {"spark.sql.ansi.enabled": "true"})
     flags = {
         "email_valid": text.is_email("email"),
         "customer_id_missing": F.isnull("customer_id"),
@@ -86,7 +90,7 @@ def sql_session(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_O
     for table in TABLES:
         completed = {flag: F.coalesce(flag, flags[flag].cast("int")) for flag in table.flags}
         warehouse[table].withColumns(completed).createTempView(table.name)
-    for definition in COMPATIBILITY_FUNCTIONS:
+    for definition in _date_functions(as_of):
         session.sql(definition)
     return session
 
@@ -100,21 +104,53 @@ def run_script(session: SparkSession, script: str) -> list[Outcome]:
 
 def outcome_table(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
     """One row per statement, with its rendered preview or its error."""
-    rows = [
-        (number, result.title, result.succeeded, result.row_count, result.preview and str(result.preview), result.error)
-        for number, result in enumerate(outcomes, 1)
-    ]
-    schema = "statement_no int, title string, succeeded boolean, row_count bigint, preview string, error string"
-    return small_table(spark, rows, schema)
+    return small_table(spark, list(_outcome_rows(outcomes)), _OUTCOME_SCHEMA)
+
+
+def run_stored_scripts(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Run every script in the folder's table ``sql_scripts``, each in a session of its own and several at a time."""
+
+    def run(script: Row) -> list[tuple]:
+        outcomes = run_script(sql_session(spark, folder, as_of), script.sql_text)
+        return [(script.script_id, script.file_name, *row) for row in _outcome_rows(outcomes)]
+
+    scripts = read_parquet(spark, f"{folder}/sql_scripts.parquet", SCRIPT_COLUMNS).where(r"sql_text RLIKE '\\S'")
+    rows = [row for rows in in_parallel(spark, run, scripts.toLocalIterator()) for row in rows]
+    return small_table(spark, rows, f"script_id bigint, file_name string, {_OUTCOME_SCHEMA}")
+
+
+def _outcome_rows(outcomes: list[Outcome]) -> Iterator[tuple]:
+    for number, outcome in enumerate(outcomes, 1):
+        preview = outcome.preview and str(outcome.preview)
+        yield number, outcome.title, outcome.succeeded, outcome.row_count, preview, outcome.error
+
+
+def _date_functions(as_of: datetime) -> tuple[str, str]:
+    """Two functions that Spark lacks, and that scripts for SQLite nearly always use. ``'now'`` is the as-of time."""
+    time = f"if(lower(moment) = 'now', TIMESTAMP_NTZ '{as_of}', try_cast(moment AS timestamp_ntz))"
+    text = rest = "replace(pattern, '%%', chr(0))"
+    for code, value in _TIME_CODES.items():
+        # With a constant pattern, Spark drops the codes that are not in it.
+        text = f"replace({text}, '{code}', if(contains(pattern, '{code}'), {value.format(time=time)}, ''))"
+        rest = f"replace({rest}, '{code}', ' ')"
+    refusal = f"raise_error('strftime knows only {' '.join(_TIME_CODES)} and %%, but got: ' || pattern)"
+    return (
+        f"""CREATE TEMPORARY FUNCTION julianday(moment string) RETURNS double
+            RETURN 2440587.5D + {_SECONDS.format(time=time)} / 86400D""",
+        f"""CREATE TEMPORARY FUNCTION strftime(pattern string, moment string) RETURNS string
+            RETURN if(contains({rest}, '%'), {refusal}, replace({text}, chr(0), '%'))""",
+    )
 
 
 def _titled_pieces(script: str) -> Iterator[tuple[str | None, str]]:
-    title, start = None, None
+    title, start, is_note = None, None, False
     for piece in _PIECE.finditer(script):
         if piece.lastgroup in ("title", "end"):
-            if start is not None:
+            if start is not None and not (is_note and piece["title"]):
                 yield title, script[start : piece.start()].rstrip()
-            title, start = piece["title"] and piece["title"].strip(), None
+            title, start, is_note = piece["title"] and piece["title"].strip(), None, False
+        elif start is None and piece.lastgroup == "rule":
+            is_note = title is None
         elif start is None and piece.lastgroup != "filler":
             start = piece.start()
     if start is not None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import dates, text
 from ordermill.operators.counting import COPIES, distinct_with_copies
 from ordermill.operators.joins import lookup
+from ordermill.operators.materialize import materialize, release
 from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Table
 from ordermill.session import in_parallel
 from ordermill.sources.csv import read_csv, write_csv
@@ -42,6 +43,25 @@ _LOGGED = {
 }
 
 
+class StoredDistinct(Tables):
+    """An export as its stored :func:`distinct_rows`. It can be validated and cleaned with no further shuffle."""
+
+    def __init__(self, export: Tables):
+        stored = in_parallel(export.spark, lambda table: materialize(distinct_rows(export, table)), TABLES)
+        super().__init__(export.spark, dict(zip(TABLES, stored, strict=True)).get)
+
+    def release(self) -> None:
+        release(*(self[table] for table in TABLES))
+
+
+def distinct_rows(export: Tables, table: Table) -> DataFrame:
+    """A table's distinct rows with their ``COPIES``. Lines are also marked if they are in the orders and products."""
+    if isinstance(export, StoredDistinct):
+        return export[table]
+    rows = distinct_with_copies(export[table])
+    return _with_parents(rows, export) if table is ORDER_ITEMS else rows
+
+
 def line_numbers() -> dict[str, Column]:
     """A raw line's ``units``, and its ``discount`` whether or not that was written with percent signs."""
     discount = F.replace("discount_percent", F.lit("%"))
@@ -67,13 +87,18 @@ def repair_products(rows: DataFrame) -> DataFrame:
     )
 
 
-def repair_orders(rows: DataFrame, as_of: datetime) -> DataFrame:
-    """Type the customer and the date, and flag them. ``date_fixed`` marks dates read from a non-standard format."""
+def repair_orders(rows: DataFrame, as_of: datetime, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Type the customer and the date, and flag them. ``date_fixed`` marks dates read from a non-standard format.
+
+    ``date_formats`` are Spark's datetime patterns, to be tried after the usual formats.
+    """
+    date_text = F.col("date_text")
+    repairs = [dates.from_other_formats(date_text), *(dates.from_pattern(date_text, form) for form in date_formats)]
     return (
         rows.withColumn("customer_id", text.to_integer(F.col("customer_id")))
         .withColumn("date_text", text.trimmed("order_date"))
-        .withColumn("standard_date", dates.from_standard_format(F.col("date_text")))
-        .withColumn("order_date", F.coalesce("standard_date", dates.from_other_formats(F.col("date_text"))))
+        .withColumn("standard_date", dates.from_standard_format(date_text))
+        .withColumn("order_date", F.coalesce("standard_date", *repairs))
         .withColumns(
             {
                 "customer_id_missing": F.isnull("customer_id"),
@@ -91,21 +116,7 @@ def judge_order_items(rows: DataFrame, export: Tables) -> DataFrame:
     The raw values stay, for the quarantine. Cleaning neither drops an order or product nor changes its id, so the
     export's ids are exactly those of its cleaned orders and products.
     """
-    judged = rows
-    for parent in ORDER_ITEMS.parents:
-        known = export[parent].select(parent.key).distinct().withColumn(f"in_{parent.name}", F.lit(True))
-        judged = lookup(judged, known, parent.key, "left", skew_of=export.order_items)
-
-    unparseable, orphaned, invalid_product = DROP_REASONS
-    return judged.withColumns(line_numbers()).selectExpr(
-        *rows.columns,
-        "units",
-        "discount",
-        f"discount > {MAX_DISCOUNT} AS discount_too_high",
-        f"""CASE WHEN units IS NULL OR discount IS NULL THEN '{unparseable}'
-                 WHEN in_orders IS NULL THEN '{orphaned}'
-                 WHEN in_products IS NULL THEN '{invalid_product}' END AS reason""",
-    )
+    return _with_reason(_with_parents(rows, export))
 
 
 def kept_order_items(judged: DataFrame) -> DataFrame:
@@ -121,16 +132,20 @@ def dropped_order_items(judged: DataFrame) -> DataFrame:
 
 def clean_table(export: Tables, table: Table, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The cleaned rows of one table."""
-    return _keep(table, _repair(export, table, export[table].distinct(), as_of))
+    return _keep(table, _repair(table, distinct_rows(export, table), as_of))
 
 
 def rejected_order_items(export: Tables) -> DataFrame:
     """The distinct lines that cleaning drops. Every distinct line is either here or among the cleaned ones."""
-    return dropped_order_items(judge_order_items(export.order_items.distinct(), export))
+    return dropped_order_items(_with_reason(distinct_rows(export, ORDER_ITEMS)))
 
 
 def clean_export(
-    export: Tables, folder: str, as_of: datetime = DEFAULT_AS_OF, tables: Sequence[Table] = TABLES
+    export: Tables,
+    folder: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    tables: Sequence[Table] = TABLES,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Write the cleaned tables and the ``cleaning_log`` to a folder, replacing earlier output; return the log.
 
@@ -142,7 +157,7 @@ def clean_export(
             "duplicate_rows_removed": F.expr(f"coalesce(sum({COPIES} - 1), 0)"),
             **{check: F.expr(f"count_if({condition})") for check, condition in _LOGGED[table].items()},
         }
-        repaired, counts = observed(_repair(export, table, distinct_with_copies(export[table]), as_of), counters)
+        repaired, counts = observed(_repair(table, distinct_rows(export, table), as_of, date_formats), counters)
         write_parquet(_keep(table, repaired), f"{folder}/{table.name}")
         return [(table.name, check, count) for check, count in counts.get.items()]
 
@@ -151,14 +166,32 @@ def clean_export(
     return read_csv(export.spark, f"{folder}/cleaning_log", LOG_SCHEMA)
 
 
-def _repair(export: Tables, table: Table, rows: DataFrame, as_of: datetime) -> DataFrame:
+def _with_parents(lines: DataFrame, export: Tables) -> DataFrame:
+    for parent in ORDER_ITEMS.parents:
+        known = export[parent].select(parent.key).distinct().withColumn(f"in_{parent.name}", F.lit(True))
+        lines = lookup(lines, known, parent.key, "left", skew_of=export.order_items)
+    return lines
+
+
+def _with_reason(lines: DataFrame) -> DataFrame:
+    unparseable, orphaned, invalid_product = DROP_REASONS
+    return lines.withColumns(line_numbers()).selectExpr(
+        "* EXCEPT (in_orders, in_products)",
+        f"discount > {MAX_DISCOUNT} AS discount_too_high",
+        f"""CASE WHEN units IS NULL OR discount IS NULL THEN '{unparseable}'
+                 WHEN in_orders IS NULL THEN '{orphaned}'
+                 WHEN in_products IS NULL THEN '{invalid_product}' END AS reason""",
+    )
+
+
+def _repair(table: Table, rows: DataFrame, as_of: datetime, date_formats: Sequence[str] = ()) -> DataFrame:
     if table is CUSTOMERS:
         return repair_customers(rows)
     if table is PRODUCTS:
         return repair_products(rows)
     if table is ORDERS:
-        return repair_orders(rows, as_of)
-    return judge_order_items(rows, export)
+        return repair_orders(rows, as_of, date_formats)
+    return _with_reason(rows)
 
 
 def _keep(table: Table, repaired: DataFrame) -> DataFrame:

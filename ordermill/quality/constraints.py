@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import text
 from ordermill.operators.counting import COPIES, sum_by_name, union_all, unmatched_keys
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import fits_broadcast, lookup
 from ordermill.operators.materialize import materialize
 from ordermill.schema import TABLES, Table
 from ordermill.session import in_parallel
@@ -22,12 +22,14 @@ def with_broken_constraints(rows: DataFrame, table: Table) -> DataFrame:
 
     A repeated id breaks the primary key in all of its rows, since nothing tells which of them is right.
     Foreign keys are only audited, not enforced, so refusing one row never takes another with it.
+    The result can be read twice at the cost of two scans: if marking the rows takes a shuffle, it is stored.
     """
-    repeated = rows.groupBy(table.key).agg(F.count("*").alias("id_rows")).where("id_rows > 1")
+    repeated = materialize(rows.groupBy(table.key).agg(F.count("*").alias("id_rows")).where("id_rows > 1"))
     breaks = {f"primary_key:{table.key}": F.expr(f"id_rows > 1 OR {table.key} IS NULL"), **_row_constraints(table)}
     broken = F.concat_ws(", ", *(F.when(condition, name) for name, condition in breaks.items()))
-    marked = lookup(rows, materialize(repeated), table.key, "left")
-    return marked.select(*rows.columns, F.nullif(broken, F.lit("")).alias("broken_constraints"))
+    marked = lookup(rows, repeated, table.key, "left")
+    checked = marked.select(*rows.columns, F.nullif(broken, F.lit("")).alias("broken_constraints"))
+    return checked if fits_broadcast(repeated) else materialize(checked)
 
 
 def admit(cleaned: Tables, table: Table, quarantine: str) -> DataFrame:

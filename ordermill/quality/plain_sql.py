@@ -243,3 +243,31 @@ LINES_WITH_DEFECTS = f"""
            CASE WHEN n % 300 = 2 THEN '150.00'
                 ELSE ({cents("discount_percent")})::VARCHAR || if(n % 100 = 9, '%', '') END AS discount_percent
     FROM {_with_repeats("order_items", "item_id")}"""
+
+
+def _drift(table: str, column: str, is_number: bool) -> str:
+    value = f"CASE WHEN isfinite({column}) THEN {column} + 0 END" if is_number else column
+    counted = "sum(count_if({})) OVER (ORDER BY x)" if is_number else "count_if({})"
+    gap = "abs(stored * n_export - exported * n_stored)"
+    distance = f"max({gap})::DOUBLE" if is_number else f"sum({gap})::DOUBLE / 2"
+    return f"""
+        WITH sides AS (SELECT true AS is_stored, {value} AS x FROM dw_{table}
+                       UNION ALL SELECT false, {value} FROM ({CLEANED[table]}))
+        SELECT '{table}' AS table_name, '{column}' AS column_name,
+               count_if(is_stored AND x IS NULL) / nullif(count_if(is_stored), 0) AS stored_null_share,
+               count_if(NOT is_stored AND x IS NULL) / nullif(count_if(NOT is_stored), 0) AS export_null_share,
+               (SELECT {distance} / nullif(max(n_stored * n_export), 0)
+                FROM (SELECT {counted.format("is_stored")} AS stored, {counted.format("NOT is_stored")} AS exported,
+                             sum(count_if(is_stored)) OVER () AS n_stored,
+                             sum(count_if(NOT is_stored)) OVER () AS n_export
+                      FROM sides WHERE x IS NOT NULL GROUP BY x)) AS distance
+        FROM sides"""
+
+
+EXPORT_DRIFT = union(
+    _drift("customers", "customer_type", False),
+    _drift("products", "category", False),
+    _drift("products", "cost_price", True),
+    *(_drift("orders", column, False) for column in ("status", "region_code")),
+    *(_drift("order_items", column, True) for column in ("quantity", "unit_price", "discount_percent")),
+)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.quality import cleaning, constraints, defects, duplicates, validation
+from ordermill.quality import cleaning, constraints, defects, drift, duplicates, validation
 from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, PRODUCTS
 from ordermill.session import fresh_folder
 from ordermill.sources.tables import read_cleaned, read_export, write_parquet
@@ -49,26 +49,33 @@ def clean_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_order_items(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Quarantine the lines that cleaning drops, as delivered and with the reason, so the shop can fix them."""
     output = output or fresh_folder(spark, "quarantine")
-    return write_parquet(cleaning.rejected_order_items(read_export(spark, folder)), f"{output}/rejected_order_items")
+    rejected = cleaning.rejected_order_items(read_export(spark, folder, output))
+    return write_parquet(rejected, f"{output}/rejected_order_items")
 
 
 def clean_raw(
     spark: SparkSession, folder: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Clean and write all four tables, and give the log of what each rule did."""
-    return cleaning.clean_export(read_export(spark, folder), output or fresh_folder(spark, "cleaned"), as_of)
+    output = output or fresh_folder(spark, "cleaned")
+    return cleaning.clean_export(read_export(spark, folder, output), output, as_of)
 
 
 def cleaning_recheck(
     spark: SparkSession, folder: str, *, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Clean and write all four tables, and compare their validation counts with the export's."""
-    export = read_export(spark, folder)
     output = output or fresh_folder(spark, "cleaned")
+    export = cleaning.StoredDistinct(read_export(spark, folder, output))
     cleaning.clean_export(export, output, as_of)
     return validation.recheck(export, read_cleaned(spark, output), as_of)
 
 
+def export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how differently the export's values are distributed from the warehouse's, before merging it."""
+    return drift.export_drift(read_export(spark, folder), read_warehouse(spark, folder))
+
+
 def duplicate_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the warehouse's accounts that belong to one person, so that they need not count as several customers."""
     return duplicates.account_groups(read_warehouse(spark, folder).customers)

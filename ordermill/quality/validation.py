@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import dates, money, text
 from ordermill.operators.counting import COPIES, distinct_with_copies, sum_by_name, union_all, unmatched_keys
-from ordermill.quality.cleaning import MAX_DISCOUNT, line_numbers
+from ordermill.quality.cleaning import MAX_DISCOUNT, StoredDistinct, line_numbers
 from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Table
 from ordermill.sources.tables import Tables
 
@@ -82,14 +82,18 @@ def _count_issues(tables: Tables, readings: Mapping[Table, dict[str, Column]], a
         labels = (f"'{table.name}' AS table_name", "name AS check_name", "total AS issue_count")
         return sum_by_name(rows, amounts).selectExpr(*labels)
 
-    copies = F.col(COPIES)
+    copies, is_distinct = F.col(COPIES), isinstance(tables, StoredDistinct)
     counts = []
     for table, checks in _row_checks(as_of).items():
-        rows = distinct_with_copies(tables[table]).withColumns(readings.get(table, {}))
+        rows = tables[table] if is_distinct else distinct_with_copies(tables[table])
+        rows = rows.withColumns(readings.get(table, {}))
         amounts = {check: F.when(failed, copies) for check, failed in checks.items()}
         counts.append(counted(table, rows, {"duplicate_rows": copies - 1, **amounts}))
     for parent, check in _LINK_CHECKS.items():
-        unmatched = unmatched_keys(tables.order_items, tables[parent], parent.key)
+        if is_distinct:
+            unmatched = tables.order_items.where(F.isnull(f"in_{parent.name}"))
+        else:
+            unmatched = unmatched_keys(tables.order_items, tables[parent], parent.key)
         counts.append(counted(ORDER_ITEMS, unmatched, {check: copies}))
     return union_all(counts)
 

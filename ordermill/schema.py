@@ -31,7 +31,6 @@ class Table:
     not_null: tuple[str, ...] = ()
     allowed_values: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     parents: tuple["Table", ...] = ()
-    has_free_text: bool = False
 
     @property
     def key(self) -> str:
@@ -71,7 +70,6 @@ CUSTOMERS = Table(
     exported_as_text=("registration_date",),
     not_null=("customer_name",),
     allowed_values={"customer_type": CUSTOMER_TYPES},
-    has_free_text=True,
 )
 
 PRODUCTS = Table(
@@ -84,7 +82,6 @@ PRODUCTS = Table(
         "cost_price": "double",
     },
     not_null=("product_name",),
-    has_free_text=True,
 )
 
 ORDERS = Table(
@@ -128,3 +125,5 @@ STATUS_NOTICE_COLUMNS = {
 }
 
 ORDER_FILE_LINE_COLUMNS = {"file_name": "string", "line_no": "int", "line": "string"}
+
+SCRIPT_COLUMNS = {"script_id": "bigint", "file_name": "string", "sql_text": "string"}

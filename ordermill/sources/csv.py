@@ -4,7 +4,8 @@ Spark's defaults trim padding, escape with backslashes and cut records at every
 RFC 4180 instead: UTF-8, a header, and quotes doubled inside quoted fields.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -18,7 +19,10 @@ _DIALECT = {
 }
 
 # Python's spellings of the special numbers are read in addition to Java's NaN and Infinity.
-READ_OPTIONS = {**_DIALECT, "enforceSchema": False, "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+_SPECIAL_NUMBERS = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
+# A wrong header or record is an error. The reader only notices a wrong number of fields if it parses them all.
+_STRICTNESS = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
 
 # The reader turns one text into null. Naming Unicode noncharacters, which no data holds, leaves "" a text.
 _NO_TEXT = "\ufdd0\ufdef"
@@ -29,25 +33,28 @@ def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
     frame.write.mode(mode).options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    *,
-    line_end: str | None = "\n",
-    keep_empty_text: bool = False,
-) -> DataFrame:
-    """Read a CSV file or a folder of them. A header that does not name the schema's columns is an error.
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, *, keep_empty_text: bool = False) -> DataFrame:
+    """Read what :func:`write_csv` wrote. Empty text is read as null unless ``keep_empty_text`` is set."""
+    null_value = _NO_TEXT if keep_empty_text else ""
+    return spark.read.schema(schema).options(**read_options("\n")).csv(path, nullValue=null_value)
+
+
+def read_options(line_end: str | None, *, one_line_records: bool = False) -> dict:
+    """The options for reading files with the given line end, or with whichever each has if it is None.
 
-    With a ``line_end``, a quoted value may hold line breaks, at the price of one task per file. With None, large
-    files are split among tasks. Empty text is read as null unless ``keep_empty_text`` is set.
+    A quoted value may hold line breaks, at the price of one task per file. If ``one_line_records`` promises that
+    none does, large files are split among tasks.
     """
-    null_value = _NO_TEXT if keep_empty_text else ""
-    reader = spark.read.schema(schema).options(**READ_OPTIONS)
-    return reader.csv(path, multiLine=line_end is not None, lineSep=line_end, nullValue=null_value)
+    options = {**_DIALECT, **_SPECIAL_NUMBERS, **_STRICTNESS, "multiLine": not one_line_records}
+    return options if one_line_records or not line_end else {**options, "lineSep": line_end}
 
 
-def line_end_of(spark: SparkSession, path: str) -> str:
-    """How the header ends. Left to find that out itself, the reader would rewrite line breaks inside values."""
+def line_end_of(spark: SparkSession, path: str) -> str | None:
+    """How the header ends, if there is one. Left to find that out, the reader would rewrite line breaks in values."""
     header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+    return header and ("\r\n" if header.value.endswith("\r") else "\n")
+
+
+def as_record(*columns: Column | str) -> Column:
+    """Values as the text of one record."""
+    return F.to_csv(F.struct(*columns), {name: str(value) for name, value in _DIALECT.items()})

@@ -4,12 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF
-from ordermill.session import fresh_folder
+from ordermill.functions.text import BLANK_SPELLINGS
+from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, TABLES, Table
+from ordermill.session import fresh_folder, in_parallel
 from ordermill.sources import files
 from ordermill.sources.handover import hand_over, hand_over_all
 from ordermill.sources.order_files import ingest_order_lines, read_lines
-from ordermill.sources.tables import read_export, read_order_file_lines
+from ordermill.sources.tables import export_path, ingest_csv, read_export, read_order_file_lines, small_table
 
 
 def ingest_order_csv(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
@@ -19,6 +20,21 @@ def ingest_order_csv(spark: SparkSession, folder: str, *, output: str | None = N
     return ingest_order_lines(lines, output or fresh_folder(spark, "delivery"))
 
 
+def ingest_export(
+    spark: SparkSession, folder: str, *, output: str | None = None, one_line_records: bool = False
+) -> DataFrame:
+    """Turn an export in CSV into one in Parquet, setting malformed records aside, and count each outcome."""
+    output = output or fresh_folder(spark, "export")
+    options = {"null_texts": BLANK_SPELLINGS, "one_line_records": one_line_records}
+
+    def ingest(table: Table) -> list[tuple]:
+        _, counts = ingest_csv(spark, export_path(spark, folder, table, only_csv=True), table, output, **options)
+        return [(table.name, *count) for count in counts.items()]
+
+    rows = [row for rows in in_parallel(spark, ingest, TABLES) for row in rows]
+    return small_table(spark, rows, "table_name string, outcome string, record_count bigint")
+
+
 def export_customers_csv(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Hand the cleaned customers over as CSV files, and give them back as a loader would read them."""
     return hand_over(read_export(spark, folder), CUSTOMERS, output or fresh_folder(spark, "handover"))

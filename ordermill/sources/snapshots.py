@@ -1,9 +1,9 @@
 """Replacing a set of tables all at once, while the old set stays readable."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,7 @@ class Snapshot:
     path: str
     version: int
     note: str
+    layout: Mapping[str, dict] = field(default_factory=dict)
 
 
 class Snapshots:
@@ -38,10 +39,11 @@ class Snapshots:
         return max(complete, key=lambda snapshot: snapshot.version, default=None)
 
     @contextmanager
-    def publish(self, note: str = "") -> Iterator[str]:
+    def publish(self, note: str = "", layout: Mapping[str, dict] | None = None) -> Iterator[str]:
         """Give the path to write the next snapshot to. It becomes current if the block ends without an error."""
         current = self.current()
         version = current.version + 1 if current else 0
         slot = self._slots[version % SLOTS]
         yield slot
-        files.write_text(self._spark, f"{slot}/_VERSION", json.dumps({"version": version, "note": note}))
+        stamp = {"version": version, "note": note, "layout": layout or {}}
+        files.write_text(self._spark, f"{slot}/_VERSION", json.dumps(stamp))

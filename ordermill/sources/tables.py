@@ -1,11 +1,14 @@
 """Where the shop's tables lie in a folder, and how they are read and written."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from threading import Lock
 from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,12 +22,14 @@ from ordermill.schema import (
     Table,
     ddl,
 )
-from ordermill.sources import files
-from ordermill.sources.csv import line_end_of, read_csv
+from ordermill.session import fresh_folder
+from ordermill.sources import csv, export_files, files
 
 STATUS_FEED = "order_status_feed"
 ORDER_FILE_LINES = "order_csv_lines"
 
+log = logging.getLogger(__name__)
+
 
 class Tables:
     """The four tables of one layer. Each is opened on first use, so a job needs only the tables that it reads."""
@@ -32,6 +37,7 @@ class Tables:
     def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
         self.spark = spark
         self._open_table = cache(open_table)
+        self._opening: dict[Table, Lock] = {}
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Self:
@@ -39,7 +45,8 @@ class Tables:
         return cls(next(iter(frames.values())).sparkSession, lambda table: frames[table.name])
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open_table(table)
+        with self._opening.setdefault(table, Lock()):
+            return self._open_table(table)
 
     @property
     def customers(self) -> DataFrame:
@@ -87,10 +94,10 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def export_path(spark: SparkSession, folder: str, table: Table) -> str:
+def export_path(spark: SparkSession, folder: str, table: Table, *, only_csv: bool = False) -> str:
     """Where an export holds a table: ``raw_orders.parquet``, else ``raw_orders.csv`` or ``orders.csv``."""
     names = (f"raw_{table.name}.parquet", f"raw_{table.name}.csv", f"{table.name}.csv")
-    paths = [f"{folder}/{name}" for name in names]
+    paths = [f"{folder}/{name}" for name in names if name.endswith(".csv") or not only_csv]
     return next((path for path in paths if files.exists(spark, path)), paths[0])
 
 
@@ -98,22 +105,47 @@ def warehouse_path(folder: str, table: Table) -> str:
     return f"{folder}/dw_{table.name}.parquet"
 
 
-def read_export(spark: SparkSession, folder: str) -> Tables:
+def read_export(spark: SparkSession, folder: str, output: str | None = None) -> Tables:
     """The raw tables of an export, delivered as Parquet or as CSV with headers.
 
-    In CSV, only customers and products hold free text that may span lines. The two large tables stay splittable.
+    CSV is parsed once, by :func:`ingest_csv`, into ``received`` under ``output`` or else under a new shared folder.
     """
 
     def open_table(table: Table) -> DataFrame:
         path = export_path(spark, folder, table)
         if path.endswith(".csv"):
-            line_end = line_end_of(spark, path) if table.has_free_text else None
-            return read_csv(spark, path, ddl(table.raw_columns), line_end=line_end)
+            return ingest_csv(spark, path, table, f"{output or fresh_folder(spark, 'export')}/received")[0]
         return read_parquet(spark, path, table.raw_columns)
 
     return Tables(spark, open_table)
 
 
+def ingest_csv(
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    output: str,
+    *,
+    null_texts: tuple[str, ...] = ("",),
+    one_line_records: bool = False,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Write the good records of CSV files as a raw table, and set the others aside in ``malformed``, with a warning.
+
+    Both replace earlier output. Returns the table, and how many records were ``accepted`` or refused for each reason.
+    """
+    reader = spark.read.options(**csv.read_options(csv.line_end_of(spark, path), one_line_records=one_line_records))
+    records = export_files.read_records(reader, path, table, null_texts)
+    outcome = F.coalesce(f"{export_files.MALFORMED}.reason", F.lit("accepted"))
+    counted, counts = observed(records, {n: F.count_if(outcome == n) for n in ("accepted", *export_files.REASONS)})
+    accepted = write_parquet(export_files.well_formed(counted), f"{output}/raw_{table.name}.parquet")
+
+    refused, quarantine = sum(map(counts.get.get, export_files.REASONS)), f"{output}/malformed/{table.name}"
+    write_parquet(export_files.malformed(records).where(F.lit(refused > 0)), quarantine)
+    if refused:
+        log.warning("%d malformed records of %s were set aside in %s.", refused, path, quarantine)
+    return accepted, counts.get
+
+
 def read_cleaned(spark: SparkSession, folder: str) -> Tables:
     """The tables that cleaning wrote to a folder."""
     return Tables(spark, lambda table: read_parquet(spark, f"{folder}/{table.name}", table.cleaned_columns))

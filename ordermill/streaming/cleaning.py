@@ -1,16 +1,18 @@
 """Cleaning raw orders and lines as they arrive, by the same rules as the batch."""
 
+import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.counting import sum_by_name
+from ordermill.operators.counting import COPIES, sum_by_name
 from ordermill.operators.joins import narrowed
 from ordermill.quality import cleaning
-from ordermill.schema import DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, ddl
+from ordermill.schema import DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, Table, ddl
 from ordermill.session import side_by_side
-from ordermill.sources.tables import Tables, read_export, small_table, write_observing
+from ordermill.sources.export_files import MALFORMED, MALFORMED_COLUMNS, malformed, read_records, well_formed
+from ordermill.sources.tables import Tables, export_path, read_export, small_table, write_observing
 from ordermill.streaming.novelty import first_seen_now, with_batch_time
 from ordermill.streaming.runtime import StreamJob
 from ordermill.streaming.tables import AppendTable, KeyedTable
@@ -23,8 +25,35 @@ _OUTCOMES = {
 }
 _COUNT_COLUMNS = dict.fromkeys(("arrived_so_far", *_OUTCOMES), "bigint")
 
+log = logging.getLogger(__name__)
 
-class CleanOrders(StreamJob):
+
+class _RawStreamJob(StreamJob):
+    """Follows a table of an export. CSV records that cannot be read go to ``malformed``, with their ``copies``."""
+
+    def __init__(self, spark: SparkSession, source: str, output: str):
+        super().__init__(spark, source, output)
+        self.malformed = AppendTable(spark, f"{output}/malformed", {**MALFORMED_COLUMNS, COPIES: "bigint"})
+
+    def records(self, table: Table) -> DataFrame:
+        path = export_path(self.spark, self.source, table)
+        reader, pattern = self.follow(path)
+        if path.endswith(".csv"):
+            return read_records(reader, pattern, table)
+        no_complaint = F.lit(None).cast(f"struct<{ddl(MALFORMED_COLUMNS)}>")
+        return reader.schema(ddl(table.raw_columns)).load(pattern).withColumn(MALFORMED, no_complaint)
+
+    def stage(self, batch: DataFrame, batch_id: int, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Compute a batch once, and set its malformed records aside. Gives the others, and aggregates over all."""
+        refused = F.sum(F.when(F.isnotnull(MALFORMED), F.col(COPIES)))
+        staged, values = write_observing(batch, f"{self.output}/staging/new", refused=refused, **aggregates)
+        if values["refused"]:
+            self.malformed.add(malformed(staged, COPIES), batch_id)
+            log.warning("%d malformed records were set aside in %s/malformed.", values["refused"], self.output)
+        return well_formed(staged), {name: values[name] for name in aggregates}
+
+
+class CleanOrders(_RawStreamJob):
     """Appends each distinct raw order, cleaned, to ``orders``. A repeat is dropped however much later it comes."""
 
     def __init__(self, spark: SparkSession, source: str, output: str, as_of: datetime = DEFAULT_AS_OF):
@@ -33,18 +62,20 @@ class CleanOrders(StreamJob):
         self.orders = AppendTable(spark, f"{output}/orders", ORDERS.cleaned_columns)
 
     def changes(self) -> DataFrame:
-        raw = self.arrivals("raw_orders", ORDERS.raw_columns)
-        distinct = with_batch_time(raw).groupBy(*raw.columns).agg(first_seen_now().alias("is_new"))
+        raw = self.records(ORDERS)
+        repeats = with_batch_time(raw).groupBy(*raw.columns)
+        distinct = repeats.agg(F.count("*").alias(COPIES), first_seen_now().alias("is_new"))
         return cleaning.repair_orders(distinct.where("is_new"), self.as_of)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.add(batch, batch_id)
+        orders, _ = self.stage(batch, batch_id)
+        self.orders.add(orders, batch_id)
 
     def result(self) -> DataFrame:
         return self.orders.read()
 
 
-class CleanOrderItems(StreamJob):
+class CleanOrderItems(_RawStreamJob):
     """Sends each distinct raw line to ``order_items`` or to the ``quarantine``, and counts the outcomes.
 
     Lines are checked against the raw orders and products that lie in the source folder when they arrive.
@@ -58,24 +89,23 @@ class CleanOrderItems(StreamJob):
 
     def changes(self) -> DataFrame:
         """The lines that were never seen before, and one ``is_tally`` row that counts all arrivals so far."""
-        raw = self.arrivals("raw_order_items", ORDER_ITEMS.raw_columns)
+        raw = self.records(ORDER_ITEMS)
         return (
             with_batch_time(raw)
             .groupingSets([raw.columns, []], *raw.columns)
             .agg(
                 F.expr("grouping_id() > 0 AS is_tally"),
-                F.expr("count(*) AS arrived"),
+                F.count("*").alias(COPIES),
+                F.count_if(F.isnull(MALFORMED)).alias("arrived"),
                 first_seen_now().alias("is_new"),
             )
             .where("is_new OR is_tally")
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        staged, tally = write_observing(
-            batch, f"{self.output}/staging/new", arrived_so_far=F.expr("max(if(is_tally, arrived, 0))")
-        )
+        staged, tally = self.stage(batch, batch_id, arrived_so_far=F.expr("max(if(is_tally, arrived, 0))"))
         lines = staged.where("NOT is_tally").select(*ORDER_ITEMS.raw_columns)
-        export = read_export(batch.sparkSession, self.source)
+        export = read_export(batch.sparkSession, self.source, f"{self.output}/staging")
         parents = {parent.name: narrowed(export[parent], lines, parent.key) for parent in ORDER_ITEMS.parents}
         judged, outcomes = write_observing(
             cleaning.judge_order_items(lines, Tables.of(order_items=lines, **parents)),

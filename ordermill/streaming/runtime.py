@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ordermill.schema import ddl
 from ordermill.session import default_settings
@@ -40,6 +40,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.source = source
         self.output = output
+        self._followed: set[str] = set()
 
     @abstractmethod
     def changes(self) -> DataFrame:
@@ -54,9 +55,15 @@ class StreamJob(ABC):
         """The job's main table, as stored so far."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as ``"1 minute"``, or else stop after those that are there now."""
+        """Look for new files at an interval such as ``"1 minute"``, or else stop after those that are there now.
+
+        Only a job that keeps running may wait for a table that does not exist yet, and expects it as Parquet.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes().writeStream.outputMode("update").foreachBatch(self.store).trigger(**trigger)
+        missing = sorted(path for path in self._followed if not files.exists(self.spark, path))
+        if missing and not every:
+            raise FileNotFoundError(f"There is no {' or '.join(missing)}, and no CSV in its place.")
         with default_settings(self.spark, STATE_SETTINGS):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
@@ -68,12 +75,20 @@ class StreamJob(ABC):
     def arrivals(self, table: str, columns: Mapping[str, str]) -> DataFrame:
         """A table of the source folder as a stream, from ``<table>.parquet``, or ``<table>.csv`` if only that exists.
 
-        Either is a folder that gains files, or a single file.
+        Either is a folder that gains files, or a single file. A malformed record stops the job.
         """
         path = f"{self.source}/{table}"
         is_csv = files.exists(self.spark, f"{path}.csv") and not files.exists(self.spark, f"{path}.parquet")
-        kind, options = ("csv", csv.READ_OPTIONS) if is_csv else ("parquet", {})
+        reader, pattern = self.follow(f"{path}.csv" if is_csv else f"{path}.parquet")
+        return reader.schema(ddl(columns)).load(pattern)
+
+    def follow(self, path: str) -> tuple[DataStreamReader, str]:
+        """A reader for the files at a path, in the format that its ending names, and what to load with it."""
+        self._followed.add(path)
+        folder, name = path.rsplit("/", 1)
         limit = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(ddl(columns)).options(maxBytesPerTrigger=limit, maxFileAge=ANY_AGE)
+        reader = self.spark.readStream.format("parquet").options(maxBytesPerTrigger=limit, maxFileAge=ANY_AGE)
+        if name.endswith(".csv"):
+            reader = reader.format("csv").options(**csv.read_options(csv.line_end_of(self.spark, path)))
         # Spark takes a plain path only for a folder; as a pattern, it may also match a file, or nothing yet.
-        return reader.load(f"{self.source}/{{{table}.{kind}}}", kind, **options)
+        return reader, f"{folder}/{{{name}}}"

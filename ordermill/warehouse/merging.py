@@ -1,35 +1,110 @@
-"""Merging a new export into what is already stored.
+"""Merging a new export into what is already stored."""
 
-Every job here keeps its own stored copy in a folder. It starts from a given ``seed`` the first time and from its
-own last result afterwards, so the seed is never changed, and applying the same export again changes nothing more.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.counting import union_all
 from ordermill.operators.merge import OUTCOMES, upsert
 from ordermill.quality.cleaning import clean_export
 from ordermill.quality.constraints import admit
 from ordermill.schema import DEFAULT_AS_OF, ORDERS, TABLES, Table
-from ordermill.session import in_parallel
-from ordermill.sources.snapshots import Snapshots
-from ordermill.sources.tables import (
-    Tables,
-    observed,
-    read_cleaned,
-    read_parquet,
-    small_table,
-    warehouse_path,
-    write_parquet,
-)
-from ordermill.warehouse.tables import Warehouse, read_warehouse
+from ordermill.session import in_parallel, side_by_side
+from ordermill.sources.snapshots import Snapshot, Snapshots
+from ordermill.sources.tables import Tables, observed, read_cleaned, small_table, warehouse_path, write_parquet
+from ordermill.warehouse.ranges import RANGE, Ranges, settled_folder, write_ranges
+from ordermill.warehouse.tables import Warehouse, ranges_of, read_warehouse
 
 _COUNTS_SCHEMA = ", ".join(["table_name string", *(f"{name} bigint" for name in (*OUTCOMES, "total_rows"))])
 
 
+@dataclass(frozen=True)
+class Merge:
+    """Where a merge has written, and for each table its name, the rows with each of ``OUTCOMES``, and all rows."""
+
+    path: str
+    ranges: Mapping[Table, Ranges]
+    counts: Sequence[tuple]
+
+
+class StandingTables:
+    """A stored copy of tables in a folder, into which rows are merged again and again.
+
+    It is the ``seed`` until the first merge, and its own last result afterwards. The seed is never changed.
+    """
+
+    def __init__(self, folder: str, seed: Warehouse):
+        self.spark = seed.spark
+        self._folder = folder
+        self._seed = seed
+        self._snapshots = Snapshots(seed.spark, folder)
+
+    def snapshot(self) -> Snapshot | None:
+        return self._snapshots.current()
+
+    def read(self) -> Warehouse:
+        return read_warehouse(self.spark, self._folder) if self.snapshot() else self._seed
+
+    def rows_named_by(self, table: Table, named: DataFrame) -> DataFrame:
+        """The stored rows whose ids are in a stored frame. Only the ranges of those ids are read."""
+        ranges = ranges_of(self.snapshot(), table)
+        rows = self.read()[table]
+        if ranges:
+            rows = self._by_range(table, ranges).where(F.col(RANGE).isin(*ranges.named_by(named, table.key)))
+        return rows.join(named.select(table.key), table.key, "left_semi").select(*table.columns)
+
+    @contextmanager
+    def merging(self, incoming: Mapping[Table, DataFrame], note: str = "merge") -> Iterator[Merge]:
+        """Insert new rows and replace known ones; nothing is deleted. Every merge must name the same tables.
+
+        All tables, and whatever the block writes to the merge's path, become current together when the block ends.
+        """
+
+        def plan(table: Table) -> Ranges:
+            ranges = ranges_of(self.snapshot(), table) or Ranges.fitting(
+                self.read()[table].select(table.key).union(incoming[table].select(table.key))
+            )
+            return replace(ranges, fresh=ranges.named_by(incoming[table], table.key))
+
+        plans = dict(zip(incoming, in_parallel(self.spark, plan, incoming), strict=True))
+        with self._snapshots.publish(note, {table.name: asdict(ranges) for table, ranges in plans.items()}) as path:
+            counts = in_parallel(self.spark, lambda t: self._merge(t, incoming[t], plans[t], path), incoming)
+            yield Merge(path, plans, counts)
+
+    def _by_range(self, table: Table, ranges: Ranges) -> DataFrame:
+        snapshot = self.snapshot()
+        if stored := ranges_of(snapshot, table):
+            return stored.read(self.spark, self._folder, snapshot.path, table, table.columns)
+        return self.read()[table].withColumn(RANGE, ranges.number(table.key))
+
+    def _merge(self, table: Table, incoming: DataFrame, ranges: Ranges, path: str) -> tuple:
+        stored, is_touched = self._by_range(table, ranges), F.col(RANGE).isin(*ranges.fresh)
+        merged = upsert(stored.where(is_touched).drop(RANGE), incoming, table.key)
+        merged, observation = observed(
+            merged.withColumn(RANGE, ranges.number(table.key)).hint("rebalance", RANGE),
+            {name: F.expr(f"count_if(outcome = '{name}')") for name in OUTCOMES},
+        )
+        untouched = stored.where(~is_touched)
+        _, _, left_alone = side_by_side(
+            self.spark,
+            lambda: write_ranges(merged, warehouse_path(path, table)),
+            lambda: self._settle(table, untouched),
+            untouched.count,
+        )
+        counts = {**observation.get, "kept": observation.get["kept"] + left_alone}
+        return table.name, *(counts[name] for name in OUTCOMES), sum(counts.values())
+
+    def _settle(self, table: Table, untouched: DataFrame) -> None:
+        """Add the untouched ranges to the settled ones. No reader looks for them there before the merge ends."""
+        before = ranges_of(self.snapshot(), table)
+        unsettled = untouched.where(F.col(RANGE).isin(*before.fresh)) if before else untouched.hint("rebalance", RANGE)
+        write_ranges(unsettled, warehouse_path(settled_folder(self._folder), table), keep_others=before is not None)
+
+
 def stage_export(
     export: Tables, staging: str, as_of: datetime = DEFAULT_AS_OF, tables: Sequence[Table] = TABLES
 ) -> Warehouse:
@@ -47,32 +122,26 @@ def stage_export(
     return Warehouse.of(**dict(in_parallel(export.spark, stage, tables)))
 
 
-def merge_tables(incoming: Warehouse, folder: str, seed: Warehouse) -> DataFrame:
-    """Insert new rows and replace known ones in all four tables; nothing is deleted.
+def fingerprint(incoming: Warehouse, tables: Sequence[Table] = TABLES) -> str:
+    """A text that tells one set of staged rows from another, whatever their order."""
+    hashes = union_all(
+        incoming[table].select(F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("row_hash"))
+        for table in tables
+    )
+    rows, digest = hashes.selectExpr("count(*)", "bit_xor(row_hash)").first()
+    return f"{rows} rows with digest {digest}"
 
-    The merged tables become visible together. Returns how many rows of each table had which outcome.
-    """
-    spark = incoming.spark
-    snapshots = Snapshots(spark, folder)
-    stored = read_warehouse(spark, folder) if snapshots.current() else seed
-    counters = {**{name: F.expr(f"count_if(outcome = '{name}')") for name in OUTCOMES}, "total_rows": F.count("*")}
 
-    with snapshots.publish("merge") as snapshot:
-
-        def merge(table: Table) -> tuple:
-            merged, observation = observed(upsert(stored[table], incoming[table], table.key), counters)
-            write_parquet(merged.drop("outcome"), warehouse_path(snapshot, table))
-            return (table.name, *(observation.get[name] for name in counters))
-
-        summary = in_parallel(spark, merge, TABLES)
-    return small_table(spark, summary, _COUNTS_SCHEMA)
+def merge_tables(incoming: Warehouse, folder: str, seed: Warehouse) -> DataFrame:
+    """Merge all four tables into the copy in a folder, and return how many rows of each had which outcome."""
+    with StandingTables(folder, seed).merging({table: incoming[table] for table in TABLES}) as merge:
+        return small_table(incoming.spark, merge.counts, _COUNTS_SCHEMA)
 
 
 def upsert_orders(incoming: DataFrame, folder: str, seed: DataFrame) -> DataFrame:
     """Merge orders alone, and return all stored orders, each with the ``outcome`` of this merge."""
-    spark = incoming.sparkSession
-    snapshots = Snapshots(spark, folder)
-    current = snapshots.current()
-    stored = read_parquet(spark, f"{current.path}/orders", ORDERS.columns) if current else seed
-    with snapshots.publish("merge") as snapshot:
-        return write_parquet(upsert(stored, incoming, ORDERS.key), f"{snapshot}/orders")
+    standing = StandingTables(folder, Warehouse.of(orders=seed))
+    with standing.merging({ORDERS: incoming}) as merge:
+        columns = {**ORDERS.columns, "outcome": "string"}
+        stored = merge.ranges[ORDERS].read(standing.spark, folder, merge.path, ORDERS, columns)
+        return stored.fillna({"outcome": "kept"}).drop(RANGE)

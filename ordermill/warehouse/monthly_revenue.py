@@ -1,26 +1,33 @@
 """A stored table of monthly revenue that is adjusted for each export instead of being recomputed.
 
-Only the orders that an export touches are valued, once as they were and once as they become. Amounts are exact,
-so taking out the one and adding the other equals a full recomputation to the last digit.
+The months are kept in one snapshot with the merged orders and lines, and with the total of each order's lines. An
+export changes those totals by its own lines and the ones that they replace; no other line is read. The orders that
+it touches are then taken out of their months as they were, and added as they become. Amounts are exact, so that
+equals a full recomputation to the last digit.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions import money
+from ordermill.functions import dates, money
 from ordermill.operators.counting import union_all
-from ordermill.operators.joins import lookup
-from ordermill.operators.materialize import materialize
+from ordermill.operators.materialize import materialize, release
 from ordermill.operators.merge import upsert
 from ordermill.schema import ORDER_ITEMS, ORDERS, Table
-from ordermill.session import in_parallel, side_by_side
-from ordermill.sources.snapshots import Snapshots
+from ordermill.session import in_parallel
 from ordermill.sources.tables import read_parquet, write_parquet
 from ordermill.warehouse import facts
+from ordermill.warehouse.merging import Merge, StandingTables, fingerprint
 from ordermill.warehouse.tables import Warehouse
 
-# The line counts tell a month that lost its last purchase, or its last priced one, from a month that sums to zero.
-TOTAL_COLUMNS = {"year_month": "string", "purchase_lines": "bigint", "priced_lines": "bigint", "revenue": money.MONEY}
+# The line counts tell a total that lost its last purchase, or its last priced one, from one that sums to zero.
+_FIGURES = {"purchase_lines": "bigint", "priced_lines": "bigint", "revenue": money.MONEY}
+
+ORDER_TOTALS = Table("order_totals", {"order_id": "bigint", **_FIGURES})
+TOTAL_COLUMNS = {"year_month": "string", **_FIGURES}
 CHANGE_COLUMNS = {
     "year_month": "string",
     "revenue_before": "double",
@@ -31,48 +38,53 @@ CHANGE_COLUMNS = {
 REVENUE_TABLES = (ORDERS, ORDER_ITEMS)
 
 
-def update_monthly_revenue(incoming: Warehouse, folder: str, warehouse: Warehouse) -> DataFrame:
-    """Adjust the monthly ``totals`` in a folder for staged rows, and return how each month changed.
+def standing_with_revenue(folder: str, seed: Warehouse) -> StandingTables:
+    """Standing tables that can be given to :func:`merging_with_revenue`."""
 
-    Call this before the rows are merged into ``warehouse``, and merge them before the next export comes. The totals
-    remember the export they last took in, so a rerun leaves them alone. The first call computes them in full.
-    """
-    spark = warehouse.spark
-    snapshots = Snapshots(spark, folder)
-
-    def compute_in_full() -> None:
-        if snapshots.current() is None:
-            with snapshots.publish("computed in full") as first:
-                write_parquet(facts.monthly_sales(warehouse), f"{first}/totals")
-
-    _, fingerprint = side_by_side(spark, compute_in_full, lambda: _fingerprint(incoming))
-    current = snapshots.current()
-    if current.note != fingerprint:
-        before = read_parquet(spark, f"{current.path}/totals", TOTAL_COLUMNS)
-        with snapshots.publish(fingerprint) as snapshot:
-            after = write_parquet(adjust_totals(before, warehouse, incoming), f"{snapshot}/totals")
-            write_parquet(compare_totals(before, after), f"{snapshot}/changes")
-    return read_parquet(spark, f"{snapshots.current().path}/changes", CHANGE_COLUMNS)
-
-
-def adjust_totals(totals: DataFrame, warehouse: Warehouse, incoming: Warehouse) -> DataFrame:
-    """A warehouse's monthly totals as they will be once the incoming rows are merged."""
-    before = _touched_orders(warehouse, incoming)
-    after = Warehouse(warehouse.spark, lambda table: upsert(before[table], incoming[table], table.key).drop("outcome"))
-    taken_out = facts.monthly_sales(before).selectExpr(
-        "year_month", "-purchase_lines AS purchase_lines", "-priced_lines AS priced_lines", "-revenue AS revenue"
+    def open_table(table: Table) -> DataFrame:
+        if table is ORDER_TOTALS:
+            return materialize(facts.order_totals(seed.order_items).select(*table.columns))
+        return seed[table]
+
+    return StandingTables(folder, Warehouse(seed.spark, open_table))
+
+
+@contextmanager
+def merging_with_revenue(
+    standing: StandingTables, incoming: Warehouse, tables: Sequence[Table], note: str
+) -> Iterator[Merge]:
+    """:meth:`StandingTables.merging`, which also stores the monthly ``totals`` and their ``changes``."""
+    replaced = standing.rows_named_by(ORDER_ITEMS, incoming.order_items)
+    resent = incoming.orders.select("order_id", *(F.lit(0).alias(figure) for figure in _FIGURES))
+    differences = materialize(
+        _net("order_id", [facts.order_totals(incoming.order_items), resent], [facts.order_totals(replaced)])
     )
-    return (
-        union_all([totals, taken_out, facts.monthly_sales(after)])
-        .groupBy("year_month")
-        .agg(
-            F.expr("sum(purchase_lines) AS purchase_lines"),
-            F.expr("sum(priced_lines) AS priced_lines"),
-            money.total("revenue").alias("revenue"),
-        )
-        .where("purchase_lines > 0")
-        .withColumn("revenue", F.expr("if(priced_lines > 0, revenue, NULL)"))
+    old_orders, old_totals = in_parallel(
+        standing.spark, lambda table: materialize(standing.rows_named_by(table, differences)), (ORDERS, ORDER_TOTALS)
     )
+    new_orders = upsert(old_orders, incoming.orders, ORDERS.key)
+    new_totals = materialize(_net("order_id", [old_totals, differences]))
+
+    before = _monthly_totals(standing)
+    after = _net("year_month", [before, _dated(new_orders, new_totals)], [_dated(old_orders, old_totals)])
+    with standing.merging({**{table: incoming[table] for table in tables}, ORDER_TOTALS: new_totals}, note) as merge:
+        after = write_parquet(after.where("purchase_lines > 0"), f"{merge.path}/totals")
+        write_parquet(compare_totals(before, after), f"{merge.path}/changes")
+        yield merge
+    release(differences, old_orders, old_totals, new_totals, before)
+
+
+def update_monthly_revenue(incoming: Warehouse, folder: str, seed: Warehouse) -> DataFrame:
+    """Merge staged orders and lines into those in a folder, and return how each month's revenue changed.
+
+    The folder starts from the ``seed``. It remembers the rows it last took in, so a rerun only repeats the answer.
+    """
+    standing, note = standing_with_revenue(folder, seed), fingerprint(incoming, REVENUE_TABLES)
+    latest = standing.snapshot()
+    if latest and latest.note == note:
+        return read_parquet(seed.spark, f"{latest.path}/changes", CHANGE_COLUMNS)
+    with merging_with_revenue(standing, incoming, REVENUE_TABLES, note) as merge:
+        return read_parquet(seed.spark, f"{merge.path}/changes", CHANGE_COLUMNS)
 
 
 def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -86,24 +98,28 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _touched_orders(warehouse: Warehouse, incoming: Warehouse) -> Warehouse:
-    """The stored orders, with all their lines, that are exported again, gain a line, or have a line replaced."""
-    replaced_lines = warehouse.order_items.join(incoming.order_items, "item_id", "left_semi")
-    sources = (incoming.orders, incoming.order_items, replaced_lines)
-    order_ids = materialize(union_all(rows.select("order_id") for rows in sources).distinct())
+def _monthly_totals(standing: StandingTables) -> DataFrame:
+    if latest := standing.snapshot():
+        return read_parquet(standing.spark, f"{latest.path}/totals", TOTAL_COLUMNS)
+    seed = standing.read()
+    return materialize(_net("year_month", [_dated(seed.orders, seed[ORDER_TOTALS])]))
 
-    def touched(table: Table) -> DataFrame:
-        return materialize(lookup(warehouse[table], order_ids, "order_id").select(*table.columns))
 
-    orders, lines = in_parallel(warehouse.spark, touched, REVENUE_TABLES)
-    return Warehouse.of(orders=orders, order_items=lines)
+def _dated(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    return totals.join(orders.select("order_id", dates.year_month("order_date").alias("year_month")), "order_id")
 
 
-def _fingerprint(incoming: Warehouse) -> str:
-    """A text that tells one export from another, whatever the order of its rows."""
-    hashes = union_all(
-        incoming[table].select(F.xxhash64(*table.columns, *map(F.isnull, table.columns)).alias("row_hash"))
-        for table in REVENUE_TABLES
+def _net(key: str, added: Sequence[DataFrame], taken_out: Sequence[DataFrame] = ()) -> DataFrame:
+    """For each key, the figures of some rows less those of others."""
+    signed = [rows.select(key, *_FIGURES) for rows in added]
+    signed += [rows.selectExpr(key, *(f"-{figure} AS {figure}" for figure in _FIGURES)) for rows in taken_out]
+    return (
+        union_all(signed)
+        .groupBy(key)
+        .agg(
+            F.expr("sum(purchase_lines) AS purchase_lines"),
+            F.expr("sum(priced_lines) AS priced_lines"),
+            money.total("revenue").alias("revenue"),
+        )
+        .withColumn("revenue", F.expr("if(priced_lines <> 0 OR revenue <> 0, revenue, NULL)"))
     )
-    rows, digest = hashes.selectExpr("count(*)", "bit_xor(row_hash)").first()
-    return f"export of {rows} rows with digest {digest}"

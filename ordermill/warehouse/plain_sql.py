@@ -60,6 +60,7 @@ MERGE_COUNTS = union(
     )
 )
 
+MERGED = {table.name: f"SELECT * EXCLUDE (outcome) FROM ({_merged(table)})" for table in TABLES}
 MERGED_ORDERS = _merged(ORDERS)
 
 MONTHLY_REVENUE_CHANGES = f"""

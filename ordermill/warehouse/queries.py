@@ -21,7 +21,7 @@ def load_warehouse(
 ) -> DataFrame:
     """Clean the export, build a warehouse from it, and count the loaded and refused rows."""
     output = output or fresh_folder(spark, "load")
-    clean_export(read_export(spark, folder), f"{output}/cleaned", as_of)
+    clean_export(read_export(spark, folder, output), f"{output}/cleaned", as_of)
     cleaned = read_cleaned(spark, f"{output}/cleaned")
     return loading.load_warehouse(cleaned, f"{output}/warehouse", f"{output}/quarantine")
 
@@ -29,14 +29,14 @@ def load_warehouse(
 def merge_export(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the export into a copy of the warehouse, and count what happened to the rows of each table."""
     output = output or fresh_folder(spark, "merge")
-    incoming = merging.stage_export(read_export(spark, folder), f"{output}/staging")
+    incoming = merging.stage_export(read_export(spark, folder, output), f"{output}/staging")
     return merging.merge_tables(incoming, f"{output}/warehouse", seed=read_warehouse(spark, folder))
 
 
 def upsert_orders(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Merge the exported orders into a copy of the stored ones, marking what happened to each."""
     output = output or fresh_folder(spark, "upsert")
-    incoming = merging.stage_export(read_export(spark, folder), f"{output}/staging", tables=[ORDERS])
+    incoming = merging.stage_export(read_export(spark, folder, output), f"{output}/staging", tables=[ORDERS])
     return merging.upsert_orders(incoming.orders, f"{output}/orders", seed=read_warehouse(spark, folder).orders)
 
 
@@ -45,7 +45,7 @@ def customer_versions(
 ) -> DataFrame:
     """The history of customers' names, emails and types, with the export taking effect at the as-of time."""
     output = output or fresh_folder(spark, "history")
-    incoming = merging.stage_export(read_export(spark, folder), f"{output}/staging", tables=[CUSTOMERS])
+    incoming = merging.stage_export(read_export(spark, folder, output), f"{output}/staging", tables=[CUSTOMERS])
     stored = read_warehouse(spark, folder).customers
     return history.update_customer_versions(incoming.customers, f"{output}/customer_versions", stored, as_of)
 
@@ -53,7 +53,7 @@ def customer_versions(
 def incremental_monthly_revenue(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
     """Store the warehouse's monthly revenue, adjust it for the export, and show how each month changed."""
     output = output or fresh_folder(spark, "revenue")
-    export, warehouse = read_export(spark, folder), read_warehouse(spark, folder)
+    export, warehouse = read_export(spark, folder, output), read_warehouse(spark, folder)
     incoming = merging.stage_export(export, f"{output}/staging", tables=monthly_revenue.REVENUE_TABLES)
     return monthly_revenue.update_monthly_revenue(incoming, f"{output}/monthly_revenue", warehouse)
 

@@ -11,8 +11,9 @@ from ordermill.functions.dates import is_future_dated
 from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import materialize
 from ordermill.schema import ORDER_ITEMS, ORDERS, Table
-from ordermill.sources.snapshots import Snapshots
+from ordermill.sources.snapshots import Snapshot, Snapshots
 from ordermill.sources.tables import Tables, read_parquet, warehouse_path
+from ordermill.warehouse.ranges import RANGE, Ranges
 
 Derivation = Callable[["Warehouse"], DataFrame]
 
@@ -24,6 +25,10 @@ class Warehouse(Tables):
         """A derived table as a lazy plan, so that Spark computes only the columns that one analysis uses."""
         return build(self)
 
+    def rereadable(self, columns: DataFrame) -> DataFrame:
+        """Some columns of a derived table in a form that is cheap to read again. They are stored unless it is."""
+        return materialize(columns)
+
     def without_future_orders(self, as_of: datetime) -> "Warehouse":
         """The same tables without the orders dated after the as-of time, and without their lines."""
         is_future = is_future_dated(as_of)
@@ -53,6 +58,9 @@ class _SharingWarehouse(Warehouse):
                 self._derived[build] = materialize(build(self))
             return self._derived[build]
 
+    def rereadable(self, columns: DataFrame) -> DataFrame:
+        return columns
+
     def sharing(self) -> Warehouse:
         return self
 
@@ -72,6 +80,13 @@ def read_warehouse(spark: SparkSession, folder: str, *, with_flags: bool = False
 
     def open_table(table: Table) -> DataFrame:
         columns = table.loaded_columns if with_flags else table.columns
+        if ranges := ranges_of(snapshot, table):
+            return ranges.read(spark, folder, location, table, columns).drop(RANGE)
         return read_parquet(spark, warehouse_path(location, table), columns)
 
     return Warehouse(spark, open_table)
+
+
+def ranges_of(snapshot: Snapshot | None, table: Table) -> Ranges | None:
+    """How a merge laid out a table. None if the table is stored whole, or not at all."""
+    return Ranges(**snapshot.layout[table.name]) if snapshot and table.name in snapshot.layout else None

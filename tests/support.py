@@ -9,13 +9,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from ordermill.schema import ORDER_FILE_LINE_COLUMNS, STATUS_NOTICE_COLUMNS, TABLES
+from ordermill.schema import ORDER_FILE_LINE_COLUMNS, SCRIPT_COLUMNS, STATUS_NOTICE_COLUMNS, TABLES
 
 COLUMNS = {
     **{f"raw_{table.name}": table.raw_columns for table in TABLES},
     **{f"dw_{table.name}": table.columns for table in TABLES},
     "order_status_feed": STATUS_NOTICE_COLUMNS,
     "order_csv_lines": ORDER_FILE_LINE_COLUMNS,
+    "sql_scripts": SCRIPT_COLUMNS,
 }
 
 _ARROW_TYPES = {
@@ -59,7 +60,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples that can be compared and hashed, in a fixed order with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     rows = zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [(value is not None, isinstance(value, str), value) for value in row])
+    return sorted(rows, key=_sort_key)
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
@@ -75,6 +76,10 @@ def counts_of(result: DataFrame) -> Mapping[tuple, int]:
     return {row[:-1]: row[-1] for row in rows_of(result)}
 
 
+def _sort_key(values: tuple) -> list:
+    return [(v is not None, isinstance(v, str), _sort_key(v) if isinstance(v, tuple) else v) for v in values]
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, list):
         return tuple(value)

@@ -1,3 +1,7 @@
+import json
+import re
+from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -47,7 +51,15 @@ def test_failures_give_a_non_zero_exit(small_shop, tmp_path, output, capsys):
 def test_a_seeded_export_can_be_validated_as_one_stage(small_shop, tmp_path, output):
     assert main(["seed", small_shop, str(tmp_path)]) == 0
     assert main(["refresh", str(tmp_path), output, "--stage", "validate"]) == 0
-    assert [path.name for path in Path(output).iterdir()] == ["validation"]
+    assert {path.name for path in Path(output).iterdir() if path.is_dir()} == {"received", "validation", "audit"}
+
+
+def test_a_refresh_shows_all_its_counts_and_goes_by_the_clock(awkward, output, caplog):
+    assert main(["refresh", awkward, output, "--through", "load"]) == 0
+    stages = Counter(re.findall(r"^\| (read|validate|clean|load) ", caplog.text, re.MULTILINE))
+    assert stages == {"read": 4, "validate": 17, "clean": 13, "load": 8}
+    as_of = datetime.fromisoformat(json.loads(Path(output, "_progress.json").read_text())["as_of"])
+    assert timedelta(0) <= datetime.now() - as_of < timedelta(hours=1)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])

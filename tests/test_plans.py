@@ -1,13 +1,19 @@
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from ordermill.analyses.catalog import SUITES, Analysis
+from ordermill.functions import dates
 from ordermill.plans import plain_sql, queries, refresh
 from ordermill.plans.refresh import STAGES, Refresh, StageFailed
 from ordermill.plans.sql_file import run_script, split_statements, sql_session
+from ordermill.quality import cleaning, validation
 from ordermill.reports.publishing import report_digest
+from ordermill.schema import TABLES
+from ordermill.sources.tables import read_export
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
@@ -39,6 +45,27 @@ def test_a_refresh_starts_over_when_it_had_finished_or_its_inputs_changed(spark,
     assert later.run() == later.run() == list(STAGES)
 
 
+def test_a_resumed_refresh_keeps_the_time_at_which_it_began(spark, shop, output, monkeypatch):
+    clock = (datetime(2024, month, 1) for month in range(1, 13))
+    monkeypatch.setattr(dates, "now", lambda: next(clock))
+    folder = shop(raw_orders=[(1, "1", "2024-01-15T10:00:00", None, None)])
+    job = Refresh(spark, folder, output, as_of=None, date_formats=["yyyy-MM-dd'T'HH:mm:ss"])
+    with monkeypatch.context() as patch, pytest.raises(StageFailed):
+        patch.setattr(refresh, "clean_export", fail)
+        job.run()
+
+    assert job.run(until="load") == ["clean", "load"]
+    assert rows_of(job.audit().groupBy("as_of").count()) == [(datetime(2024, 1, 1), 42)]
+    flagged = job.audit().where("stage = 'clean' AND row_count > 0").select("check_name")
+    assert rows_of(flagged) == [("date_format_fixed",), ("future_dated_orders_flagged",)]
+
+
+def test_stored_distinct_rows_are_validated_and_cleaned_without_another_shuffle(spark_at_scale, awkward):
+    distinct = cleaning.StoredDistinct(read_export(spark_at_scale, awkward))
+    for result in (validation.validate_export(distinct), *(cleaning.clean_table(distinct, t) for t in TABLES)):
+        assert "hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_failing_analysis_does_not_stop_its_suite(spark, awkward, output, monkeypatch):
     monkeypatch.setitem(SUITES, "cohorts", (Analysis("broken", fail, ""), *SUITES["cohorts"]))
     outcomes = queries.run_analyses(spark, awkward, suite="cohorts", output=output)
@@ -55,13 +82,18 @@ def test_analyses_that_share_their_work_save_their_own_results(spark, awkward, o
 
 
 def test_statements_end_at_semicolons_and_titles():
-    script = """-- A note; not a title
-        -- 1. Quoted
-        SELECT ';', "--", `a;b` /* ; */ -- it's; fine
-        -- 2. Two in a row
-        SELECT 1;; SELECT 2;
-        -- 3. Nothing follows
-    """
+    lines = [
+        "-- A note; not a title",
+        "-- 1. Quoted",
+        """SELECT ';', "--", `a;b` /* ; */ -- it's; fine""",
+        "-- 2. Two in a row",
+        "-- -------------",
+        "SELECT 1;; SELECT 2;",
+        "-- -------------",
+        "A note below a rule",
+        "-- 3. Nothing follows",
+    ]
+    script = "\n".join(lines)
     assert split_statements(script) == [
         ("1. Quoted", """SELECT ';', "--", `a;b` /* ; */ -- it's; fine"""),
         ("2. Two in a row", "SELECT 1"),
@@ -69,6 +101,38 @@ def test_statements_end_at_semicolons_and_titles():
     ]
 
 
+def test_an_indented_numbered_comment_stays_in_its_statement():
+    select = "SELECT * FROM orders\r\n   -- 1. only cancelled\r\nWHERE status = 'CANCELLED'"
+    assert split_statements(f"-- 7. Called off\r\n{select};") == [("7. Called off", select)]
+
+
+def test_a_statement_runs_once_and_to_its_last_row(spark, empty_shop):
+    session, calls = sql_session(spark, empty_shop), spark.sparkContext.accumulator(0)
+    session.udf.register("counted", lambda _: calls.add(1) or True, "boolean")
+    script = """SELECT id, id, NULL FROM range(0, 500, 1, 7) WHERE counted(id);
+                SELECT id FROM range(0, 500, 1, 7) ORDER BY id DESC;
+                SELECT id, 1 / (499 - id) FROM range(500)"""
+    once, ordered, late_error = run_script(session, script)
+    assert (once.row_count, calls.value, once.preview.first_rows[1]) == (500, 500, (1, 1, None))
+    assert [number for (number,) in ordered.preview.first_rows] == list(range(499, 489, -1))
+    assert "DIVIDE_BY_ZERO" in late_error.error
+
+
+def test_stored_scripts_give_what_another_database_gives(spark, small_shop):
+    scripts = dict(rows_of(run_sql(small_shop, "SELECT script_id, sql_text FROM sql_scripts")))
+    views = ", ".join(f"{name} AS (FROM dw_{name})" for name in ("customers", "products", "orders", "order_items"))
+
+    def row_count(select):
+        with suppress(duckdb.Error):
+            return run_sql(small_shop, f"WITH {views} FROM ({select.replace('julianday', 'julian')})").num_rows
+
+    assert rows_of(queries.run_sql_scripts(spark, small_shop).select("script_id", "statement_no", "row_count")) == [
+        (script_id, number, row_count(statement.sql))
+        for script_id, script in scripts.items()
+        for number, statement in enumerate(split_statements(script or ""), 1)
+    ]
+
+
 def test_a_sql_file_goes_on_after_an_error_and_leaves_no_views_behind(spark, awkward, tmp_path):
     script = tmp_path / "mine.sql"
     script.write_text(
@@ -99,11 +163,15 @@ def test_scripts_can_use_sqlite_date_functions(spark, shop):
         SELECT strftime('%Y-%m', order_date) AS month, count(*) FROM orders GROUP BY month ORDER BY month;
         SELECT strftime('%d %H:%M', min(order_date)) FROM orders GROUP BY customer_id;
         SELECT CAST(julianday(max(date(order_date))) - julianday(min(date(order_date))) AS INTEGER) FROM orders;
-        SELECT julianday('2000-01-01 12:00:00'), CAST(strftime('%m', date('2024-03-01')) AS INTEGER)"""
-    outcomes = run_script(session, script)
+        SELECT julianday('2000-01-01 12:00:00'), CAST(strftime('%m', date('2024-03-01')) AS INTEGER);
+        SELECT strftime('%s %%Y', '1970-01-02'), strftime('%j', 'now'), julianday('now') - julianday('2026-08-01');
+        SELECT strftime('%W', order_date) FROM orders"""
+    *outcomes, unknown_code = run_script(session, script)
+    assert "strftime knows only" in unknown_code.error
     assert [outcome.error or list(map(tuple, outcome.preview.first_rows)) for outcome in outcomes] == [
         [("2024-01", 1), ("2024-03", 2)],
         [("31 23:05",)],
         [(32,)],
         [(2451545.0, 3)],
+        [("86400 %Y", "221", 8.0)],
     ]

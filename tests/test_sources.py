@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from ordermill.quality.cleaning import clean_table
 from ordermill.quality.queries import validate_raw
-from ordermill.schema import TABLES
+from ordermill.schema import ORDER_ITEMS, ORDERS, TABLES, ddl
 from ordermill.session import child_session
 from ordermill.sources import files
 from ordermill.sources.csv import read_csv, write_csv
-from ordermill.sources.queries import ingest_order_csv
+from ordermill.sources.queries import export_cleaned_csv, ingest_export, ingest_order_csv
 from ordermill.sources.snapshots import Snapshots
 from ordermill.sources.tables import read_export, small_table
 from tests.awkward import NAMES, ORDER_FILE_LINES, awkward_shop
@@ -45,6 +46,41 @@ def test_an_export_in_csv_reads_as_in_parquet(spark, shop, tmp_path, line_end):
     assert_same_rows(validate_raw(spark, str(tmp_path)), validate_raw(spark, parquet))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_and_malformed_records_are_set_aside(spark, tmp_path, output, caplog, line_end):
+    good = ['1,7,"2024-01-01\n",PLACED,"a\r\nb"', "5,NULL,,,"]
+    bad = {"2,7,,PLACED,N,extra": "field_count", "3,7": "field_count", 'x4,7,,"a,b",N': "bad_id", ",7,,,": "bad_id"}
+    (tmp_path / "orders.csv").write_bytes(line_end.join([",".join(ORDERS.raw_columns), *bad, *good, ""]).encode())
+
+    orders = read_export(spark, str(tmp_path), output).orders
+    assert rows_of(orders) == [(1, "7", "2024-01-01\n", "PLACED", "a\r\nb"), (5, "NULL", None, None, None)]
+    malformed = spark.read.parquet(f"{output}/received/malformed/orders").collect()
+    assert {row.text: row.reason for row in malformed if row.file.endswith("orders.csv")} == bad
+    assert "4 malformed records" in caplog.text
+
+
+@pytest.mark.parametrize("one_line_records", [False, True])
+def test_ingesting_counts_each_outcome_and_a_rerun_doubles_nothing(spark, tmp_path, output, one_line_records):
+    lines = ["1,NULL,2,NULL,inf,", "2,1,1,1,1,0,0", "3,1,1,1", "4.0,1,1,1,1,0", "5,one,1,1,1,0", "6,1,1,1,3f,0"]
+    for table in TABLES:
+        records = [",".join(table.raw_columns), *(lines if table is ORDER_ITEMS else [])]
+        (tmp_path / f"{table.name}.csv").write_text("\n".join(records))
+    for _ in range(2):
+        counts = ingest_export(spark, str(tmp_path), output=output, one_line_records=one_line_records)
+    found = rows_of(counts.where("record_count > 0").drop("table_name"))
+    assert found == [("accepted", 1), ("bad_id", 1), ("bad_number", 2), ("field_count", 2)]
+    assert rows_of(read_export(spark, output).order_items) == [(1, None, 2, None, float("inf"), None)]
+    assert rows_of(spark.read.parquet(f"{output}/malformed/order_items").select("text")) == [(n,) for n in lines[1:]]
+
+
+def test_handed_over_tables_keep_every_value(spark, awkward, output):
+    export_cleaned_csv(spark, awkward, output=output)
+    for table in TABLES:
+        path = f"{output}/cleaned_{table.name}.csv"
+        received = read_csv(spark, path, ddl(table.loaded_columns), keep_empty_text=True)
+        assert_same_rows(received, clean_table(read_export(spark, awkward), table))
+
+
 def test_a_csv_with_swapped_columns_is_an_error(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("customer_id,order_id,order_date,status,region_code\n1,2,,,\n")
     with pytest.raises(Exception, match="header does not conform"):

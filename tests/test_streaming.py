@@ -89,6 +89,7 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_notice(spark, t
         add_file(tmp_path, FEED, [notice])
         return rows_of(UnshippedOrders(spark, str(tmp_path), output).run())
 
+    add_file(tmp_path, "order_status_feed", [])
     assert rows_of(UnshippedOrders(spark, str(tmp_path), output).run()) == []
     assert alerts_after(1, "PLACED", NOON, hours(72)) == []
     assert alerts_after(None, None, None, hours(73)) == [(1, NOON, None)]
@@ -124,6 +125,25 @@ def test_orders_can_arrive_as_csv(spark, tmp_path, output):
     ]
 
 
+def test_csv_streams_by_its_short_name_and_sets_malformed_records_aside(spark, tmp_path, output):
+    (tmp_path / "orders.csv").write_text(f'{",".join(ORDERS.raw_columns)}\n1,7,"1-5-2026\n",PLACED,N\n2,7\n2,7\n')
+    job = CleanOrders(spark, str(tmp_path), f"{output}/orders")
+    assert rows_of(job.run()) == [(1, 7, False, datetime(2026, 5, 1), False, "PLACED", "N")]
+    assert rows_of(job.malformed.read().drop("file")) == [("2,7", "field_count", 2)]
+
+    (tmp_path / "products.csv").write_text("product_id,product_name,category,subcategory,cost_price\n1,,,,\n")
+    header = "item_id,order_id,product_id,quantity,unit_price,discount_percent"
+    (tmp_path / "order_items.csv").write_text(f"{header}\n1,1,1,1,1,0\nx2,1,1,1,1,0\n")
+    job = CleanOrderItems(spark, str(tmp_path), f"{output}/lines")
+    assert rows_of(job.run().where("row_count > 0")) == [("kept", 1)]
+    assert rows_of(job.malformed.read().select("reason")) == [("bad_id",)]
+
+
+def test_catching_up_without_a_source_is_an_error(spark, tmp_path, output):
+    with pytest.raises(FileNotFoundError, match="raw_orders"):
+        CleanOrders(spark, str(tmp_path), output).run()
+
+
 def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path, output):
     job, settings = CustomerSegments(spark, str(tmp_path), output), spark.conf.getAll
     query = job.start(every="100 milliseconds")

@@ -6,16 +6,26 @@ from pathlib import Path
 import pytest
 
 from ordermill.analyses.queries import monthly_revenue
+from ordermill.plans.deliveries import Deliveries
 from ordermill.schema import TABLES
 from ordermill.sources import files
 from ordermill.sources.tables import write_parquet
-from ordermill.warehouse import loading, marts, plain_sql, queries
+from ordermill.warehouse import loading, marts, plain_sql, queries, ranges
 from ordermill.warehouse.tables import read_warehouse
 from tests.support import assert_same_rows, rows_of, run_sql
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 15) for month in (1, 2, 3))
 
 
+def stop_before_the_stamp(monkeypatch, job):
+    def fail(*_):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files, "write_text", fail)
+        job()
+
+
 def test_refused_rows_are_quarantined_with_their_constraints(spark, shop, output):
     customers = [(1, "Ana", "VIP"), (2, "Bo", "VIP"), (2, "Bob", "VIP"), (3, None, "vip")]
     folder = shop(raw_customers=[(key, name, "a@example.com", None, kind) for key, name, kind in customers])
@@ -70,16 +80,7 @@ def test_merging_twice_changes_nothing_more_and_agrees_with_the_adjusted_revenue
     ids=["all tables", "orders", "customer versions", "monthly revenue"],
 )
 def test_a_merge_that_stops_after_writing_is_applied_once(spark, awkward, output, monkeypatch, job, expected):
-    write_text = files.write_text
-
-    def fail_to_stamp_the_merge(session, path, text):
-        if "computed in full" not in text:
-            raise OSError("power cut")
-        write_text(session, path, text)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(files, "write_text", fail_to_stamp_the_merge)
-        job(spark, awkward, output=output)
+    stop_before_the_stamp(monkeypatch, lambda: job(spark, awkward, output=output))
     assert_same_rows(job(spark, awkward, output=output), run_sql(awkward, expected))
 
 
@@ -118,6 +119,62 @@ def test_monthly_revenue_follows_moved_replaced_and_newly_matched_lines_once(spa
         ]
 
 
+def test_monthly_revenue_equals_a_recomputation_after_each_of_several_exports(spark, shop, output, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 1)
+    common = {
+        "dw_orders": [(1, 1, JANUARY, None, None), (2, 1, JANUARY, None, None)],
+        "dw_order_items": [(1, 1, 1, 1.0, 100.0, 0.0), (2, 1, 1, 1.0, 1.0, 0.0), (3, 2, 1, 1.0, 10.0, 0.0)],
+        "raw_products": [(1, "Lamp", None, None, None)],
+    }
+    repriced, moved = (
+        shop(**common, raw_orders=[(order, "1", day, None, None)], raw_order_items=[(1, order, 1, "1", price, "0")])
+        for order, day, price in [(1, "15-2-2024", 200.0), (9, "15-3-2024", 300.0)]
+    )
+    expected = {
+        repriced: [("2024-01", 10), ("2024-02", 201)],
+        moved: [("2024-01", 10), ("2024-02", 1), ("2024-03", 300)],
+    }
+
+    for step, export in enumerate([repriced, moved, moved, repriced]):
+        if step == 1:
+            stop_before_the_stamp(monkeypatch, lambda: queries.incremental_monthly_revenue(spark, moved, output=output))
+        changes = queries.incremental_monthly_revenue(spark, export, output=output)
+        assert rows_of(changes.select("year_month", "revenue_after").dropna()) == expected[export]
+        assert rows_of(monthly_revenue(spark, f"{output}/monthly_revenue")) == expected[export]
+
+
+def test_a_merge_leaves_the_files_of_untouched_ranges_alone(spark, shop, output, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 10)
+    stored, regions, listings = [(n, 1, None, None, "old") for n in range(40)], dict.fromkeys(range(40), "old"), set()
+    for step, ids in enumerate([(12, 45), (25,), (), (13, 25, 2**62), (-70,)]):
+        folder = shop(dw_orders=stored, raw_orders=[(n, "1", None, None, f"step {step}") for n in ids])
+        regions |= dict.fromkeys(ids, f"step {step}")
+        merged = queries.upsert_orders(spark, folder, output=output)
+        assert rows_of(merged.select("order_id", "region_code")) == sorted(regions.items())
+        assert rows_of(merged.where("outcome <> 'kept'").select("order_id")) == [(n,) for n in ids]
+        listings.add(frozenset(Path(output).glob("orders/*/*/id_range=[03]/*.parquet")))
+    assert [len(listing) for listing in listings] == [2]
+
+
+def test_a_delivery_counts_once_after_a_stop_or_a_repeat(spark, shop, output, monkeypatch):
+    folder = shop(
+        dw_customers=[(1, "Ana", None, None, None)],
+        raw_customers=[(1, "Ana B", None, None, None), (2, None, None, None, None)],
+        raw_products=[(1, "Lamp", None, None, None)],
+        raw_orders=[(1, "1", "15-2-2024", None, None)],
+        raw_order_items=[(1, 1, 1, "2", 5.0, "0")],
+    )
+    deliveries = Deliveries(output, read_warehouse(spark, folder))
+    stop_before_the_stamp(monkeypatch, lambda: deliveries.apply_export(folder))
+    assert deliveries.apply_export(folder) == deliveries.apply_export(folder) == 1
+    assert rows_of(deliveries.digest(1).where("report IN ('revenue', 'versions')").select("label", "figure")) == [
+        ("1", 1),
+        ("2", 1),
+        ("2024-02", 10),
+    ]
+    assert spark.read.parquet(f"{output}/staging/quarantine/customers").count() == 1
+
+
 def test_one_month_of_order_facts_can_be_replaced_alone(spark, shop, output):
     orders = [(1, 1, JANUARY, None, None), (2, 1, FEBRUARY, None, None), (3, 1, None, None, None)]
     old, new = (
