@@ -10,7 +10,7 @@ from ordermill.analyses.plain_sql import (
     RFM_SCORES,
 )
 from ordermill.functions.plain_sql import AS_OF, cents, percent, ratio, rounded
-from ordermill.warehouse.plain_sql import ORDER_FACTS, over_tables
+from ordermill.warehouse.plain_sql import ORDER_FACTS, USABLE_NOTICES, over_tables
 
 _CUSTOMER_DAYS = """
     SELECT DISTINCT customer_id, order_date::DATE AS day, date_trunc('month', order_date)::DATE AS month
@@ -129,3 +129,45 @@ CANCEL_AND_RETURN_RATES = f"""
                  coalesce(sum(amount) FILTER (status = 'RETURNED'), 0) AS returned,
                  coalesce(sum(amount) FILTER (coalesce(status, '') NOT IN ('CANCELLED', 'RETURNED')), 0) AS net
           FROM ({ORDER_PURCHASES}) JOIN dw_products USING (product_id) GROUP BY category)"""
+
+_VOLUME = "CAST(coalesce(fsum((u1 - u0) * r0::DOUBLE / u0), 0) AS DECIMAL(30, 8))"
+
+REVENUE_BRIDGE = f"""
+    WITH sold AS (
+        SELECT product_id, date_trunc('month', order_date) AS month, sum(units) AS u, sum(amount) AS r
+        FROM ({ORDER_PURCHASES}) WHERE order_date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL HAVING u > 0),
+    months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)[2:]) AS month FROM sold)
+    SELECT strftime(month, '%Y-%m') AS year_month,
+           {rounded("coalesce(sum(r1), 0) - coalesce(sum(r0), 0)")} AS revenue_change,
+           {rounded(_VOLUME)} AS volume_effect,
+           {rounded(f"coalesce(sum(r1 - r0), 0) - {_VOLUME}")} AS price_effect,
+           {rounded("coalesce(sum(r1) FILTER (r0 IS NULL), 0)")} AS started_effect,
+           {rounded("coalesce(sum(-r0) FILTER (r1 IS NULL), 0)")} AS stopped_effect
+    FROM months LEFT JOIN (
+        FROM (SELECT product_id, month, u AS u1, r AS r1 FROM sold)
+        FULL JOIN (SELECT product_id, month + INTERVAL 1 MONTH AS month, u AS u0, r AS r0 FROM sold)
+        USING (product_id, month)) USING (month)
+    GROUP BY month"""
+
+FULFILMENT_FUNNEL = f"""
+    WITH reached AS (SELECT order_id, status, epoch_us(min(changed_at)) AS us FROM ({USABLE_NOTICES}) GROUP BY ALL),
+    steps(step, status, next_status) AS (
+        VALUES ('ship', 'PLACED', 'SHIPPED'), ('deliver', 'SHIPPED', 'DELIVERED'), ('return', 'DELIVERED', 'RETURNED'))
+    SELECT * EXCLUDE (durations), durations[(50 * completed + 99) // 100] AS p50_seconds,
+           durations[(90 * completed + 99) // 100] AS p90_seconds
+    FROM (SELECT region_code, step, count(*) AS started, count(*) FILTER (later.us >= earlier.us) AS completed,
+                 count(*) FILTER (later.us < earlier.us) AS out_of_order,
+                 list_sort(list((later.us - earlier.us) // 1000000) FILTER (later.us >= earlier.us)) AS durations
+          FROM steps JOIN reached AS earlier USING (status) JOIN dw_orders USING (order_id)
+          LEFT JOIN reached AS later ON later.order_id = earlier.order_id AND later.status = next_status
+          GROUP BY ALL)"""
+
+SIGNUP_CONVERSION = f"""
+    SELECT strftime(registration_date, '%Y-%m') AS signup_month, customer_type, count(*) AS accounts,
+           count(*) FILTER (orders > 0) AS converted,
+           {percent("count(*) FILTER (orders > 0)", "count(*)")} AS conversion_percent,
+           count(*) FILTER (wait < 0) AS ordered_before_signup, median(wait) FILTER (wait >= 0) AS median_wait_days
+    FROM (SELECT customer_id, registration_date, customer_type, count(order_id) AS orders,
+                 min(order_date::DATE - registration_date::DATE) AS wait
+          FROM dw_customers LEFT JOIN dw_orders USING (customer_id) GROUP BY ALL)
+    GROUP BY ALL"""

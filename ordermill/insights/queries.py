@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.insights import customers, products, revenue
+from ordermill.insights import customers, funnels, products, revenue
 from ordermill.schema import DEFAULT_AS_OF
+from ordermill.sources.tables import read_status_feed
 from ordermill.warehouse.tables import read_warehouse
 
 
@@ -67,3 +68,18 @@ def product_abc(spark: SparkSession, folder: str) -> DataFrame:
 def cancel_and_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The part of each category's revenue that was cancelled or returned."""
     return products.cancel_and_return_rates(read_warehouse(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue, explained by units, prices, and products that started or stopped selling."""
+    return revenue.revenue_bridge(read_warehouse(spark, folder))
+
+
+def fulfilment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders of each region are shipped, delivered and returned, and how long each step takes."""
+    return funnels.fulfilment_funnel(read_warehouse(spark, folder).orders, read_status_feed(spark, folder))
+
+
+def signup_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new accounts go on to order, and how soon."""
+    return funnels.signup_conversion(read_warehouse(spark, folder))

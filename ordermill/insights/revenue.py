@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import dates, money
+from ordermill.operators.calendar import fill_gaps, over_calendar
+from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import materialize
 from ordermill.operators.selection import rows_at
 from ordermill.schema import DEFAULT_AS_OF
@@ -134,6 +136,53 @@ def order_value_percentiles(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def revenue_bridge(warehouse: Warehouse) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, and products that started or stopped selling.
+
+    Volume is the change in units at the previous month's average price, for products sold in both months; the rest
+    of their change is price. Undated orders and purchases without a revenue play no part. Empty months have a row.
+    """
+    dated = warehouse.orders.where("order_date IS NOT NULL")
+    months = dated.select("order_id", dates.month_number("order_date").alias("month"))
+    sold = (
+        lookup(facts.purchases(warehouse.order_items).where("is_priced"), months, "order_id")
+        .groupBy("product_id", "month")
+        .agg(F.expr("sum(units) AS units"), money.revenue_total())
+        .where("units > 0")
+        # Spark gives a quotient six decimals. With revenue counted in units of 10^-8, that makes fourteen.
+        .withColumn("revenue", F.expr(f"CAST(revenue * 100 * {10**6} AS decimal(32,0))"))
+    )
+    before = F.lag(F.struct("month", "units", "revenue")).over(over_calendar("month", ["product_id"]))
+    in_both = "FILTER (WHERE before.month = month - 1)"
+    totals = (
+        sold.withColumn("before", before)
+        .groupBy("month")
+        .agg(
+            F.expr("sum(revenue) AS total"),
+            F.expr(f"coalesce(sum(revenue) {in_both}, 0) AS kept"),
+            F.expr(f"coalesce(sum(before.revenue) {in_both}, 0) AS kept_before"),
+            F.expr(f"coalesce(sum((units - before.units) * before.revenue / before.units) {in_both}, 0) AS volume"),
+        )
+    )
+    # Dropping the last digits of the quotients lets thirds that add up to exactly half a cent round as that.
+    effects = {
+        "revenue_change": "total - total_before",
+        "volume_effect": "round(volume, 2)",
+        "price_effect": "kept - kept_before - round(volume, 2)",
+        "started_effect": "total - kept",
+        "stopped_effect": "kept_before - total_before",
+    }
+    return (
+        fill_gaps(totals, "month")
+        .withColumn("total_before", F.lag("total").over(over_calendar("month")))
+        .where("total_before IS NOT NULL")
+        .select(
+            dates.month_label("month").alias("year_month"),
+            *(money.rounded(f"round({effect}, -6) / {10**8}").alias(name) for name, effect in effects.items()),
+        )
+    )
+
+
 def _marked(totals: DataFrame, grain: str, listed: DataFrame) -> DataFrame:
     key = f"{grain}_id"
     return totals.join(listed.select(key, F.lit(True).alias("found")), key, "left").selectExpr(

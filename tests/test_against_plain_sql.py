@@ -20,6 +20,8 @@ from tests.support import assert_same_rows, run_sql
 
 PLAIN_SQL = {
     "full_refresh": plans.REFRESHED_REPORT_DIGEST,
+    "apply_delivery": plans.FIRST_DELIVERY_DIGEST,
+    "refresh_audit": plans.REFRESH_AUDIT,
     "run_analyses": plans.ANALYSIS_ROW_COUNTS,
     "ingest_order_csv": sources.DELIVERED_ORDERS,
     "export_customers_csv": sources.HANDED_OVER_CUSTOMERS,
@@ -34,6 +36,7 @@ PLAIN_SQL = {
     "clean_order_items": quality.CLEAN_ORDER_ITEMS,
     "rejected_order_items": quality.REJECTED_ORDER_ITEMS,
     "cleaning_recheck": quality.ISSUES_BEFORE_AND_AFTER,
+    "export_drift": quality.EXPORT_DRIFT,
     "duplicate_customer_groups": quality.ACCOUNT_GROUPS,
     "seed_customer_defects": quality.CUSTOMERS_WITH_DEFECTS,
     "seed_product_defects": quality.PRODUCTS_WITH_DEFECTS,
@@ -91,6 +94,9 @@ PLAIN_SQL = {
     "category_margin": insights.CATEGORY_MARGIN,
     "product_abc": insights.PRODUCT_ABC,
     "cancel_and_return_rates": insights.CANCEL_AND_RETURN_RATES,
+    "revenue_bridge": insights.REVENUE_BRIDGE,
+    "fulfilment_funnel": insights.FULFILMENT_FUNNEL,
+    "signup_conversion": insights.SIGNUP_CONVERSION,
     "product_pairs": baskets.PRODUCT_PAIRS,
     "frequent_product_sets": baskets.FREQUENT_PRODUCT_SETS,
     "stream_clean_orders": quality.CLEAN_ORDERS,
