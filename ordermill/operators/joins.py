@@ -80,7 +80,11 @@ def narrowed(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(frame) <= limit
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 @dataclass(frozen=True)
