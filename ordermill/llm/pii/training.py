@@ -1,14 +1,20 @@
 """Fitting the tagger to a bounded sample of labelled spans."""
 
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.arrays import as_list
 from ordermill.llm.frames import whole_text
-from ordermill.llm.pii.network import Network, symbols_of, tags_of
+from ordermill.llm.pii.network import PADDING, Network, symbols_of, tags_of
 from ordermill.llm.pii.patterns import KINDS, Span
+from ordermill.llm.tasks import Columns, map_texts
 
 # Adam's decay rates, and the norm beyond which a gradient is scaled down.
 MOMENTUM, VARIANCE_DECAY = 0.9, 0.99
@@ -19,9 +25,13 @@ MAX_TRANSITION = 1.5
 
 @dataclass(frozen=True)
 class Training:
-    """At most ``max_windows`` excerpts of ``window`` characters are learned from, ``batch`` of them in each step."""
+    """At most ``max_windows`` excerpts of ``window`` characters are learned from, ``batch`` of them in each step.
+
+    One text gives excerpts for at most ``max_spans_per_text`` of its spans.
+    """
 
     max_windows: int = 16_000
+    max_spans_per_text: int = 64
     window: int = 72
     steps: int = 300
     batch: int = 64
@@ -36,11 +46,14 @@ def train_tagger(labelled: DataFrame, training: Training = Training()) -> Networ
 
     Windows are taken around the spans and, about as many, anywhere. Null spans and unknown kinds are ignored.
     """
-    windows = _sample_windows(labelled, training).collect()
-    if not windows:
+    kinds = ", ".join(f"'{kind}'" for kind in KINDS)
+    is_usable = f"span.kind IN ({kinds}) AND 0 <= span.start AND span.start < span.end"
+    rows = labelled.select(whole_text().alias("text"), F.expr(f"filter(spans, span -> {is_usable}) AS spans"))
+    windows = map_texts(rows.where("text <> ''"), partial(_windows, training), "window binary")
+    sample = windows.orderBy(F.xxhash64("window")).limit(training.max_windows).collect()
+    if not sample:
         return None
-    symbols = np.stack([symbols_of(text.ljust(training.window)) for text, _ in windows], axis=1)
-    tags = np.stack([tags_of(training.window, [Span(*span) for span in spans]) for _, spans in windows], axis=1)
+    symbols, tags = np.stack([np.frombuffer(window, np.uint8).reshape(2, -1) for (window,) in sample], axis=2)
     return fit(symbols, tags, training)
 
 
@@ -63,20 +76,19 @@ def fit(symbols: np.ndarray, tags: np.ndarray, training: Training) -> Network:
     return network
 
 
-def _sample_windows(labelled: DataFrame, training: Training) -> DataFrame:
-    size, kinds = training.window, ", ".join(f"'{kind}'" for kind in KINDS)
-    spans = F.expr(f"filter(coalesce(spans, array()), span -> span.kind IN ({kinds}) AND span.start < span.end)")
-    rows = labelled.select(whole_text().alias("text"), spans.alias("spans")).where("text <> ''")
-    rows = rows.withColumns({"draw": F.xxhash64("text"), "length": F.length("text")})
-
-    room = f"greatest({size} - span.end + span.start, 1)"
-    around = f"transform(spans, span -> greatest(span.start - pmod(xxhash64(draw, span), {room}), 0))"
-    anywhere = "transform(sequence(0, size(spans)), number -> pmod(xxhash64(draw, number), length))"
-    inside = f"filter(spans, span -> span.start < first + {size} AND span.end > first)"
-    shifted = f"transform({inside}, span -> struct(span.kind, greatest(span.start - first, 0), span.end - first))"
-    window = f"struct(substring(text, int(first) + 1, {size}) AS text, {shifted} AS spans)"
-    # A window that cuts a span may lack what shows its kind.
-    is_cut = f"span.end - span.start < {size} AND (span.start < first OR span.end > first + {size})"
-    firsts = f"filter(concat({around}, {anywhere}), first -> NOT exists({inside}, span -> {is_cut}))"
-    windows = rows.selectExpr(f"inline(transform({firsts}, first -> {window}))")
-    return windows.orderBy(F.xxhash64("text", "spans")).limit(training.max_windows)
+def _windows(training: Training, labelled: pa.RecordBatch) -> Iterator[Columns]:
+    """Excerpts as their symbols followed by their tags."""
+    size, windows = training.window, []
+    for text, listed in zip(as_list(labelled["text"]), labelled["spans"].to_pylist(), strict=True):
+        spans = [Span(*map(span.get, Span._fields)) for span in listed or [] if span["start"] < len(text)]
+        symbols = np.pad(symbols_of(text), size, constant_values=PADDING)
+        tags = np.pad(tags_of(len(text), spans), size)
+
+        random = np.random.default_rng([training.seed, zlib.crc32(symbols)])
+        chosen = [spans[number] for number in random.permutation(len(spans))[: training.max_spans_per_text]]
+        around = [size + start - random.integers(max(size - end + start, 1)) for _, start, end in chosen]
+        for first in [*around, *random.integers(size, size + len(text), len(chosen) + 1)]:
+            # A window that cuts a span may lack what shows its kind.
+            if not any(tag and tag % 2 == 0 for tag in tags[[first, first + size]]):
+                windows.append(symbols[first : first + size].tobytes() + tags[first : first + size].tobytes())
+    yield {"window": windows}
