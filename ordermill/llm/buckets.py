@@ -104,11 +104,15 @@ class Buckets:
         return [fan_out**power for power in reversed(range(shuffles))]
 
     def _shuffle(self, blocks: DataFrame, width: int) -> DataFrame:
-        """Give every task an equal range of buckets. A block that spans several goes to the task of any of them."""
+        """Give every task an equal range of buckets.
+
+        A block that spans several goes to the task of one of them. The sender decides which, so a retry does the same.
+        """
         tasks = min(self.count, max(shuffle_partitions(blocks.sparkSession), self.count // BUCKETS_PER_TASK))
-        spanned = f"pmod(xxhash64(block), least({width}, {self.count} - bucket))" if width > 1 else "0"
+        spanned = f"pmod(hash(sender, bucket), least({width}, {self.count} - bucket))" if width > 1 else "0"
         task = F.expr(f"int((bucket + {spanned}) * {tasks} div {self.count})")
-        return blocks.repartitionById(tasks, task).sortWithinPartitions("bucket")
+        sent = blocks.withColumn("sender", F.spark_partition_id()).repartitionById(tasks, task)
+        return sent.drop("sender").sortWithinPartitions("bucket")
 
     def _deal_again(self, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, group in _by_bucket(batches):

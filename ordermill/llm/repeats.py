@@ -84,7 +84,9 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
     release(census)
 
     buckets = Buckets(load.buckets, RUN, partial(windows.first_digits, load.hot_keys))
-    blocks = map_texts(texts, lambda rows: map(buckets.deal, windows.to_sort(load.hot_keys, rows)), BLOCKS)
+    # What a task settles by itself depends on the order of its rows, which a retried task must therefore repeat.
+    ordered = texts.sortWithinPartitions("doc_id")
+    blocks = map_texts(ordered, lambda rows: map(buckets.deal, windows.to_sort(load.hot_keys, rows)), BLOCKS)
     return buckets.apply(
         blocks, lambda _, runs: [windows.repeated(load.hot_keys, runs)], "doc_id long, start long, end long"
     )
