@@ -1,20 +1,21 @@
 """Groups of near-duplicate documents, by an exact Jaccard join of their word shingles.
 
 Sets that share a prefix signature (see :mod:`ordermill.llm.prefixes`) are candidates, and their overlap is then
-counted. Large groups never become all their pairs: equal sets stand in for each other, each signature's sets are
-first compared with one leader, and after that only sets in different groups still have to be compared.
+counted. A large group does not become all its pairs: equal sets stand in for each other, and each signature's sets
+are first compared with one leader. After that only sets in different groups still have to be compared. That happens
+for a growing share of them at a time, and the groups are joined in between.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import bounds_of, portions
+from ordermill.llm.arrays import bounds_of, mix, portions
 from ordermill.llm.frames import store, store_observing
 from ordermill.llm.prefixes import PrefixScheme
 from ordermill.llm.shingles import shingle_sets
@@ -25,10 +26,12 @@ from ordermill.operators.materialize import release
 
 TOKENS_AT_ONCE = 200_000
 
-# Leaders are tried for as long as more pairs than this per entry are open, and each try leaves at most this share.
-FEW_PAIRS_PER_ENTRY = 16
-GOOD_PROGRESS = 0.75
+# About so many pairs per entry of the index are tried after the leaders, and so many times more in each further pass.
+EFFORT = 8
 
+# A sketch has a bit for every hash of a token, which tells whether an odd number of the set's tokens have that hash.
+_SKETCH = [f"sketch_{word}" for word in range(4)]
+_ENTRY = ["doc_id", "size", "max_partner", "unshared", *_SKETCH]
 _MAY_LINK = "component <> other.component AND size <= other.max_partner AND other.size <= max_partner"
 
 
@@ -69,25 +72,33 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
 
 def _link(sets: DataFrame, links: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The components (``node``, ``root``) of some known links together with all those between distinct sets."""
-    schema = "signature long, doc_id long, size long, max_partner long, oddity float"
+    schema = f"signature long, oddity float, {', '.join(f'{name} long' for name in _ENTRY)}"
     index = store(map_batches(sets, partial(_index, scheme), schema).withColumn("component", F.col("doc_id")))
-    entries, count, open_pairs = _open_entries(index)
+    entries, _ = _open_entries(index)
+    candidates, is_tried = entries.withColumnRenamed("leader", "other"), F.expr("doc_id = leader.doc_id")
 
-    before, roots = math.inf, None
-    while count:
-        is_last = roots is not None and not FEW_PAIRS_PER_ENTRY * count < open_pairs <= GOOD_PROGRESS * before
-        candidates = _across_groups(entries) if is_last else entries.withColumnRenamed("leader", "other")
+    roots, share = None, 0.0
+    for attempt in count(1):
         found, links_found = _verify(candidates.where(_MAY_LINK), sets, scheme.percent)
         if links_found or roots is None:
             links = roots = connected_components(links.union(found))
-        if is_last:
-            release(entries, found)
+        release(found)
+        if share >= 1:
             break
-        followers = entries.where("doc_id <> leader.doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
-        index = store(followers.withColumn("component", F.coalesce("root", "doc_id")).select(index.columns))
-        release(entries, found)
-        before, (entries, count, open_pairs) = open_pairs, _open_entries(index)
-    return connected_components(links) if roots is None else roots
+
+        # The lowest component leads from now on, as it is most likely the largest.
+        untried = entries.where(~is_tried).join(roots, F.col("doc_id") == F.col("node"), "left")
+        regrouped = untried.withColumns({"component": F.coalesce("root", "doc_id"), "oddity": F.lit(0)})
+        index = store(regrouped.select(index.columns))
+        release(entries)
+        entries, pairs_per_entry = _open_entries(index)
+        if not pairs_per_entry:
+            break
+        share = EFFORT**attempt / pairs_per_entry
+        is_tried = F.lit(share >= 1) | (F.xxhash64("doc_id", F.lit(attempt)) / 2.0**64 + 0.5 < share)
+        candidates = _across_groups(entries, is_tried, scheme.percent)
+    release(entries)
+    return roots
 
 
 def _index(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -97,23 +108,33 @@ def _index(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[
             ids, sizes, token_lists = (column.to_numpy(zero_copy_only=False) for column in batch[portion].columns)
             signatures, max_partners = zip(*map(scheme.signatures, token_lists, sizes.tolist()), strict=True)
             frequent = [np.count_nonzero(scheme.arities(tokens) > 1) for tokens in token_lists]
+            per_set = {
+                "doc_id": ids,
+                "size": sizes,
+                "unshared": sizes - list(map(len, token_lists)),
+                "oddity": (1 - frequent / sizes).astype(np.float32),
+                **dict(zip(_SKETCH, np.stack(list(map(_sketch, token_lists)), axis=1), strict=True)),
+            }
             counts = list(map(len, signatures))
             yield {
                 "signature": np.concatenate(signatures),
-                "doc_id": np.repeat(ids, counts),
-                "size": np.repeat(sizes, counts),
                 "max_partner": np.concatenate(max_partners),
-                "oddity": np.repeat((1 - frequent / sizes).astype(np.float32), counts),
+                **{name: np.repeat(values, counts) for name, values in per_set.items()},
             }
 
 
-def _open_entries(index: DataFrame) -> tuple[DataFrame, int, int]:
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    bits = 64 * len(_SKETCH)
+    return np.packbits(np.bincount(mix(tokens).view(np.int64) % bits, minlength=bits) % 2).view(np.int64)
+
+
+def _open_entries(index: DataFrame) -> tuple[DataFrame, float]:
     """Replace a stored index by the entries that may still link two groups, each with its signature's ``leader``.
 
-    Also gives their number, and a bound on the pairs between different groups among them.
+    Also gives a bound on the pairs between different groups among them, per entry.
     """
     summaries = index.groupBy("signature").agg(
-        F.min(F.struct("oddity", "doc_id", "size", "max_partner", "component")).alias("leader"),
+        F.min(F.struct("oddity", "component", "doc_id", "size", "max_partner")).alias("leader"),
         F.min("size").alias("smallest"),
         F.max("max_partner").alias("largest"),
         F.count("*").alias("entries"),
@@ -127,15 +148,26 @@ def _open_entries(index: DataFrame) -> tuple[DataFrame, int, int]:
         pairs=F.expr("sum(if(component <> leader.component, double(entries), 0))"),
     )
     release(index, mixed)
-    return entries, totals["count"], totals["pairs"]
+    return entries, totals["pairs"] / max(totals["count"], 1)
 
 
-def _across_groups(entries: DataFrame) -> DataFrame:
-    """Pair the entries of each signature with those outside its leader's group, which is never paired with itself."""
-    strays = entries.where("component <> leader.component").select(
-        "signature", F.struct("doc_id", "size", "max_partner", "component").alias("other")
-    )
-    return lookup(entries, strays, "signature").where("component = leader.component OR component < other.component")
+def _across_groups(entries: DataFrame, is_tried: Column, percent: int) -> DataFrame:
+    """Pair the tried entries with those of their signature in other groups, unless their sketches rule a link out.
+
+    One side of a pair is always outside the leader's group, so that group is never joined with itself.
+    """
+
+    def paired(one: Column, other: Column) -> DataFrame:
+        others = entries.where(other).select("signature", F.struct("component", *_ENTRY).alias("other"))
+        return lookup(entries.where(one), others, "signature")
+
+    is_stray = F.expr("component <> leader.component")
+    once = ~(is_stray & is_tried) | F.expr("component < other.component")
+    pairs = paired(F.lit(True), is_stray & is_tried).where(once)
+    pairs = pairs.union(paired(~is_stray & is_tried, is_stray & ~is_tried))
+    # Each bit in which sketches differ stands for a token that only one of the sets has.
+    apart = " + ".join(["unshared + other.unshared", *(f"bit_count({word} ^ other.{word})" for word in _SKETCH)])
+    return pairs.where(f"{100 + percent} * ({apart}) <= {100 - percent} * (size + other.size)")
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, int]:

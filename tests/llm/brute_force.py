@@ -51,7 +51,7 @@ def near_duplicate_groups(texts: Texts, size: int = 5, percent: int = 80) -> dic
     sets = {doc_id: set(map(hash, shingles(text, size))) for doc_id, text in texts.items()}
     groups = {doc_id: {doc_id} for doc_id in texts}
     for first, second in combinations(sets, 2):
-        common = len(sets[first] & sets[second])
+        common = len(sets[first] & sets[second]) if groups[first] is not groups[second] else 0
         if common and 100 * common >= percent * (len(sets[first]) + len(sets[second]) - common):
             joined = groups[first] | groups[second]
             groups.update(dict.fromkeys(joined, joined))

@@ -59,22 +59,37 @@ def test_families_of_edited_copies_agree_with_brute_force(spark, words, percent,
     assert found == brute_force.near_duplicate_groups(corpus, words, percent)
 
 
-def test_large_groups_and_shared_passages_do_not_become_all_their_pairs(spark_at_scale, monkeypatch):
-    random, compared, verify = Random(1), [], jaccard._verify
-    original, passage = prose(random, 150), prose(random, 60)
-    kinds = (lambda: original, lambda: edited(random, original, 2), lambda: f"{passage} {prose(random, 30)}")
-    texts = {n: kinds[n % 3]() for n in range(3000)}
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs that each pass verifies."""
+    counts, verify = [], jaccard._verify
 
     def counting(candidates, *others):
-        compared.append(candidates.select("doc_id", "other.doc_id").distinct().count())
+        counts.append(candidates.select("doc_id", "other.doc_id").distinct().count())
         return verify(candidates, *others)
 
     monkeypatch.setattr(jaccard, "_verify", counting)
+    return counts
+
+
+def test_large_groups_and_shared_passages_do_not_become_all_their_pairs(spark_at_scale, compared):
+    random = Random(1)
+    original, passage = prose(random, 150), prose(random, 60)
+    kinds = (lambda: original, lambda: edited(random, original, 2), lambda: f"{passage} {prose(random, 30)}")
+    texts = {n: kinds[n % 3]() for n in range(3000)}
     found = by_id(near_duplicate_groups(documents_of(spark_at_scale, texts)))
     assert {n: component for n, (_, component) in found.items()} == {n: n if n % 3 == 2 else 0 for n in texts}
     assert sum(compared) < len(texts)
 
 
+def test_a_large_group_without_its_original_is_joined_up_in_several_passes(spark_at_scale, compared):
+    random = Random(2)
+    original = prose(random, 150)
+    texts = {n: edited(random, original, 3) for n in range(1200)}
+    assert by_id(near_duplicate_groups(documents_of(spark_at_scale, texts))) == brute_force.near_duplicate_groups(texts)
+    assert len(compared) > 2 and sum(compared) < 20 * len(texts)
+
+
 def test_very_long_texts_are_compared_whole(spark):
     start = numbered_words(0, 300_000)
     texts = {1: start, 2: numbered_words(0, 370_000), 3: f"{start} {numbered_words(500_000, 580_000)}"}
