@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import bytes_of, enumerate_lists, list_array, merge_spans, run_bounds
 from ordermill.llm.frames import store, store_observing, texts_of, whole_text
 from ordermill.llm.tasks import Columns, map_batches, map_texts
+from ordermill.operators.materialize import release
 
 # An automaton takes about 40 bytes of memory for each byte of its windows.
 MAX_AUTOMATON_BYTES = 4_000_000
@@ -63,6 +64,7 @@ def find_contamination(
         shared = spark.sparkContext.broadcast(tuple(map(tuple, share.collect())))
         scans.append(store(map_texts(texts, partial(_scan, shared), f"text_hash long, {_FINDINGS}")))
         shared.destroy()
+    release(windows)
 
     together = reduce(DataFrame.union, scans).groupBy("doc_id", "text_hash", "n_words").agg(
         F.flatten(F.collect_set("passages")).alias("passages"),

@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import estimated_bytes
 from ordermill.operators.materialize import materialize, materialize_observing
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SMALL_FILE_BYTES = 256 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,8 +23,8 @@ def whole_text(text: Column | str = "text") -> Column:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal out a table that lies in a single file, of which one task might otherwise read everything."""
-    if len(frame.inputFiles()) != 1:
+    """Deal out a table that lies in one small file, of which one task might otherwise read everything."""
+    if estimated_bytes(frame) > SMALL_FILE_BYTES or len(frame.inputFiles()) != 1:
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 

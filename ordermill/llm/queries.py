@@ -1,6 +1,7 @@
 """The corpus operators as jobs on a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
-Each job gives a row for every document or page, with digests in place of texts and long lists.
+Each job gives a row for every document or page, with digests in place of texts and long lists. Models are
+checked on a fold of the ids that they do not learn from; a row without an id is in no fold, and is only predicted.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
