@@ -1,6 +1,7 @@
 """Running array code on texts inside Spark tasks, a few megabytes at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -37,8 +38,9 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
     folder = fresh_folder(spark, "code")
     files.make_temporary(spark, folder)
-    files.write_bytes(spark, f"{folder}/ordermill-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder}/ordermill-tasks.zip")
+    path = f"{folder}/ordermill-{uuid.uuid4().hex}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 
 
