@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from ordermill.analyses import aggregations, cohorts, segmentation
 from ordermill.analyses.catalog import Analysis
+from ordermill.operators import windows
+from ordermill.operators.materialize import materialize
+from ordermill.operators.slicing import descending
 from ordermill.warehouse.tables import Warehouse
 
 
@@ -25,20 +28,29 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Report(Analysis):
-    """``label`` is SQL for what a line is about, and ``figure`` names its main number."""
+    """``label`` is SQL for what a line is about, and ``figure`` names its main number.
+
+    A report is a top list, or has a line per month or segment. One whose length nothing bounds repeats its order as
+    ``sort_terms``, by which its lines are numbered without one task holding them all.
+    """
 
     fields: tuple[Field, ...]
     label: str
     figure: str
+    sort_terms: tuple[str, ...] = ()
 
     @property
     def headers(self) -> list[str]:
         return [field.header for field in self.fields]
 
     def lines(self, warehouse: Warehouse) -> DataFrame:
-        """The report with a ``line_no``. It is a top list, or has a line per month, segment or category."""
-        line_no = F.row_number().over(Window.orderBy(*self.sort_columns())).cast("bigint")
-        return self.build(warehouse).select(line_no.alias("line_no"), *(field.name for field in self.fields))
+        """The report with a ``line_no``."""
+        rows = self.build(warehouse)
+        if self.sort_terms:
+            numbered = windows.with_window(materialize(rows), [], self.sort_terms, line_no=windows.row_number())
+        else:
+            numbered = rows.withColumn("line_no", F.row_number().over(Window.orderBy(*self.sort_columns())))
+        return numbered.select(F.col("line_no").cast("bigint"), *(field.name for field in self.fields))
 
 
 REPORTS = (
@@ -129,6 +141,7 @@ REPORTS = (
         fields=(Field("category", "string", "Category"), Field("total_revenue", "double", "Revenue")),
         label="category",
         figure="total_revenue",
+        sort_terms=(*descending("total_revenue"), "category"),
     ),
 )
 
