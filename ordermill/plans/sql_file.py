@@ -5,7 +5,7 @@ semicolon or at the next title, which is a comment such as ``-- 3. Revenue by re
 Text between a dashed rule and the next title is a note, unless it has a title or a semicolon.
 
 Spark is stricter than SQLite. It refuses a column that is neither grouped nor aggregated, even from a table of one
-row: write ``max(column)``. Its ``/`` never divides integers evenly: write ``div``.
+row: write ``max(column)``. Its ``/`` keeps the fraction of two integers: write ``div``.
 """
 
 import re

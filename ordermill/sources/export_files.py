@@ -25,13 +25,17 @@ def read_records(
 
     ``MALFORMED`` is null for a good record. It holds the ``MALFORMED_COLUMNS`` of one with too few or too many fields,
     with an id that is no integer, or with something else than a number or a blank in another numeric column.
-    Texts stay as written, except for ``null_texts``.
+    Where the parser does not keep such a record's text, it is put together from the fields. In good records, texts
+    stay as written, except for ``null_texts``.
     """
     fields = reader.schema(ddl(dict.fromkeys([*table.raw_columns, _UNPARSED], "string")))
     fields = fields.options(mode="PERMISSIVE", columnNameOfCorruptRecord=_UNPARSED).format("csv").load(path)
 
     values = {name: _value(F.col(name), kind, null_texts) for name, kind in table.raw_columns.items()}
-    reason = F.when(F.isnotnull(_UNPARSED), FIELD_COUNT).when(values[table.key].isNull(), BAD_ID)
+    # A quote that is left open in the last field takes in the records after it, and the parser counts one field.
+    *others, last = table.raw_columns
+    holds_records = F.col(last).rlike(rf"\n[0-9]++(?:,[^,\n]*+){{{len(others)}}}")
+    reason = F.when(F.isnotnull(_UNPARSED) | holds_records, FIELD_COUNT).when(values[table.key].isNull(), BAD_ID)
     for name, kind in table.raw_columns.items():
         if kind != "string" and name != table.key:
             reason = reason.when(values[name].isNull() & ~text.is_blank(name), BAD_NUMBER)

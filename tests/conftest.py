@@ -1,4 +1,3 @@
-import os
 from collections.abc import Callable, Iterator
 from itertools import count
 from pathlib import Path
@@ -8,13 +7,7 @@ from pyspark.sql import SparkSession
 
 from ordermill.session import build_session, child_session
 from tests.awkward import awkward_shop
-from tests.support import write_shop
-
-
-def sample_folder(name: str) -> str:
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"], name))
+from tests.support import sample_folder, write_shop
 
 
 @pytest.fixture(scope="session")

@@ -13,8 +13,7 @@ from ordermill.functions.plain_sql import rounded
 from ordermill.jobs import jobs_of
 from ordermill.models import queries, recommendations
 from tests.awkward import awkward_shop
-from tests.conftest import sample_folder
-from tests.support import assert_same_rows, rows_of, run_sql, write_shop
+from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, write_shop
 
 CUTOFF, FORECAST_START = datetime(2026, 2, 10), datetime(2026, 7, 12)
 BEFORE = f"order_date < '{CUTOFF}'"

@@ -59,6 +59,12 @@ def test_quoted_line_breaks_survive_and_malformed_records_are_set_aside(spark, t
     assert "4 malformed records" in caplog.text
 
 
+def test_a_quote_that_is_never_closed_does_not_swallow_records_silently(spark, tmp_path, output):
+    (tmp_path / "orders.csv").write_text(f'\ufeff{",".join(ORDERS.raw_columns)}\n1,,,,N\n2,,,,"N\n3,,,,N\n', "utf-8")
+    assert rows_of(read_export(spark, str(tmp_path), output).orders.select("order_id")) == [(1,)]
+    assert spark.read.parquet(f"{output}/received/malformed/orders").first().text.startswith('2,,,,"N\n3,,,,N')
+
+
 @pytest.mark.parametrize("one_line_records", [False, True])
 def test_ingesting_counts_each_outcome_and_a_rerun_doubles_nothing(spark, tmp_path, output, one_line_records):
     lines = ["1,NULL,2,NULL,inf,", "2,1,1,1,1,0,0", "3,1,1,1", "4.0,1,1,1,1,0", "5,one,1,1,1,0", "6,1,1,1,3f,0"]
