@@ -38,7 +38,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_where_silent(spark, TUNING)
+    set_where_silent(spark, _for_this_machine(spark) | TUNING)
     return spark
 
 
@@ -56,7 +56,7 @@ def child_session(spark: SparkSession, settings: Mapping[str, str] | None = None
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings on which the session is silent, for the length of a block."""
     with _settings_lock:
-        applied = _set_where_silent(spark, defaults)
+        applied = set_where_silent(spark, {**_for_this_machine(spark), **defaults})
         try:
             yield
         finally:
@@ -101,15 +101,18 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     return in_parallel(spark, lambda job: job(), jobs)
 
 
-def _set_where_silent(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Return the names that were set. A single machine also gets one shuffle partition per core, rather than 200."""
-    if _is_local(spark):
-        defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism), **defaults}
+def set_where_silent(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings on which the session is silent, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
     return unset
 
 
+def _for_this_machine(spark: SparkSession) -> dict[str, str]:
+    """A single machine gets one shuffle partition per core, rather than 200."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
