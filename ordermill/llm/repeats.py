@@ -9,7 +9,6 @@ the groups that are left at full depth are exactly the repeated windows. Hashes
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +51,8 @@ RUN = pa.schema(
         "settled": pa.int32(),
     }
 )
+# In place of ``anchor_at``: the run is a single window whose anchor is too hot to sort by.
+NO_ANCHOR = 255
 
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -83,13 +84,11 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
     load = Load.of(census, totals["runs"], RUNS_PER_BUCKET)
     release(census)
 
-    buckets = Buckets(load.buckets, RUN, partial(windows.first_digits, load.hot_keys))
+    buckets = Buckets(load.buckets, RUN, windows.first_digits)
     # What a task settles by itself depends on the order of its rows, which a retried task must therefore repeat.
     ordered = texts.sortWithinPartitions("doc_id")
     blocks = map_texts(ordered, lambda rows: map(buckets.deal, windows.to_sort(load.hot_keys, rows)), BLOCKS)
-    return buckets.apply(
-        blocks, lambda _, runs: [windows.repeated(load.hot_keys, runs)], "doc_id long, start long, end long"
-    )
+    return buckets.apply(blocks, lambda _, runs: [windows.repeated(runs)], "doc_id long, start long, end long")
 
 
 @dataclass(frozen=True)
@@ -115,26 +114,25 @@ class _Windows:
             is_hot = find(hot, self._anchors(run_data, run_starts[:-1] + runs["anchor_at"].to_numpy())) >= 0
             parents, offsets = enumerate_lists(np.where(is_hot, np.diff(run_starts) - self.width + 1, 0))
             texts = excerpts(run_data, run_starts[parents] + offsets, np.full(len(parents), self.width))
-            singles, more = _first_copies(_runs(runs["doc_id"].take(parents), _shifted(runs, parents, offsets), texts))
+            places = _shifted(runs, parents, offsets)
+            singles, more = _first_copies(_runs(runs["doc_id"].take(parents), places, texts, NO_ANCHOR))
 
             yield pa.concat_batches([runs.filter(~is_hot), singles, _settled(_merged(copies, more))])
 
-    def first_digits(self, hot: np.ndarray, runs: pa.RecordBatch) -> np.ndarray:
-        """A hash of each run's anchor, or of its single window if the anchor is hot. Settled spans go anywhere."""
+    def first_digits(self, runs: pa.RecordBatch) -> np.ndarray:
+        """A hash of each run's anchor, or of its whole window if it has none. Settled spans go by their document."""
         data, bounds = bytes_of(runs["text"])
-        is_open = runs["settled"].to_numpy() == 0
-        starts = bounds[:-1][is_open]
-        anchors = self._anchors(data, starts + runs["anchor_at"].to_numpy()[is_open])
-        is_hot = find(hot, anchors) >= 0
-        whole, hot_starts = anchors[is_hot], starts[is_hot]
+        digits, anchors_at = runs["doc_id"].to_numpy().astype(np.uint64), runs["anchor_at"].to_numpy()
+        anchored = np.flatnonzero((anchors_at != NO_ANCHOR) & (runs["settled"].to_numpy() == 0))
+        digits[anchored] = self._anchors(data, bounds[anchored] + anchors_at[anchored])
+
+        singles = np.flatnonzero(anchors_at == NO_ANCHOR)
+        digits[singles] = 0
         for depth in range(0, self.width, WORD):
-            whole = mix(whole) + _words(data)[hot_starts + min(depth, self.width - WORD)]
-        anchors[is_hot] = whole
-        digits = runs["doc_id"].to_numpy().astype(np.uint64)
-        digits[is_open] = anchors
+            digits[singles] = mix(digits[singles]) + _words(data)[bounds[singles] + min(depth, self.width - WORD)]
         return mix(digits)
 
-    def repeated(self, hot: np.ndarray, bucket: pa.RecordBatch) -> Columns:
+    def repeated(self, bucket: pa.RecordBatch) -> Columns:
         """The repeated spans among all the runs of a bucket."""
         settled = bucket["settled"].to_numpy()
         runs, copies = _first_copies(bucket.filter(settled == 0))
@@ -142,7 +140,7 @@ class _Windows:
 
         data, bounds = bytes_of(runs["text"])
         ids = runs["doc_id"].to_numpy()
-        shared, groups = _radix_pass(self.first_digits(hot, runs), ids)
+        shared, groups = _radix_pass(self.first_digits(runs), ids)
         counts = np.diff(bounds)[shared] - self.width + 1
         group_bounds = run_bounds(groups)
         for portion in portions(bounds_of(counts)[group_bounds], WINDOWS_AT_ONCE):
@@ -180,7 +178,7 @@ class _Windows:
 
     def _scan(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each window, whether its anchor differs from that of the one before, and where in it the anchor is."""
-        choices = min(self.width - self._gap - WORD + 1, 256)
+        choices = min(self.width - self._gap - WORD + 1, NO_ANCHOR)
         places = np.arange(WINDOWS_AT_ONCE + self.width, dtype=np.uint64) & np.uint64(255)
         changes, anchors_at = [], []
         for first in range(0, len(data) - self.width + 1, WINDOWS_AT_ONCE):

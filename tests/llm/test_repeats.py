@@ -1,5 +1,7 @@
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ordermill.llm import repeats
@@ -39,6 +41,19 @@ def test_a_passage_and_a_text_that_a_third_of_the_documents_have(spark_at_scale,
     assert_agrees(spark_at_scale, {n: kinds[n % 3]() for n in range(2400)})
 
 
+def test_the_windows_at_the_edges_of_a_hot_passage_are_spread_evenly():
+    random, windows = Random(1), repeats._Windows(50)
+    passage = prose(random, 14)
+    texts = [f"{random.randbytes(20).hex()}{passage}{random.randbytes(20).hex()}" for _ in range(3000)]
+    documents = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    (census,) = windows.census(documents)
+    hot = census["keys"][0][census["loads"][0] > 20].view(np.uint64)
+
+    for known, largest in ((hot[:0], range(2000, 3001)), (hot, range(21))):
+        (runs,) = windows.to_sort(known, documents)
+        assert np.unique(windows.first_digits(runs), return_counts=True)[1].max() in largest
+
+
 def test_very_long_texts(spark):
     random = Random(2)
     long = random.randbytes(1_200_000).hex()
