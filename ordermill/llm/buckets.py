@@ -7,7 +7,7 @@ stay large, the records are dealt in several shuffles, by one digit of the bucke
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import as_list, binary_array, bounds_of, bytes_of, list_array, run_bounds
-from ordermill.llm.tasks import Columns, map_batches
+from ordermill.llm.frames import store
+from ordermill.llm.tasks import Columns, map_batches, map_texts
+from ordermill.operators.counting import union_all
 from ordermill.session import shuffle_partitions
 
 BLOCKS = "bucket long, block array<binary>"
@@ -34,6 +36,8 @@ REDEAL_BYTES = 4 << 20
 HOT_SHARE = 0.125
 MAX_HOT_KEYS = 500_000
 
+BucketFunction = Callable[[int, pa.RecordBatch], Iterable[Columns]]
+
 
 @dataclass(frozen=True)
 class Load:
@@ -72,21 +76,44 @@ class Buckets:
     count: int
     layout: pa.Schema
     key: Callable[[pa.RecordBatch], np.ndarray]
-    max_fan_out: int = MAX_FAN_OUT
+    max_fan_out: int = field(default_factory=lambda: MAX_FAN_OUT)
+
+    def deal(self, records: pa.RecordBatch, width: int | None = None, wave: int | None = None) -> Columns:
+        """Records as rows of ``BLOCKS``. A block holds those of ``width`` successive buckets, and names the first.
 
-    def deal(self, records: pa.RecordBatch, width: int | None = None) -> Columns:
-        """Records as rows of ``BLOCKS``. A block holds those of ``width`` successive buckets, and names the first."""
+        Given a ``wave``, the blocks of all other waves are left out.
+        """
         width = width or self._widths[0]
         buckets = (self.key(records) >> np.uint64(32)) * np.uint64(self.count) >> np.uint64(32)
         digits = (buckets // np.uint64(width)).astype(np.min_scalar_type(self.count // width))
         order = np.argsort(digits, kind="stable")
+        if wave is not None:
+            order = order[digits[order] % len(self._widths) == wave]
         bounds = run_bounds(digits[order])
         firsts = digits[order[bounds[:-1]]].astype(np.int64) * width
         return {"bucket": firsts, "block": _compress(records.take(order), bounds)}
 
-    def apply(
-        self, blocks: DataFrame, compute: Callable[[int, pa.RecordBatch], Iterable[Columns]], schema: str
+    def apply_to_texts(
+        self,
+        texts: DataFrame,
+        records_of: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+        compute: BucketFunction,
+        schema: str,
     ) -> DataFrame:
+        """:meth:`apply` for the records that a function makes of texts.
+
+        If they take several shuffles, the buckets are worked off in as many waves. Each scans the texts anew and
+        frees its shuffles for the next, so that the disks never hold more than one shuffle of all records.
+        """
+
+        def run(wave: int) -> DataFrame:
+            blocks = map_texts(texts, lambda rows: map(partial(self.deal, wave=wave), records_of(rows)), BLOCKS)
+            return self.apply(blocks, compute, schema)
+
+        *earlier, last = map(run, range(len(self._widths)))
+        return union_all([*map(store, earlier), last])
+
+    def apply(self, blocks: DataFrame, compute: BucketFunction, schema: str) -> DataFrame:
         """Call a function with the number and all records of each bucket that has any."""
         for width, narrower in pairwise(self._widths):
             blocks = map_batches(self._shuffle(blocks, width), partial(self._deal_again, narrower), BLOCKS)

@@ -30,7 +30,7 @@ from ordermill.llm.arrays import (
     portions,
     run_bounds,
 )
-from ordermill.llm.buckets import BLOCKS, CENSUS, Buckets, Load, census_row
+from ordermill.llm.buckets import CENSUS, Buckets, Load, census_row
 from ordermill.llm.frames import store, store_observing, texts_of
 from ordermill.llm.tasks import PORTION_BYTES, Columns, map_texts
 from ordermill.operators.materialize import release
@@ -86,9 +86,12 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
 
     buckets = Buckets(load.buckets, RUN, windows.first_digits)
     # What a task settles by itself depends on the order of its rows, which a retried task must therefore repeat.
-    ordered = texts.sortWithinPartitions("doc_id")
-    blocks = map_texts(ordered, lambda rows: map(buckets.deal, windows.to_sort(load.hot_keys, rows)), BLOCKS)
-    return buckets.apply(blocks, lambda _, runs: [windows.repeated(runs)], "doc_id long, start long, end long")
+    return buckets.apply_to_texts(
+        texts.sortWithinPartitions("doc_id"),
+        lambda rows: windows.to_sort(load.hot_keys, rows),
+        lambda _, runs: [windows.repeated(runs)],
+        "doc_id long, start long, end long",
+    )
 
 
 @dataclass(frozen=True)

@@ -51,10 +51,12 @@ def shingle_sets(documents: DataFrame, words: int, min_shared_percent: int) -> t
 
     by_shingle = Buckets(load.buckets, POSTING, partial(_salted_shingles, load.hot_keys))
     by_document = Buckets(load.buckets, POSTING, lambda postings: mix(postings["doc_id"].to_numpy()))
-    postings = map_texts(
-        texts.where("doc_id IS NOT NULL"), lambda rows: [by_shingle.deal(_postings(words, rows))], BLOCKS
+    shared = by_shingle.apply_to_texts(
+        texts.where("doc_id IS NOT NULL"),
+        lambda rows: [_postings(words, rows)],
+        lambda bucket, postings: [by_document.deal(_shared_tokens(load, bucket, postings))],
+        BLOCKS,
     )
-    shared = by_shingle.apply(postings, lambda *bucket: [by_document.deal(_shared_tokens(load, *bucket))], BLOCKS)
     schema = "doc_id long, size long, tokens array<long>, digest binary"
     sets = by_document.apply(shared, lambda _, postings: [_sets(min_shared_percent, postings)], schema)
     return census.select(F.inline(F.arrays_zip("doc_id", "size"))), store(sets)

@@ -4,6 +4,7 @@ import pytest
 
 from ordermill.llm.arrays import mix
 from ordermill.llm.buckets import BLOCKS, CENSUS, Buckets, Load, census_row
+from ordermill.llm.queries import near_duplicates, repeated_passages
 from ordermill.llm.tasks import map_batches
 from tests.support import assert_same_rows, rows_of
 
@@ -28,6 +29,13 @@ def test_every_record_reaches_the_one_bucket_of_its_key_unchanged(spark, count,
     assert 0.9 * count <= len(calls) == len({bucket for (bucket, _), _ in calls}) <= count
 
 
+@pytest.mark.parametrize("job", [repeated_passages, near_duplicates])
+def test_several_shuffles_in_waves_give_what_a_single_one_gives(spark, small_shop, monkeypatch, job):
+    expected = job(spark, small_shop).toArrow()
+    monkeypatch.setattr("ordermill.llm.buckets.MAX_FAN_OUT", 2)
+    assert_same_rows(job(spark, small_shop), expected)
+
+
 def test_the_census_finds_the_heavy_keys(spark):
     def census(batches):
         return (census_row(batch["key"].to_numpy().view(np.uint64)) for batch in batches)
