@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import binary_array, bounds_of, enumerate_lists
 from ordermill.llm.frames import store, store_observing, texts_of
 from ordermill.llm.genetic import Island
-from ordermill.llm.tasks import Columns, map_texts, ship_library
+from ordermill.llm.tasks import Columns, map_texts, prepare_tasks
 from ordermill.llm.tokenizer import ID, encoder_for, share_vocabulary
 from ordermill.session import shuffle_partitions
 
@@ -120,7 +120,7 @@ def _pieces(vocabulary: Broadcast, length: int, end_id: int, documents: pa.Recor
 
 def _best_packings(shards: DataFrame, length: int, evolution: Evolution) -> DataFrame:
     """For each shard, the bin of each of its items."""
-    ship_library(shards.sparkSession)
+    prepare_tasks(shards.sparkSession)
     inhabitants = shards.select(
         "shard",
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(evolution.islands - 1))).alias("island"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import GOLDEN, MIXERS, bytes_of, hash_strings, mix, portions, run_bounds, split_words
 from ordermill.llm.frames import bounded_sample, store, texts_of
-from ordermill.llm.tasks import TextFunction, ship_library, text_function
+from ordermill.llm.tasks import TextFunction, prepare_tasks, text_function
 from ordermill.operators.materialize import release
 
 FEATURE_BITS = 18
@@ -56,7 +56,7 @@ def train_classifier(documents: DataFrame, labels: DataFrame, training: Training
     mean, a repeated row counts once, and a null text is empty. Without any labelled document, all weights are 0.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     targets = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
     labelled = texts_of(documents).join(F.broadcast(bounded_sample(targets, training.max_rows)), "doc_id")
     examples = store(labelled.distinct())

@@ -16,19 +16,23 @@ from pyspark.sql.types import DataType
 
 from ordermill.llm.arrays import bytes_of, portions
 from ordermill.llm.frames import whole_text
-from ordermill.session import fresh_folder
+from ordermill.session import fresh_folder, set_where_silent
 from ordermill.sources import files
 
 PORTION_BYTES = 2 << 20
 
+# Both sides of a task keep buffers of several times the size of a batch, so a batch should be about one portion.
+BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PORTION_BYTES * 15 // 16)}
+
 Columns = Mapping[str, object]
 TextFunction = Callable[[Column | str], Column]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, unless it came as an archive that Spark ships anyway."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Keep batches small unless the session says otherwise, and ship the library unless it came as an archive."""
+    set_where_silent(spark, BATCH_SIZE)
     root = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _supplied or not root.is_dir():
         return
@@ -48,11 +52,16 @@ def map_batches(
     frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, as lists or arrays of any kind."""
-    ship_library(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     layout = to_arrow_schema(DataType.fromDDL(schema))
-    return frame.mapInArrow(
-        lambda batches: (pa.RecordBatch.from_pydict(columns, layout) for columns in compute(batches)), schema
-    )
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _return_freed_memory()
+        for columns in compute(batches):
+            yield pa.RecordBatch.from_pydict(columns, layout)
+        _return_freed_memory()
+
+    return frame.mapInArrow(task, schema)
 
 
 def map_texts(frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str) -> DataFrame:
@@ -68,7 +77,7 @@ def map_texts(frame: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Col
 
 def text_function(spark: SparkSession, compute: Callable[[pa.Array], object], result: str) -> TextFunction:
     """A column function from one that gives a value for each of a portion of texts. Null reaches it as empty."""
-    ship_library(spark)
+    prepare_tasks(spark)
     layout = to_arrow_type(DataType.fromDDL(result))
 
     @F.arrow_udf(result)
@@ -78,5 +87,11 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], object], re
     return lambda text: per_text(whole_text(text))
 
 
+def _return_freed_memory() -> None:
+    """A worker serves task after task, and what one allocator has freed is of no use to another."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _portions(texts: pa.Array) -> Iterator[slice]:
     return portions(bytes_of(texts)[1], PORTION_BYTES)
