@@ -55,6 +55,8 @@ class Encoder:
     """Gives the library's ids. Texts are cut at all stable places, and a piece seen before is not encoded again."""
 
     def __init__(self, definition: str):
+        # A task has one core, so the library need not start threads.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -104,16 +106,20 @@ class Encoder:
         missing = [place for place, ids in enumerate(found) if ids is None]
         for portion in portions(bounds_of([len(pieces[place]) for place in missing]), BYTES_PER_CALL):
             places = missing[portion]
-            for place, ids in zip(places, self._ask_library([pieces[place].decode() for place in places]), strict=True):
+            for place, ids in zip(places, self._ask_library([pieces[place] for place in places]), strict=True):
                 found[place] = ids
                 if len(pieces[place]) <= MAX_REMEMBERED_BYTES:
                     self._known[pieces[place]] = ids
         return found
 
-    def _ask_library(self, pieces: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(pieces) + 1))
-        return as_list(binary_array(np.array(encoding.ids, ID), bounds * ID.itemsize))
+    def _ask_library(self, pieces: list[bytes]) -> list[bytes]:
+        """The library is twice as fast on few long texts, so pieces are joined wherever their joint is stable."""
+        data, bounds = bytes_of(pa.array(pieces, pa.binary()))
+        breaks = np.concatenate([[0], bounds[~self.stable_places(data)[bounds]], [len(data)]])
+        joined = as_list(binary_array(data, breaks).cast(pa.string()))
+        (encoding,) = self._tokenizer.encode_batch_fast([joined], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID)
+        return as_list(binary_array(ids, np.searchsorted(bounds_of(self.token_sizes[ids]), bounds) * ID.itemsize))
 
 
 @lru_cache(maxsize=1)
