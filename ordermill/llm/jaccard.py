@@ -80,8 +80,10 @@ def _link(sets: DataFrame, links: DataFrame, scheme: PrefixScheme) -> DataFrame:
     roots, share = None, 0.0
     for attempt in count(1):
         found, links_found = _verify(candidates.where(_MAY_LINK), sets, scheme.percent)
-        if links_found or roots is None:
-            links = roots = connected_components(links.union(found))
+        if roots is None:
+            roots = connected_components(links.union(found))
+        elif links_found:
+            roots = _join_groups(roots, found)
         release(found)
         if share >= 1:
             break
@@ -101,6 +103,13 @@ def _link(sets: DataFrame, links: DataFrame, scheme: PrefixScheme) -> DataFrame:
     return roots
 
 
+def _join_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after further links between them. Only those links are iterated over, not all members."""
+    joined = connected_components(links)
+    members = lookup(roots, joined.toDF("root", "new_root"), "root", "left")
+    return store(members.selectExpr("node", "coalesce(new_root, root) AS root").union(joined))
+
+
 def _index(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """An entry per set and signature. A set's oddity is its share of rare tokens, which is lowest for an original."""
     for batch in batches:
@@ -171,12 +180,13 @@ def _across_groups(entries: DataFrame, is_tried: Column, percent: int) -> DataFr
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, int]:
-    """The stored pairs that do link, and their number."""
-    pairs = store(candidates.select(F.col("doc_id").alias("node"), F.col("other.doc_id").alias("root")).distinct())
+    """The two components of each pair that does link, as a stored table, and the number of those pairs."""
+    ends = ["doc_id AS node", "other.doc_id AS root", "component", "other.component AS other_component"]
+    pairs = store(candidates.selectExpr(*ends).distinct())
     one_side = lookup(pairs, sets.toDF("root", "root_size", "root_tokens"), "root")
     both_sides = lookup(one_side, sets.toDF("node", "size", "tokens"), "node", skew_of=pairs)
     overlap = F.size(F.array_intersect("tokens", "root_tokens")).cast("long")
     similar = both_sides.where((100 + percent) * overlap >= percent * (F.col("size") + F.col("root_size")))
-    links, totals = store_observing(similar.select("node", "root"), count=F.count("*"))
+    links, totals = store_observing(similar.select("component", "other_component"), count=F.count("*"))
     release(pairs)
     return links, totals["count"]
