@@ -21,6 +21,10 @@ MAX_ERROR_RATE = 1 / 32
 MAX_BITS = 1 << 28
 
 
+class TooLargeError(ValueError):
+    """A list is too large to travel with every task in one piece."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     seed: int
@@ -62,7 +66,7 @@ class BloomCascade:
     def of(cls, listed: DataFrame, universe: DataFrame, max_bits: int = MAX_BITS) -> Self:
         """From the ``key`` column of a list and of everything that will be asked. Repeated keys count once.
 
-        The cascade travels with every task, so one of more than ``max_bits`` is refused with a ``ValueError``.
+        The cascade travels with every task, so one of more than ``max_bits`` is refused with a :class:`TooLargeError`.
         """
         marked = listed.select("key", F.lit(True).alias("is_listed")).union(universe.select("key", F.lit(False)))
         keys, counts = store_observing(
@@ -78,7 +82,8 @@ class BloomCascade:
             hashes = math.ceil(-math.log2(min(MAX_ERROR_RATE, n_inside / max(n_outside, 1))))
             bits = math.ceil(n_inside * hashes / math.log(2))
             if bits + sum(64 * len(level.words) for level in levels) > max_bits:
-                raise ValueError(f"{counts['listed']} keys need more than {max_bits} bits. Split the list.")
+                release(keys, inside, outside)
+                raise TooLargeError(f"{counts['listed']} keys need more than {max_bits} bits.")
             levels.append(BloomFilter.of(inside, len(levels), hashes, bits))
             mistaken, found = store_observing(outside.where(levels[-1].might_contain(F.col("key"))), keys=F.count("*"))
             release(outside)

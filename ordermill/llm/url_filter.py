@@ -3,18 +3,25 @@
 An entry of a list names a host and the start of a path. Each address is cut down to every shape (number of host
 labels, length of path) that entries have; those keys of all pages are the cascade's universe. Pages are never
 shuffled, so a host with most of them is no burden. No Python runs on the executors.
+
+A cascade travels with every task, so its size is bounded. Lists beyond that bound are divided among several cascades,
+which the pages pass one after the other.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.bloom import BloomCascade
+from ordermill.llm.bloom import MAX_BITS, BloomCascade, TooLargeError
+from ordermill.llm.frames import store
+from ordermill.operators.materialize import release
 
 ALLOW, BLOCK, LISTED = "allow", "block", "listed"
 MAX_SHAPES = 4096
+# Ample for the cascade of a single entry, so that dividing a list comes to an end.
+MIN_BITS = 1024
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 
@@ -29,7 +36,7 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row with a ``url``, replacing columns of those names.
 
     ``rules`` have a ``host``, a ``path`` and a ``verdict`` (allow or block), and the ``blocklist`` a ``host`` and a
@@ -38,24 +45,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> Data
     ``rule`` is null, and the page is blocked if the blocklist fits.
 
     A null or malformed address has an empty host and path and is allowed. Entries without a host, and rules with
-    another verdict, are ignored.
+    another verdict, are ignored. ``max_bits`` bounds one cascade; it changes the cost but not the result.
     """
+    if max_bits < MIN_BITS:
+        raise ValueError(f"A cascade needs at least {MIN_BITS} bits.")
     entries = (
         _entries(rules.where(F.col("verdict").isin(ALLOW, BLOCK)), F.col("verdict"))
         .union(_entries(blocklist, F.lit(LISTED)))
         .where("host <> ''")
     )
     parsed = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
-    candidates = F.transform(_shapes(entries), _cut_to_shape)
-    cascade = BloomCascade.of(
-        entries.select(_key(F.struct("*")).alias("key")),
-        parsed.select(F.explode(F.transform(candidates, _key)).alias("key")),
-    )
+    winners = _winners_by_part(parsed, entries, max_bits)
 
-    fitting = F.filter(candidates, lambda entry: cascade.contains(_key(entry)))
-    # The winning entry is kept in a column that the result replaces anyway.
+    # The best entry so far is kept in a column that the result replaces anyway.
     best = F.col("rule")
-    return parsed.withColumn("rule", F.array_max(F.transform(fitting, _ranked))).withColumns(
+    stored, judged = parsed, parsed.withColumn("rule", next(winners))
+    for winner in winners:
+        previous, stored = stored, store(judged)
+        release(previous)
+        judged = stored.withColumn("rule", F.greatest(best, winner))
+    return judged.withColumns(
         {
             "rule": F.when(best["is_rule"], best["name"]),
             "verdict": F.when(best["blocks"], BLOCK).otherwise(ALLOW),
@@ -78,11 +87,35 @@ def _entries(listing: DataFrame, kind: Column) -> DataFrame:
     return listing.select(kind.alias("kind"), _lower(F.col("host")).alias("host"), path.alias("path"))
 
 
+def _winners_by_part(pages: DataFrame, entries: DataFrame, max_bits: int, depth: int = 0) -> Iterator[Column]:
+    """Halve the entries by their hashes until each part fits one cascade, and give :func:`_winner` for every part."""
+    try:
+        winner = _winner(pages, entries, max_bits)
+    except TooLargeError:
+        side = F.bit_get(F.xxhash64(*entries.columns), F.lit(depth))
+        for half in (0, 1):
+            yield from _winners_by_part(pages, entries.where(side == half), max_bits, depth + 1)
+    else:
+        yield winner
+
+
+def _winner(pages: DataFrame, entries: DataFrame, max_bits: int) -> Column:
+    """The best of the entries that fit a page, or null if none does."""
+    candidates = F.transform(_shapes(entries), _cut_to_shape)
+    cascade = BloomCascade.of(
+        entries.select(_key(F.struct("*")).alias("key")),
+        pages.select(F.explode(F.transform(candidates, _key)).alias("key")),
+        max_bits,
+    )
+    fitting = F.filter(candidates, lambda entry: cascade.contains(_key(entry)))
+    return F.array_max(F.transform(fitting, _ranked))
+
+
 def _shapes(entries: DataFrame) -> Column:
     shape = F.struct("kind", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length"))
     shapes = [text for (text,) in entries.select(F.to_json(shape)).distinct().limit(MAX_SHAPES + 1).collect()]
     if len(shapes) > MAX_SHAPES:
-        raise ValueError(f"The lists have more than {MAX_SHAPES} combinations of host depth and path length.")
+        raise TooLargeError(f"The lists have more than {MAX_SHAPES} combinations of host depth and path length.")
     return F.from_json(F.lit(f"[{','.join(sorted(shapes))}]"), "array<struct<kind: string, labels: int, length: int>>")
 
 

@@ -5,20 +5,22 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.bloom import BloomCascade
+from ordermill.llm import url_filter
+from ordermill.llm.bloom import MAX_BITS, BloomCascade
 from ordermill.llm.queries import URL_RULES
-from ordermill.llm.url_filter import hosts_with_words, judge_urls
+from ordermill.llm.url_filter import MAX_SHAPES, MIN_BITS, hosts_with_words, judge_urls
 from ordermill.sources.tables import small_table
 from tests.llm.corpora import CLASHING_NAMES, runs_no_python
 from tests.support import rows_of
 
 
-def judged(spark, urls, rules=URL_RULES, blocklist=()):
+def judged(spark, urls, rules=URL_RULES, blocklist=(), max_bits=MAX_BITS):
     pages = small_table(spark, [(url,) for url in urls], "url string")
     return judge_urls(
         pages.withColumns(dict.fromkeys(("host", "path", "rule", "verdict", *CLASHING_NAMES), F.lit(1))),
         small_table(spark, rules, "verdict string, host string, path string"),
         small_table(spark, blocklist, "host string, path string"),
+        max_bits,
     ).select("url", "host", "path", "rule", "verdict")
 
 
@@ -81,6 +83,26 @@ def test_many_rules_agree_with_trying_each(spark):
     assert set(rows_of(judged(spark, [url for url, *_ in expected], rules))) == expected
 
 
+@pytest.mark.parametrize(("max_bits", "max_shapes"), [(2 * MIN_BITS, MAX_SHAPES), (MAX_BITS, 10)])
+def test_lists_too_large_for_one_cascade_are_divided_among_several(spark, monkeypatch, max_bits, max_shapes):
+    monkeypatch.setattr(url_filter, "MAX_SHAPES", max_shapes)
+    rules = [("allow" if n % 2 else "block", "h0.test", "/" + "x" * n) for n in range(12)]
+    blocklist = [(f"h{n}.test", "") for n in range(0, 600, 2)]
+    expected = [(f"x://{host}{path}", host, path, host + path, verdict) for verdict, host, path in rules]
+    expected += [(f"x://h{n}.test", f"h{n}.test", "", None, "allow" if n % 2 else "block") for n in range(600)]
+    expected.append((None, "", "", None, "allow"))
+
+    result = judged(spark, [url for url, *_ in expected], rules, blocklist, max_bits)
+    assert sorted(rows_of(result), key=str) == sorted(expected, key=str)
+    assert result.inputFiles(), "the pages are stored between two cascades"
+    assert runs_no_python(result)
+
+
+def test_a_bound_that_no_cascade_fits_is_refused(spark):
+    with pytest.raises(ValueError, match="at least"):
+        judged(spark, [], max_bits=8)
+
+
 def test_empty_tables(spark):
     assert rows_of(judged(spark, [])) == []
     assert rows_of(judged(spark, ["x://a.org/"], rules=[])) == [("x://a.org/", "a.org", "/", None, "allow")]
