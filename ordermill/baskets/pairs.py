@@ -4,6 +4,9 @@ Pairing up a small basket is cheap. A huge one would give billions of pairs, nea
 But a pair that shares five baskets also shares one that is not among the four largest of either product. So each
 product's largest baskets are *deferred*: they suggest no pairs, and are only asked about pairs found elsewhere.
 This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
+
+In what is left of the large baskets, a bitmap of each product's baskets rules out most hopeless pairs before they are
+counted or shuffled (Sandes, Teodoro and Melo, 2020).
 """
 
 from pyspark.sql import DataFrame
@@ -26,6 +29,8 @@ TILE_SIDE = 512
 
 PAIR = ("product_a", "product_b")
 
+_BITMAP = [f"word_{number}" for number in range(4)]
+
 
 def product_pairs(
     lines: DataFrame, min_baskets: int = MIN_SHARED_BASKETS, max_small: int = MAX_SMALL_BASKET
@@ -49,7 +54,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     found = baskets.small.selectExpr("products", "posexplode(products) AS (place, product_a)").selectExpr(
         "product_a", "explode(slice(products, place + 2, size(products))) AS product_b"
     )
-    counts = _count(found) if baskets.large is None else _count_with_large(found, baskets.large, min_baskets)
+    counts = _count(found) if baskets.large is None else _count_with_large(found, baskets, min_baskets)
     return _for_both_products(materialize(counts.where(F.col("pair_count") >= min_baskets)), baskets.product_counts())
 
 
@@ -57,13 +62,15 @@ def _count(found: DataFrame) -> DataFrame:
     return found.groupBy(*PAIR).agg(F.expr("count(*) AS pair_count"))
 
 
-def _count_with_large(found: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+def _count_with_large(found: DataFrame, baskets: Baskets, min_baskets: int) -> DataFrame:
     """Exact counts of all pairs that can reach ``min_baskets``, given the pairs ``found`` in small baskets."""
+    large = baskets.large
     depth = min(min_baskets - 1, max(FREELY_DEFERRED, min_baskets // 2))
     largest_first = ["-lines", "order_id"]
-    ranked = materialize(windows.with_window(large, ["product_id"], largest_first, place=windows.row_number()))
-    deferred = ranked.where(F.col("place") <= depth)
-    counted = _count(found.union(_pair_up(ranked.where(F.col("place") > depth))))
+    ranked = windows.with_window(large, ["product_id"], largest_first, place=windows.row_number())
+    ranked, outlines = in_parallel(large.sparkSession, materialize, (ranked, _outlines(baskets)))
+    deferred, rest = ranked.where(F.col("place") <= depth), ranked.where(F.col("place") > depth)
+    counted = _count(found.union(_pair_up(lookup(rest, outlines, "product_id"), min_baskets)))
     extents = deferred.groupBy("product_id").agg(
         F.expr("count(*) AS deferred"), F.expr(f"max(struct({', '.join(largest_first)})) AS reach")
     )
@@ -84,19 +91,42 @@ def _count_with_large(found: DataFrame, large: DataFrame, min_baskets: int) -> D
     return candidates.union(confirmed).groupBy(*PAIR).agg(F.expr("sum(pair_count) AS pair_count"))
 
 
-def _pair_up(large: DataFrame) -> DataFrame:
-    """The pairs among the given rows of large baskets. Each tile of a basket can go to another task."""
+def _outlines(baskets: Baskets) -> DataFrame:
+    """The ``outline`` of each product of a large basket: its numbers of small and of large baskets, and a bitmap.
+
+    A bit tells whether an odd number of the product's large baskets hash to it.
+    """
+    bits = baskets.large.selectExpr("product_id", f"int(pmod(xxhash64(order_id), {64 * len(_BITMAP)})) AS bit")
+    words = (F.expr(f"bit_xor(if(bit div 64 = {n}, 1L << (bit % 64), 0)) AS {word}") for n, word in enumerate(_BITMAP))
+    return (
+        bits.groupBy("product_id")
+        .agg(F.expr("count(*) AS large"), *words)
+        .join(baskets.product_counts(), "product_id")
+        .selectExpr("product_id", f"struct(baskets - large AS small, large, {', '.join(_BITMAP)}) AS outline")
+    )
+
+
+def _pair_up(large: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs among the given rows of large baskets whose outlines allow for ``min_baskets`` shared ones.
+
+    Each tile of a basket can go to another task.
+    """
     tile = ["order_id", "strip_a", "strip_b"]
 
     def side(own: str, other: str) -> DataFrame:
         return large.selectExpr(
             "order_id",
             f"product_id AS product_{own}",
+            f"outline AS {own}",
             f"pmod(xxhash64(product_id), lines div {TILE_SIDE} + 1) AS strip_{own}",
             f"explode(sequence(0, lines div {TILE_SIDE})) AS strip_{other}",
         ).repartition(shuffle_partitions(large.sparkSession), *tile)
 
-    return side("a", "b").join(side("b", "a").hint("merge"), tile).where("product_a < product_b").select(*PAIR)
+    # Each bit in which the bitmaps differ stands for a basket that only one of the products is in.
+    apart = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
+    most_shared = f"least(a.small, b.small) + (a.large + b.large - ({apart})) div 2"
+    paired = side("a", "b").join(side("b", "a").hint("merge"), tile)
+    return paired.where(f"product_a < product_b AND {most_shared} >= {min_baskets}").select(*PAIR)
 
 
 def _for_both_products(pairs: DataFrame, per_product: DataFrame) -> DataFrame:

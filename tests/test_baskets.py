@@ -48,6 +48,26 @@ def test_baskets_with_the_whole_catalogue_are_never_paired_up(spark):
     assert counts_of(found.select(*pairs.PAIR, "pair_count")) == {(3, 5): 5, (3, 8): 5, (5, 8): 5}
 
 
+def test_hopeless_pairs_of_large_baskets_are_dropped_before_they_are_counted(spark, monkeypatch):
+    # Products are parabolas and baskets are points on them, so each product is in eight, and no two share three.
+    parabolas = list(np.ndindex(11, 11, 11))
+    baskets = [
+        [n for n, (a, b, c) in enumerate(parabolas) if (a * x * x + b * x + c) % 11 == y] for x, y in np.ndindex(8, 11)
+    ]
+    baskets += [baskets[0][:2]] * 4
+    suggested, pair_up = [], pairs._pair_up
+
+    def counting(*arguments):
+        found = pair_up(*arguments)
+        suggested.append(found.count())
+        return found
+
+    monkeypatch.setattr(pairs, "_pair_up", counting)
+    found = pairs.product_pairs(lines_of(spark, baskets))
+    assert counts_of(found.select(*pairs.PAIR, "pair_count")) == frequent(baskets, [2], 5) != {}
+    assert suggested[0] < len(parabolas)
+
+
 def test_frequent_sets_of_every_size(spark_at_scale):
     baskets = random_baskets(150, 12, 7) + [[2, 3, 5, 7, 11, 13]] * 7 + [list(range(15))]
     found = frequent_sets(lines_of(spark_at_scale, baskets), one_in=20, max_small=6)
