@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, by an exact Jaccard join of their word shingles.
+"""Near-duplicate documents and their groups, by an exact Jaccard join of their word shingles.
 
 Sets that share a prefix signature (see :mod:`ordermill.llm.prefixes`) are candidates, and their overlap is then
 counted. A large group does not become all its pairs: equal sets stand in for each other, and each signature's sets
@@ -9,6 +9,7 @@ for a growing share of them at a time, and the groups are joined in between.
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import release
 
+CLASS_BOUNDS = (32, 65_536)
 TOKENS_AT_ONCE = 200_000
 
 # About so many pairs per entry of the index are tried after the leaders, and so many times more in each further pass.
@@ -32,11 +34,24 @@ EFFORT = 8
 # A sketch has a bit for every hash of a token, which tells whether an odd number of the set's tokens have that hash.
 _SKETCH = [f"sketch_{word}" for word in range(4)]
 _ENTRY = ["doc_id", "size", "max_partner", "unshared", *_SKETCH]
+_INDEX = ["signature", "oddity", *_ENTRY, "component"]
 _MAY_LINK = "component <> other.component AND size <= other.max_partner AND other.size <= max_partner"
 
 
+class SimilarityJoin(NamedTuple):
+    """Documents with equal sets form a class, which is named after the smallest of their ids.
+
+    ``members`` has a row per input row: ``doc_id``, ``n_shingles``, ``class_id``, and ``n_links``, the number of other
+    documents that it links with. ``links`` has a row per linked ``class_a < class_b``, with their ``n_shared``
+    shingles and their Jaccard ``similarity``.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
 def near_duplicate_groups(
-    documents: DataFrame, words: int = 5, percent: int = 80, class_bounds: Sequence[int] = (32, 65_536)
+    documents: DataFrame, words: int = 5, percent: int = 80, class_bounds: Sequence[int] = CLASS_BOUNDS
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
@@ -48,16 +63,9 @@ def near_duplicate_groups(
     A null or blank text has an empty set and links with nothing. Rows that share an id are taken for copies of one
     document. Rows without an id link with nothing and have a null ``component_id``.
     """
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
-    sizes, sets = shingle_sets(documents, words, percent)
-
-    originals = store(sets.groupBy("digest").agg(F.min("doc_id").alias("root")))
-    copies = lookup(sets.select("digest", F.col("doc_id").alias("node")), originals, "digest").select("node", "root")
-    distinct = store(sets.drop("digest").join(originals, F.col("doc_id") == F.col("root"), "left_semi"))
-
-    roots = _link(distinct, copies, PrefixScheme(percent, tuple(class_bounds)))
-    release(sets, originals, distinct)
+    sizes, copies, sets = _distinct_sets(documents, words, percent)
+    roots = _link(sets, copies, PrefixScheme(percent, tuple(class_bounds)))
+    release(copies, sets)
     return sizes.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
     )
@@ -70,11 +78,59 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80
     return documents.join(duplicates, documents["doc_id"] == duplicates["doc_id"], "left_anti")
 
 
+def similarity_join(
+    documents: DataFrame, words: int = 5, percent: int = 80, class_bounds: Sequence[int] = CLASS_BOUNDS
+) -> SimilarityJoin:
+    """Every link behind :func:`near_duplicate_groups`, which also explains the arguments.
+
+    Copies are never expanded into pairs, but different texts that all resemble each other do have a link each. Where
+    the groups are enough, finding only those is much cheaper.
+
+    A null or blank text is a class of its own without links. Rows that share an id count as one document. Rows without
+    an id have no links and a null ``class_id``.
+    """
+    sizes, copies, sets = _distinct_sets(documents, words, percent)
+    entries = _first_entries(sets, PrefixScheme(percent, tuple(class_bounds)))
+    candidates = _across_groups(entries, F.lit(True), percent).where(_MAY_LINK)
+    # Signatures differ in their leaders, so the same pair may be found both ways round.
+    low, high = "least(doc_id, other.doc_id)", "greatest(doc_id, other.doc_id)"
+    ordered = candidates.selectExpr(
+        f"{low} AS doc_id", f"{low} AS component", f"struct({high} AS doc_id, {high} AS component) AS other"
+    )
+    found, _ = _verify(ordered, sets, percent, "n_shared", "n_shared / (size + root_size - n_shared) AS similarity")
+    links = found.withColumnsRenamed({"component": "class_a", "other_component": "class_b"})
+    release(sets, entries)
+
+    linked = lookup(copies, store(_link_counts(copies, links)), "root")
+    members = sizes.join(linked, F.col("doc_id") == F.col("node"), "left").selectExpr(
+        "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
+    )
+    return SimilarityJoin(members, links)
+
+
+def _distinct_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of every row's size, of the first document (``root``) with a ``node``'s set, and of those sets."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("Shingles need at least one word, and the similarity must be from 1 to 100 percent.")
+    sizes, sets = shingle_sets(documents, words, percent)
+    originals = store(sets.groupBy("digest").agg(F.min("doc_id").alias("root")))
+    copies = store(lookup(sets.selectExpr("digest", "doc_id AS node"), originals, "digest").select("node", "root"))
+    distinct = store(sets.drop("digest").join(originals, F.col("doc_id") == F.col("root"), "left_semi"))
+    release(sets, originals)
+    return sizes, copies, distinct
+
+
+def _link_counts(copies: DataFrame, links: DataFrame) -> DataFrame:
+    """For each class (``root``), the documents in it and in the classes that it links with, less one."""
+    classes = copies.groupBy("root").agg(F.count("*").alias("documents"))
+    both_ways = links.selectExpr("stack(2, class_a, class_b, class_b, class_a) AS (root, partner)")
+    partners = lookup(both_ways, classes.withColumnRenamed("root", "partner"), "partner").select(classes.columns)
+    return classes.union(partners).groupBy("root").agg((F.sum("documents") - 1).alias("n_links"))
+
+
 def _link(sets: DataFrame, links: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """The components (``node``, ``root``) of some known links together with all those between distinct sets."""
-    schema = f"signature long, oddity float, {', '.join(f'{name} long' for name in _ENTRY)}"
-    index = store(map_batches(sets, partial(_index, scheme), schema).withColumn("component", F.col("doc_id")))
-    entries, _ = _open_entries(index)
+    entries = _first_entries(sets, scheme)
     candidates, is_tried = entries.withColumnRenamed("leader", "other"), F.expr("doc_id = leader.doc_id")
 
     roots, share = None, 0.0
@@ -91,7 +147,7 @@ def _link(sets: DataFrame, links: DataFrame, scheme: PrefixScheme) -> DataFrame:
         # The lowest component leads from now on, as it is most likely the largest.
         untried = entries.where(~is_tried).join(roots, F.col("doc_id") == F.col("node"), "left")
         regrouped = untried.withColumns({"component": F.coalesce("root", "doc_id"), "oddity": F.lit(0)})
-        index = store(regrouped.select(index.columns))
+        index = store(regrouped.select(_INDEX))
         release(entries)
         entries, pairs_per_entry = _open_entries(index)
         if not pairs_per_entry:
@@ -110,6 +166,13 @@ def _join_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
     return store(members.selectExpr("node", "coalesce(new_root, root) AS root").union(joined))
 
 
+def _first_entries(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """The open entries of the index while every set is still a group of its own."""
+    schema = f"signature long, oddity float, {', '.join(f'{name} long' for name in _ENTRY)}"
+    index = store(map_batches(sets, partial(_index, scheme), schema).withColumn("component", F.col("doc_id")))
+    return _open_entries(index)[0]
+
+
 def _index(scheme: PrefixScheme, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """An entry per set and signature. A set's oddity is its share of rare tokens, which is lowest for an original."""
     for batch in batches:
@@ -152,7 +215,7 @@ def _open_entries(index: DataFrame) -> tuple[DataFrame, float]:
     mixed = store(summaries.where("is_mixed"))
     fitting = lookup(index, mixed, "signature").where("smallest <= max_partner AND size <= largest")
     entries, totals = store_observing(
-        fitting.select(*index.columns, "leader", "entries"),
+        fitting.select(*_INDEX, "leader", "entries"),
         count=F.count("*"),
         pairs=F.expr("sum(if(component <> leader.component, double(entries), 0))"),
     )
@@ -179,14 +242,14 @@ def _across_groups(entries: DataFrame, is_tried: Column, percent: int) -> DataFr
     return pairs.where(f"{100 + percent} * ({apart}) <= {100 - percent} * (size + other.size)")
 
 
-def _verify(candidates: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, int]:
-    """The two components of each pair that does link, as a stored table, and the number of those pairs."""
+def _verify(candidates: DataFrame, sets: DataFrame, percent: int, *measures: str) -> tuple[DataFrame, int]:
+    """A stored table of the two components and any ``measures`` of each pair that does link, and how many do."""
     ends = ["doc_id AS node", "other.doc_id AS root", "component", "other.component AS other_component"]
     pairs = store(candidates.selectExpr(*ends).distinct())
     one_side = lookup(pairs, sets.toDF("root", "root_size", "root_tokens"), "root")
     both_sides = lookup(one_side, sets.toDF("node", "size", "tokens"), "node", skew_of=pairs)
-    overlap = F.size(F.array_intersect("tokens", "root_tokens")).cast("long")
-    similar = both_sides.where((100 + percent) * overlap >= percent * (F.col("size") + F.col("root_size")))
-    links, totals = store_observing(similar.select("component", "other_component"), count=F.count("*"))
+    counted = both_sides.withColumn("n_shared", F.size(F.array_intersect("tokens", "root_tokens")).cast("long"))
+    similar = counted.where(f"{100 + percent} * n_shared >= {percent} * (size + root_size)")
+    links, totals = store_observing(similar.selectExpr("component", "other_component", *measures), count=F.count("*"))
     release(pairs)
     return links, totals["count"]

@@ -46,6 +46,17 @@ def shingles(text: str | None, size: int = 5) -> set[tuple[str, ...]]:
     return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))} - {()}
 
 
+def similar_pairs(texts: Texts, size: int = 5, percent: int = 80) -> dict[tuple[int, int], tuple[int, float]]:
+    """The shared shingles and the similarity of all linked texts, with the smaller id first."""
+    sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
+    pairs = {}
+    for first, second in combinations(sorted(sets), 2):
+        common, union = len(sets[first] & sets[second]), len(sets[first] | sets[second])
+        if common and 100 * common >= percent * union:
+            pairs[first, second] = common, common / union
+    return pairs
+
+
 def near_duplicate_groups(texts: Texts, size: int = 5, percent: int = 80) -> dict[int, tuple[int, int]]:
     """Each text's number of shingles and component."""
     sets = {doc_id: set(map(hash, shingles(text, size))) for doc_id, text in texts.items()}

@@ -1,10 +1,12 @@
+from collections import Counter
+from itertools import chain
 from random import Random
 
 import numpy as np
 import pytest
 
 from ordermill.llm import jaccard
-from ordermill.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from ordermill.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similarity_join
 from ordermill.llm.prefixes import PrefixScheme
 from ordermill.llm.shingles import MAGNITUDE_SHIFT
 from tests.llm import brute_force
@@ -59,6 +61,26 @@ def test_families_of_edited_copies_agree_with_brute_force(spark, words, percent,
     assert found == brute_force.near_duplicate_groups(corpus, words, percent)
 
 
+def test_the_join_has_every_link_between_different_sets_and_expands_no_copies(spark):
+    random = Random(3)
+    texts = [prose(random, random.choice([3, 20, 70, 200])) for _ in range(10)]
+    for _ in range(250):
+        texts.append(edited(random, random.choice(texts), random.randint(0, 2)))
+    texts += [texts[0]] * 40 + [*ODD_TEXTS] * 2
+    corpus = dict(zip(random.sample(range(-1000, 1000), len(texts)), texts, strict=True))
+    pairs = brute_force.similar_pairs(corpus)
+    link_counts = Counter(chain.from_iterable(pairs))
+    originals = {copy: first for first, copy in sorted(pairs, reverse=True) if pairs[first, copy][1] == 1}
+
+    rows = [*corpus.items(), next(iter(corpus.items())), (None, texts[0])]
+    members, links = similarity_join(documents_of(spark, rows), class_bounds=(4, 16))
+    expected = sorted((*pair, *measures) for pair, measures in pairs.items() if originals.keys().isdisjoint(pair))
+    assert len(expected) > 100 and rows_of(links) == expected
+    assert Counter(rows_of(members)) == Counter(
+        (n, len(brute_force.shingles(text)), originals.get(n, n), link_counts[n]) for n, text in rows
+    )
+
+
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
     """The number of pairs that each pass verifies."""
@@ -110,3 +132,7 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(near_duplicate_groups(documents_of(spark, []))) == []
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert list(map(rows_of, similarity_join(documents_of(spark, [])))) == [[], []]
