@@ -23,6 +23,9 @@ from ordermill.llm.frames import store, store_observing, texts_of, whole_text
 from ordermill.llm.tasks import Columns, map_batches, map_texts
 from ordermill.operators.materialize import release
 
+WINDOW_WORDS = 13
+MIN_PERCENT = 5
+
 # An automaton takes about 40 bytes of memory for each byte of its windows.
 MAX_AUTOMATON_BYTES = 4_000_000
 
@@ -32,15 +35,15 @@ _NORMAL = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for byte
 
 _PASSAGE_FIELDS = ["first_word", "end_word", "start", "end"]
 _PASSAGES = f"array<struct<{', '.join(f'{name}: long' for name in _PASSAGE_FIELDS)}>>"
-_FINDINGS = f"doc_id long, n_words long, passages {_PASSAGES}, item_ids array<string>"
+_FINDINGS = f"doc_id long, text_hash long, n_words long, passages {_PASSAGES}, item_ids array<string>"
 
 
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
-    window: int = 13,
-    min_percent: int = 5,
+    window: int = WINDOW_WORDS,
+    min_percent: int = MIN_PERCENT,
     max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
 ) -> DataFrame:
     """What each document has of the ``fields`` of benchmark items, such as question and answer, by ``item_id``.
@@ -54,15 +57,40 @@ def find_contamination(
     give one row, and a null id is an id like any other. If the windows exceed ``max_automaton_bytes`` they are
     divided among several automata, with a scan for each; the result is the same.
     """
+    return _findings(documents, benchmark, fields, window, min_percent, max_automaton_bytes).drop("text_hash")
+
+
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window: int = WINDOW_WORDS,
+    min_percent: int = MIN_PERCENT,
+    max_automaton_bytes: int = MAX_AUTOMATON_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, that :func:`find_contamination` does not find contaminated.
+
+    Each row is judged by its own text, so a clean one stays even if it shares its id, or a null id, with one that goes.
+    """
+    findings = _findings(documents, benchmark, fields, window, min_percent, max_automaton_bytes)
+    found = store(findings.where("contaminated").select("doc_id", "text_hash"))
+    same_id = documents["doc_id"].eqNullSafe(found["doc_id"])
+    return documents.join(found, same_id & (F.xxhash64(whole_text()) == found["text_hash"]), "left_anti")
+
+
+def _findings(
+    documents: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, min_percent: int, max_bytes: int
+) -> DataFrame:
+    """The result of :func:`find_contamination`, with a ``text_hash`` that tells apart the texts under one id."""
     spark, texts = documents.sparkSession, texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
     windows, totals = store_observing(_windows(benchmark, fields, window), size=F.sum(F.octet_length("window")))
-    automata = max(1, math.ceil(totals["size"] / max_automaton_bytes))
+    automata = max(1, math.ceil(totals["size"] / max_bytes))
 
     scans = []
     for number in range(automata):
         share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(automata)) == number)
         shared = spark.sparkContext.broadcast(tuple(map(tuple, share.collect())))
-        scans.append(store(map_texts(texts, partial(_scan, shared), f"text_hash long, {_FINDINGS}")))
+        scans.append(store(map_texts(texts, partial(_scan, shared), _FINDINGS)))
         shared.destroy()
     release(windows)
 
@@ -78,12 +106,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, under whose id :func:`find_contamination` finds no contaminated text."""
-    found = store(find_contamination(documents, benchmark, **options).where("contaminated").select("doc_id"))
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
-
-
 def _windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
     def words(field: str) -> Column:
         lowered = F.translate(whole_text(field), string.ascii_uppercase, string.ascii_lowercase)
@@ -151,4 +173,4 @@ def _join_passages(findings: pa.RecordBatch) -> Columns:
     fields = [edges & 0xFFFFFFFF for edges in (firsts[first], ends[last], starts[first], stops[last])]
     counts = np.bincount(owners[first], minlength=len(findings))
     passages = list_array(pa.StructArray.from_arrays(fields, _PASSAGE_FIELDS), counts)
-    return {**{name: findings[name] for name in ("doc_id", "n_words", "item_ids")}, "passages": passages}
+    return {**{name: findings[name] for name in findings.column_names}, "passages": passages}

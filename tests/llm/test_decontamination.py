@@ -63,3 +63,13 @@ def test_empty_tables(spark):
     assert find_contamination(documents_of(spark, []), benchmark_of(spark, [(1, "leak")])).count() == 0
     found = by_id(find_contamination(documents_of(spark, {1: "a b"}), benchmark_of(spark, [])))
     assert found == {1: (2, [], [], 0, False)}
+
+
+def test_a_clean_row_stays_although_a_contaminated_one_has_its_id(spark):
+    benchmark = benchmark_of(spark, [(1, "what is two and two")])
+    clean = [(None, "a clean text"), (1, "a clean text"), (1, None), (2, "two and two")]
+    leaked = [(None, "What is two and two?"), (1, "what is two and two"), (1, "what is two and two")]
+    documents = documents_of(spark, clean + leaked)
+    kept = drop_contaminated(documents, benchmark)
+    assert kept.columns == documents.columns
+    assert sorted(rows_of(kept.select("doc_id", "text")), key=str) == sorted(clean, key=str)
