@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import binary_array, bounds_of, enumerate_lists
+from ordermill.llm.encoders import ID
 from ordermill.llm.frames import store, store_observing, texts_of
 from ordermill.llm.genetic import Island
 from ordermill.llm.tasks import Columns, map_texts, prepare_tasks
-from ordermill.llm.tokenizer import ID, encoder_for, share_vocabulary
+from ordermill.llm.tokenizer import encoder_for, share_vocabulary
 from ordermill.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048

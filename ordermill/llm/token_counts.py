@@ -2,8 +2,9 @@
 
 A long text is cut into overlapping chunks, which are dealt out and encoded independently. Tokens near a chunk's edge
 may be wrong, so neighbours are spliced inside their overlap: at the first place where both have a token boundary and
-which is proven stable (see :mod:`ordermill.llm.tokenizer`). If an overlap has no such place, the text is cut anew
+which is proven stable (see :mod:`ordermill.llm.encoders`). If an overlap has no such place, the text is cut anew
 with wider overlaps. At worst it ends as a single chunk, so the count is always that of encoding the text whole.
+A text that fits one chunk is counted where it is read, and never shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import bounds_of, bytes_of, enumerate_lists, excerpts
-from ordermill.llm.frames import store_observing, texts_of
+from ordermill.llm.frames import store, store_observing, texts_of
 from ordermill.llm.tasks import Columns, map_texts
 from ordermill.llm.tokenizer import encoder_for, share_vocabulary
+from ordermill.operators.counting import union_all
 from ordermill.session import shuffle_partitions
 
 WIDENING = 16
@@ -26,7 +28,10 @@ WIDENING = 16
 EDGE = 8
 
 _TEXT_KEY = ["doc_id", "text_hash", "n_bytes"]
-_TEXT_SCHEMA = "doc_id long, text_hash long, n_bytes long"
+# Repeated rows are spliced together only if one task read them, which bounds their number.
+_CHUNK_KEY = ["reader", *_TEXT_KEY]
+_CHUNK_SCHEMA = "reader int, doc_id long, text_hash long, n_bytes long, start long"
+_COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long, n_chunks long"
 
 
 def count_tokens(
@@ -34,39 +39,53 @@ def count_tokens(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, ``n_tokens``, and the ``n_chunks`` that were spliced.
 
-    Chunks reach ``overlap`` bytes into each neighbour. No special tokens are added; their strings inside a text count
-    as one token each. Null and empty texts have no tokens. Null ids and repeated rows are counted like any other.
+    The vocabulary is a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file. No special tokens are added, and
+    their strings inside a text count as that library counts them. Chunks reach ``overlap`` bytes into each neighbour.
+    Null and empty texts have no tokens. Null ids and repeated rows are counted like any other.
     """
     if not EDGE < overlap <= chunk_bytes // 2:
         raise ValueError(f"The overlap must be more than {EDGE} bytes and at most half a chunk.")
-    spark = documents.sparkSession
-    vocabulary = share_vocabulary(spark, vocabulary_path)
-    texts = texts_of(documents).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length("text").cast("long").alias("n_bytes"), "text"
-    )
+    vocabulary = share_vocabulary(documents.sparkSession, vocabulary_path)
 
-    pending, counted = texts, None
+    pending, counted = texts_of(documents), []
     while True:
-        is_long = F.col("n_bytes") > chunk_bytes + overlap
-        cut = map_texts(
-            pending.where(is_long), partial(_cut, chunk_bytes, overlap), f"{_TEXT_SCHEMA}, start long, text string"
-        )
-        chunks = cut.repartition(shuffle_partitions(spark), "doc_id", "start").unionByName(
-            pending.where(~is_long).withColumn("start", F.lit(0).cast("long"))
+        is_long = F.octet_length("text") > chunk_bytes + overlap
+        counted.append(map_texts(pending.where(~is_long), partial(_count_whole, vocabulary), _COUNT_SCHEMA))
+
+        long_texts = pending.where(is_long).withColumns(
+            {"text_hash": F.xxhash64("text"), "n_bytes": F.octet_length("text").cast("long")}
         )
-        schema = f"{_TEXT_SCHEMA}, start long, covered long, n_tokens long"
-        spliced = _splice(map_texts(chunks, partial(_encode, vocabulary, chunk_bytes, overlap), schema))
+        spliced = _count_in_chunks(long_texts, vocabulary, chunk_bytes, overlap)
         attempt, totals = store_observing(spliced, failed=F.count_if(~F.col("is_aligned")))
-        counted = attempt.where("is_aligned") if counted is None else counted.union(attempt.where("is_aligned"))
+        each_copy = attempt.where("is_aligned").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        counted.append(each_copy.select("doc_id", "n_bytes", "n_tokens", "n_chunks"))
         if not totals["failed"]:
-            break
+            return union_all(counted)
+
+        # The failed texts are set aside, so that further attempts do not read the corpus again.
         failed = attempt.where("NOT is_aligned").select(F.struct(*_TEXT_KEY).alias("failed"))
-        pending = texts.where(is_long).join(failed, F.struct(*_TEXT_KEY) == F.col("failed"), "left_semi")
+        unaligned = long_texts.join(failed, F.struct(*_TEXT_KEY) == F.col("failed"), "left_semi")
+        pending = store(unaligned.select("doc_id", "text"))
         overlap *= WIDENING
         chunk_bytes = max(chunk_bytes, 4 * overlap)
 
-    each_copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
-    return counted.select("doc_id", "n_bytes", "n_tokens", "n_chunks", each_copy).drop("copy")
+
+def _count_whole(vocabulary: Broadcast, texts: pa.RecordBatch) -> Iterator[Columns]:
+    _, id_bounds = encoder_for(vocabulary.value).encode(texts["text"])
+    yield {
+        "doc_id": texts["doc_id"],
+        "n_bytes": np.diff(bytes_of(texts["text"])[1]),
+        "n_tokens": np.diff(id_bounds),
+        "n_chunks": np.ones(len(texts), np.int64),
+    }
+
+
+def _count_in_chunks(texts: DataFrame, vocabulary: Broadcast, chunk_bytes: int, overlap: int) -> DataFrame:
+    read = texts.withColumn("reader", F.spark_partition_id())
+    chunks = map_texts(read, partial(_cut, chunk_bytes, overlap), f"{_CHUNK_SCHEMA}, text string")
+    dealt = chunks.repartition(shuffle_partitions(texts.sparkSession), *_CHUNK_KEY, "start")
+    schema = f"{_CHUNK_SCHEMA}, covered long, n_tokens long"
+    return _splice(map_texts(dealt, partial(_encode, vocabulary, chunk_bytes, overlap), schema))
 
 
 def _cut(chunk_bytes: int, overlap: int, texts: pa.RecordBatch) -> Iterator[Columns]:
@@ -76,7 +95,7 @@ def _cut(chunk_bytes: int, overlap: int, texts: pa.RecordBatch) -> Iterator[Colu
     starts = _character_starts(data, np.maximum(seams - overlap, bounds[owners]))
     ends = _character_starts(data, np.minimum(seams + chunk_bytes + overlap, bounds[owners + 1]))
     chunks = excerpts(data, starts, ends - starts).cast(pa.string())
-    yield {**{key: texts[key].take(owners) for key in _TEXT_KEY}, "start": starts - bounds[owners], "text": chunks}
+    yield {**{key: texts[key].take(owners) for key in _CHUNK_KEY}, "start": starts - bounds[owners], "text": chunks}
 
 
 def _character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -87,35 +106,32 @@ def _character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 def _encode(vocabulary: Broadcast, chunk_bytes: int, overlap: int, chunks: pa.RecordBatch) -> Iterator[Columns]:
     """The bytes and the tokens between each chunk's two splices. Null if an overlap has no place for one."""
-    encoder = encoder_for(vocabulary.value)
-    data, bounds = bytes_of(chunks["text"])
-    ids, id_bounds = encoder.encode(chunks["text"])
-    offsets = bounds_of(encoder.token_sizes[ids])
-    stable_tokens = np.flatnonzero(encoder.stable_places(data)[offsets])
-    stable_offsets = offsets[stable_tokens]
+    _, bounds = bytes_of(chunks["text"])
+    _, offsets, ids_before = encoder_for(vocabulary.value).encode_with_offsets(chunks["text"])
+    edges = np.searchsorted(offsets, bounds)
 
     starts, sizes = chunks["start"].to_numpy(), chunks["n_bytes"].to_numpy()
     left_seams = -(-starts // chunk_bytes) * chunk_bytes
 
     def splice(seams: np.ndarray, is_text_end: np.ndarray, at_text_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centres = bounds[:-1] + seams - starts
-        tokens = stable_tokens.take(np.searchsorted(stable_offsets, centres - overlap + EDGE), mode="clip")
-        is_inside = np.abs(offsets[tokens] - centres) <= overlap - EDGE
-        return np.where(is_text_end, at_text_end, tokens), is_text_end | is_inside
+        places = np.minimum(np.searchsorted(offsets, centres - overlap + EDGE), len(offsets) - 1)
+        is_inside = np.abs(offsets[places] - centres) <= overlap - EDGE
+        return np.where(is_text_end, at_text_end, places), is_text_end | is_inside
 
-    first, has_first = splice(left_seams, starts == 0, id_bounds[:-1])
-    end, has_end = splice(left_seams + chunk_bytes, starts + np.diff(bounds) == sizes, id_bounds[1:])
+    first, has_first = splice(left_seams, starts == 0, edges[:-1])
+    end, has_end = splice(left_seams + chunk_bytes, starts + np.diff(bounds) == sizes, edges[1:])
     yield {
-        **{key: chunks[key] for key in (*_TEXT_KEY, "start")},
+        **{key: chunks[key] for key in (*_CHUNK_KEY, "start")},
         "covered": pa.array(offsets[end] - offsets[first], mask=~(has_first & has_end)),
-        "n_tokens": end - first,
+        "n_tokens": ids_before[end] - ids_before[first],
     }
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
     """Add up each text's chunks. They are aligned if all found their splices and together cover the text once."""
     copies = "count_if(start = 0)"
-    return chunks.groupBy(*_TEXT_KEY).agg(
+    return chunks.groupBy(*_CHUNK_KEY).agg(
         F.expr(f"{copies} AS copies"),
         F.expr(f"sum(n_tokens) div {copies} AS n_tokens"),
         F.expr(f"count(*) div {copies} AS n_chunks"),

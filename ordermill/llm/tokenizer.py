@@ -1,128 +1,78 @@
-"""Encoding texts with a byte-level BPE vocabulary of the ``tokenizers`` library, and where a text may be cut.
-
-Such a tokenizer first splits a text by a pattern, into runs of letters, of digits, of other signs or of white space,
-and never merges across a split. The pattern does not look back, and looks ahead only from white space. So a place is
-*stable*, which means that the text's ids are those of its left part followed by those of its right part, if
-
-- a character that is not white space is followed by ASCII white space, or
-- an ASCII letter or digit is followed by a visible ASCII character of another of those kinds,
-
-unless the two could stand inside an added token. Whatever the rest of the text is, the pattern splits there.
-"""
+"""Vocabulary files: sending one to the executors, and choosing the encoder whose stable places hold for it."""
 
 import json
 import os
-import string
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple, Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
-from ordermill.llm.arrays import as_list, binary_array, bounds_of, bytes_of, portions
+from ordermill.llm.encoders import ByteLevelEncoder, Encoder, JsonEncoder, SentencePieceEncoder, WordEncoder
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ID = np.dtype("<u4")
-
-MAX_REMEMBERED_PIECES = 300_000
-MAX_REMEMBERED_BYTES = 64
-BYTES_PER_CALL = 1 << 15
-
-# Every white space character of several bytes has one of these as its last byte but one.
-_WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
+JSON, SENTENCEPIECE = ".json", ".model"
+
+# Steps of a ``tokenizers`` file, by the settings that matter. These never reach across white space.
+_WORDWISE_STEPS = (
+    *({"type": name} for name in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "ByteLevel", "Digits", "Punctuation")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+# These split a text at all white space, and drop it.
+_WORD_SPLITTERS = (
+    *({"type": name} for name in ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")),
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+)
+_BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False}
+
+
+class Vocabulary(NamedTuple):
+    suffix: str
+    definition: bytes
+
+    @classmethod
+    def read(cls, path: str | Path | None = None) -> Self:
+        """From a local ``tokenizers`` or ``sentencepiece`` file; by default one in the folder ``TOKENIZER_DIR``."""
+        file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        if file.suffix not in (JSON, SENTENCEPIECE):
+            raise ValueError(f"A vocabulary must be a {JSON} or a {SENTENCEPIECE} file, but got: {file.name}")
+        return cls(file.suffix, file.read_bytes())
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a local vocabulary file to the executors. By default it is taken from the folder ``TOKENIZER_DIR``.
-
-    A tokenizer for which stable places cannot be proven is refused with a ``ValueError``.
-    """
-    definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text(encoding="utf-8")
-    parts = json.loads(definition)
-    splitter = parts.get("pre_tokenizer") or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    reaches_out = any(token[flag] for token in parts["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
-    if not is_plain or splitter.get("add_prefix_space") or parts.get("normalizer") or reaches_out:
-        raise ValueError("Only byte-level tokenizers that neither normalise a text nor add spaces are supported.")
-    return spark.sparkContext.broadcast(definition)
-
-
-class Encoder:
-    """Gives the library's ids. Texts are cut at all stable places, and a piece seen before is not encoded again."""
-
-    def __init__(self, definition: str):
-        # A task has one core, so the library need not start threads.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-        added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
-        vocabulary = self._tokenizer.get_vocab()
-        self.token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.token_sizes[list(added)] = list(map(len, added.values()))
-
-        is_stable = np.zeros((256, 256), bool)
-        visible = set(range(0x21, 0x7F))
-        is_stable[np.ix_([*visible, *range(0x80, 0xC0)], list(b" \t\n\r"))] = True
-        for kind in (string.ascii_letters.encode(), string.digits.encode()):
-            is_stable[np.ix_(list(kind), list(visible - set(kind)))] = True
-        for token in added.values():
-            for pair in pairwise(token):
-                is_stable[pair] = False
-        self._is_stable = is_stable.T.ravel()
-
-    def stable_places(self, data: np.ndarray) -> np.ndarray:
-        """For each place in UTF-8 bytes, both ends included, whether it is proven stable."""
-        is_stable = np.ones(len(data) + 1, bool)
-        if len(data):
-            is_stable[1:-1] = self._is_stable.take(np.ndarray(len(data) - 1, "<u2", data, strides=(1,)))
-            after_wide = 2 + np.flatnonzero(is_stable[2:-1] & (data[1:-1] >= 0x80))
-            is_stable[after_wide[np.isin(data[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
-        return is_stable
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, without special tokens around them, and the bounds of each text's."""
-        data, bounds = bytes_of(texts)
-        is_cut = self.stable_places(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        ids, id_bounds = bytes_of(pa.array(self._look_up(as_list(pieces.dictionary)), pa.binary()).take(pieces.indices))
-        return ids.view(ID), id_bounds[np.searchsorted(cuts, bounds)] // ID.itemsize
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED_PIECES:
-            # Frequent pieces come first, so it is the later half that goes.
-            while len(self._known) > MAX_REMEMBERED_PIECES // 2:
-                self._known.popitem()
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for portion in portions(bounds_of([len(pieces[place]) for place in missing]), BYTES_PER_CALL):
-            places = missing[portion]
-            for place, ids in zip(places, self._ask_library([pieces[place] for place in places]), strict=True):
-                found[place] = ids
-                if len(pieces[place]) <= MAX_REMEMBERED_BYTES:
-                    self._known[pieces[place]] = ids
-        return found
-
-    def _ask_library(self, pieces: list[bytes]) -> list[bytes]:
-        """The library is twice as fast on few long texts, so pieces are joined wherever their joint is stable."""
-        data, bounds = bytes_of(pa.array(pieces, pa.binary()))
-        breaks = np.concatenate([[0], bounds[~self.stable_places(data)[bounds]], [len(data)]])
-        joined = as_list(binary_array(data, breaks).cast(pa.string()))
-        (encoding,) = self._tokenizer.encode_batch_fast([joined], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID)
-        return as_list(binary_array(ids, np.searchsorted(bounds_of(self.token_sizes[ids]), bounds) * ID.itemsize))
+    """Send what :meth:`Vocabulary.read` gives to the executors."""
+    return spark.sparkContext.broadcast(Vocabulary.read(path))
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The encoder of this process, which keeps what it has learned from task to task."""
-    return Encoder(definition)
+    kind = SentencePieceEncoder if vocabulary.suffix == SENTENCEPIECE else _kind_of(json.loads(vocabulary.definition))
+    return kind(vocabulary.definition)
+
+
+def _kind_of(tokenizer: dict) -> type[JsonEncoder]:
+    normalisers = _steps(tokenizer.get("normalizer"), "normalizers")
+    splitter, *later_splitters = _steps(tokenizer.get("pre_tokenizer"), "pretokenizers") or [{}]
+    other_steps, added = [*normalisers, *later_splitters], tokenizer.get("added_tokens", [])
+    if any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")):
+        return JsonEncoder
+    if _is_one_of(splitter, _BYTE_SPLITTER) and splitter.get("use_regex", True) and not other_steps:
+        return ByteLevelEncoder
+    is_wordwise = all(_is_one_of(step, *_WORDWISE_STEPS) for step in other_steps)
+    adds_only_words = all(token["content"].split() == [token["content"]] for token in added)
+    return WordEncoder if _is_one_of(splitter, *_WORD_SPLITTERS) and is_wordwise and adds_only_words else JsonEncoder
+
+
+def _steps(part: dict | None, sequence_name: str) -> list[dict]:
+    return part.get(sequence_name, [part]) if part else []
+
+
+def _is_one_of(step: dict, *kinds: dict) -> bool:
+    return any(kind.items() <= step.items() for kind in kinds)

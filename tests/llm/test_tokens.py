@@ -1,13 +1,18 @@
+import json
 import os
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
+from tokenizers import Tokenizer
 
 from ordermill.llm.token_counts import count_tokens
-from ordermill.llm.tokenizer import DEFAULT_VOCABULARY, Encoder, share_vocabulary
+from ordermill.llm.tokenizer import DEFAULT_VOCABULARY, Vocabulary, encoder_for
 from tests.llm.brute_force import token_ids
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose
 from tests.support import rows_of
@@ -16,15 +21,27 @@ TRICKY_PARTS = (
     *" \n\t\r\v\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000'sdtaZ019.,-|<>éßà李😀\u0301٣\0",
     *("  ", "\n\n", " the", "'ll", "'re", "<|endoftext|>", "<|endof", "text|>"),
 )
+WORDS, PIECES = "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
 def tricky(random: Random, parts: int) -> str:
     return "".join(random.choices(random.sample(TRICKY_PARTS, random.choice([3, 8, 30])), k=parts))
 
 
+def vocabulary_file(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def library_for(file: Path) -> Callable[[str], list[int]]:
+    if file.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(file)).encode
+    tokenizer = Tokenizer.from_file(str(file))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_piece_by_piece_gives_the_ids_and_offsets_of_the_whole():
     random = Random(0)
-    encoder = Encoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_text(encoding="utf-8"))
+    encoder = encoder_for(Vocabulary.read())
     texts = [tricky(random, random.randint(0, 14)) for _ in range(20_000)]
     ids, bounds = encoder.encode(pa.array(["skipped", *texts])[1:])
     for text, (start, end) in zip(texts, pairwise(bounds), strict=True):
@@ -32,9 +49,44 @@ def test_encoding_piece_by_piece_gives_the_ids_and_offsets_of_the_whole():
         assert encoder.token_sizes[ids[start:end]].sum() == len(text.encode())
 
 
-def test_a_tokenizer_without_provable_boundaries_is_refused(spark):
-    with pytest.raises(ValueError, match="byte-level"):
-        share_vocabulary(spark, str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+@pytest.mark.parametrize("name", [WORDS, PIECES])
+def test_other_kinds_of_vocabulary_give_the_ids_of_their_library(name):
+    random, file = Random(0), vocabulary_file(name)
+    joints = ["", " ", "▁ ", " ▁", "Σ ", " \u0301", ";\r "]
+    texts = [random.choice(joints).join(tricky(random, random.randint(0, 5)) for _ in range(3)) for _ in range(10_000)]
+    ids, bounds = encoder_for(Vocabulary.read(file)).encode(pa.array(["skipped", *texts])[1:])
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(library_for(file), texts))
+
+
+@pytest.mark.parametrize("name", [WORDS, PIECES])
+def test_other_kinds_of_vocabulary_are_spliced_too(spark, name):
+    random, file = Random(2), vocabulary_file(name)
+    texts = [prose(random, 2000), *ODD_TEXTS, *(tricky(random, random.randint(0, 150)) for _ in range(200))]
+    found = by_id(count_tokens(documents_of(spark, enumerate(texts)), str(file), chunk_bytes=64, overlap=30))
+    encode = library_for(file)
+    assert [found[n][1] for n in range(len(texts))] == [len(encode(text or "")) for text in texts]
+    assert found[0][2] == -(-(len(texts[0]) - 30) // 64)
+
+
+def test_a_tokenizer_without_provable_boundaries_is_given_whole_texts(tmp_path):
+    # Both are altered for the test, so that what becomes of a space depends on its surroundings.
+    tokenizer = json.loads(vocabulary_file(DEFAULT_VOCABULARY).read_bytes())
+    tokenizer["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
+    model = ModelProto.FromString(vocabulary_file(PIECES).read_bytes())
+    model.normalizer_spec.remove_extra_whitespaces = True
+
+    texts = [" ", "a b a b", "  a   b  "]
+    for name, content in {"altered.json": json.dumps(tokenizer).encode(), "x.model": model.SerializeToString()}.items():
+        (tmp_path / name).write_bytes(content)
+        ids, offsets, bounds = encoder_for(Vocabulary.read(tmp_path / name)).encode_with_offsets(pa.array(texts))
+        assert offsets.tolist() == [0, 1, 8, 17]
+        expected = list(map(library_for(tmp_path / name), texts))
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
+def test_a_file_of_another_library_is_refused():
+    with pytest.raises(ValueError, match="ranks.tiktoken"):
+        Vocabulary.read("ranks.tiktoken")
 
 
 @pytest.mark.parametrize(("chunk_bytes", "overlap"), [(18, 9), (64, 20), (16_384, 128)])
@@ -60,5 +112,12 @@ def test_repeated_rows_and_missing_ids(spark):
     assert sorted(rows_of(result), key=str) == sorted(((n, len(token_ids(text))) for n, text in rows), key=str)
 
 
+def test_short_texts_are_not_shuffled(spark):
+    counts = count_tokens(spark.range(100).selectExpr("id AS doc_id", "repeat(' a', int(id)) AS text"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+    assert by_id(counts) == {n: (2 * n, n, 1) for n in range(100)}
+
+
 def test_an_empty_table_has_no_counts(spark):
     assert rows_of(count_tokens(documents_of(spark, []))) == []
