@@ -22,6 +22,8 @@ from ordermill.llm.frames import store, store_observing, texts_of
 from ordermill.llm.genetic import Island
 from ordermill.llm.tasks import Columns, map_texts, prepare_tasks
 from ordermill.llm.tokenizer import encoder_for, share_vocabulary
+from ordermill.operators.joins import lookup
+from ordermill.operators.materialize import release
 from ordermill.session import shuffle_partitions
 
 SEQUENCE_LENGTH = 2048
@@ -71,13 +73,7 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, evolution: Evolution
     if totals["unfit"]:
         raise ValueError(f"{totals['unfit']} pieces do not have a length from 1 to {length}.")
 
-    count = max(1, math.ceil(totals["short"] / evolution.pieces_per_shard))
-    shard = F.pmod(F.xxhash64(F.coalesce("doc_id", _ROW), "piece"), F.lit(count)).alias("shard")
-    item = F.struct(F.col("length").cast("int").alias("length"), "doc_id", _ROW)
-    shards = store(
-        pieces.where(F.col("length") < length).groupBy(shard).agg(F.sort_array(F.collect_list(item)).alias("items"))
-    )
-
+    shards = _shards(pieces.where(F.col("length") < length), totals["short"], evolution.pieces_per_shard)
     packed = shards.join(_best_packings(shards, length, evolution), "shard")
     in_bin = Window.partitionBy("shard", "bins").orderBy(F.desc("items"))
     places = packed.select("shard", F.inline(F.arrays_zip("items", "bins"))).select(
@@ -119,6 +115,25 @@ def _pieces(vocabulary: Broadcast, length: int, end_id: int, documents: pa.Recor
     }
 
 
+def _shards(pieces: DataFrame, total: int, size: int) -> DataFrame:
+    """A stored table with the sorted ``items`` of each ``shard``.
+
+    Pieces are dealt by their ids, so the layout of the input plays no part. Only a shard that a much repeated id
+    would overfill is divided again, by rows.
+    """
+    count = max(1, math.ceil(total / size))
+    dealt = pieces.select(
+        F.pmod(F.xxhash64(F.coalesce("doc_id", _ROW), "piece"), F.lit(count)).alias("shard"),
+        F.struct(F.col("length").cast("int").alias("length"), "doc_id", _ROW).alias("item"),
+    )
+    overfull = store(dealt.groupBy("shard").agg(F.expr(f"count(*) div {size} AS parts")).where("parts > 1"))
+    shard = F.expr(f"shard + {count} * pmod(xxhash64(item.{_ROW}), coalesce(parts, 1))")
+    divided = lookup(dealt, overfull, "shard", "left").withColumn("shard", shard)
+    shards = store(divided.groupBy("shard").agg(F.sort_array(F.collect_list("item")).alias("items")))
+    release(overfull)
+    return shards
+
+
 def _best_packings(shards: DataFrame, length: int, evolution: Evolution) -> DataFrame:
     """For each shard, the bin of each of its items."""
     prepare_tasks(shards.sparkSession)

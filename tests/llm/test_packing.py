@@ -97,6 +97,13 @@ def test_repeated_rows_missing_ids_and_other_columns(spark):
     assert sorted(packed.columns) == sorted({*pieces.columns, *others})
 
 
+def test_a_much_repeated_id_does_not_overfill_a_shard(spark):
+    pieces = spark.range(6000).selectExpr("id AS sequence_id", "if(id % 3 = 0, 0, id) AS doc_id")
+    shards = packing._shards(pieces.withColumns({"piece": F.lit(0), "length": F.lit(1)}), total=6000, size=100)
+    sizes = [size for (size,) in shards.select(F.size("items")).collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 200
+
+
 @pytest.mark.parametrize(("lengths", "sequences"), [([], 0), ([8, 8], 2), ([5] * 30, 30), ([1] * 30, 4)])
 def test_plain_cases(spark, lengths, sequences):
     assert sequences_in(pack(pieces_of(spark, lengths), 8), 8) == sequences
