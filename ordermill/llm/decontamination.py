@@ -1,41 +1,39 @@
 """Finding the questions and answers of benchmarks in a corpus, with an Aho-Corasick automaton.
 
-Texts are normalised to their words, with A-Z in lower case and one space for every run of other ASCII signs. All
-windows of the benchmark's words go into one automaton, which scans each document once. Matches are mapped back to
-the words, and to the characters of the original text.
+Texts are normalised to their words, with A-Z in lower case and one space for every run of other ASCII signs. The
+benchmark goes into one automaton (see :mod:`ordermill.llm.window_search`), which scans each document once. Matches
+are mapped back to the words, and to the characters of the original text.
 """
 
 import math
 import string
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial, reduce
-from itertools import chain, pairwise
+from functools import partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import bytes_of, enumerate_lists, list_array, merge_spans, run_bounds
-from ordermill.llm.frames import store, store_observing, texts_of, whole_text
-from ordermill.llm.tasks import Columns, map_batches, map_texts
+from ordermill.llm.arrays import enumerate_lists, list_array, run_bounds
+from ordermill.llm.frames import spread, store, store_observing, texts_of, whole_text
+from ordermill.llm.tasks import Columns, map_batches, map_texts, text_function
+from ordermill.llm.window_search import Finding, Passage, WindowIndex, search, seeded_windows
+from ordermill.operators.counting import union_all
 from ordermill.operators.materialize import release
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
 
-# An automaton takes about 40 bytes of memory for each byte of its windows.
+# An automaton takes about 40 bytes of memory for each byte of its seeds. This holds about 5 MB of benchmark.
 MAX_AUTOMATON_BYTES = 4_000_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_SPACE = ord(" ")
-_NORMAL = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
 
-_PASSAGE_FIELDS = ["first_word", "end_word", "start", "end"]
-_PASSAGES = f"array<struct<{', '.join(f'{name}: long' for name in _PASSAGE_FIELDS)}>>"
-_FINDINGS = f"doc_id long, text_hash long, n_words long, passages {_PASSAGES}, item_ids array<string>"
+_PASSAGES = f"array<struct<{', '.join(f'{name}: long' for name in Passage._fields)}>>"
+_FINDING = f"n_words long, passages {_PASSAGES}, item_ids array<string>"
+_FINDINGS = f"doc_id long, text_hash long, {_FINDING}"
 
 
 def find_contamination(
@@ -54,10 +52,14 @@ def find_contamination(
     ``min_percent`` of the words (``contaminated``).
 
     A null text or field has no words. An item without an id is found but not named. Rows that agree in id and text
-    give one row, and a null id is an id like any other. If the windows exceed ``max_automaton_bytes`` they are
+    give one row, and a null id is an id like any other. A benchmark that needs more than ``max_automaton_bytes`` is
     divided among several automata, with a scan for each; the result is the same.
     """
-    return _findings(documents, benchmark, fields, window, min_percent, max_automaton_bytes).drop("text_hash")
+    windows, automata = _stored_windows(benchmark, fields, window, max_automaton_bytes)
+    findings = _combined(_scans(documents, windows, window, automata)).drop("text_hash")
+    return findings.withColumn("n_hit", _words_hit(F.col("passages"))).withColumn(
+        "contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), min_percent)
+    )
 
 
 def drop_contaminated(
@@ -71,96 +73,69 @@ def drop_contaminated(
     """The rows, with all their columns, that :func:`find_contamination` does not find contaminated.
 
     Each row is judged by its own text, so a clean one stays even if it shares its id, or a null id, with one that goes.
+    With one automaton that happens as the rows are read. With several, their verdicts have to be joined back.
     """
-    findings = _findings(documents, benchmark, fields, window, min_percent, max_automaton_bytes)
-    found = store(findings.where("contaminated").select("doc_id", "text_hash"))
+    spark = documents.sparkSession
+    windows, automata = _stored_windows(benchmark, fields, window, max_automaton_bytes)
+    if automata == 1:
+        index = spark.sparkContext.broadcast(WindowIndex.of(windows, window))
+        release(windows)
+        finding = text_function(spark, partial(search, index), _FINDING)("text")
+        is_clean = ~_is_contaminated(_words_hit(finding["passages"]), finding["n_words"], min_percent)
+        return spread(documents).where(is_clean)
+
+    hit = _combined(_scans(documents, windows, window, automata).where("size(passages) > 0"))
+    contaminated = hit.where(_is_contaminated(_words_hit(F.col("passages")), F.col("n_words"), min_percent))
+    found = store(contaminated.select("doc_id", "text_hash"))
     same_id = documents["doc_id"].eqNullSafe(found["doc_id"])
     return documents.join(found, same_id & (F.xxhash64(whole_text()) == found["text_hash"]), "left_anti")
 
 
-def _findings(
-    documents: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, min_percent: int, max_bytes: int
-) -> DataFrame:
-    """The result of :func:`find_contamination`, with a ``text_hash`` that tells apart the texts under one id."""
-    spark, texts = documents.sparkSession, texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
-    windows, totals = store_observing(_windows(benchmark, fields, window), size=F.sum(F.octet_length("window")))
-    automata = max(1, math.ceil(totals["size"] / max_bytes))
+def _words_hit(passages: Column) -> Column:
+    return F.aggregate(passages, F.lit(0).cast("long"), lambda words, run: words + run["end_word"] - run["first_word"])
 
-    scans = []
-    for number in range(automata):
-        share = windows.where(F.pmod(F.xxhash64("window", "item_id"), F.lit(automata)) == number)
-        shared = spark.sparkContext.broadcast(tuple(map(tuple, share.collect())))
-        scans.append(store(map_texts(texts, partial(_scan, shared), _FINDINGS)))
-        shared.destroy()
-    release(windows)
 
-    together = reduce(DataFrame.union, scans).groupBy("doc_id", "text_hash", "n_words").agg(
-        F.flatten(F.collect_set("passages")).alias("passages"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-    )
-    n_hit = F.expr("aggregate(passages, 0L, (words, passage) -> words + passage.end_word - passage.first_word)")
-    return (
-        map_batches(together, partial(map, _join_passages), _FINDINGS)
-        .withColumn("n_hit", n_hit)
-        .withColumn("contaminated", F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words"))
-    )
+def _is_contaminated(n_hit: Column, n_words: Column, min_percent: int) -> Column:
+    return (n_hit > 0) & (100 * n_hit >= min_percent * n_words)
 
 
-def _windows(benchmark: DataFrame, fields: Sequence[str], size: int) -> DataFrame:
+def _stored_windows(benchmark: DataFrame, fields: Sequence[str], window: int, max_bytes: int) -> tuple[DataFrame, int]:
+    """The :func:`seeded_windows` of all fields, and how many automata they need."""
+
     def words(field: str) -> Column:
         lowered = F.translate(whole_text(field), string.ascii_uppercase, string.ascii_lowercase)
         return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*map(words, fields))).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, size), " "))
-    return items.select(F.explode(windows).alias("window"), "item_id").where("window <> ''").distinct()
-
-
-@lru_cache(maxsize=1)
-def _automaton(windows: Broadcast) -> tuple[ahocorasick.Automaton, np.ndarray, list[set[str]]]:
-    """An automaton over UTF-8 bytes that gives a window's number, and by that number its length in words and items."""
-    items = {}
-    for window, item_id in windows.value:
-        items.setdefault(window, set()).add(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(items):
-        automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-    automaton.make_automaton()
-    lengths = np.array([window.count(" ") + 1 for window in items], np.int64)
-    return automaton, lengths, [ids - {None} for ids in items.values()]
-
-
-def _scan(windows: Broadcast, documents: pa.RecordBatch) -> Iterator[Columns]:
-    automaton, lengths, items = _automaton(windows)
-    data, bounds = bytes_of(documents["text"])
-    found = {"n_words": [], "passages": [], "item_ids": []}
-    for start, end in pairwise(bounds.tolist()):
-        spaced = np.frombuffer(b" %b " % data[start:end].tobytes().translate(_NORMAL), np.uint8)
-        in_word = spaced != _SPACE
-        normal = " " + spaced[1:][in_word[1:] | in_word[:-1]].tobytes().decode("latin-1")
-        matches = np.fromiter(chain.from_iterable(automaton.iter(normal) if items else ()), np.int64)
-
-        found["n_words"].append(normal.count(" ") - 1)
-        if not len(matches):
-            found["passages"].append([])
-            found["item_ids"].append([])
-            continue
-        last_spaces, numbers = matches[::2], matches[1::2]
-        word_edges = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
-        found["passages"].append(_passages(data[start:end], word_edges, last_spaces, lengths[numbers]))
-        found["item_ids"].append(sorted(set().union(*(items[number] for number in set(numbers.tolist())))))
-    yield {"text_hash": documents["text_hash"], "doc_id": documents["doc_id"], **found}
-
-
-def _passages(text: np.ndarray, word_edges: np.ndarray, last_spaces: np.ndarray, lengths: np.ndarray) -> list[tuple]:
-    """Map matches, given by where they end in the normalised text, to runs of words and of original code points."""
-    spaces_after_words = np.cumsum(word_edges[:, 1] - word_edges[:, 0] + 1)
-    ends = np.searchsorted(spaces_after_words, last_spaces) + 1
-    _, firsts, ends = merge_spans(np.zeros_like(ends), ends - lengths, ends)
-    edges = np.stack([word_edges[firsts, 0], word_edges[ends - 1, 1]])
-    edges -= np.searchsorted(np.flatnonzero(text & 0xC0 == 0x80), edges)
-    return list(zip(firsts.tolist(), ends.tolist(), *edges.tolist(), strict=True))
+    size = F.sum(F.octet_length("seed") + F.size("hashes"))
+    windows, totals = store_observing(seeded_windows(items, window), size=size)
+    return windows, max(1, math.ceil(totals["size"] / max_bytes))
+
+
+def _scans(documents: DataFrame, windows: DataFrame, window: int, automata: int) -> DataFrame:
+    """What each automaton finds in each row, with a ``text_hash`` that tells apart the texts under one id."""
+    texts = texts_of(documents).withColumn("text_hash", F.xxhash64("text"))
+    scans = []
+    for number in range(automata):
+        share = windows.where(F.pmod(F.xxhash64("seed", "item_id"), F.lit(automata)) == number)
+        index = documents.sparkSession.sparkContext.broadcast(WindowIndex.of(share, window))
+        scans.append(store(map_texts(texts, partial(_scan, index), _FINDINGS)))
+        index.destroy()
+    release(windows)
+    return union_all(scans)
+
+
+def _scan(index: Broadcast, documents: pa.RecordBatch) -> Iterator[Columns]:
+    found = dict(zip(Finding._fields, zip(*search(index, documents["text"]), strict=True), strict=True))
+    yield {"doc_id": documents["doc_id"], "text_hash": documents["text_hash"], **found}
+
+
+def _combined(scans: DataFrame) -> DataFrame:
+    together = scans.groupBy("doc_id", "text_hash", "n_words").agg(
+        F.flatten(F.collect_set("passages")).alias("passages"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+    )
+    return map_batches(together, partial(map, _join_passages), _FINDINGS)
 
 
 def _join_passages(findings: pa.RecordBatch) -> Columns:
@@ -172,5 +147,5 @@ def _join_passages(findings: pa.RecordBatch) -> Columns:
     first, last = bounds[:-1], bounds[1:] - 1
     fields = [edges & 0xFFFFFFFF for edges in (firsts[first], ends[last], starts[first], stops[last])]
     counts = np.bincount(owners[first], minlength=len(findings))
-    passages = list_array(pa.StructArray.from_arrays(fields, _PASSAGE_FIELDS), counts)
+    passages = list_array(pa.StructArray.from_arrays(fields, Passage._fields), counts)
     return {**{name: findings[name] for name in findings.column_names}, "passages": passages}

@@ -13,7 +13,7 @@ def benchmark_of(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [MAX_AUTOMATON_BYTES, 6000])
+@pytest.mark.parametrize("max_automaton_bytes", [MAX_AUTOMATON_BYTES, 500])
 def test_findings_agree_with_brute_force_and_map_back_to_the_text(spark, max_automaton_bytes):
     random = Random(0)
     items = [(n, prose(random, random.choice([2, 12, 13, 14, 40]), "é ß 李 a b C 1")) for n in range(25)]
@@ -34,6 +34,26 @@ def test_findings_agree_with_brute_force_and_map_back_to_the_text(spark, max_aut
         assert original.lower().startswith(words[0]) and original.lower().endswith(words[-1])
 
 
+@pytest.mark.parametrize("window", [3, 6, 13])
+def test_every_excerpt_of_an_item_is_judged_as_by_brute_force(spark, window):
+    words = [f"w{number}" for number in range(36)]
+    items = [(1, " ".join(words)), (2, " ".join(words[8:13])), (3, " ".join([*words[:20], "other"]))]
+    excerpts = [" ".join(words[first:end]) for end in range(37) for first in range(end)]
+    texts = dict(enumerate([*excerpts, *(f"{'x ' * 13}{excerpt}{' x' * 13}" for excerpt in excerpts)]))
+    result = find_contamination(documents_of(spark, texts), benchmark_of(spark, items), window=window)
+    expected = brute_force.contamination(texts, items, window)
+    assert by_id(result.select("doc_id", "n_words", "n_hit", "item_ids")) == expected
+
+
+def test_megabytes_of_benchmark_filter_in_one_scan_without_a_shuffle(spark):
+    question = "concat_ws(' ', transform(sequence(1, 60), place -> hex(hash(id, place))))"
+    benchmark = spark.range(6000).selectExpr("id AS item_id", f"{question} AS text")
+    kept = drop_contaminated(spark.range(5990, 6010).selectExpr("id AS doc_id", f"{question} AS text"), benchmark)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert rows_of(kept.select("doc_id")) == [(n,) for n in range(6000, 6010)]
+
+
 def test_questions_and_answers_are_separate_windows_of_whole_words(spark):
     benchmark = small_table(spark, [("q", "Who won?", "Red team")], "item_id string, question string, answer string")
     texts = {1: "é: WHO, won", 2: "won red", 3: "the red team", 4: "bored teams"}
@@ -65,11 +85,12 @@ def test_empty_tables(spark):
     assert found == {1: (2, [], [], 0, False)}
 
 
-def test_a_clean_row_stays_although_a_contaminated_one_has_its_id(spark):
+@pytest.mark.parametrize("max_automaton_bytes", [MAX_AUTOMATON_BYTES, 10])
+def test_a_clean_row_stays_although_a_contaminated_one_has_its_id(spark, max_automaton_bytes):
     benchmark = benchmark_of(spark, [(1, "what is two and two")])
     clean = [(None, "a clean text"), (1, "a clean text"), (1, None), (2, "two and two")]
     leaked = [(None, "What is two and two?"), (1, "what is two and two"), (1, "what is two and two")]
     documents = documents_of(spark, clean + leaked)
-    kept = drop_contaminated(documents, benchmark)
+    kept = drop_contaminated(documents, benchmark, max_automaton_bytes=max_automaton_bytes)
     assert kept.columns == documents.columns
     assert sorted(rows_of(kept.select("doc_id", "text")), key=str) == sorted(clean, key=str)
