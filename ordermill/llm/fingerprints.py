@@ -5,6 +5,9 @@ stop words and typos thus leave the signature alone, but any other change breaks
 get a signature each as well, and a change breaks only those that hold the term. Subsets come in falling sizes: the
 large ones tell near copies apart, and the small ones still match when much of a text has changed.
 
+A large group of copies makes all of its terms frequent. They stay in the lexicon nonetheless, because a term is a stop
+word only if it is also frequent among the texts that have enough other terms.
+
 Everything here is DataFrame code; no Python runs on the executors.
 """
 
@@ -18,11 +21,14 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.frames import store_observing, texts_of
 from ordermill.operators.joins import lookup
+from ordermill.operators.materialize import release
 
 # Terms that between one in 20 and one in 10,000 documents have.
 IDF_BAND = (math.log(20), math.log(10_000))
 SUBSET_SHARES = (1 / 4, 1 / 16, 1 / 64, 1 / 256, 1 / 1024)
 MAX_BROADCAST_TERMS = 2_000_000
+# A text with a larger share of frequent terms may be one of many copies, and has no say in what is a stop word.
+MAX_FREQUENT_SHARE = 3 / 4
 
 
 @dataclass(frozen=True)
@@ -34,19 +40,27 @@ class Lexicon:
 
     @classmethod
     def of(cls, documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Self:
-        """The terms that several rows have, and for which ln(rows / rows with the term) is within the band."""
+        """The terms that several rows have, and for which ln(rows / rows with the term) is within the band.
+
+        Terms that fall below the band only through much copied texts are included.
+        """
         frequencies = _terms(documents).groupBy("term").count()
         idf = F.log(F.lit(documents.count()) / F.col("count"))
-        in_band = frequencies.where(idf.between(*idf_band) & (F.col("count") > 1) & (F.col("term") != _blank()))
+        is_frequent = idf < idf_band[0]
+        shared = frequencies.where((idf <= idf_band[1]) & (F.col("count") > 1) & (F.col("term") != _blank()))
+        candidates, totals = store_observing(shared, frequent=F.count_if(is_frequent))
+
+        frequent = candidates.where(is_frequent).select("term")
+        recounted = _count_in_varied_texts(_marked(_terms(documents), frequent, totals["frequent"]))
+        recounted, totals = store_observing(recounted, texts=F.sum(F.when(F.col("term") == _blank(), F.col("count"))))
+        stop_words = recounted.where(F.log(F.lit(totals["texts"]) / F.col("count")) < idf_band[0])
+
         blank = documents.sparkSession.range(1, numPartitions=1).select(_blank())
-        terms, totals = store_observing(in_band.select("term").union(blank), size=F.count("*"))
+        kept = candidates.join(stop_words, "term", "left_anti").select("term")
+        terms, totals = store_observing(kept.union(blank), size=F.count("*"))
+        release(candidates, recounted)
         return cls(terms, totals["size"])
 
-    def keep(self, occurrences: DataFrame) -> DataFrame:
-        if self.size <= MAX_BROADCAST_TERMS:
-            return occurrences.join(F.broadcast(self.terms), "term")
-        return lookup(occurrences, self.terms, "term")
-
 
 def fingerprint(
     documents: DataFrame,
@@ -58,13 +72,19 @@ def fingerprint(
     """``doc_id`` and ``signatures``: that of the whole lexicon, then of ``draws`` subsets for each of ``shares``.
 
     Terms are runs of letters and digits, in lower case. A signature is null if the text has no term of its subset.
-    A text with fewer than ``min_terms`` terms of the lexicon says too little to be compared by them. Its only
-    signature is a hash of the text itself; that holds for empty texts, and null counts as empty. Rows that agree in
-    id and text give one row, and a null id is an id like any other.
+    A text with fewer than ``min_terms`` terms of the lexicon says too little to be compared by them, so the same
+    subsets are drawn from all of its terms. If those are too few as well, its only signature is a hash of the text
+    itself; that holds for empty texts, and null counts as empty. Rows that agree in id and text give one row, and a
+    null id is an id like any other.
     """
     code = F.when(F.col("term") != _blank(), F.hash("term"))
-    rows = lexicon.keep(_terms(documents)).groupBy("doc_id", "text_hash")
-    rows = rows.agg(F.sort_array(F.collect_set(code)).alias("terms"))
+    rows = _marked(_terms(documents), lexicon.terms, lexicon.size).groupBy("doc_id", "text_hash")
+    rows = rows.agg(
+        F.collect_set(F.when(F.col("is_listed"), code)).alias("terms"),
+        F.collect_set(F.when(~F.col("is_listed"), code)).alias("others"),
+    )
+    enough = F.size("terms") >= max(min_terms, 1)
+    rows = rows.withColumn("terms", F.sort_array(F.when(enough, F.col("terms")).otherwise(F.concat("terms", "others"))))
 
     # Each subset is taken from the next larger one of its draw, so the terms are gone through about once per draw.
     subsets = [F.array("terms")]
@@ -74,7 +94,6 @@ def fingerprint(
         larger = F.col(f"subsets_{place}")
         subsets.append(larger)
     signatures = F.transform(F.concat(*subsets), lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))
-    enough = F.size("terms") >= max(min_terms, 1)
     return rows.select("doc_id", F.when(enough, signatures).otherwise(F.array("text_hash")).alias("signatures"))
 
 
@@ -98,6 +117,26 @@ def _terms(documents: DataFrame) -> DataFrame:
     return hashed.select("doc_id", "text_hash", F.explode(terms).alias("term")).withColumn("term", F.xxhash64("term"))
 
 
+def _marked(occurrences: DataFrame, terms: DataFrame, size: int) -> DataFrame:
+    """All occurrences, with ``is_listed`` for those of a table of ``size`` terms."""
+    listed = terms.withColumn("is_listed", F.lit(True))
+    if size <= MAX_BROADCAST_TERMS:
+        joined = occurrences.join(F.broadcast(listed), "term", "left")
+    else:
+        joined = lookup(occurrences, listed, "term", "left")
+    return joined.withColumn("is_listed", F.col("is_listed").isNotNull())
+
+
+def _count_in_varied_texts(occurrences: DataFrame) -> DataFrame:
+    """How many texts have each listed term and the blank one, leaving out texts that have little but listed terms."""
+    texts = occurrences.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.when(F.col("is_listed"), F.col("term"))).alias("terms"),
+        F.avg(F.when(F.col("term") != _blank(), F.col("is_listed").cast("int"))).alias("share"),
+    )
+    varied = texts.where(F.col("share") <= MAX_FREQUENT_SHARE)
+    return varied.select(F.explode(F.array_append("terms", _blank())).alias("term")).groupBy("term").count()
+
+
 def _blank() -> Column:
     return F.xxhash64(F.lit(""))
 

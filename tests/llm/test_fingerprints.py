@@ -84,3 +84,39 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, spark_at_scale,
 def test_likeness_skips_the_subsets_that_are_empty_in_both(spark):
     pair = small_table(spark, [([1, 2, None, None, 5], [9, 2, None, 4])], "a array<long>, b array<long>")
     assert pair.select(likeness("a", "b")).first()[0] == pytest.approx(1 / 4)
+
+
+@pytest.mark.parametrize("changes", [0, 1, 8])
+def test_copies_that_make_a_third_of_the_rows_stay_alike(spark, medium_shop, changes):
+    random, corpus = Random(2), sample_column(medium_shop)
+    original, *others = [text for text in corpus.values() if 1500 < len(text) < 3000 and len(set(text.split())) > 150]
+    # The copies and the spliced texts are made up for the test.
+    copies = [edited(random, original, changes) for _ in range(len(corpus) // 2)]
+    halves = [original[: len(original) // 2] + text[: len(original) // 2] for text in others]
+    variants = [copies[:40], halves[:40], others[:40]]
+    texts = {100 * kind + n: text for kind, variant in enumerate(variants) for n, text in enumerate(variant)}
+
+    def mean_likeness(learned_from):
+        lexicon = Lexicon.of(documents_of(spark, enumerate(learned_from)))
+        prints = fingerprint(documents_of(spark, texts), lexicon)
+        pairs = prints.crossJoin(fingerprint(documents_of(spark, {0: original}), lexicon).toDF("original", "first"))
+        scores = by_id(pairs.select("doc_id", likeness("first", "signatures")))
+        return [mean(scores[100 * kind + n][0] for n in range(40)) for kind in range(3)]
+
+    near, half, other = mean_likeness([*corpus.values(), *copies])
+    assert [near, half] == pytest.approx(mean_likeness(corpus.values())[:2], rel=0.1)
+    assert other < 0.01 and 0.03 < half < 0.3 < near
+
+
+@pytest.mark.parametrize("kind", ["common", "rare"])
+def test_texts_without_terms_of_the_lexicon_are_compared_by_all_their_terms(spark, kind):
+    def words(stem, count=100):
+        return " ".join(f"{stem}x{n}" for n in range(count))
+
+    lexicon = Lexicon.of(documents_of(spark, {n: f"{words('common')} {words(n)}" for n in range(50)}))
+    texts = {1: words(kind), 2: words(kind).upper(), 3: words(kind, 99), 4: f"{words(kind, 3)} {words('other')}"}
+    prints = fingerprint(documents_of(spark, texts), lexicon)
+    pairs = prints.crossJoin(prints.where("doc_id = 1").toDF("original", "first"))
+    scores = by_id(pairs.select("doc_id", likeness("first", "signatures")))
+    assert lexicon.size == 1
+    assert scores[2][0] == 1 and 0.6 < scores[3][0] < 1 and scores[4][0] < 0.1
