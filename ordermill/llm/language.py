@@ -64,6 +64,16 @@ def language_identifier(spark: SparkSession, profiles: Profiles, size: int = TEX
     return text_function(spark, partial(_identify, ranks), "struct<lang: string, score: double>")
 
 
+def median_scores(documents: DataFrame, identify: TextFunction, rows: int = 500) -> dict[str, float]:
+    """For each ``lang``, the median score of about ``rows`` of its texts. Those without a letter are left out."""
+    labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", "text")
+    counted = labelled.join(F.broadcast(labelled.groupBy("lang").count()), "lang")
+    sample = counted.where(F.xxhash64("doc_id", "text") / 2.0**64 + 0.5 <= rows / F.col("count"))
+    scores = sample.select("lang", identify("text")["score"].alias("score"))
+    medians = scores.groupBy("lang").agg(F.median(F.when(F.col("score") > 0, F.col("score"))))
+    return {language: median for language, median in medians.collect() if median is not None}
+
+
 class _Ranks:
     """Every profile's rank of every n-gram that any of them has. The last row is for all other n-grams."""
 
