@@ -161,7 +161,8 @@ class _Windows:
             size = min(self.width - depth, (63 - int(groups[-1]).bit_length()) // 8)
             read_at = min(depth, self.width - WORD)
             digits = words[starts[windows] + read_at] << np.uint64(8 * (depth - read_at)) >> np.uint64(64 - 8 * size)
-            shared, groups = _radix_pass(groups << 8 * size | digits.view(np.int64), ids[windows])
+            # NumPy shifts a large array in place, which leaves it big-endian. So digits are converted, not viewed.
+            shared, groups = _radix_pass(groups << 8 * size | digits.astype(np.int64), ids[windows])
             windows, depth = windows[shared], depth + size
         earliest = np.minimum.reduceat(ids[windows], run_bounds(groups)[:-1])
         return windows[ids[windows] > earliest[groups]]

@@ -41,6 +41,13 @@ def test_a_passage_and_a_text_that_a_third_of_the_documents_have(spark_at_scale,
     assert_agrees(spark_at_scale, {n: kinds[n % 3]() for n in range(2400)})
 
 
+def test_a_phrase_in_thousands_of_documents_that_is_too_short_to_repeat(spark):
+    random = Random(4)
+    phrase = prose(random, 20)[:45]
+    texts = [f"{random.randbytes(200).hex()}{phrase}{random.randbytes(200).hex()}" for _ in range(6000)]
+    assert_agrees(spark, dict(enumerate(texts)))
+
+
 def test_the_windows_at_the_edges_of_a_hot_passage_are_spread_evenly():
     random, windows = Random(1), repeats._Windows(50)
     passage = prose(random, 14)
