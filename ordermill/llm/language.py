@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import as_list, code_points, find, run_bounds
-from ordermill.llm.frames import spread, whole_text
+from ordermill.llm.frames import spread, store, whole_text
 from ordermill.llm.tasks import Columns, TextFunction, map_texts, text_function
+from ordermill.operators.materialize import release
+from ordermill.operators.selection import rows_at
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 900
@@ -64,14 +66,18 @@ def language_identifier(spark: SparkSession, profiles: Profiles, size: int = TEX
     return text_function(spark, partial(_identify, ranks), "struct<lang: string, score: double>")
 
 
-def median_scores(documents: DataFrame, identify: TextFunction, rows: int = 500) -> dict[str, float]:
-    """For each ``lang``, the median score of about ``rows`` of its texts. Those without a letter are left out."""
-    labelled = documents.where("lang IS NOT NULL").select("doc_id", "lang", "text")
-    counted = labelled.join(F.broadcast(labelled.groupBy("lang").count()), "lang")
-    sample = counted.where(F.xxhash64("doc_id", "text") / 2.0**64 + 0.5 <= rows / F.col("count"))
-    scores = sample.select("lang", identify("text")["score"].alias("score"))
-    medians = scores.groupBy("lang").agg(F.median(F.when(F.col("score") > 0, F.col("score"))))
-    return {language: median for language, median in medians.collect() if median is not None}
+def median_scores(documents: DataFrame, identify: TextFunction) -> dict[str, float]:
+    """For each ``lang``, the exact median score of all its texts, without one task holding a language's scores.
+
+    Texts that score 0, such as those without a letter, are left out.
+    """
+    labelled = spread(documents.where("lang IS NOT NULL").select("doc_id", "lang", "text"))
+    scores = store(labelled.select("doc_id", "lang", identify("text")["score"].alias("score")))
+    places = ["(group_size + 1) div 2", "group_size div 2 + 1"]
+    middle = rows_at(scores.where("score > 0"), ["lang"], ["score", "doc_id"], places)
+    medians = dict(middle.groupBy("lang").avg("score").collect())
+    release(scores)
+    return medians
 
 
 class _Ranks:

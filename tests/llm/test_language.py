@@ -1,10 +1,12 @@
 from collections import Counter
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.llm.language import language_identifier, learn_profiles
+from ordermill.llm.language import language_identifier, learn_profiles, median_scores
+from ordermill.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents_of, prose
 
@@ -60,3 +62,14 @@ def test_without_profiles_nothing_is_determined(spark):
     assert learn_profiles(labelled(spark, [])) == {}
     assert identified(spark, {}, ["words", None]) == [("und", 0)] * 2
     assert identified(spark, {"x": ["a"]}, []) == []
+
+
+def test_median_scores_are_those_of_all_texts(spark):
+    random = Random(5)
+    sizes = {"odd": 3001, "even": 4000, "single": 1}
+    scores = {lang: [random.random() for _ in range(size)] for lang, size in sizes.items()}
+    pairs = [(lang, score) for lang in scores for score in (*scores[lang], 0.0)] + [(None, 0.5), ("blank", 0.0)]
+    rows = [(doc_id, lang, repr(score)) for doc_id, (lang, score) in enumerate(pairs)]
+    documents = small_table(spark, rows, "doc_id long, lang string, text string")
+    medians = median_scores(documents, lambda text: F.struct(F.col(text).cast("double").alias("score")))
+    assert medians == {lang: median(values) for lang, values in scores.items()}
