@@ -44,7 +44,7 @@ def top_customers(warehouse: Warehouse, count: int = 10) -> DataFrame:
 
 def order_value_summary(warehouse: Warehouse) -> DataFrame:
     """One row: the average, smallest and largest value of the orders with a purchase, and their number."""
-    return facts.sales(warehouse).agg(
+    return facts.order_values(warehouse).agg(
         money.ratio("sum(revenue)", "count(revenue)").alias("average_order_value"),
         money.rounded("min(revenue)").alias("min_order_value"),
         money.rounded("max(revenue)").alias("max_order_value"),

@@ -1,24 +1,45 @@
 """Upserts on plain DataFrames."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.counting import union_all
+from ordermill.operators.id_sets import IdSet
 from ordermill.operators.joins import fits_broadcast
 
 OUTCOMES = ("inserted", "updated", "unchanged", "kept")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def upsert(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    *,
+    compare: bool = True,
+    regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Let incoming rows replace stored rows whole, and name each row's ``outcome``.
 
     The key must be unique and never null on both sides, which also rules out skew. In comparing rows, null equals
-    null and NaN equals NaN. If the incoming keys are few enough to broadcast, untouched rows are not shuffled.
+    null and NaN equals NaN. If the keys can be broadcast, as rows or as bitmaps, untouched rows are not shuffled.
+    Without ``compare``, bitmaps spare resent rows the shuffle too, and those then all count as updated.
+    ``regroup`` is applied to the rows that a shuffle has scattered.
     """
-    named = incoming.select(key)
-    if not fits_broadcast(named):
-        return _match(stored, incoming, key)
-    untouched = stored.join(named, key, "left_anti").withColumn("outcome", F.lit("kept"))
-    return _match(stored.join(named, key, "left_semi"), incoming, key).unionByName(untouched)
+    named = IdSet.of(incoming, key)
+    untouched = named.outside(stored).withColumn("outcome", F.lit("kept"))
+    if not named.is_bitmap and not fits_broadcast(named.ids):
+        return regroup(_match(stored, incoming, key))
+    if not named.is_bitmap or not (known := IdSet.of(stored, key)).is_bitmap:
+        return regroup(_match(named.inside(stored), incoming, key)).unionByName(untouched)
+
+    marked = known.mark(incoming.select(*stored.columns), "outcome")
+    arrived = marked.withColumn("outcome", F.expr("if(outcome, 'updated', 'inserted')"))
+    if compare or named.has_repeats() or known.has_repeats():
+        resent = regroup(_match(named.inside(stored), known.inside(incoming), key))
+        return union_all([resent, arrived.where("outcome = 'inserted'"), untouched])
+    return arrived.unionByName(untouched)
 
 
 def _match(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ordermill.warehouse.tables import Warehouse
 
 def overview(warehouse: Warehouse) -> DataFrame:
     """One row of headline figures: orders with a purchase, their buyers and revenue, and the catalogue's size."""
-    totals = facts.sales(warehouse).agg(
+    totals = facts.order_values(warehouse).agg(
         F.expr("count(*) AS total_orders"),
         F.expr("count(DISTINCT customer_id) AS total_customers"),
         money.rounded("sum(revenue)").alias("total_revenue"),

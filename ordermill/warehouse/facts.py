@@ -46,6 +46,13 @@ def sales(warehouse: Warehouse) -> DataFrame:
     return warehouse.orders.join(order_totals(warehouse.order_items), "order_id").drop("status", "units")
 
 
+@shared
+def order_values(warehouse: Warehouse) -> DataFrame:
+    """:func:`sales` with only the customer, the ``day`` and the figures, which is far less to shuffle and share."""
+    orders = warehouse.orders.select("order_id", "customer_id", dates.day_of("order_date").alias("day"))
+    return orders.join(order_totals(warehouse.order_items), "order_id").drop("order_id", "units")
+
+
 @shared
 def product_sales(warehouse: Warehouse) -> DataFrame:
     """The listed products with at least one purchase, with their ``units`` and ``revenue``. Orders play no part."""
@@ -66,16 +73,15 @@ def category_sales(warehouse: Warehouse) -> DataFrame:
 @shared
 def daily_sales(warehouse: Warehouse) -> DataFrame:
     """One row per ``day`` with a purchase; undated orders form the null day."""
-    days = sales(warehouse).groupBy(dates.day_of("order_date").alias("day"))
-    return days.agg(money.total("revenue").alias("revenue"))
+    return order_values(warehouse).groupBy("day").agg(money.total("revenue").alias("revenue"))
 
 
 @shared
 def monthly_sales(warehouse: Warehouse) -> DataFrame:
     """One row per ``year_month`` with a purchase; undated orders form the null month."""
     return (
-        sales(warehouse)
-        .groupBy(dates.month_number("order_date").alias("month"))
+        order_values(warehouse)
+        .groupBy(dates.month_number("day").alias("month"))
         .agg(
             F.expr("sum(purchase_lines) AS purchase_lines"),
             F.expr("sum(priced_lines) AS priced_lines"),
@@ -89,12 +95,12 @@ def monthly_sales(warehouse: Warehouse) -> DataFrame:
 def buyers(warehouse: Warehouse) -> DataFrame:
     """One row per customer id with a purchase, listed or not. Only orders with a purchase count."""
     return (
-        sales(warehouse)
+        order_values(warehouse)
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS purchase_orders"),
-            F.expr("CAST(max(order_date) AS date) AS last_purchase_day"),
+            F.expr("max(day) AS last_purchase_day"),
             F.expr("sum(priced_lines) AS priced_lines"),
             money.total("revenue").alias("revenue"),
         )

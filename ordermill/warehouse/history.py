@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import dates, statuses
 from ordermill.operators import windows
+from ordermill.operators.id_sets import IdSet
+from ordermill.operators.joins import fits_broadcast
 from ordermill.operators.materialize import materialize
 from ordermill.sources.snapshots import Snapshots
 from ordermill.sources.tables import read_parquet, write_parquet
@@ -32,8 +34,11 @@ def first_versions(customers: DataFrame) -> DataFrame:
 
 def apply_customer_changes(history: DataFrame, incoming: DataFrame, effective_at: datetime) -> DataFrame:
     """Open a version for every new or changed customer, closing the one before. Incoming ids must be unique."""
-    tracked = F.struct(*TRACKED)
-    current = history.where("is_current").select("customer_id", "version_no", "valid_from", tracked.alias("old"))
+    tracked, named, latest = F.struct(*TRACKED), IdSet.of(incoming, "customer_id"), history.where("is_current")
+    left_alone = history.where("NOT is_current")
+    if named.is_bitmap or fits_broadcast(named.ids):
+        latest, left_alone = named.inside(latest), left_alone.unionByName(named.outside(latest))
+    current = latest.select("customer_id", "version_no", "valid_from", tracked.alias("old"))
     versions = (
         current.join(incoming.select("customer_id", tracked.alias("new")), "customer_id", "full")
         .withColumn("changed_at", F.when(F.expr("new IS NOT NULL AND NOT new <=> old"), dates.moment(effective_at)))
@@ -47,7 +52,7 @@ def apply_customer_changes(history: DataFrame, incoming: DataFrame, effective_at
         .select("customer_id", "version_no", "tracked.*", "valid_from", "valid_to")
         .withColumn("is_current", F.isnull("valid_to"))
     )
-    return versions.unionByName(history.where("NOT is_current"))
+    return versions.unionByName(left_alone)
 
 
 def update_customer_versions(incoming: DataFrame, folder: str, seed: DataFrame, effective_at: datetime) -> DataFrame:

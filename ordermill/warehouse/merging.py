@@ -4,11 +4,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.counting import union_all
+from ordermill.operators.id_sets import IdSet
 from ordermill.operators.merge import OUTCOMES, upsert
 from ordermill.quality.cleaning import clean_export
 from ordermill.quality.constraints import admit
@@ -55,13 +57,16 @@ class StandingTables:
         rows = self.read()[table]
         if ranges:
             rows = self._by_range(table, ranges).where(F.col(RANGE).isin(*ranges.named_by(named, table.key)))
-        return rows.join(named.select(table.key), table.key, "left_semi").select(*table.columns)
+        return IdSet.of(named, table.key).inside(rows).select(*table.columns)
 
     @contextmanager
-    def merging(self, incoming: Mapping[Table, DataFrame], note: str = "merge") -> Iterator[Merge]:
+    def merging(
+        self, incoming: Mapping[Table, DataFrame], note: str = "merge", *, compare: bool = True
+    ) -> Iterator[Merge]:
         """Insert new rows and replace known ones; nothing is deleted. Every merge must name the same tables.
 
         All tables, and whatever the block writes to the merge's path, become current together when the block ends.
+        ``compare`` is as for :func:`upsert`: it affects the outcomes, and never the merged rows.
         """
 
         def plan(table: Table) -> Ranges:
@@ -72,7 +77,7 @@ class StandingTables:
 
         plans = dict(zip(incoming, in_parallel(self.spark, plan, incoming), strict=True))
         with self._snapshots.publish(note, {table.name: asdict(ranges) for table, ranges in plans.items()}) as path:
-            counts = in_parallel(self.spark, lambda t: self._merge(t, incoming[t], plans[t], path), incoming)
+            counts = in_parallel(self.spark, lambda t: self._merge(t, incoming[t], plans[t], path, compare), incoming)
             yield Merge(path, plans, counts)
 
     def _by_range(self, table: Table, ranges: Ranges) -> DataFrame:
@@ -81,11 +86,15 @@ class StandingTables:
             return stored.read(self.spark, self._folder, snapshot.path, table, table.columns)
         return self.read()[table].withColumn(RANGE, ranges.number(table.key))
 
-    def _merge(self, table: Table, incoming: DataFrame, ranges: Ranges, path: str) -> tuple:
+    def _merge(self, table: Table, incoming: DataFrame, ranges: Ranges, path: str, compare: bool) -> tuple:
         stored, is_touched = self._by_range(table, ranges), F.col(RANGE).isin(*ranges.fresh)
-        merged = upsert(stored.where(is_touched).drop(RANGE), incoming, table.key)
+        touched, gather = stored.where(is_touched).drop(RANGE), partial(ranges.gather, key=table.key)
+        if ranges.are_scattered(touched.union(incoming.select(*touched.columns)), table.key):
+            merged = gather(upsert(touched, incoming, table.key, compare=compare))
+        else:
+            merged = upsert(touched, incoming, table.key, compare=compare, regroup=gather)
         merged, observation = observed(
-            merged.withColumn(RANGE, ranges.number(table.key)).hint("rebalance", RANGE),
+            merged.withColumn(RANGE, ranges.number(table.key)),
             {name: F.expr(f"count_if(outcome = '{name}')") for name in OUTCOMES},
         )
         untouched = stored.where(~is_touched)

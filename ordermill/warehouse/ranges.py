@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import fits_broadcast
 from ordermill.schema import Table
 from ordermill.sources.tables import read_parquet, warehouse_path
 
@@ -19,6 +20,8 @@ ROWS_PER_RANGE = 5_000_000
 MAX_FIRST_RANGES = 1024
 # Range numbers wrap around here, which bounds the partitions whatever ids come later.
 MAX_RANGES = 4096
+# Rows are shuffled to their ranges only if their files would otherwise be smaller than this on average.
+MIN_ROWS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,17 @@ class Ranges:
     def named_by(self, rows: DataFrame, key: str) -> list[int]:
         return sorted(rows.agg(F.collect_set(self.number(key))).first()[0])
 
+    def are_scattered(self, rows: DataFrame, key: str) -> bool:
+        """Whether stored rows would make small files if each task wrote the ones that it reads."""
+        if fits_broadcast(rows):
+            return True
+        files = rows.groupBy(F.spark_partition_id(), self.number(key)).count()
+        return (files.agg(F.avg("count")).first()[0] or 0) < MIN_ROWS_PER_FILE
+
+    def gather(self, rows: DataFrame, key: str) -> DataFrame:
+        """Bring the rows of each range together."""
+        return rows.withColumn(RANGE, self.number(key)).hint("rebalance", RANGE).select(*rows.columns)
+
     def read(
         self, spark: SparkSession, folder: str, snapshot: str, table: Table, columns: Mapping[str, str]
     ) -> DataFrame:
@@ -57,4 +71,5 @@ def settled_folder(folder: str) -> str:
 
 def write_ranges(rows: DataFrame, path: str, *, keep_others: bool = False) -> None:
     mode = "dynamic" if keep_others else "static"
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(RANGE).parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(RANGE).parquet(path, compression="zstd")

@@ -1,15 +1,17 @@
 """Building small shops, and comparing results with plain SQL."""
 
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.schema import ORDER_FILE_LINE_COLUMNS, SCRIPT_COLUMNS, STATUS_NOTICE_COLUMNS, TABLES
 
@@ -84,6 +86,26 @@ def counts_of(result: DataFrame) -> Mapping[tuple, int]:
     return {row[:-1]: row[-1] for row in rows_of(result)}
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that gets Spark's metrics of the block's stages when the block ends."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers))
+    assert stages
+
+
+def shuffled_rows(stages: Iterable) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _sort_key(values: tuple) -> list:
     return [(v is not None, isinstance(v, str), _sort_key(v) if isinstance(v, tuple) else v) for v in values]
 
