@@ -8,6 +8,7 @@ first ten that they lack on each of their own shelves and in the shop as a whole
 result is that of scoring the whole catalogue for everybody.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +20,6 @@ from ordermill.models.outlook import DEFAULT_CUTOFF
 from ordermill.operators import windows
 from ordermill.operators.joins import lookup
 from ordermill.operators.materialize import materialize, materialize_observing
-from ordermill.session import shuffle_partitions
 from ordermill.warehouse import facts
 from ordermill.warehouse.tables import Warehouse
 
@@ -34,6 +34,12 @@ _WHOLE_SHOP = -1
 # A reseller may own most of a shelf. Their places are dealt out to tasks in runs of this length.
 PLACES_PER_RUN = 100_000
 
+# Most customers need no places beyond this one, and so many of each shelf can usually be broadcast.
+FRONT_PLACES = 100
+
+# A task ranks about so many candidates, however large the shop is.
+CANDIDATES_PER_TASK = 1_000_000
+
 
 def product_recommendations(
     warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF, count: int = RECOMMENDATIONS
@@ -41,20 +47,26 @@ def product_recommendations(
     """The best new products, by ``rank_no``, for every customer who bought a listed product before the cutoff."""
     owned = _owned_products(warehouse, cutoff)
     shelves = _shelves(owned, warehouse.products)
-    places = _places_to_score(lookup(owned, shelves.select("product_id", "shelf"), "product_id"), count)
+    held = lookup(owned, shelves.select("product_id", "shelf"), "product_id")
+    visited, totals = materialize_observing(
+        held.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned")), places=F.expr(f"sum(owned + {count})")
+    )
+    needed = math.ceil((totals.get("places") or 0) / CANDIDATES_PER_TASK)
+    tasks = max(needed, warehouse.spark.sparkContext.defaultParallelism)
 
     # Whole-shop candidates are scored without the customer's visits. One from a shelf they did visit is either
     # scored again on that shelf, or has ten better ones there, so its highest score is right wherever it matters.
-    score = F.expr(f"visits * shelf_share + {PRIOR_PURCHASES}D * shop_share")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        lookup(places, shelves, ["shelf", "place"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
-        .select("customer_id", F.row_number().over(best_first).alias("rank_no"), "product_id")
-        .where(F.col("rank_no") <= count)
+    # Owned products go along with an infinite score, by which they are told and dropped.
+    candidates = _scored(visited, shelves, count, tasks).unionByName(owned.withColumn("score", F.lit(math.inf)))
+    lacking = (
+        _with_part(candidates, visited, owned, count)
+        .repartition(tasks, "customer_id", "part")
+        .groupBy("customer_id", "part", "product_id")
+        .agg(F.max("score").alias("score"))
+        .where(F.col("score") < math.inf)
     )
+    finalists = _best(lacking, ["customer_id", "part"], count).repartition(tasks, "customer_id")
+    return _best(finalists, ["customer_id"], count).select("customer_id", "rank_no", "product_id")
 
 
 def _owned_products(warehouse: Warehouse, cutoff: date) -> DataFrame:
@@ -85,16 +97,34 @@ def _shelves(owned: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(ranked.drop("buyers"))
 
 
-def _places_to_score(held: DataFrame, count: int) -> DataFrame:
-    """Each customer's ``visits`` to a shelf, with enough of its first places for them to lack ``count`` of those."""
-    return (
-        materialize(held.groupBy("customer_id", "shelf").agg(F.expr("count(*) AS owned")))
-        .selectExpr("*", f"explode(sequence(1, owned + {count}, {PLACES_PER_RUN})) AS first")
-        .repartition(shuffle_partitions(held.sparkSession), "customer_id", "first")
-        .selectExpr(
-            "customer_id",
-            "shelf",
-            f"if(shelf = {_WHOLE_SHOP}, 0, owned) AS visits",
-            f"explode(sequence(first, least(first + {PLACES_PER_RUN - 1}, owned + {count}))) AS place",
-        )
+def _scored(visited: DataFrame, shelves: DataFrame, count: int, tasks: int) -> DataFrame:
+    """The ``score`` of enough of each visited shelf's first products for the customer to lack ``count`` of those."""
+    visits = ["customer_id", "shelf", f"if(shelf = {_WHOLE_SHOP}, 0, owned) AS visits"]
+    reaching = visited.withColumn("reach", F.col("owned") + count)
+    front = reaching.repartition(tasks, "customer_id", "shelf").selectExpr(
+        *visits, f"explode(sequence(1, least(reach, {FRONT_PLACES}))) AS place"
+    )
+    back = (
+        reaching.where(F.col("reach") > FRONT_PLACES)
+        .selectExpr("*", f"explode(sequence({FRONT_PLACES + 1}, reach, {PLACES_PER_RUN})) AS first")
+        .repartition(tasks, "customer_id", "shelf", "first")
+        .selectExpr(*visits, f"explode(sequence(first, least(first + {PLACES_PER_RUN - 1}, reach))) AS place")
     )
+    shelf_fronts = materialize(shelves.where(F.col("place") <= FRONT_PLACES))
+    found = lookup(front, shelf_fronts, ["shelf", "place"]).unionByName(lookup(back, shelves, ["shelf", "place"]))
+    score = f"visits * shelf_share + {PRIOR_PURCHASES}D * shop_share"
+    return found.selectExpr("customer_id", "product_id", f"{score} AS score")
+
+
+def _with_part(candidates: DataFrame, visited: DataFrame, owned: DataFrame, count: int) -> DataFrame:
+    """Divide a reseller's candidates by product. Those of any other customer all have the same ``part``."""
+    # An owned product brings its own row, a place on two shelves, and at most ``count`` more on a further shelf.
+    parts = f"ceil(owned * {count + 3} / {PLACES_PER_RUN}) AS parts"
+    resellers = visited.where(F.col("shelf") == _WHOLE_SHOP).selectExpr("customer_id", parts).where("parts > 1")
+    marked = lookup(candidates, materialize(resellers), "customer_id", "left", skew_of=owned)
+    return marked.selectExpr("* EXCEPT (parts)", "pmod(hash(product_id), coalesce(parts, 1)) AS part")
+
+
+def _best(scored: DataFrame, group: list[str], count: int) -> DataFrame:
+    best_first = Window.partitionBy(*group).orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("rank_no", F.row_number().over(best_first)).where(F.col("rank_no") <= count)

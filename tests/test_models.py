@@ -13,7 +13,7 @@ from ordermill.functions.plain_sql import rounded
 from ordermill.jobs import jobs_of
 from ordermill.models import queries, recommendations
 from tests.awkward import awkward_shop
-from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, write_shop
+from tests.support import assert_same_rows, rows_of, run_sql, sample_folder, stages_run, write_shop
 
 CUTOFF, FORECAST_START = datetime(2026, 2, 10), datetime(2026, 7, 12)
 BEFORE = f"order_date < '{CUTOFF}'"
@@ -190,6 +190,18 @@ def test_recommendations_beat_the_bestsellers(spark, medium_shop):
     assert hits(recommended(spark, medium_shop)) > hits(baseline)
 
 
+def test_no_task_ranks_much_more_than_its_share_of_candidates(spark, shop, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 2000, raising=False)
+    folder = shop(
+        dw_products=[(n, "Lamp", "Home", f"Shelf {n % 3}", 1.0) for n in range(60)],
+        dw_orders=[(n, n, datetime(2025, 1, 1), None, None) for n in range(3000)],
+        dw_order_items=[(n, n, n % 60, 1.0, 1.0, 0.0) for n in range(3000)],
+    )
+    with stages_run(spark) as stages:
+        assert len(rows_of(queries.product_recommendations(spark, folder))) == 30_000
+    assert max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages) <= 6000
+
+
 def test_recommendations_equal_scoring_the_whole_catalogue(spark_at_scale, folder, monkeypatch):
     monkeypatch.setattr(recommendations, "PLACES_PER_RUN", 7)
     owned = products_by_customer(folder, BEFORE)
