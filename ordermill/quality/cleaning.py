@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import dates, text
 from ordermill.operators.counting import COPIES, distinct_with_copies
-from ordermill.operators.joins import lookup
+from ordermill.operators.id_sets import IdSet
 from ordermill.operators.materialize import materialize, release
 from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Table
 from ordermill.session import in_parallel
@@ -168,8 +168,7 @@ def clean_export(
 
 def _with_parents(lines: DataFrame, export: Tables) -> DataFrame:
     for parent in ORDER_ITEMS.parents:
-        known = export[parent].select(parent.key).distinct().withColumn(f"in_{parent.name}", F.lit(True))
-        lines = lookup(lines, known, parent.key, "left", skew_of=export.order_items)
+        lines = IdSet.of(export[parent], parent.key).mark(lines, f"in_{parent.name}", skew_of=export.order_items)
     return lines
 
 

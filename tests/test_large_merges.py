@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ordermill.operators import id_sets
 from ordermill.operators.id_sets import IdSet
 from ordermill.operators.merge import upsert
-from ordermill.schema import ORDERS
-from ordermill.sources.tables import small_table
+from ordermill.quality.cleaning import clean_table
+from ordermill.schema import ORDER_ITEMS, ORDERS
+from ordermill.sources.tables import read_export, small_table
 from ordermill.warehouse.merging import StandingTables
 from ordermill.warehouse.tables import Warehouse
 from tests.support import rows_of, shuffled_rows, stages_run
@@ -46,3 +47,15 @@ def test_a_merge_shuffles_neither_kept_nor_new_rows(spark_at_scale, output):
     assert shuffled_rows(stages) < 10_000
     regions = standing.read().orders.groupBy("region_code").agg(F.min("order_id"), F.count("*"))
     assert rows_of(regions) == [("new", 199_000, 121_000), ("old", 0, 199_000)]
+
+
+def test_cleaning_shuffles_lines_only_to_find_their_copies(spark_at_scale, shop):
+    folder = shop(
+        raw_products=[(n, "Lamp", None, None, None) for n in range(99)],
+        raw_orders=[(n, "1", None, None, None) for n in range(4000)],
+        raw_order_items=[(n, n // 4, n % 100, "1", 1.0, "0") for n in range(20_000)],
+    )
+    with stages_run(spark_at_scale) as stages:
+        kept = rows_of(clean_table(read_export(spark_at_scale, folder), ORDER_ITEMS).select("item_id"))
+    assert kept == [(n,) for n in range(16_000) if n % 100 < 99]
+    assert shuffled_rows(stages) < 21_000
