@@ -3,17 +3,26 @@
 The links are never built. What a product receives from a basket is the sum over that basket less its own part, so
 one step costs two sums over the baskets' contents, even for a basket that holds the whole catalogue.
 
+Baskets stay in groups, each beside the others that have the same rarest product. A step sends a product's value once
+to each group that holds it and gets one sum back, so the baskets' contents are not shuffled again.
+
 The unknown ``x`` is a product's score per unit of its ``pair_weight``. Links run both ways, which makes the
 equations for ``x`` symmetric and positive definite. Conjugate gradients solve them in about ten steps, where
 handing scores on until they settle can take fifty.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.baskets.contents import purchased
+from ordermill.operators.counting import union_all
 from ordermill.operators.joins import lookup, repeated_lookup
 from ordermill.operators.materialize import materialize, materialize_observing, release
 
@@ -21,26 +30,43 @@ DAMPING = 0.85
 RELATIVE_ERROR = 0.001
 MAX_STEPS = 200
 
+# A basket with more products than this is never gathered into one row.
+MAX_GATHERED_BASKET = 10_000
+MIN_GROUPS = 128
+CONTENTS_PER_GROUP = 500_000
+# Baskets with the same rarest product are dealt to groups in lots that hold at most about so many products.
+CONTENTS_PER_LOT = 20_000
+
+# From each product's ``direction`` to rows whose ``sent`` adds up, for each product, to the sum over its baskets.
+BasketSums = Callable[[DataFrame], DataFrame]
+
 
 def product_centrality(lines: DataFrame, damping: float = DAMPING, error: float = RELATIVE_ERROR) -> DataFrame:
     """The ``score`` of every product that shares a basket, each within a relative ``error`` of the true one."""
     shared = _shared_baskets(lines)
-    contents = shared.select("order_id", "product_id")
-    weights = shared.groupBy("product_id").agg(F.expr("sum(partners) AS pair_weight"), F.expr("count(*) AS baskets"))
-    products, graph = materialize_observing(weights, size=F.count("*"), weight=F.sum("pair_weight"))
+    weights = shared.groupBy("product_id").agg(
+        F.expr("sum(partners) AS pair_weight"), F.expr("count(*) AS baskets"), F.expr("max(partners) + 1 AS largest")
+    )
+    products, graph = materialize_observing(
+        weights, size=F.count("*"), weight=F.sum("pair_weight"), contents=F.sum("baskets"), largest=F.max("largest")
+    )
     if not graph["size"]:
         return products.selectExpr("product_id", "pair_weight", "0D AS score")
 
-    with repeated_lookup(contents, "product_id") as by_product, repeated_lookup(contents, "order_id") as by_basket:
+    with ExitStack() as stack:
+        is_small = F.col("partners") < MAX_GATHERED_BASKET
+        ways = [stack.enter_context(_sums_in_groups(shared.where(is_small), products, graph["contents"]))]
+        if graph["largest"] > MAX_GATHERED_BASKET:
+            ways.append(stack.enter_context(_sums_by_rows(shared.where(~is_small).drop("partners"))))
 
         def with_effect(state: DataFrame) -> DataFrame:
             """Add how much a move of ``x`` along ``direction`` takes off each product's ``residual``."""
-            sums = by_product(state.select("product_id", "direction")).groupBy("order_id").sum("direction")
-            received = by_basket(sums.toDF("order_id", "sent")).groupBy("product_id").agg(F.sum("sent").alias("got"))
+            sums = union_all(way(state.select("product_id", "direction")) for way in ways)
+            received = sums.groupBy("product_id").agg(F.sum("sent").alias("got"))
             effect = F.expr(f"pair_weight * direction - {damping}D * (got - baskets * direction)")
             return state.join(received, "product_id").withColumn("effect", effect).drop("got")
 
-        in_proportion_to_weight = products.withColumn("x", F.lit(1 / graph["weight"]))
+        in_proportion_to_weight = products.drop("largest").withColumn("x", F.lit(1 / graph["weight"]))
         solved = _solve(in_proportion_to_weight, with_effect, graph["size"], damping, error)
     release(shared, products)
     return solved.selectExpr("product_id", "pair_weight", "x * pair_weight AS score")
@@ -55,6 +81,55 @@ def _shared_baskets(lines: DataFrame) -> DataFrame:
     return shared
 
 
+@contextmanager
+def _sums_in_groups(contents: DataFrame, products: DataFrame, rows: int) -> Iterator[BasketSums]:
+    """For baskets that each fit one row. They stay cached in their groups until the block ends."""
+    needed = math.ceil(rows / CONTENTS_PER_GROUP)
+    groups, tasks = max(needed, MIN_GROUPS), max(needed, contents.sparkSession.sparkContext.defaultParallelism)
+    rarity = products.selectExpr("product_id", "baskets", f"ceil((pair_weight + baskets) / {CONTENTS_PER_LOT}) AS lots")
+    lot = "pmod(xxhash64(order_id), rarest.lots)"
+    baskets = materialize(
+        lookup(contents, rarity, "product_id")
+        .repartition(tasks, "order_id")
+        .groupBy("order_id")
+        .agg(F.expr("collect_list(product_id) AS held"), F.expr("min(struct(baskets, product_id, lots)) AS rarest"))
+        .selectExpr(f"int(pmod(xxhash64(rarest.product_id, {lot}), {groups})) AS home", "held")
+    )
+    places = baskets.selectExpr("explode(held) AS product_id", "home").distinct().repartition(tasks, "product_id")
+    routes = materialize(places.groupBy("product_id").agg(F.expr("collect_list(home) AS homes")))
+    cached = baskets.repartition(tasks, "home").sortWithinPartitions("home").persist()
+
+    # As a local function this travels whole, so the executors need no copy of the library.
+    def add_up(group: pa.Table, values: pa.Table) -> pa.Table:
+        held, ids = group["held"].combine_chunks(), values["product_id"].combine_chunks()
+        owners, members = held.value_parent_indices().to_numpy(), pc.index_in(held.flatten(), ids).to_numpy()
+        per_basket = np.bincount(owners, values["direction"].to_numpy()[members])
+        return pa.table({"product_id": ids, "sent": np.bincount(members, per_basket[owners], len(ids))})
+
+    def sums(directions: DataFrame) -> DataFrame:
+        sent = directions.join(routes, "product_id").selectExpr("explode(homes) AS home", "product_id", "direction")
+        both = cached.groupBy("home").cogroup(sent.repartition(tasks, "home").groupBy("home"))
+        return both.applyInArrow(add_up, sent.selectExpr("product_id", "direction AS sent").schema)
+
+    try:
+        yield sums
+    finally:
+        cached.unpersist()
+        release(baskets, routes)
+
+
+@contextmanager
+def _sums_by_rows(contents: DataFrame) -> Iterator[BasketSums]:
+    """For baskets of any size."""
+    with repeated_lookup(contents, "product_id") as by_product, repeated_lookup(contents, "order_id") as by_basket:
+
+        def sums(directions: DataFrame) -> DataFrame:
+            per_basket = by_product(directions).groupBy("order_id").agg(F.sum("direction").alias("sent"))
+            return by_basket(per_basket).select("product_id", "sent")
+
+        yield sums
+
+
 def _solve(
     guess: DataFrame, with_effect: Callable[[DataFrame], DataFrame], size: int, damping: float, error: float
 ) -> DataFrame:

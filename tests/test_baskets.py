@@ -7,14 +7,14 @@ from random import Random
 import numpy as np
 import pytest
 
-from ordermill.baskets import pairs
+from ordermill.baskets import centrality, pairs
 from ordermill.baskets.bundles import frequent_sets
 from ordermill.baskets.centrality import product_centrality
 from ordermill.baskets.plain_sql import BASKET_CONTENTS
 from ordermill.operators.materialize import materialize
 from ordermill.sources.tables import small_table
 from ordermill.warehouse.tables import read_warehouse
-from tests.support import counts_of, rows_of, run_sql
+from tests.support import counts_of, rows_of, run_sql, shuffled_rows, stages_run
 
 
 def lines_of(spark, baskets):
@@ -114,5 +114,21 @@ def test_centrality_of_a_shop(request, session, tables):
     assert_is_page_rank(product_centrality(read_warehouse(session, folder).order_items), [row[0] for row in baskets])
 
 
+def test_centrality_with_baskets_too_large_to_gather(spark, monkeypatch):
+    monkeypatch.setattr(centrality, "MAX_GATHERED_BASKET", 3)
+    baskets = [[1, 2], [1, 2, 3], [3, 4, 5, 6]]
+    assert_is_page_rank(product_centrality(lines_of(spark, baskets)), baskets)
+
+
+def test_the_steps_of_centrality_do_not_shuffle_the_baskets(spark_at_scale):
+    baskets = [[n, n + 1] for n in range(8) for _ in range(200 * (n + 1))]
+    lines = materialize(lines_of(spark_at_scale, baskets))
+    with stages_run(spark_at_scale) as first_step:
+        product_centrality(lines, error=np.inf)
+    with stages_run(spark_at_scale) as all_steps:
+        assert_is_page_rank(product_centrality(lines), baskets)
+    assert shuffled_rows(all_steps) - shuffled_rows(first_step) < len(baskets)
+
+
 def test_no_centrality_without_shared_baskets(spark):
     assert rows_of(product_centrality(lines_of(spark, [[1], [2]]))) == []
