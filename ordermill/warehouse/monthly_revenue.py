@@ -1,9 +1,9 @@
 """A stored table of monthly revenue that is adjusted for each export instead of being recomputed.
 
 The months are kept in one snapshot with the merged orders and lines, and with the total of each order's lines. An
-export changes those totals by its own lines and the ones that they replace; no other line is read. The orders that
-it touches are then taken out of their months as they were, and added as they become. Amounts are exact, so that
-equals a full recomputation to the last digit.
+export changes those totals by its own lines and the ones that they replace; no other line is read. The orders whose
+total or month changes are then taken out of their months as they were, and added as they become. Amounts are exact,
+so that equals a full recomputation to the last digit.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import dates, money
 from ordermill.operators.counting import union_all
+from ordermill.operators.id_sets import IdSet
 from ordermill.operators.materialize import materialize, release
 from ordermill.operators.merge import upsert
 from ordermill.schema import ORDER_ITEMS, ORDERS, Table
-from ordermill.session import in_parallel
+from ordermill.session import side_by_side
 from ordermill.sources.tables import read_parquet, write_parquet
 from ordermill.warehouse import facts
 from ordermill.warehouse.merging import Merge, StandingTables, fingerprint
@@ -54,20 +55,20 @@ def merging_with_revenue(
     standing: StandingTables, incoming: Warehouse, tables: Sequence[Table], note: str
 ) -> Iterator[Merge]:
     """:meth:`StandingTables.merging`, which also stores the monthly ``totals`` and their ``changes``."""
-    replaced = standing.rows_named_by(ORDER_ITEMS, incoming.order_items)
-    resent = incoming.orders.select("order_id", *(F.lit(0).alias(figure) for figure in _FIGURES))
-    differences = materialize(
-        _net("order_id", [facts.order_totals(incoming.order_items), resent], [facts.order_totals(replaced)])
-    )
-    old_orders, old_totals = in_parallel(
-        standing.spark, lambda table: materialize(standing.rows_named_by(table, differences)), (ORDERS, ORDER_TOTALS)
+    differences = materialize(_changed_totals(standing, incoming).unionByName(_redated_orders(standing, incoming)))
+    old_orders, old_totals = side_by_side(
+        standing.spark,
+        lambda: materialize(_months(standing.rows_named_by(ORDERS, differences))),
+        lambda: materialize(standing.rows_named_by(ORDER_TOTALS, differences)),
     )
-    new_orders = upsert(old_orders, incoming.orders, ORDERS.key)
+    resent = IdSet.of(differences, ORDERS.key).inside(_months(incoming.orders))
+    new_orders = upsert(old_orders, resent, ORDERS.key)
     new_totals = materialize(_net("order_id", [old_totals, differences]))
 
     before = _monthly_totals(standing)
     after = _net("year_month", [before, _dated(new_orders, new_totals)], [_dated(old_orders, old_totals)])
-    with standing.merging({**{table: incoming[table] for table in tables}, ORDER_TOTALS: new_totals}, note) as merge:
+    arriving = {**{table: incoming[table] for table in tables}, ORDER_TOTALS: new_totals}
+    with standing.merging(arriving, note, compare=False) as merge:
         after = write_parquet(after.where("purchase_lines > 0"), f"{merge.path}/totals")
         write_parquet(compare_totals(before, after), f"{merge.path}/changes")
         yield merge
@@ -102,11 +103,39 @@ def _monthly_totals(standing: StandingTables) -> DataFrame:
     if latest := standing.snapshot():
         return read_parquet(standing.spark, f"{latest.path}/totals", TOTAL_COLUMNS)
     seed = standing.read()
-    return materialize(_net("year_month", [_dated(seed.orders, seed[ORDER_TOTALS])]))
+    return materialize(_net("year_month", [_dated(_months(seed.orders), seed[ORDER_TOTALS])]))
+
+
+def _changed_totals(standing: StandingTables, incoming: Warehouse) -> DataFrame:
+    """By how much the incoming lines change the figures of orders. A line resent as it was cancels itself."""
+    replaced = standing.rows_named_by(ORDER_ITEMS, incoming.order_items)
+    added = incoming.order_items.select(*replaced.columns, F.lit(1).alias("sign"))
+    taken_out = replaced.withColumns({"unit_price": -F.col("unit_price"), "sign": F.lit(-1)})
+    return (
+        facts.purchases(added.unionByName(taken_out))
+        .groupBy("order_id")
+        .agg(
+            F.expr("sum(sign) AS purchase_lines"),
+            F.expr("sum(if(is_priced, sign, 0)) AS priced_lines"),
+            money.revenue_total(),
+        )
+        .where(" OR ".join(f"{figure} <> 0" for figure in _FIGURES))
+    )
+
+
+def _redated_orders(standing: StandingTables, incoming: Warehouse) -> DataFrame:
+    """The orders that are new or move to another month, as changes of zero."""
+    stored = _months(standing.rows_named_by(ORDERS, incoming.orders))
+    redated = upsert(stored, _months(incoming.orders), ORDERS.key).where("outcome IN ('inserted', 'updated')")
+    return redated.select("order_id", *(F.lit(0).alias(figure) for figure in _FIGURES))
+
+
+def _months(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", F.trunc(dates.day_of("order_date"), "month").alias("month"))
 
 
-def _dated(orders: DataFrame, totals: DataFrame) -> DataFrame:
-    return totals.join(orders.select("order_id", dates.year_month("order_date").alias("year_month")), "order_id")
+def _dated(months: DataFrame, totals: DataFrame) -> DataFrame:
+    return totals.join(months, "order_id").withColumn("year_month", dates.year_month("month"))
 
 
 def _net(key: str, added: Sequence[DataFrame], taken_out: Sequence[DataFrame] = ()) -> DataFrame:

@@ -10,6 +10,7 @@ from ordermill.quality.cleaning import clean_table
 from ordermill.schema import ORDER_ITEMS, ORDERS
 from ordermill.sources.tables import read_export, small_table
 from ordermill.warehouse.merging import StandingTables
+from ordermill.warehouse.monthly_revenue import update_monthly_revenue
 from ordermill.warehouse.tables import Warehouse
 from tests.support import rows_of, shuffled_rows, stages_run
 
@@ -59,3 +60,13 @@ def test_cleaning_shuffles_lines_only_to_find_their_copies(spark_at_scale, shop)
         kept = rows_of(clean_table(read_export(spark_at_scale, folder), ORDER_ITEMS).select("item_id"))
     assert kept == [(n,) for n in range(16_000) if n % 100 < 99]
     assert shuffled_rows(stages) < 21_000
+
+
+def test_rows_resent_as_they_were_leave_their_totals_alone(spark_at_scale, output):
+    orders = orders_of(spark_at_scale, 0, 1000, "old")
+    lines = spark_at_scale.range(3000).selectExpr("id", "id div 3", "1L", "1D", "2D", "0D").toDF(*ORDER_ITEMS.columns)
+    resent = Warehouse.of(orders=orders, order_items=lines.withColumn("unit_price", F.expr("if(item_id = 4, 7D, 2D)")))
+    changes = update_monthly_revenue(resent, output, Warehouse.of(orders=orders, order_items=lines))
+    assert rows_of(changes) == [("2024-01", 6000, 6005, 5)]
+    totals = spark_at_scale.read.parquet(f"{output}/slot-0/dw_order_totals.parquet")
+    assert rows_of(totals.where("outcome <> 'kept'").select("order_id", "revenue")) == [(1, 11)]
