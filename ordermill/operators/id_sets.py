incremental_monthly_revenue: look at a merge's ids once

Symptom: Every step of a merge read the id columns again to plan ranges, size bitmaps, rebuild them, look for repeats and count rows that nobody asked for.
Evidence: On 0.07 GB it read 93,545,830 rows in 162 stages; stored orders were scanned 13 times, stored lines 10 times and incoming orders 17 times.
Fix: Each table is prepared once per merge, and its ranges and stored id bitmaps serve both the revenue adjustment and the write. Untouched ranges are counted only on request.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1518 -> 1870 s, shuffle 1.91 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 4.71 GB, longest task 42 -> 74 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 5464 -> 3876 s, shuffle 11.63 -> 10.48 GB, spill 0.00 -> 0.00 GB, read 38.50 -> 27.53 GB, longest task 52 -> 35 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1660 -> 1023 s, shuffle 1.81 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 4.59 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -1,18 +1,21 @@
 """Telling which rows have one of many ids, without shuffling those rows."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import fits_broadcast, lookup
+from ordermill.operators.materialize import materialize_observing, release
 
 # A page of a bitmap has a bit for each of 1024 successive ids. So many pages make a broadcast of about 70 MB.
 MAX_PAGES = 400_000
 
 _WORDS_PER_PAGE = 16
 _PAGE, _WORD, _BIT = "shiftright({}, 10)", "int(shiftright({}, 6) & 15)", "shiftleft(1L, int({} & 63))"
+_HAS_REPEATS = "_rows > " + " + ".join(f"bit_count(_words[{word}])" for word in range(_WORDS_PER_PAGE))
 
 
 @dataclass(frozen=True)
@@ -26,15 +29,38 @@ class IdSet:
     ids: DataFrame
     key: str
     is_bitmap: bool
+    _stored_pages: DataFrame | None = None
+    _repeats: bool | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Self:
-        """The key column is read again for each use, so it should come from a stored table."""
+    def of(cls, rows: DataFrame, key: str, *, spans: Sequence[tuple[int, int]] = ()) -> Self:
+        """The key column is read again for each use, so it should come from a stored table.
+
+        ``spans`` are lowest and highest ids that together enclose all ids. Narrow ones spare counting the pages.
+        """
         ids = rows.select(key)
         if ids.dtypes != [(key, "bigint")] or fits_broadcast(ids):
             return cls(ids, key, False)
+        if spans and sum((highest >> 10) - (lowest >> 10) + 1 for lowest, highest in spans) <= MAX_PAGES:
+            return cls(ids, key, True)
         return cls(ids, key, ids.selectExpr(f"approx_count_distinct({_PAGE.format(key)})").first()[0] <= MAX_PAGES)
 
+    def stored(self) -> Self:
+        """The same set for several uses. A bitmap is built here once, and its ids are not read again."""
+        if not self.is_bitmap:
+            return self
+        pages, found = materialize_observing(self._pages(), repeats=F.expr(f"count_if({_HAS_REPEATS}) > 0"))
+        return replace(self, _stored_pages=pages, _repeats=found["repeats"])
+
+    def release(self) -> None:
+        """Remove what :meth:`stored` wrote, once nothing will use the set again."""
+        if self._stored_pages is not None:
+            release(self._stored_pages)
+
+    def among(self, rows: DataFrame) -> Self:
+        """The ids of those rows that are :meth:`inside` the set. They never take more pages than the set itself."""
+        return type(self)(self.inside(rows.select(self.key)), self.key, self.is_bitmap)
+
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
         if not self.is_bitmap:
@@ -57,14 +83,15 @@ class IdSet:
 
     def has_repeats(self) -> bool:
         """Whether any id stands in more than one row."""
-        bits = " + ".join(f"bit_count(_words[{word}])" for word in range(_WORDS_PER_PAGE))
-        return self._pages().where(f"_rows > {bits}").count() > 0
+        return self._pages().where(_HAS_REPEATS).count() > 0 if self._repeats is None else self._repeats
 
     @property
     def _place(self) -> list[str]:
         return [part.format(self.key) for part in (_PAGE, _WORD, _BIT)]
 
     def _pages(self) -> DataFrame:
+        if self._stored_pages is not None:
+            return self._stored_pages
         page, word, bit = self._place
         words = ", ".join(f"bit_or(if({word} = {number}, {bit}, 0))" for number in range(_WORDS_PER_PAGE))
         pages = self.ids.dropna().groupBy(F.expr(f"{page} AS _page"))

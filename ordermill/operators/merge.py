@@ -1,6 +1,7 @@
 """Upserts on plain DataFrames."""
 
 from collections.abc import Callable
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,22 @@ from ordermill.operators.joins import fits_broadcast
 OUTCOMES = ("inserted", "updated", "unchanged", "kept")
 
 
+class MergeIds(NamedTuple):
+    """The ids that incoming rows name, and those of them that are known because stored rows have them."""
+
+    named: IdSet
+    known: IdSet
+
+    @classmethod
+    def of(cls, stored: DataFrame, named: IdSet) -> Self:
+        named = named.stored()
+        return cls(named, named.among(stored).stored())
+
+    def release(self) -> None:
+        self.named.release()
+        self.known.release()
+
+
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
@@ -19,6 +36,7 @@ def upsert(
     *,
     compare: bool = True,
     regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ids: MergeIds | None = None,
 ) -> DataFrame:
     """Let incoming rows replace stored rows whole, and name each row's ``outcome``.
 
@@ -26,12 +44,13 @@ def upsert(
     null and NaN equals NaN. If the keys can be broadcast, as rows or as bitmaps, untouched rows are not shuffled.
     Without ``compare``, bitmaps spare resent rows the shuffle too, and those then all count as updated.
     ``regroup`` is applied to the rows that a shuffle has scattered.
+    ``ids`` spares reading the keys again. Those of two tables also serve if both are cut down to the same keys.
     """
-    named = IdSet.of(incoming, key)
+    named, known = ids or MergeIds.of(stored, IdSet.of(incoming, key))
     untouched = named.outside(stored).withColumn("outcome", F.lit("kept"))
     if not named.is_bitmap and not fits_broadcast(named.ids):
         return regroup(_match(stored, incoming, key))
-    if not named.is_bitmap or not (known := IdSet.of(stored, key)).is_bitmap:
+    if not named.is_bitmap:
         return regroup(_match(named.inside(stored), incoming, key)).unionByName(untouched)
 
     marked = known.mark(incoming.select(*stored.columns), "outcome")

@@ -4,14 +4,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.counting import union_all
 from ordermill.operators.id_sets import IdSet
-from ordermill.operators.merge import OUTCOMES, upsert
+from ordermill.operators.merge import OUTCOMES, MergeIds, upsert
 from ordermill.quality.cleaning import clean_export
 from ordermill.quality.constraints import admit
 from ordermill.schema import DEFAULT_AS_OF, ORDERS, TABLES, Table
@@ -24,13 +24,46 @@ from ordermill.warehouse.tables import Warehouse, ranges_of, read_warehouse
 _COUNTS_SCHEMA = ", ".join(["table_name string", *(f"{name} bigint" for name in (*OUTCOMES, "total_rows"))])
 
 
+@dataclass(frozen=True)
+class Arrival:
+    """Rows on their way into one table, with all that the steps of a merge need to know about their ids.
+
+    ``touched`` are the stored rows in the ranges that the merge rewrites, and ``untouched`` those in the others.
+    """
+
+    rows: DataFrame
+    ids: MergeIds
+    ranges: Ranges
+    touched: DataFrame
+    untouched: DataFrame
+    is_scattered: bool
+
+
 @dataclass(frozen=True)
 class Merge:
-    """Where a merge has written, and for each table its name, the rows with each of ``OUTCOMES``, and all rows."""
+    """Where a merge has written, what arrived, and how many rows of the rewritten ranges had which outcome."""
 
     path: str
-    ranges: Mapping[Table, Ranges]
-    counts: Sequence[tuple]
+    arrivals: Mapping[Table, Arrival]
+    outcomes: Mapping[Table, Mapping[str, int]]
+
+    @property
+    def ranges(self) -> dict[Table, Ranges]:
+        return {table: arrival.ranges for table, arrival in self.arrivals.items()}
+
+    @cached_property
+    def counts(self) -> list[tuple]:
+        """For each table its name, the rows with each of ``OUTCOMES``, and all rows.
+
+        Only this counts the untouched ranges, so it must be asked for before the next merge.
+        """
+
+        def count(table: Table) -> tuple:
+            rewritten = self.outcomes[table]
+            counts = {**rewritten, "kept": rewritten["kept"] + self.arrivals[table].untouched.count()}
+            return table.name, *(counts[name] for name in OUTCOMES), sum(counts.values())
+
+        return [count(table) for table in self.arrivals]
 
 
 class StandingTables:
@@ -51,34 +84,59 @@ class StandingTables:
     def read(self) -> Warehouse:
         return read_warehouse(self.spark, self._folder) if self.snapshot() else self._seed
 
-    def rows_named_by(self, table: Table, named: DataFrame) -> DataFrame:
-        """The stored rows whose ids are in a stored frame. Only the ranges of those ids are read."""
+    def rows_named_by(self, table: Table, named: IdSet) -> DataFrame:
+        """The stored rows whose ids are in a set. Only the ranges of those ids are read."""
         ranges = ranges_of(self.snapshot(), table)
         rows = self.read()[table]
         if ranges:
-            rows = self._by_range(table, ranges).where(F.col(RANGE).isin(*ranges.named_by(named, table.key)))
-        return IdSet.of(named, table.key).inside(rows).select(*table.columns)
+            rows = self._by_range(table, ranges).where(F.col(RANGE).isin(*ranges.named_by(named.ids, table.key)))
+        return named.inside(rows).select(*table.columns)
+
+    def prepare(self, table: Table, incoming: DataFrame, *, replaced: DataFrame | None = None) -> Arrival:
+        """Look at the ids of rows for the next merge, so that none of its steps has to.
+
+        ``replaced`` are the stored rows with those ids, if the caller has already looked them up.
+        """
+        key, before = table.key, ranges_of(self.snapshot(), table)
+        ranges = before or Ranges.fitting(self.read()[table].select(key).union(incoming.select(key)))
+        arriving = ranges.named_by(incoming, key)
+        ranges = replace(ranges, fresh=sorted(arriving.keys() - {None}))
+
+        stored, is_touched = self._by_range(table, ranges), F.col(RANGE).isin(*ranges.fresh)
+        touched, untouched = stored.where(is_touched).drop(RANGE), stored.where(~is_touched)
+        # A seed has no partitions to skip, so one scan of it also tells whether any range stays untouched.
+        held = ranges.named_by(touched if before else stored, key)
+        if not before and held.keys() <= set(ranges.fresh):
+            touched, untouched = stored.drop(RANGE), stored.limit(0)
+        shares = [*arriving.values(), *(held[number] for number in ranges.fresh if number in held)]
+        is_scattered = ranges.are_scattered(touched.union(incoming.select(*touched.columns)), shares)
+
+        named = IdSet.of(incoming, key, spans=[arriving[number].span for number in ranges.fresh])
+        ids = MergeIds.of(touched if replaced is None else replaced, named)
+        return Arrival(incoming, ids, ranges, touched, untouched, is_scattered)
+
+    def prepare_all(self, incoming: Mapping[Table, DataFrame | Arrival]) -> dict[Table, Arrival]:
+        """:meth:`prepare` the tables for which that has not been done yet."""
+        waiting = [table for table, rows in incoming.items() if not isinstance(rows, Arrival)]
+        arrivals = in_parallel(self.spark, lambda table: self.prepare(table, incoming[table]), waiting)
+        return {**incoming, **dict(zip(waiting, arrivals, strict=True))}
 
     @contextmanager
     def merging(
-        self, incoming: Mapping[Table, DataFrame], note: str = "merge", *, compare: bool = True
+        self, incoming: Mapping[Table, DataFrame | Arrival], note: str = "merge", *, compare: bool = True
     ) -> Iterator[Merge]:
         """Insert new rows and replace known ones; nothing is deleted. Every merge must name the same tables.
 
         All tables, and whatever the block writes to the merge's path, become current together when the block ends.
         ``compare`` is as for :func:`upsert`: it affects the outcomes, and never the merged rows.
         """
-
-        def plan(table: Table) -> Ranges:
-            ranges = ranges_of(self.snapshot(), table) or Ranges.fitting(
-                self.read()[table].select(table.key).union(incoming[table].select(table.key))
-            )
-            return replace(ranges, fresh=ranges.named_by(incoming[table], table.key))
-
-        plans = dict(zip(incoming, in_parallel(self.spark, plan, incoming), strict=True))
-        with self._snapshots.publish(note, {table.name: asdict(ranges) for table, ranges in plans.items()}) as path:
-            counts = in_parallel(self.spark, lambda t: self._merge(t, incoming[t], plans[t], path, compare), incoming)
-            yield Merge(path, plans, counts)
+        arrivals = self.prepare_all(incoming)
+        layout = {table.name: asdict(arrival.ranges) for table, arrival in arrivals.items()}
+        with self._snapshots.publish(note, layout) as path:
+            outcomes = in_parallel(self.spark, lambda t: self._merge(t, arrivals[t], path, compare), arrivals)
+            yield Merge(path, arrivals, dict(zip(arrivals, outcomes, strict=True)))
+        for arrival in arrivals.values():
+            arrival.ids.release()
 
     def _by_range(self, table: Table, ranges: Ranges) -> DataFrame:
         snapshot = self.snapshot()
@@ -86,26 +144,20 @@ class StandingTables:
             return stored.read(self.spark, self._folder, snapshot.path, table, table.columns)
         return self.read()[table].withColumn(RANGE, ranges.number(table.key))
 
-    def _merge(self, table: Table, incoming: DataFrame, ranges: Ranges, path: str, compare: bool) -> tuple:
-        stored, is_touched = self._by_range(table, ranges), F.col(RANGE).isin(*ranges.fresh)
-        touched, gather = stored.where(is_touched).drop(RANGE), partial(ranges.gather, key=table.key)
-        if ranges.are_scattered(touched.union(incoming.select(*touched.columns)), table.key):
-            merged = gather(upsert(touched, incoming, table.key, compare=compare))
-        else:
-            merged = upsert(touched, incoming, table.key, compare=compare, regroup=gather)
+    def _merge(self, table: Table, arrival: Arrival, path: str, compare: bool) -> dict[str, int]:
+        merge = partial(upsert, arrival.touched, arrival.rows, table.key, compare=compare, ids=arrival.ids)
+        gather = partial(arrival.ranges.gather, key=table.key)
+        merged = gather(merge()) if arrival.is_scattered else merge(regroup=gather)
         merged, observation = observed(
-            merged.withColumn(RANGE, ranges.number(table.key)),
+            merged.withColumn(RANGE, arrival.ranges.number(table.key)),
             {name: F.expr(f"count_if(outcome = '{name}')") for name in OUTCOMES},
         )
-        untouched = stored.where(~is_touched)
-        _, _, left_alone = side_by_side(
+        side_by_side(
             self.spark,
             lambda: write_ranges(merged, warehouse_path(path, table)),
-            lambda: self._settle(table, untouched),
-            untouched.count,
+            lambda: self._settle(table, arrival.untouched),
         )
-        counts = {**observation.get, "kept": observation.get["kept"] + left_alone}
-        return table.name, *(counts[name] for name in OUTCOMES), sum(counts.values())
+        return observation.get
 
     def _settle(self, table: Table, untouched: DataFrame) -> None:
         """Add the untouched ranges to the settled ones. No reader looks for them there before the merge ends."""

@@ -21,7 +21,7 @@ from ordermill.schema import ORDER_ITEMS, ORDERS, Table
 from ordermill.session import side_by_side
 from ordermill.sources.tables import read_parquet, write_parquet
 from ordermill.warehouse import facts
-from ordermill.warehouse.merging import Merge, StandingTables, fingerprint
+from ordermill.warehouse.merging import Arrival, Merge, StandingTables, fingerprint
 from ordermill.warehouse.tables import Warehouse
 
 # The line counts tell a total that lost its last purchase, or its last priced one, from one that sums to zero.
@@ -55,24 +55,27 @@ def merging_with_revenue(
     standing: StandingTables, incoming: Warehouse, tables: Sequence[Table], note: str
 ) -> Iterator[Merge]:
     """:meth:`StandingTables.merging`, which also stores the monthly ``totals`` and their ``changes``."""
-    differences = materialize(_changed_totals(standing, incoming).unionByName(_redated_orders(standing, incoming)))
+    arrivals = standing.prepare_all({table: incoming[table] for table in tables})
+    orders = arrivals[ORDERS]
+    differences = materialize(_changed_totals(arrivals[ORDER_ITEMS]).unionByName(_redated_orders(orders)))
+    changed = IdSet.of(differences, ORDERS.key).stored()
     old_orders, old_totals = side_by_side(
         standing.spark,
-        lambda: materialize(_months(standing.rows_named_by(ORDERS, differences))),
-        lambda: materialize(standing.rows_named_by(ORDER_TOTALS, differences)),
+        lambda: materialize(_months(standing.rows_named_by(ORDERS, changed))),
+        lambda: materialize(standing.rows_named_by(ORDER_TOTALS, changed)),
     )
-    resent = IdSet.of(differences, ORDERS.key).inside(_months(incoming.orders))
-    new_orders = upsert(old_orders, resent, ORDERS.key)
+    new_orders = upsert(old_orders, changed.inside(_months(orders.rows)), ORDERS.key, compare=False, ids=orders.ids)
     new_totals = materialize(_net("order_id", [old_totals, differences]))
 
     before = _monthly_totals(standing)
     after = _net("year_month", [before, _dated(new_orders, new_totals)], [_dated(old_orders, old_totals)])
-    arriving = {**{table: incoming[table] for table in tables}, ORDER_TOTALS: new_totals}
-    with standing.merging(arriving, note, compare=False) as merge:
+    arrivals[ORDER_TOTALS] = standing.prepare(ORDER_TOTALS, new_totals, replaced=old_totals)
+    with standing.merging(arrivals, note, compare=False) as merge:
         after = write_parquet(after.where("purchase_lines > 0"), f"{merge.path}/totals")
         write_parquet(compare_totals(before, after), f"{merge.path}/changes")
         yield merge
     release(differences, old_orders, old_totals, new_totals, before)
+    changed.release()
 
 
 def update_monthly_revenue(incoming: Warehouse, folder: str, seed: Warehouse) -> DataFrame:
@@ -106,10 +109,10 @@ def _monthly_totals(standing: StandingTables) -> DataFrame:
     return materialize(_net("year_month", [_dated(_months(seed.orders), seed[ORDER_TOTALS])]))
 
 
-def _changed_totals(standing: StandingTables, incoming: Warehouse) -> DataFrame:
+def _changed_totals(lines: Arrival) -> DataFrame:
     """By how much the incoming lines change the figures of orders. A line resent as it was cancels itself."""
-    replaced = standing.rows_named_by(ORDER_ITEMS, incoming.order_items)
-    added = incoming.order_items.select(*replaced.columns, F.lit(1).alias("sign"))
+    replaced = lines.ids.named.inside(lines.touched).select(*ORDER_ITEMS.columns)
+    added = lines.rows.select(*replaced.columns, F.lit(1).alias("sign"))
     taken_out = replaced.withColumns({"unit_price": -F.col("unit_price"), "sign": F.lit(-1)})
     return (
         facts.purchases(added.unionByName(taken_out))
@@ -123,10 +126,10 @@ def _changed_totals(standing: StandingTables, incoming: Warehouse) -> DataFrame:
     )
 
 
-def _redated_orders(standing: StandingTables, incoming: Warehouse) -> DataFrame:
+def _redated_orders(orders: Arrival) -> DataFrame:
     """The orders that are new or move to another month, as changes of zero."""
-    stored = _months(standing.rows_named_by(ORDERS, incoming.orders))
-    redated = upsert(stored, _months(incoming.orders), ORDERS.key).where("outcome IN ('inserted', 'updated')")
+    merged = upsert(_months(orders.touched), _months(orders.rows), ORDERS.key, ids=orders.ids)
+    redated = merged.where("outcome IN ('inserted', 'updated')")
     return redated.select("order_id", *(F.lit(0).alias(figure) for figure in _FIGURES))
 
 

@@ -6,7 +6,7 @@ The ranges that the latest merge rewrote lie in its snapshot, and all others in
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,14 @@ MAX_RANGES = 4096
 MIN_ROWS_PER_FILE = 50_000
 
 
+class Share(NamedTuple):
+    """The rows in one range, the files that they make if each task writes those it reads, and their span of ids."""
+
+    rows: int
+    files: int
+    span: tuple[int, int]
+
+
 @dataclass(frozen=True)
 class Ranges:
     """How many ids a range of one table spans, and which ranges the current snapshot holds."""
@@ -40,15 +48,19 @@ class Ranges:
     def number(self, key: str) -> Column:
         return F.expr(f"int(pmod({key} div {self.width}, {MAX_RANGES}))")
 
-    def named_by(self, rows: DataFrame, key: str) -> list[int]:
-        return sorted(rows.agg(F.collect_set(self.number(key))).first()[0])
-
-    def are_scattered(self, rows: DataFrame, key: str) -> bool:
-        """Whether stored rows would make small files if each task wrote the ones that it reads."""
-        if fits_broadcast(rows):
-            return True
-        files = rows.groupBy(F.spark_partition_id(), self.number(key)).count()
-        return (files.agg(F.avg("count")).first()[0] or 0) < MIN_ROWS_PER_FILE
+    def named_by(self, rows: DataFrame, key: str) -> dict[int | None, Share]:
+        """The ranges that have some of the rows, each with its share. Rows without an id stand under None."""
+        files = rows.groupBy(F.spark_partition_id(), self.number(key).alias(RANGE)).agg(
+            F.count("*").alias("size"), F.min(key).alias("lowest"), F.max(key).alias("highest")
+        )
+        shares = files.groupBy(RANGE).agg(F.sum("size"), F.count("*"), F.min("lowest"), F.max("highest")).collect()
+        return {number: Share(size, count, (lowest, highest)) for number, size, count, lowest, highest in shares}
+
+    @staticmethod
+    def are_scattered(rows: DataFrame, shares: Sequence[Share]) -> bool:
+        """Whether stored rows with these shares would make small files if each task wrote the ones that it reads."""
+        files = sum(share.files for share in shares)
+        return fits_broadcast(rows) or sum(share.rows for share in shares) < MIN_ROWS_PER_FILE * max(files, 1)
 
     def gather(self, rows: DataFrame, key: str) -> DataFrame:
         """Bring the rows of each range together."""

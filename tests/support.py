@@ -106,6 +106,10 @@ def shuffled_rows(stages: Iterable) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+def rows_read(stages: Iterable) -> int:
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def _sort_key(values: tuple) -> list:
     return [(v is not None, isinstance(v, str), _sort_key(v) if isinstance(v, tuple) else v) for v in values]
 

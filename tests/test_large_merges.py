@@ -1,5 +1,7 @@
 """Merges too large for broadcast joins give the same rows, and shuffle few of them."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,13 @@ from ordermill.operators.merge import upsert
 from ordermill.quality.cleaning import clean_table
 from ordermill.schema import ORDER_ITEMS, ORDERS
 from ordermill.sources.tables import read_export, small_table
+from ordermill.warehouse import ranges
 from ordermill.warehouse.merging import StandingTables
 from ordermill.warehouse.monthly_revenue import update_monthly_revenue
-from ordermill.warehouse.tables import Warehouse
-from tests.support import rows_of, shuffled_rows, stages_run
+from ordermill.warehouse.tables import Warehouse, read_warehouse
+from tests.support import rows_of, rows_read, shuffled_rows, stages_run
+
+JANUARY, FEBRUARY = datetime(2024, 1, 15), datetime(2024, 2, 15)
 
 
 def orders_of(spark, first, end, region):
@@ -70,3 +75,49 @@ def test_rows_resent_as_they_were_leave_their_totals_alone(spark_at_scale, outpu
     assert rows_of(changes) == [("2024-01", 6000, 6005, 5)]
     totals = spark_at_scale.read.parquet(f"{output}/slot-0/dw_order_totals.parquet")
     assert rows_of(totals.where("outcome <> 'kept'").select("order_id", "revenue")) == [(1, 11)]
+
+
+def test_the_steps_of_a_revenue_update_share_what_they_know_of_the_ids(spark_at_scale, shop, output):
+    def warehouse(ids, day):
+        orders, lines = [(n, 1, day, None, None) for n in ids], [(n, n, 1, 1.0, 2.0, 0.0) for n in ids]
+        return read_warehouse(spark_at_scale, shop(dw_orders=orders, dw_order_items=lines))
+
+    seed, incoming = warehouse(range(5000), JANUARY), warehouse(range(4990, 5020), FEBRUARY)
+    with stages_run(spark_at_scale) as stages:
+        changes = update_monthly_revenue(incoming, output, seed)
+    assert rows_of(changes) == [("2024-01", 10_000, 9980, -20), ("2024-02", None, 60, 60)]
+    assert rows_read(stages) < 19 * 5000
+
+
+def test_a_merge_reads_untouched_ranges_only_if_asked_for_its_counts(spark_at_scale, output, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 500)
+    standing = StandingTables(output, Warehouse.of(orders=orders_of(spark_at_scale, 0, 10_000, "old")))
+    for region in ("first", "second"):
+        incoming = {ORDERS: orders_of(spark_at_scale, 0, 10, region)}
+        with stages_run(spark_at_scale) as stages, standing.merging(incoming) as merge:
+            assert list(merge.ranges[ORDERS].fresh) == [0]
+    assert rows_read(stages) < 10_000 - 500
+    assert merge.counts == [("orders", 0, 10, 0, 9990, 10_000)]
+
+
+@pytest.mark.parametrize("max_pages", [0, 100])
+def test_revenue_with_repeated_and_missing_ids(spark_at_scale, shop, output, monkeypatch, max_pages):
+    monkeypatch.setattr(id_sets, "MAX_PAGES", max_pages)
+
+    def warehouse(day, orders, lines):
+        folder = shop(
+            dw_orders=[(order, 1, day, None, None) for order in orders],
+            dw_order_items=[(line, order, 1, 1.0, price, 0.0) for line, order, price in lines],
+        )
+        return read_warehouse(spark_at_scale, folder)
+
+    seed = warehouse(JANUARY, [1, 1, 2, None], [(1, 1, 1.0), (2, 2, 10.0), (2, 2, 10.0), (3, None, 5.0)])
+    incoming = warehouse(FEBRUARY, [1, 3, 3, None], [(2, 2, 100.0), (4, 3, 1000.0), (None, 3, None)])
+    changes = update_monthly_revenue(incoming, output, seed)
+    assert rows_of(changes) == [("2024-01", 22, 100, 78), ("2024-02", None, 2002, 2002)]
+    merged = read_warehouse(spark_at_scale, output)
+    assert rows_of(merged.orders.select("order_id")) == [(n,) for n in (None, 1, 1, 2, 3, 3)]
+    assert rows_of(merged.order_items.select("item_id")) == [(n,) for n in (None, 1, 2, 2, 3, 4)]
+
+    changes = update_monthly_revenue(warehouse(None, [], []), output, seed)
+    assert rows_of(changes) == [("2024-01", 100, 100, 0), ("2024-02", 2002, 2002, 0)]
