run_analyses: start from the sums that the suite has stored

Symptom: Customer stats summed and joined all lines a second time, three analyses each scanned the orders for the newest day, and months were summed from orders although the days were at hand.
Evidence: On 0.06 GB it read 43,906,151 rows, with 11 scans of the orders and 3 of the lines. Customer stats alone shuffled 60 MB and had the largest task, 96 MB.
Fix: When analyses share their work, customer stats, the newest day and the months come from the stored customer and day sums. An analysis run alone still starts from the tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1268 -> 1363 s, shuffle 2.47 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.64 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 3641 -> 2777 s, shuffle 14.97 -> 12.16 GB, spill 0.00 -> 0.00 GB, read 24.82 -> 21.81 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 1237 -> 1039 s, shuffle 2.27 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.40 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -54,15 +54,11 @@ def order_value_summary(warehouse: Warehouse) -> DataFrame:
 
 def customer_stats(warehouse: Warehouse) -> DataFrame:
     """Order count, spend and average line value of every listed customer with an order, even an empty one."""
-    totals = (
-        warehouse.orders.where("customer_id IS NOT NULL")
-        .join(facts.order_totals(warehouse.order_items), "order_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("count(*) AS order_count"),
-            money.rounded("sum(revenue)").alias("total_spend"),
-            money.ratio("sum(revenue)", "sum(priced_lines)").alias("avg_line_value"),
-        )
+    totals = facts.customer_sums(warehouse).select(
+        "customer_id",
+        "order_count",
+        money.rounded("revenue").alias("total_spend"),
+        money.ratio("revenue", "priced_lines").alias("avg_line_value"),
     )
     return warehouse.customers.select("customer_id", "customer_name").join(totals, "customer_id")
 

@@ -79,6 +79,11 @@ def total(amount: str) -> Column:
     return F.expr(_as_money(f"sum({amount})"))
 
 
+def checked(amount: str) -> Column:
+    """A plain sum of amounts as an exact amount. Like :func:`total`, it stops the job if that is too large."""
+    return F.expr(_as_money(amount))
+
+
 def rounded(amount: str) -> Column:
     """An exact amount as it is reported: a double with two decimals."""
     return F.expr(f"CAST(round({amount}, 2) AS double)")

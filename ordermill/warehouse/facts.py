@@ -71,17 +71,22 @@ def category_sales(warehouse: Warehouse) -> DataFrame:
 
 
 @shared
+def _day_sums(warehouse: Warehouse) -> DataFrame:
+    figures = ("purchase_lines", "priced_lines", "revenue")
+    return order_values(warehouse).groupBy("day").agg(*(F.sum(figure).alias(figure) for figure in figures))
+
+
 def daily_sales(warehouse: Warehouse) -> DataFrame:
     """One row per ``day`` with a purchase; undated orders form the null day."""
-    return order_values(warehouse).groupBy("day").agg(money.total("revenue").alias("revenue"))
+    return _day_sums(warehouse).select("day", money.checked("revenue").alias("revenue"))
 
 
 @shared
 def monthly_sales(warehouse: Warehouse) -> DataFrame:
     """One row per ``year_month`` with a purchase; undated orders form the null month."""
+    dated = _day_sums(warehouse) if warehouse.is_sharing else order_values(warehouse)
     return (
-        order_values(warehouse)
-        .groupBy(dates.month_number("day").alias("month"))
+        dated.groupBy(dates.month_number("day").alias("month"))
         .agg(
             F.expr("sum(purchase_lines) AS purchase_lines"),
             F.expr("sum(priced_lines) AS priced_lines"),
@@ -92,8 +97,7 @@ def monthly_sales(warehouse: Warehouse) -> DataFrame:
 
 
 @shared
-def buyers(warehouse: Warehouse) -> DataFrame:
-    """One row per customer id with a purchase, listed or not. Only orders with a purchase count."""
+def _buyer_sums(warehouse: Warehouse) -> DataFrame:
     return (
         order_values(warehouse)
         .where("customer_id IS NOT NULL")
@@ -102,15 +106,40 @@ def buyers(warehouse: Warehouse) -> DataFrame:
             F.expr("count(*) AS purchase_orders"),
             F.expr("max(day) AS last_purchase_day"),
             F.expr("sum(priced_lines) AS priced_lines"),
-            money.total("revenue").alias("revenue"),
+            F.expr("sum(revenue) AS revenue"),
         )
     )
 
 
-def summarize_customers(orders: DataFrame) -> DataFrame:
-    """One row per customer id with an order, with or without lines. Works on a stream of orders as well."""
+def buyers(warehouse: Warehouse) -> DataFrame:
+    """One row per customer id with a purchase, listed or not. Only orders with a purchase count."""
+    return _buyer_sums(warehouse).withColumn("revenue", money.checked("revenue"))
+
+
+def customer_sums(warehouse: Warehouse) -> DataFrame:
+    """One row per customer id with an order, even an empty one: ``order_count``, ``priced_lines`` and ``revenue``."""
+    if warehouse.is_sharing:
+        customers = ordering_customers(warehouse).join(_buyer_sums(warehouse), "customer_id", "left")
+        return customers.select("customer_id", "order_count", "priced_lines", "revenue")
     return (
-        orders.where("customer_id IS NOT NULL")
+        warehouse.orders.where("customer_id IS NOT NULL")
+        .join(order_totals(warehouse.order_items), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.expr("count(*) AS order_count"),
+            F.expr("sum(priced_lines) AS priced_lines"),
+            F.expr("sum(revenue) AS revenue"),
+        )
+    )
+
+
+def summarize_customers(orders: DataFrame, *, with_guests: bool = False) -> DataFrame:
+    """One row per customer id with an order, with or without lines. Works on a stream of orders as well.
+
+    ``with_guests`` adds one row for all orders without a customer.
+    """
+    return (
+        (orders if with_guests else orders.where("customer_id IS NOT NULL"))
         .groupBy("customer_id")
         .agg(
             F.expr("count(*) AS order_count"),
@@ -121,9 +150,13 @@ def summarize_customers(orders: DataFrame) -> DataFrame:
 
 
 @shared
+def _customers_and_guests(warehouse: Warehouse) -> DataFrame:
+    return summarize_customers(warehouse.orders, with_guests=True)
+
+
 def ordering_customers(warehouse: Warehouse) -> DataFrame:
     """:func:`summarize_customers` over all orders."""
-    return summarize_customers(warehouse.orders)
+    return _customers_and_guests(warehouse).where("customer_id IS NOT NULL")
 
 
 def dated_customer_orders(warehouse: Warehouse) -> DataFrame:
@@ -141,4 +174,6 @@ def active_periods(warehouse: Warehouse, period: Column) -> DataFrame:
 
 def end_day(warehouse: Warehouse) -> Column:
     """The latest day of any order, as a subquery. Recency is measured from here rather than from the clock."""
+    if warehouse.is_sharing:
+        return _customers_and_guests(warehouse).selectExpr("max(last_order_date)").scalar()
     return warehouse.orders.selectExpr("CAST(max(order_date) AS date)").scalar()

@@ -21,6 +21,9 @@ Derivation = Callable[["Warehouse"], DataFrame]
 class Warehouse(Tables):
     """The four typed tables. Ids are unique and never null; foreign keys may point nowhere."""
 
+    # Whether derived tables are stored, so that starting from one costs less than going back to the four tables.
+    is_sharing = False
+
     def derive(self, build: Derivation) -> DataFrame:
         """A derived table as a lazy plan, so that Spark computes only the columns that one analysis uses."""
         return build(self)
@@ -47,6 +50,8 @@ class Warehouse(Tables):
 
 
 class _SharingWarehouse(Warehouse):
+    is_sharing = True
+
     def __init__(self, tables: Warehouse):
         super().__init__(tables.spark, tables.__getitem__)
         self._locks: dict[Derivation, Lock] = {}

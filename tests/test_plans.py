@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from ordermill.analyses import aggregations, cohorts, segmentation, trends
 from ordermill.analyses.catalog import SUITES, Analysis
 from ordermill.functions import dates
 from ordermill.plans import plain_sql, queries, refresh
@@ -14,7 +15,8 @@ from ordermill.quality import cleaning, validation
 from ordermill.reports.publishing import report_digest
 from ordermill.schema import TABLES
 from ordermill.sources.tables import read_export
-from tests.support import assert_same_rows, rows_of, run_sql
+from ordermill.warehouse.tables import read_warehouse
+from tests.support import assert_same_rows, rows_of, rows_read, run_sql, stages_run
 
 
 def fail(*_):
@@ -81,6 +83,43 @@ def test_analyses_that_share_their_work_save_their_own_results(spark, awkward, o
             assert_same_rows(spark.read.parquet(f"{output}/{name}"), run_sql(awkward, select))
 
 
+def test_analyses_that_share_their_work_do_not_go_back_to_orders_and_lines(spark, shop):
+    orders = [(n, n % 5, datetime(2024, n % 3 + 1, 1), None, None) for n in range(3000)]
+    folder = shop(
+        dw_customers=[(n, f"Customer {n}", None, None, None) for n in range(5)],
+        dw_orders=orders,
+        dw_order_items=[(n, n, 1, 1.0, 2.0, 0.0) for n in range(3000)],
+    )
+    warehouse = read_warehouse(spark, folder).sharing()
+    for analysis in (trends.running_revenue, segmentation.spend_tiers, cohorts.assignments):
+        analysis(warehouse)
+
+    others = aggregations.customer_stats, aggregations.monthly_revenue, cohorts.churned_customers, segmentation.rfm_base
+    with stages_run(spark) as stages:
+        assert [len(rows_of(analysis(warehouse))) for analysis in others] == [5, 3, 0, 5]
+    assert rows_read(stages) < len(orders)
+
+
+@pytest.mark.parametrize("sharing", [False, True])
+def test_customer_figures_with_guests_repeated_ids_empty_orders_and_huge_sums(spark, shop, sharing):
+    early, late = datetime(2024, 1, 1), datetime(2024, 12, 31)
+    orders = [(1, 1, early), (1, 1, early), (None, 1, None), (2, 2, early), (3, None, late), (4, 3, None), (5, 3, None)]
+    prices = [(1, 10.0), (1, None), (3, 7.0), (None, 9.0), (4, 6e23), (5, 6e23)]
+    folder = shop(
+        dw_customers=[(n, None, None, None, None) for n in (1, 2, 2, 3, 4, None)],
+        dw_orders=[(*order, None, None) for order in orders],
+        dw_order_items=[(n, order, 1, 1.0, price, 0.0) for n, (order, price) in enumerate(prices)],
+    )
+    warehouse = read_warehouse(spark, folder).sharing() if sharing else read_warehouse(spark, folder)
+    assert rows_of(aggregations.customer_stats(warehouse).drop("customer_name")) == [
+        (1, 3, 20, 10),
+        *[(2, 1, None, None)] * 2,
+        (3, 2, pytest.approx(1.2e24), pytest.approx(6e23)),
+    ]
+    churned = cohorts.churned_customers(warehouse)
+    assert rows_of(churned.select("customer_id", "days_since_last_order")) == [(1, 365), (2, 365)]
+
+
 def test_statements_end_at_semicolons_and_titles():
     lines = [
         "-- A note; not a title",
