incremental_refresh: reuse what a delivery's merge has worked out

Symptom: After each delivery the reports summed all lines by order again, although the merge had just stored those totals, and the customer history rebuilt the merge's set of ids.
Evidence: On 0.01 GB two deliveries read 24,041,801 rows in 450 stages and 316 scans.
Fix: Reports start from the stored order totals, and the history takes the merge's ids. If a null or repeated line id has ever parted the totals from the lines, reports sum the lines as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3580 -> 2853 s, shuffle 6.78 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 16.94 -> 13.87 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1074 -> 1074 MB; at 6 GB of input CPU 11419 -> 8348 s, shuffle 41.03 -> 38.39 GB, spill 0.59 -> 0.59 GB, read 102.62 -> 82.94 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 3253 -> 2946 s, shuffle 6.28 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 16.58 -> 13.48 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ordermill.reports.publishing import publish_reports, report_digest
-from ordermill.schema import DEFAULT_AS_OF, TABLES
+from ordermill.schema import CUSTOMERS, DEFAULT_AS_OF, TABLES
 from ordermill.session import side_by_side
 from ordermill.sources.csv import read_csv, write_csv
 from ordermill.sources.tables import read_export, read_parquet, write_parquet
 from ordermill.warehouse import history
 from ordermill.warehouse.merging import fingerprint, stage_export
-from ordermill.warehouse.monthly_revenue import merging_with_revenue, standing_with_revenue
+from ordermill.warehouse.monthly_revenue import merging_with_revenue, read_with_totals, standing_with_revenue
 from ordermill.warehouse.tables import Warehouse
 
 
@@ -39,15 +39,16 @@ class Deliveries:
         """
         latest, note = self._standing.snapshot(), f"{name} of {fingerprint(accepted)}"
         if not latest or latest.note != note:
-            versions = history.apply_customer_changes(self.customer_versions(), accepted.customers, as_of)
             with merging_with_revenue(self._standing, accepted, TABLES, note) as merge:
+                named = merge.arrivals[CUSTOMERS].ids.named
+                versions = history.apply_customer_changes(self.customer_versions(), accepted.customers, as_of, named)
                 write_parquet(versions, f"{merge.path}/versions")
 
         number = self._standing.snapshot().version + 1
         folder, version_counts = self.reports_folder(number), self.customer_versions().groupBy("version_no").count()
         side_by_side(
             self._spark,
-            lambda: publish_reports(self._standing.read(), folder),
+            lambda: publish_reports(read_with_totals(self._standing), folder),
             lambda: write_csv(version_counts, f"{folder}/versions"),
         )
         return number

@@ -50,7 +50,8 @@ def sales(warehouse: Warehouse) -> DataFrame:
 def order_values(warehouse: Warehouse) -> DataFrame:
     """:func:`sales` with only the customer, the ``day`` and the figures, which is far less to shuffle and share."""
     orders = warehouse.orders.select("order_id", "customer_id", dates.day_of("order_date").alias("day"))
-    return orders.join(order_totals(warehouse.order_items), "order_id").drop("order_id", "units")
+    totals = order_totals(warehouse.order_items) if warehouse.order_totals is None else warehouse.order_totals
+    return orders.join(totals, "order_id").drop("order_id", "units")
 
 
 @shared

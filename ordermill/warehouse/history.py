@@ -32,9 +32,14 @@ def first_versions(customers: DataFrame) -> DataFrame:
     return customers.withColumns(fixed).select(*VERSION_COLUMNS)
 
 
-def apply_customer_changes(history: DataFrame, incoming: DataFrame, effective_at: datetime) -> DataFrame:
-    """Open a version for every new or changed customer, closing the one before. Incoming ids must be unique."""
-    tracked, named, latest = F.struct(*TRACKED), IdSet.of(incoming, "customer_id"), history.where("is_current")
+def apply_customer_changes(
+    history: DataFrame, incoming: DataFrame, effective_at: datetime, named: IdSet | None = None
+) -> DataFrame:
+    """Open a version for every new or changed customer, closing the one before. Incoming ids must be unique.
+
+    ``named`` is the set of those ids, if the caller has it already.
+    """
+    tracked, named, latest = F.struct(*TRACKED), named or IdSet.of(incoming, "customer_id"), history.where("is_current")
     left_alone = history.where("NOT is_current")
     if named.is_bitmap or fits_broadcast(named.ids):
         latest, left_alone = named.inside(latest), left_alone.unionByName(named.outside(latest))

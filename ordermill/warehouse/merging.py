@@ -32,11 +32,13 @@ class Arrival:
     """
 
     rows: DataFrame
+    row_count: int
     ids: MergeIds
     ranges: Ranges
     touched: DataFrame
     untouched: DataFrame
     is_scattered: bool
+    has_null_ids: bool
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,11 @@ class Merge:
     def ranges(self) -> dict[Table, Ranges]:
         return {table: arrival.ranges for table, arrival in self.arrivals.items()}
 
+    def is_one_for_one(self, table: Table) -> bool:
+        """Whether every row had an id, and no incoming row took the place of several stored ones."""
+        arrival, outcomes = self.arrivals[table], self.outcomes[table]
+        return not arrival.has_null_ids and sum(outcomes.values()) - outcomes["kept"] == arrival.row_count
+
     @cached_property
     def counts(self) -> list[tuple]:
         """For each table its name, the rows with each of ``OUTCOMES``, and all rows.
@@ -113,7 +120,8 @@ class StandingTables:
 
         named = IdSet.of(incoming, key, spans=[arriving[number].span for number in ranges.fresh])
         ids = MergeIds.of(touched if replaced is None else replaced, named)
-        return Arrival(incoming, ids, ranges, touched, untouched, is_scattered)
+        row_count, has_null_ids = sum(share.rows for share in arriving.values()), None in arriving or None in held
+        return Arrival(incoming, row_count, ids, ranges, touched, untouched, is_scattered, has_null_ids)
 
     def prepare_all(self, incoming: Mapping[Table, DataFrame | Arrival]) -> dict[Table, Arrival]:
         """:meth:`prepare` the tables for which that has not been done yet."""

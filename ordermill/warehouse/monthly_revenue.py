@@ -19,6 +19,7 @@ from ordermill.operators.materialize import materialize, release
 from ordermill.operators.merge import upsert
 from ordermill.schema import ORDER_ITEMS, ORDERS, Table
 from ordermill.session import side_by_side
+from ordermill.sources import files
 from ordermill.sources.tables import read_parquet, write_parquet
 from ordermill.warehouse import facts
 from ordermill.warehouse.merging import Arrival, Merge, StandingTables, fingerprint
@@ -38,6 +39,9 @@ CHANGE_COLUMNS = {
 
 REVENUE_TABLES = (ORDERS, ORDER_ITEMS)
 
+# Each snapshot says whether its order totals equal the sums of its lines. Null or repeated line ids can part them.
+_TOTALS_NOTE, _IN_STEP = "_ORDER_TOTALS", "in step with the lines"
+
 
 def standing_with_revenue(folder: str, seed: Warehouse) -> StandingTables:
     """Standing tables that can be given to :func:`merging_with_revenue`."""
@@ -50,6 +54,14 @@ def standing_with_revenue(folder: str, seed: Warehouse) -> StandingTables:
     return StandingTables(folder, Warehouse(seed.spark, open_table))
 
 
+def read_with_totals(standing: StandingTables) -> Warehouse:
+    """The standing tables for analyses, which are spared summing the lines if the stored order totals are in step."""
+    tables = standing.read()
+    if not _totals_are_in_step(standing):
+        return tables
+    return tables.with_order_totals(tables[ORDER_TOTALS].where("purchase_lines > 0"))
+
+
 @contextmanager
 def merging_with_revenue(
     standing: StandingTables, incoming: Warehouse, tables: Sequence[Table], note: str
@@ -74,6 +86,8 @@ def merging_with_revenue(
         after = write_parquet(after.where("purchase_lines > 0"), f"{merge.path}/totals")
         write_parquet(compare_totals(before, after), f"{merge.path}/changes")
         yield merge
+        in_step = _totals_are_in_step(standing) and merge.is_one_for_one(ORDER_ITEMS)
+        files.write_text(standing.spark, f"{merge.path}/{_TOTALS_NOTE}", _IN_STEP if in_step else "")
     release(differences, old_orders, old_totals, new_totals, before)
     changed.release()
 
@@ -102,6 +116,11 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _totals_are_in_step(standing: StandingTables) -> bool:
+    latest = standing.snapshot()
+    return not latest or files.read_text(standing.spark, f"{latest.path}/{_TOTALS_NOTE}") == _IN_STEP
+
+
 def _monthly_totals(standing: StandingTables) -> DataFrame:
     if latest := standing.snapshot():
         return read_parquet(standing.spark, f"{latest.path}/totals", TOTAL_COLUMNS)

@@ -23,6 +23,7 @@ class Warehouse(Tables):
 
     # Whether derived tables are stored, so that starting from one costs less than going back to the four tables.
     is_sharing = False
+    order_totals: DataFrame | None = None
 
     def derive(self, build: Derivation) -> DataFrame:
         """A derived table as a lazy plan, so that Spark computes only the columns that one analysis uses."""
@@ -44,6 +45,12 @@ class Warehouse(Tables):
 
         return Warehouse(self.spark, open_table)
 
+    def with_order_totals(self, totals: DataFrame) -> "Warehouse":
+        """The same tables with the stored line counts and revenue of each order id that has a purchase."""
+        warehouse = Warehouse(self.spark, self.__getitem__)
+        warehouse.order_totals = totals
+        return warehouse
+
     def sharing(self) -> "Warehouse":
         """The same tables for a job with many outputs, in which each derived table is computed only once."""
         return _SharingWarehouse(self)
@@ -54,6 +61,7 @@ class _SharingWarehouse(Warehouse):
 
     def __init__(self, tables: Warehouse):
         super().__init__(tables.spark, tables.__getitem__)
+        self.order_totals = tables.order_totals
         self._locks: dict[Derivation, Lock] = {}
         self._derived: dict[Derivation, DataFrame] = {}
 

@@ -7,10 +7,11 @@ import pytest
 
 from ordermill.analyses.queries import monthly_revenue
 from ordermill.plans.deliveries import Deliveries
+from ordermill.reports.publishing import publish_reports, report_digest
 from ordermill.schema import TABLES
 from ordermill.sources import files
 from ordermill.sources.tables import write_parquet
-from ordermill.warehouse import loading, marts, plain_sql, queries, ranges
+from ordermill.warehouse import facts, loading, marts, plain_sql, queries, ranges
 from ordermill.warehouse.tables import read_warehouse
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -175,6 +176,40 @@ def test_a_delivery_counts_once_after_a_stop_or_a_repeat(spark, shop, output, mo
     assert spark.read.parquet(f"{output}/staging/quarantine/customers").count() == 1
 
 
+def warehouse_with_lines(spark, shop, lines):
+    folder = shop(
+        dw_customers=[(1, "Ana", None, None, None)],
+        dw_products=[(1, "Lamp", None, None, None)],
+        dw_orders=[(n, 1, day, None, None) for n, day in enumerate([JANUARY, FEBRUARY, MARCH, None], 1)],
+        dw_order_items=[(line, order, 1, quantity, price, 0.0) for line, order, quantity, price in lines],
+    )
+    return read_warehouse(spark, folder)
+
+
+def test_a_delivery_reports_from_its_order_totals_what_its_lines_would_give(spark, shop, output, monkeypatch):
+    stored = [(1, 1, 1.0, 5.0), (2, 2, 1.0, 6.0), (3, 3, 1.0, 7.0), (4, 3, 1.0, 8.0), (5, None, 1.0, 9.0)]
+    returned, unpriced, free, moved = (1, 1, -1.0, 5.0), (2, 2, 1.0, None), (3, 3, 1.0, 0.0), (4, 4, 1.0, 8.0)
+    sums, order_totals = [], facts.order_totals
+    monkeypatch.setattr(facts, "order_totals", lambda lines: sums.append(lines) or order_totals(lines))
+
+    deliveries = Deliveries(output, warehouse_with_lines(spark, shop, stored))
+    deliveries.apply(warehouse_with_lines(spark, shop, [returned, unpriced, free, moved]))
+    assert len(sums) == 1, "only the seed's lines are summed by order"
+
+    recomputed = f"{output}/recomputed"
+    publish_reports(read_warehouse(spark, f"{output}/warehouse"), recomputed)
+    assert_same_rows(report_digest(spark, deliveries.reports_folder(1)), report_digest(spark, recomputed))
+
+
+@pytest.mark.parametrize(("odd_id", "revenues"), [(1, [200, 1200]), (None, [100])], ids=["repeated", "null"])
+def test_reports_follow_the_lines_once_a_line_id_was_odd(spark, shop, output, odd_id, revenues):
+    deliveries = Deliveries(output, warehouse_with_lines(spark, shop, [(1, 1, 1.0, 1.0), (odd_id, 1, 1.0, 10.0)]))
+    for line, revenue in enumerate(revenues, 1):
+        number = deliveries.apply(warehouse_with_lines(spark, shop, [(line, 1, 10.0, 10.0**line)]))
+        reported = deliveries.digest(number).where("report = 'revenue'").select("label", "figure")
+        assert rows_of(reported) == [("2024-01", revenue)]
+
+
 def test_one_month_of_order_facts_can_be_replaced_alone(spark, shop, output):
     orders = [(1, 1, JANUARY, None, None), (2, 1, FEBRUARY, None, None), (3, 1, None, None, None)]
     old, new = (
